@@ -1,12 +1,4 @@
-"""Joins of many rows to a lookup side, safe when the lookup is large and when one key is hot.
-
-Two session settings tune them:
-
-``spark.daymill.broadcastBytes``
-    The largest measured size that is broadcast (default 64 MiB).
-``spark.daymill.rowsPerSalt``
-    A key with more rows than this is spread over several tasks (default 500,000).
-"""
+"""Joins of many rows to a lookup side, safe when the lookup is large and when one key is hot."""
 
 from collections.abc import Sequence
 
@@ -14,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymill.session import materialize
+from daymill.session import limit, materialize
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 SALT = "_salt"
@@ -30,7 +20,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
         if not isinstance(field.dataType, T.NumericType | T.BooleanType | T.DateType | T.TimestampType):
             width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     size = rows.agg(F.sum(width)).first()[0] or 0
-    return size <= int(rows.sparkSession.conf.get("spark.daymill.broadcastBytes", str(BROADCAST_BYTES)))
+    return size <= limit(rows.sparkSession, "broadcastBytes")
 
 
 class Salts:
@@ -41,7 +31,7 @@ class Salts:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        per_salt = int(rows.sparkSession.conf.get("spark.daymill.rowsPerSalt", str(ROWS_PER_SALT)))
+        per_salt = limit(rows.sparkSession, "rowsPerSalt")
         self._key_hash = F.xxhash64(*keys).alias("_key_hash")
         self._hot = materialize(
             rows.groupBy(self._key_hash)

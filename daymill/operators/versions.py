@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import lookup_join
-from daymill.session import shuffle_width
+from daymill.operators.partitioning import cores
 
 COPIES_PER_TASK = 100_000
 
@@ -40,6 +40,6 @@ def number_copies(rows: DataFrame, name: str, copies_per_task: int = COPIES_PER_
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     stretches = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_task))))
-    further = stretches.where("_from > 1").repartition(shuffle_width(rows.sparkSession), "_from", *rows.columns)
+    further = stretches.where("_from > 1").repartition(cores(rows), "_from", *rows.columns)
     numbers = F.sequence("_from", F.least("_copies", F.col("_from") + copies_per_task - 1))
     return stretches.where("_from = 1").union(further).select(*rows.columns, F.explode(numbers).alias(name))

@@ -6,17 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daymill.functions.days import distinct_days
+from daymill.operators.partitioning import cores
 from daymill.plans.markers import MART_JOB, WAREHOUSE_JOB, marker_notices
 from daymill.plans.star_schema import daily_totals
 from daymill.plans.warehouse import Warehouse
-from daymill.session import shuffle_width
 
 
 def build_mart(warehouse: Warehouse, days: Collection[date]) -> None:
     """Replace ``days`` in the mart from their fact partitions, then announce them."""
     totals = daily_totals(warehouse.fact.read_days(days))
     # Each row becomes a file, so the files are what has to be shared out among the tasks.
-    warehouse.mart.overwrite(totals.repartition(shuffle_width(warehouse.spark), "trip_date"), grouped=True)
+    warehouse.mart.overwrite(totals.repartition(cores(totals)), grouped=True)
     warehouse.mart.clear((set(days) - warehouse.fact.days()) & warehouse.mart.days())
     warehouse.markers.announce(MART_JOB, days)
 

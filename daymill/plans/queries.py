@@ -148,7 +148,7 @@ def shard_day_load_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw trips with each day's highest wholly valid export; refusals are stored beside the table."""
     namespace, schema = scratch_namespace(spark, "exports"), bundled_schema("trips")
     raw = DayTable(spark, f"{namespace}.trips", "trip_date")
-    refused = load_exports(read_input(spark, sf_dir, "trip_csv_lines"), schema, raw)
+    refused = load_exports(read_input(spark, sf_dir, "trip_csv_lines", spread=True), schema, raw)
     Table(spark, f"{namespace}.refused_exports").replace(refused)
     return raw.read().select("trip_date", "export_no", *schema.names)
 
@@ -157,7 +157,8 @@ def shard_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the good shard lines as a typed table; the quarantined ones, each with its reason."""
     namespace = scratch_namespace(spark, "lines")
     kept, quarantine = Table(spark, f"{namespace}.trips"), Table(spark, f"{namespace}.quarantine")
-    quarantine_lines(read_input(spark, sf_dir, "trip_csv_lines"), bundled_schema("trips"), kept, quarantine)
+    lines = read_input(spark, sf_dir, "trip_csv_lines", spread=True)
+    quarantine_lines(lines, bundled_schema("trips"), kept, quarantine)
     return quarantine.read().select("file_path", "line_no", "line", "reason", "bad_column")
 
 

@@ -11,6 +11,7 @@ from daymill.functions.csv_text import is_well_quoted, parse_field, split_fields
 from daymill.functions.days import utc_day
 from daymill.operators.columns import compute_once
 from daymill.operators.joins import lookup_join
+from daymill.operators.partitioning import gather_days
 from daymill.session import materialize, run_together
 from daymill.sources.tables import DayTable, Table
 
@@ -92,7 +93,7 @@ def load_exports(lines: DataFrame, schema: T.StructType, raw: DayTable) -> DataF
         held = raw.read().groupBy(F.col(raw.day).alias("folder_day")).agg(F.max("export_no").alias("held"))
         chosen = chosen.join(held, "folder_day", "left").where("held IS NULL OR export_no >= held").drop("held")
 
-    accepted = lookup_join(lines, chosen, EXPORT_KEY, "left_semi").hint("rebalance", "folder_day")
+    accepted = gather_days(lookup_join(lines, chosen, EXPORT_KEY, "left_semi"), F.col("folder_day"))
     rows = check_lines(accepted, schema).select(F.col("folder_day").alias(raw.day), "export_no", "record.*")
     raw.overwrite(rows, grouped=True)
 

@@ -11,9 +11,8 @@ def _texts(documents: str, fields: str = "name, street, city, zip") -> str:
 
 def _postings(texts: str) -> str:
     return f"""
-SELECT field, term, doc_id, count(*) AS tf, field_len
-FROM (SELECT doc_id, field, len({_tokens("content")}) AS field_len, unnest({_tokens("content")}) AS term FROM ({texts}))
-GROUP BY ALL
+SELECT field, term, doc_id, count(*) AS tf, CAST(sum(count(*)) OVER (PARTITION BY doc_id, field) AS BIGINT) AS field_len
+FROM (SELECT doc_id, field, unnest({_tokens("content")}) AS term FROM ({texts})) GROUP BY field, term, doc_id
 """
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import fits_broadcast, sized_join
+from daymill.operators.partitioning import tasks_for
 from daymill.search.index import SearchIndex
 from daymill.search.scoring import BM25, Scoring
 from daymill.session import materialize
@@ -52,8 +53,10 @@ def find_hits(index: SearchIndex, searches: DataFrame, keys: Sequence[str], scor
     scored = sized_join(postings, statistics, term_key, fits=fits).select(
         *term_key, "doc_id", scoring.term_score().alias("score")
     )
+    if fits:
+        scored = scored.repartition(tasks_for(postings), "doc_id")
     met_clauses = (
-        sized_join(scored.repartition("doc_id") if fits else scored, wanted, term_key, fits=fits)
+        sized_join(scored, wanted, term_key, fits=fits)
         .groupBy(*keys, "doc_id", "clause_count", "clause_index")
         .agg(F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0)).alias("score"))
     )

@@ -19,6 +19,16 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# The library's own limits. A session overrides one by setting ``spark.daymill.NAME``.
+LIMITS = {
+    # The largest measured size that is broadcast.
+    "broadcastBytes": 64 * 1024 * 1024,
+    # A join key with more rows than this is spread over several tasks.
+    "rowsPerSalt": 500_000,
+    # The estimated size of a comfortable task.
+    "taskBytes": 64 * 1024 * 1024,
+}
+
 
 def build_session(
     app_name: str = "daymill",
@@ -39,6 +49,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the ``LIMITS``."""
+    return int(spark.conf.get(f"spark.daymill.{name}", str(LIMITS[name])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -71,11 +86,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose work is much larger than its input suggests."""
-    return spark.sparkContext.defaultParallelism
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once and return their results in order.
 

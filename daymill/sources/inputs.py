@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from daymill.session import shuffle_width
+from daymill.operators.partitioning import spread_files
 from daymill.sources.schema_documents import bundled_schema
 
 _LANDED_FILES = "file_id bigint, landed_at timestamp, body string"
@@ -36,12 +36,6 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    ``spread`` is for costly per-row work: a table with fewer files than the cluster has cores is
-    then dealt out over all of them. A table with enough files is never shuffled.
-    """
+    """Read an input table with its declared schema. ``spread`` makes costly per-row work use every core."""
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    if spread and len(rows.inputFiles()) < shuffle_width(spark):
-        return rows.repartition(shuffle_width(spark))
-    return rows
+    return spread_files(rows) if spread else rows

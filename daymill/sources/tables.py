@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from daymill.functions.days import among_days, distinct_days
 from daymill.operators.columns import quoted
 from daymill.operators.joins import lookup_join
+from daymill.operators.partitioning import gather_days
 from daymill.operators.versions import latest_versions, supersede
 from daymill.session import materialize, scratch_folder, unique_name
 
@@ -163,7 +164,7 @@ class BatchTable(StoredTable):
         """Write one batch. Without a day column, rows keep their order within each task."""
         labelled = rows.withColumn("batch", F.lit(batch))
         if self.day:
-            self._insert(labelled.hint("rebalance", self.day), overwrite=True)
+            self._insert(gather_days(labelled, F.col(self.day)), overwrite=True)
             return
         self.create(labelled.schema)
         rows.sparkSession.sql(
@@ -191,10 +192,9 @@ class DayTable(StoredTable):
     def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace exactly the days that ``rows`` hold. A failed write changes nothing.
 
-        The rows are rebalanced, which joins small days into one task and splits a large day over
-        many. Pass ``grouped`` to save that shuffle when each task already holds only a few days.
+        Pass ``grouped`` to save the shuffle by day when each task already holds only a few days.
         """
-        self._insert(rows if grouped else rows.hint("rebalance", self.day), overwrite=True)
+        self._insert(rows if grouped else gather_days(rows, F.col(self.day)), overwrite=True)
 
     def clear(self, days: Collection[date | None]) -> None:
         """Take whole days out of the table. No other day is read or written."""

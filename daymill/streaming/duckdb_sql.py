@@ -35,7 +35,9 @@ FROM (
 
 CONVERSION_LOG = f"""
 SELECT file_id, count(record_no) > 0 AS accepted, count(*) FILTER (record_no > 0) AS record_count,
-       CAST(coalesce(sum(8 - list_count(f)) FILTER (record_no > 0), 0) AS BIGINT) AS null_count
+       CAST(coalesce(sum(
+           8 - list_count([name, street, city, state]) - list_count([age, zip]) - list_count([lng, lat])
+       ) FILTER (record_no > 0), 0) AS BIGINT) AS null_count
 FROM people_csv_files LEFT JOIN ({ACCEPTED_PEOPLE_RECORDS}) USING (file_id) GROUP BY file_id
 """
 
