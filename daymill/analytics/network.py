@@ -1,12 +1,13 @@
 """The network that rides draw between stations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.functions.days import time_slot
 from daymill.operators.graph import connected_components, page_rank
+from daymill.operators.hot_keys import by_key_size
 from daymill.operators.joins import lookup_join
-from daymill.operators.medians import exact_median
+from daymill.operators.medians import counts_and_medians
 from daymill.operators.ordering import with_previous
 from daymill.session import materialize
 
@@ -16,13 +17,13 @@ CHAIN_PIECE_SECONDS = 600
 
 def routes(trips: DataFrame) -> DataFrame:
     """Per ordered pair of stations: trips, share of the origin's trips, return traffic and median duration."""
-    durations = materialize(trips.dropna(subset=ROUTE).groupBy(*ROUTE, "duration_sec").agg(F.count("*").alias("trips")))
-    volumes = durations.groupBy(*ROUTE).agg(F.sum("trips").alias("total_trips"))
-    origins = durations.groupBy("start_station_id").agg(F.sum("trips").alias("origin_trips"))
+    measured = counts_and_medians(trips.dropna(subset=ROUTE), ROUTE, "duration_sec")
+    volumes = materialize(measured.toDF(*ROUTE, "total_trips", "median_duration_sec"))
+    origins = volumes.groupBy("start_station_id").agg(F.sum("total_trips").alias("origin_trips"))
+    returns = volumes.select(*reversed(ROUTE), "total_trips").toDF(*ROUTE, "reverse_trips")
     return (
         lookup_join(volumes, origins, ["start_station_id"])
-        .join(volumes.toDF(*reversed(ROUTE), "reverse_trips"), ROUTE, "left")
-        .join(exact_median(durations, ROUTE, "duration_sec", "trips", "median_duration_sec"), ROUTE, "left")
+        .join(returns, ROUTE, "left")
         .select(
             *ROUTE,
             "total_trips",
@@ -35,16 +36,19 @@ def routes(trips: DataFrame) -> DataFrame:
 
 def relocations(trips: DataFrame) -> DataFrame:
     """Where bikes turn up at another station than the one at which their last ride ended."""
-    order = ["start_date", "trip_id", *ROUTE]
-    rides = trips.dropna(subset=["bike_number", "start_date"]).select("bike_number", *order).distinct()
-    chained = with_previous(
-        rides,
-        key="bike_number",
-        order=[F.col(name).asc_nulls_last() for name in order],
-        piece=time_slot("start_date", CHAIN_PIECE_SECONDS),
-        value="end_station_id",
-        name="from_station_id",
-    )
+    link = ["start_date", "trip_id", *ROUTE]
+    order = [F.col(name).asc_nulls_last() for name in link]
+
+    def whole_chains(part: DataFrame) -> DataFrame:
+        last_end = F.lag("end_station_id").over(Window.partitionBy("bike_number").orderBy(*order))
+        return part.repartition("bike_number").distinct().withColumn("from_station_id", last_end)
+
+    def chains_in_pieces(part: DataFrame) -> DataFrame:
+        piece = time_slot("start_date", CHAIN_PIECE_SECONDS)
+        return with_previous(part.distinct(), "bike_number", order, piece, "end_station_id", "from_station_id")
+
+    rides = trips.dropna(subset=["bike_number", "start_date"]).select("bike_number", *link)
+    chained = by_key_size(rides, ["bike_number"], whole_chains, chains_in_pieces)
     return (
         chained.where(F.col("from_station_id") != F.col("start_station_id"))
         .groupBy("from_station_id", F.col("start_station_id").alias("to_station_id"))

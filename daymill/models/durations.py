@@ -4,23 +4,27 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.analytics.network import ROUTE
 from daymill.functions.days import DAY_SECONDS
-from daymill.functions.text import normal_label
 from daymill.models import features
-from daymill.models.features import flag, linear_score, starts_before
+from daymill.models.features import LinearInputs, flag, starts_before
+from daymill.models.rider_types import customer_label
 from daymill.operators.columns import compute_once
 from daymill.operators.joins import lookup_join
+from daymill.session import materialize
 
 # A route's own error counts half once the route has this many rides.
 ROUTE_PRIOR_RIDES = 10
 RIDGE = 1e-3
 UNTRAINED_SECONDS = 600
+INPUTS = LinearInputs(
+    numbers=["log_km", "log_km_squared", "no_distance", "returns_to_start", "age_decades"],
+    categories={"customer": 2, "period": features.PERIODS},
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_sec``, from one second to one day, whatever a row lacks."""
         corrected = lookup_join(_described(trips), self.route_corrections, ROUTE, "left")
-        estimate = linear_score(_inputs(), self.weights, self.intercept) + F.coalesce("correction", F.lit(0.0))
+        estimate = INPUTS.score(self.weights, self.intercept) + F.coalesce("correction", F.lit(0.0))
         seconds = F.least(F.greatest(F.exp(estimate), F.lit(1.0)), F.lit(float(DAY_SECONDS)))
         return corrected.select(*trips.columns, seconds.alias("predicted_sec"))
 
@@ -45,14 +49,21 @@ def is_timed() -> Column:
 
 
 def fit_durations(trips: DataFrame) -> DurationModel:
-    """Learn from the rides with a believable duration. The regression is solved without iterating."""
+    """Learn from the rides with a believable duration.
+
+    Distance and age are coarse, so one pass reduces any number of rides to the mean of a bounded
+    number of combinations, on which weighted least squares finds the same line.
+    """
     rides = _described(trips.where(is_timed())).withColumn("label", F.log("duration_sec"))
-    inputs, weights, intercept = _inputs(), (), math.log(UNTRAINED_SECONDS)
-    if not rides.isEmpty():
-        examples = rides.select("label", array_to_vector(F.array(*inputs)).alias("features"))
-        fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
-        weights, intercept = tuple(fitted.coefficients), fitted.intercept
-    error = F.col("label") - linear_score(inputs, weights, intercept)
+    combinations = materialize(
+        rides.groupBy(*INPUTS.columns).agg(F.avg("label").alias("label"), F.count("*").alias("rides"))
+    )
+    weights, intercept = (), math.log(UNTRAINED_SECONDS)
+    if not combinations.isEmpty():
+        regression = LinearRegression(solver="normal", weightCol="rides", regParam=RIDGE)
+        fitted = regression.fit(combinations.withColumn("features", INPUTS.vector()))
+        weights, intercept = tuple(map(float, fitted.coefficients)), fitted.intercept
+    error = F.col("label") - INPUTS.score(weights, intercept)
     correction = (F.sum(error) / (F.count("*") + ROUTE_PRIOR_RIDES)).alias("correction")
     return DurationModel(weights, intercept, rides.dropna(subset=ROUTE).groupBy(*ROUTE).agg(correction))
 
@@ -66,25 +77,12 @@ def hold_out_and_fill(trips: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _described(trips: DataFrame) -> DataFrame:
-    return compute_once(
+    measured = compute_once(
         trips,
-        log_km=F.log(features.ride_km() + 0.2),
-        age=features.rider_age(),
+        log_km=F.rint(F.log(features.ride_km() + 0.2) * 10) / 10,
+        returns_to_start=flag(features.returns_to_start()),
+        age_decades=F.rint((features.rider_age() - 35) / 10),
+        customer=customer_label(),
         period=features.start_period(),
-        rider_type=normal_label("subscriber_type"),
     )
-
-
-def _inputs() -> list[Column]:
-    log_km = F.coalesce("log_km", F.lit(0.0))
-    return [
-        log_km,
-        log_km * log_km,
-        flag(F.col("log_km").isNull()),
-        flag(features.returns_to_start()),
-        flag(F.col("rider_type") == "customer"),
-        flag(F.col("rider_type") == "subscriber"),
-        F.coalesce((F.col("age") - 35) / 10, F.lit(0.0)),
-        flag(F.col("age").isNull()),
-        *features.period_flags(F.col("period")),
-    ]
+    return measured.withColumns({"log_km_squared": F.pow("log_km", 2), "no_distance": flag(F.col("log_km").isNull())})

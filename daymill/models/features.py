@@ -1,8 +1,11 @@
-"""What the ride models share: inputs that are finite whatever a row lacks, and linear scoring."""
+"""What the ride models share: inputs that tolerate missing values, and a linear model over them."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +15,47 @@ KM_PER_DEGREE = 111.2
 # A longer way between two stations means that a coordinate is wrong.
 MAX_RIDE_KM = 100
 HOURS_PER_PERIOD = 3
+PERIODS = 48 // HOURS_PER_PERIOD
+
+
+@dataclass(frozen=True)
+class LinearInputs:
+    """The columns that a linear model reads: ``numbers``, and ``categories`` with their number of codes.
+
+    A category's codes run from 0, and each has a weight of its own. A null input adds nothing.
+    """
+
+    numbers: Sequence[str]
+    categories: Mapping[str, int]
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.numbers, *self.categories]
+
+    def vector(self) -> Column:
+        """The feature vector for fitting."""
+        one_hot = [f"{name} = {code}" for name, codes in self.categories.items() for code in range(codes)]
+        entries = ", ".join(f"coalesce(double({entry}), 0)" for entry in [*self.numbers, *one_hot])
+        return array_to_vector(F.expr(f"array({entries})"))
+
+    def score(self, weights: Sequence[float], intercept: float) -> Column:
+        """A fitted model as arithmetic and lookups, so that scoring builds no vectors."""
+        if not weights:
+            return F.lit(intercept)
+        remaining = iter(weights)
+        terms = [F.col(name) * next(remaining) for name in self.numbers]
+        terms += [F.get(F.lit(list(islice(remaining, codes))), name) for name, codes in self.categories.items()]
+        return sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(intercept))
 
 
 def flag(condition: Column) -> Column:
-    """1.0 where the condition is true; 0.0 where it is false or null."""
-    return F.when(condition, 1.0).otherwise(0.0)
+    """1 where the condition is true; 0 where it is false or null."""
+    return F.when(condition, 1).otherwise(0)
+
+
+def band(value: Column, steps: Sequence[float]) -> Column:
+    """A code for a number: 0 for null, and otherwise 1 plus the number of ascending ``steps`` it exceeds."""
+    return F.coalesce(sum(((value > step).cast("int") for step in steps), F.lit(1)), F.lit(0))
 
 
 def starts_before(day: date) -> Column:
@@ -44,13 +83,4 @@ def rider_age() -> Column:
 def start_period() -> Column:
     """The three-hour period in which a ride starts: 0 to 7 on a working day, 8 to 15 at the weekend."""
     weekend = is_weekend(utc_day("start_date")).cast("int")
-    return F.floor((utc_hour("start_date") + 24 * weekend) / HOURS_PER_PERIOD)
-
-
-def period_flags(period: Column) -> list[Column]:
-    return [flag(period == number) for number in range(48 // HOURS_PER_PERIOD)]
-
-
-def linear_score(features: Iterable[Column], weights: Iterable[float], intercept: float) -> Column:
-    """A fitted linear model as plain arithmetic, so that scoring needs no vectors and stays in generated code."""
-    return sum((feature * float(weight) for feature, weight in zip(features, weights)), F.lit(float(intercept)))
+    return ((utc_hour("start_date") + 24 * weekend) / HOURS_PER_PERIOD).cast("int")

@@ -5,21 +5,28 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.functions.text import normal_label
 from daymill.models import features
-from daymill.models.features import flag, linear_score, starts_before
+from daymill.models.features import LinearInputs, band, flag, starts_before
 from daymill.operators.columns import compute_once
 from daymill.session import materialize
 
-# Each threshold becomes a flag, which lets a linear model bend.
+# Each band between two steps gets a weight of its own, which lets a linear model bend.
 DURATION_STEPS_SEC = (300, 600, 900, 1500)
 PACE_STEPS_SEC_PER_KM = (250, 320, 400, 480, 580, 700)
 AGE_STEPS = (27, 35, 45)
 RIDGE = 1e-3
+INPUTS = LinearInputs(
+    numbers=["no_birth_year", "no_zip_code", "returns_to_start", "reduced_fare"],
+    categories={
+        "duration_band": len(DURATION_STEPS_SEC) + 2,
+        "pace_band": len(PACE_STEPS_SEC_PER_KM) + 2,
+        "age_band": len(AGE_STEPS) + 2,
+        "period": features.PERIODS,
+    },
+)
 
 
 @dataclass(frozen=True)
@@ -29,31 +36,31 @@ class RiderTypeModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``p_customer``, which is never null."""
-        log_odds = linear_score(_inputs(), self.weights, self.intercept)
+        log_odds = INPUTS.score(self.weights, self.intercept)
         return _described(trips).select(*trips.columns, (1 / (1 + F.exp(-log_odds))).alias("p_customer"))
 
 
 def customer_label() -> Column:
     """1 for a customer, 0 for a subscriber, otherwise null."""
-    rider_type = normal_label("subscriber_type")
-    return F.when(rider_type == "customer", 1).when(rider_type == "subscriber", 0)
+    labels = F.create_map(F.lit("customer"), F.lit(1), F.lit("subscriber"), F.lit(0))
+    return labels[F.lower(F.trim("subscriber_type"))]
 
 
 def fit_rider_types(trips: DataFrame) -> RiderTypeModel:
     """Learn from the rides whose rider type is known.
 
-    All inputs are flags, so one pass reduces any number of rides to counts of a bounded number of
+    All inputs are coarse, so one pass reduces any number of rides to counts of a bounded number of
     combinations, and the solver iterates over those.
     """
     combinations = materialize(
         _described(trips.withColumn("label", customer_label()).dropna(subset="label"))
-        .groupBy("label", F.array(*_inputs()).cast("array<tinyint>").alias("flags"))
+        .groupBy("label", *INPUTS.columns)
         .agg(F.count("*").alias("rides"))
     )
     rides = dict(combinations.groupBy("label").agg(F.sum("rides")).collect())
     if len(rides) < 2:
         return RiderTypeModel((), math.log((rides.get(1, 0) + 1) / (rides.get(0, 0) + 1)))
-    examples = combinations.withColumn("features", array_to_vector(F.col("flags").cast("array<double>")))
+    examples = combinations.withColumn("features", INPUTS.vector())
     fitted = LogisticRegression(weightCol="rides", regParam=RIDGE, tol=1e-4).fit(examples)
     return RiderTypeModel(tuple(fitted.coefficients), fitted.intercept)
 
@@ -68,16 +75,14 @@ def hold_out_and_fill(trips: DataFrame, cutoff: date) -> DataFrame:
 
 def _described(trips: DataFrame) -> DataFrame:
     pace = F.when(F.col("duration_sec") > 0, F.col("duration_sec") / (features.ride_km() + 0.3))
-    return compute_once(trips, pace=pace, age=features.rider_age(), period=features.start_period())
-
-
-def _inputs() -> list[Column]:
-    return [
-        *[flag(F.col("duration_sec") > step) for step in DURATION_STEPS_SEC],
-        *[flag(F.col("pace") > step) for step in PACE_STEPS_SEC_PER_KM],
-        *[flag(F.col("age") > step) for step in AGE_STEPS],
-        *[flag(F.col(name).isNull()) for name in ("pace", "member_birth_year", "zip_code")],
-        flag(features.returns_to_start()),
-        flag(F.col("bike_share_for_all_trip") == "Yes"),
-        *features.period_flags(F.col("period")),
-    ]
+    return compute_once(trips, pace=pace, age=features.rider_age(), period=features.start_period()).withColumns(
+        {
+            "no_birth_year": flag(F.col("member_birth_year").isNull()),
+            "no_zip_code": flag(F.col("zip_code").isNull()),
+            "returns_to_start": flag(features.returns_to_start()),
+            "reduced_fare": flag(F.col("bike_share_for_all_trip") == "Yes"),
+            "duration_band": band(F.col("duration_sec"), DURATION_STEPS_SEC),
+            "pace_band": band(F.col("pace"), PACE_STEPS_SEC_PER_KM),
+            "age_band": band(F.col("age"), AGE_STEPS),
+        }
+    )

@@ -5,7 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymill.operators.joins import SALT, Salts, fits_broadcast, lookup_join, sized_join
+from daymill.operators.hot_keys import SALT, HotKeys
+from daymill.operators.joins import fits_broadcast, lookup_join, sized_join
+from daymill.operators.partitioning import tasks_for
 from daymill.session import materialize
 
 
@@ -86,15 +88,19 @@ def page_rank(nodes: DataFrame, flows: DataFrame, iterations: int = 20, damping:
     )
     # An empty flow to itself keeps a node in the sums when nothing else reaches it.
     shares = materialize(shares.union(nodes.select("node", F.col("node").alias("target"), F.lit(0.0))))
-    salts = None if fits_broadcast(scores) else Salts(shares, ["node"])
     # The flows are laid out once for the way they are joined, and only scores move afterwards.
-    shares = (salts.scatter(shares).repartition("node", SALT) if salts else shares.repartition("target")).persist()
+    if fits := fits_broadcast(scores):
+        shares = shares.repartition(tasks_for(shares))
+    else:
+        hubs = HotKeys(shares, ["node"])
+        shares = hubs.scatter(shares).repartition("node", SALT).sortWithinPartitions("node", SALT)
+    shares.persist()
     try:
         for _ in range(iterations):
-            if salts:
-                sent = shares.join(salts.replicate(scores).hint("merge"), ["node", SALT])
-            else:
+            if fits:
                 sent = shares.join(F.broadcast(scores), "node")
+            else:
+                sent = shares.join(hubs.replicate(scores).hint("merge"), ["node", SALT])
             delivered = F.sum(F.col("score") * F.col("share")).alias("delivered")
             received = materialize(sent.groupBy(F.col("target").alias("node")).agg(delivered))
             even_share = (1 - damping * received.agg(F.sum("delivered")).first()[0]) / size

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daymill.operators.hot_keys import SALT, HotKeys
 from daymill.session import limit, materialize
 
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
-SALT = "_salt"
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and say whether they are small enough to send to every executor."""
@@ -23,49 +20,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit(rows.sparkSession, "broadcastBytes")
 
 
-class Salts:
-    """How widely each hot key of a table is spread.
-
-    Only the hashes of the ``MAX_HOT_KEYS`` commonest keys are broadcast. Any other key holds less
-    than that fraction of the rows and joins unsalted.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        per_salt = limit(rows.sparkSession, "rowsPerSalt")
-        self._key_hash = F.xxhash64(*keys).alias("_key_hash")
-        self._hot = materialize(
-            rows.groupBy(self._key_hash)
-            .count()
-            .where(F.col("count") > per_salt)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-            .select("_key_hash", F.least(F.ceil(F.col("count") / per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-        )
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts.
-
-        The salt comes from the row's input partition. That parts even identical rows, and a
-        retried task gives every row the salt it had before.
-        """
-        return self._with_salts(rows).withColumn(SALT, F.pmod(F.spark_partition_id(), "_salts")).drop("_salts")
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row for every salt of its key."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        return self._with_salts(lookup).withColumn(SALT, every_salt).drop("_salts")
-
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        marked = rows.select("*", self._key_hash).join(F.broadcast(self._hot), "_key_hash", "left")
-        return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1)).cast("int")).drop("_key_hash")
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads the hot keys of ``rows`` over many tasks."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
-    salts = Salts(rows, keys)
-    return salts.scatter(rows).join(salts.replicate(lookup).hint("merge"), [*keys, SALT], how).drop(SALT)
+    hot_keys = HotKeys(rows, keys)
+    if not hot_keys:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    return hot_keys.scatter(rows).join(hot_keys.replicate(lookup).hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def sized_join(

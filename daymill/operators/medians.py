@@ -2,39 +2,52 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daymill.operators.hot_keys import by_key_size
+
 BAND_BITS = 16
 
 
-def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
-    """The median per non-null key of a histogram: one row per key and integer value, with its count.
+def counts_and_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per non-null key: its ``rows`` and the exact ``median`` of an integer column, null without values."""
+
+    def usual(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(F.count("*").alias("rows"), F.median(value).alias("median"))
+
+    def hot(part: DataFrame) -> DataFrame:
+        histogram = part.groupBy(*keys, value).agg(F.count("*").alias("rows"))
+        totals = histogram.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+        return totals.join(_banded_medians(histogram, keys, value), list(keys), "left")
+
+    return by_key_size(rows, keys, usual, hot)
+
 
-    Spark's ``median`` holds a group's distinct values in the memory of one task. Here values are
-    cut into bands of 65,536; the band totals tell which band holds each middle rank, and only that
-    band is searched. Keys without a non-null value give no row.
+def _banded_medians(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Medians without gathering a key's values.
+
+    Values are cut into bands of 65,536. The band totals tell which band holds each of the two
+    middle ranks, and only those bands are searched.
     """
-    banded = counts.where(F.col(value).isNotNull()).withColumn("_band", F.shiftright(value, BAND_BITS))
+
+    def holds_middle(size: str, through: Column) -> Column:
+        return (through - F.col(size) < F.col("_high")) & (through >= F.col("_low"))
+
+    banded = histogram.where(F.col(value).isNotNull()).withColumn("_band", F.shiftright(value, BAND_BITS))
     of_key = Window.partitionBy(*keys)
     total = F.sum("_size").over(of_key)
-    middle_bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum(weight).alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(of_key.orderBy("_band")) - F.col("_size"),
-                "_low": F.shiftright(total + 1, 1),
-                "_high": F.shiftright(total, 1) + 1,
-            }
-        )
-        .where((F.col("_before") < F.col("_high")) & (F.col("_before") + F.col("_size") >= F.col("_low")))
-    )
+    ranks = {
+        "_before": F.sum("_size").over(of_key.orderBy("_band")) - F.col("_size"),
+        "_low": F.shiftright(total + 1, 1),
+        "_high": F.shiftright(total, 1) + 1,
+    }
+    bands = banded.groupBy(*keys, "_band").agg(F.sum("rows").alias("_size")).withColumns(ranks)
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     return (
-        banded.join(middle_bands, [*keys, "_band"])
-        .withColumn("_through", F.col("_before") + F.sum(weight).over(in_band))
-        .where((F.col("_through") - F.col(weight) < F.col("_high")) & (F.col("_through") >= F.col("_low")))
+        banded.join(bands.where(holds_middle("_size", F.col("_before") + F.col("_size"))), [*keys, "_band"])
+        .withColumn("_through", F.col("_before") + F.sum("rows").over(in_band))
+        .where(holds_middle("rows", F.col("_through")))
         .groupBy(*keys)
-        .agg(F.avg(value).alias(name))
+        .agg(F.avg(value).alias("median"))
     )

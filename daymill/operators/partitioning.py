@@ -1,5 +1,8 @@
 """Choosing how rows are dealt out to tasks, where adaptive execution alone would use too few."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,13 @@ from daymill.session import limit
 MAX_TASKS_PER_CORE = 16
 
 
+class DayLayout(NamedTuple):
+    """The days that a table holds, and whether its tasks could write them by day as they are."""
+
+    days: set[date | None]
+    grouped: bool
+
+
 def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
@@ -28,6 +38,19 @@ def spread_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks_for(rows)) if len(rows.inputFiles()) < cores(rows) else rows
 
 
+def day_layout(rows: DataFrame, day: Column) -> DayLayout:
+    """Read the day column alone to learn whether a write by day needs a shuffle.
+
+    Without one, each task writes a file for every day it holds. That is fine if there are hardly
+    more such files than tasks and days, as when rows are stored in time order.
+    """
+    pieces = rows.select(day.alias("day"), F.spark_partition_id().alias("task")).distinct()
+    per_day = pieces.groupBy("day").agg(F.count("*").alias("files"), F.max("task").alias("last_task")).collect()
+    files, tasks = sum(row.files for row in per_day), max((row.last_task + 1 for row in per_day), default=0)
+    parallel_enough = tasks >= min(cores(rows), len(per_day))
+    return DayLayout({row.day for row in per_day}, parallel_enough and files <= 2 * (tasks + len(per_day)))
+
+
 def gather_days(rows: DataFrame, day: Column) -> DataFrame:
     """Bring each day's rows together, so that a write by day makes few files of a good size.
 

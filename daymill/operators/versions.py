@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daymill.operators.hot_keys import by_key_size
 from daymill.operators.joins import lookup_join
 from daymill.operators.partitioning import cores
-
-COPIES_PER_TASK = 100_000
+from daymill.session import limit, materialize
 
 
 def latest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -24,22 +24,33 @@ def supersede(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
 
 
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Each distinct row once, with its ``copies`` and the ``id_versions`` that share its non-null key."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    disputed = distinct.groupBy(key).agg(F.count("*").alias("id_versions")).where("id_versions > 1")
-    return lookup_join(distinct, disputed, [key], "left").select(
-        *distinct.columns, F.coalesce("id_versions", F.lit(1)).alias("id_versions")
-    )
+    """Each distinct row once, with its ``copies`` and the ``id_versions`` that share its non-null key.
+
+    Whole rows are shuffled once: by key, or by all columns if their key is hot.
+    """
+
+    def distinct(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def usual(part: DataFrame) -> DataFrame:
+        return distinct(part.repartition(key)).withColumn("id_versions", F.count("*").over(Window.partitionBy(key)))
+
+    def hot(part: DataFrame) -> DataFrame:
+        versions = materialize(distinct(part))
+        return lookup_join(versions, versions.groupBy(key).agg(F.count("*").alias("id_versions")), [key])
+
+    return by_key_size(rows, [key], usual, hot)
 
 
-def number_copies(rows: DataFrame, name: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Number identical rows 1, 2, 3 and so on.
 
     Copies are counted and then made again, so they never meet in a window. A row with very many
     copies is made again in stretches, which are dealt out over the cluster.
     """
+    stretch = limit(rows.sparkSession, "hotKeyRows")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    stretches = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_task))))
-    further = stretches.where("_from > 1").repartition(cores(rows), "_from", *rows.columns)
-    numbers = F.sequence("_from", F.least("_copies", F.col("_from") + copies_per_task - 1))
+    stretches = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(stretch))))
+    further = stretches.where("_from > 1").repartition(cores(rows))
+    numbers = F.sequence("_from", F.least("_copies", F.col("_from") + stretch - 1))
     return stretches.where("_from = 1").union(further).select(*rows.columns, F.explode(numbers).alias(name))

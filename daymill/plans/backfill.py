@@ -7,7 +7,8 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymill.functions.days import distinct_days, during_days
+from daymill.functions.days import during_days
+from daymill.operators.partitioning import day_layout
 from daymill.plans.loads import rebuild_fact
 from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.star_schema import daily_fact, dated
@@ -23,8 +24,9 @@ def backfill(warehouse: Warehouse, trips: DataFrame, progress: Callable[[list[da
     rows and markers follow month by month. Before each month ``progress`` is told the days to go.
     """
     run = _start_run(warehouse)
-    unfinished = sorted(distinct_days(dated(trips), "trip_date") - warehouse.markers.ready_days(WAREHOUSE_JOB))
-    warehouse.raw_trips.overwrite(dated(trips.where(during_days("start_date", unfinished))))
+    source = day_layout(dated(trips), F.col("trip_date"))
+    unfinished = sorted(source.days - warehouse.markers.ready_days(WAREHOUSE_JOB))
+    warehouse.raw_trips.overwrite(dated(trips.where(during_days("start_date", unfinished))), source.grouped)
     warehouse.fact.create(daily_fact(trips).schema)
     for month, days in groupby(unfinished, key=lambda day: day.replace(day=1)):
         if progress:

@@ -9,7 +9,7 @@ from daymill.operators.joins import fits_broadcast, sized_join
 from daymill.operators.partitioning import tasks_for
 from daymill.search.index import SearchIndex
 from daymill.search.scoring import BM25, Scoring
-from daymill.session import materialize
+from daymill.session import materialize, run_together
 
 CLAUSE_TYPES = {
     "match_clauses": "array<struct<field string, text string>>",
@@ -41,10 +41,15 @@ def find_hits(index: SearchIndex, searches: DataFrame, keys: Sequence[str], scor
     are summed after that, inside their task, so neither a common term nor a broad search is hot.
     """
     wanted = materialize(_wanted_terms(index, searches, keys, scoring))
-    fits = fits_broadcast(wanted)
+    fits, terms, most_clauses = run_together(
+        index.spark,
+        lambda: fits_broadcast(wanted),
+        lambda: [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)],
+        lambda: wanted.agg(F.max("clause_count")).first()[0] or 1,
+    )
     postings, statistics = index.postings(), index.term_statistics()
-    if fits and len(terms := wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
-        is_wanted = F.col("term").isin([row.term for row in terms])
+    if len(terms) <= MAX_PUSHED_TERMS:
+        is_wanted = F.col("term").isin(terms)
         postings, statistics = postings.where(is_wanted), statistics.where(is_wanted)
 
     term_key = ["field", "term"]
@@ -55,19 +60,26 @@ def find_hits(index: SearchIndex, searches: DataFrame, keys: Sequence[str], scor
     )
     if fits:
         scored = scored.repartition(tasks_for(postings), "doc_id")
-    met_clauses = (
-        sized_join(scored, wanted, term_key, fits=fits)
-        .groupBy(*keys, "doc_id", "clause_count", "clause_index")
-        .agg(F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0)).alias("score"))
-    )
     return (
-        met_clauses.groupBy(*keys, "doc_id", "clause_count")
-        .agg(F.count("*").alias("clauses_met"), F.sum("score").alias("score"))
+        sized_join(scored, wanted, term_key, fits=fits)
+        .groupBy(*keys, "doc_id", "clause_count")
+        .agg(
+            _clauses_met(most_clauses).alias("clauses_met"),
+            F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0)).alias("score"),
+        )
         .where(F.col("clauses_met") == F.col("clause_count"))
         .select(*keys, "doc_id", scoring.final_score(F.col("score")).alias("score"))
     )
 
 
+def _clauses_met(most_clauses: int) -> Column:
+    """The number of distinct clauses in a group. Bit masks count them without a second aggregation."""
+    index = F.col("clause_index")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), index)
+    masks = [F.when(index.between(first, first + 63), bit).otherwise(0) for first in range(0, most_clauses, 64)]
+    return sum(F.bit_count(F.bit_or(mask)) for mask in masks)
+
+
 def _wanted_terms(index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring) -> DataFrame:
     """One row per search, clause and term. A clause without terms has no row, so it is never met."""
 

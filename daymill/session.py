@@ -23,8 +23,8 @@ DEFAULT_SETTINGS = {
 LIMITS = {
     # The largest measured size that is broadcast.
     "broadcastBytes": 64 * 1024 * 1024,
-    # A join key with more rows than this is spread over several tasks.
-    "rowsPerSalt": 500_000,
+    # A key with more rows than this is spread over several tasks.
+    "hotKeyRows": 20_000,
     # The estimated size of a comfortable task.
     "taskBytes": 64 * 1024 * 1024,
 }

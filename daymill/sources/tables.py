@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from daymill.functions.days import among_days, distinct_days
 from daymill.operators.columns import quoted
 from daymill.operators.joins import lookup_join
-from daymill.operators.partitioning import gather_days
+from daymill.operators.partitioning import day_layout, gather_days
 from daymill.operators.versions import latest_versions, supersede
 from daymill.session import materialize, scratch_folder, unique_name
 
@@ -202,12 +202,12 @@ class DayTable(StoredTable):
             partitions = ", ".join(f"PARTITION ({quoted(self.day)} = {sql_text(day)})" for day in days)
             self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP IF EXISTS {partitions}")
 
-    def replace_days(self, rows: DataFrame, days: Collection[date | None], grouped: bool = False) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
         """Make ``rows`` the whole content of ``days``; a day that gets no rows is emptied.
 
         A row from any other day raises ``WrongDayError`` before anything is written.
         """
-        filled = distinct_days(rows, self.day)
+        filled, grouped = day_layout(rows, F.col(self.day))
         if strays := filled - set(days):
             raise WrongDayError(f"{self.name}: rows of {', '.join(sorted(map(str, strays)))} were not asked for")
         self.overwrite(rows, grouped)
