@@ -1,0 +1,206 @@
+"""The command line: one command per job, for a scheduler or a person to call."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymill.feeds import csv_bodies, layouts
+from daymill.functions.days import days_between
+from daymill.plans import loads
+from daymill.plans.backfill import backfill
+from daymill.plans.late_trips import apply_late_trips
+from daymill.plans.mart import build_announced_mart
+from daymill.plans.warehouse import Sources, Warehouse
+from daymill.search import answers
+from daymill.search.analyzers import ANALYZERS
+from daymill.search.index import SearchIndex
+from daymill.session import build_session
+from daymill.sources import synthetic
+from daymill.sources.inputs import read_input
+from daymill.sources.landed import read_landed_files
+from daymill.streaming.batches import Progress
+from daymill.streaming.mart import follow_markers
+
+QUERY_PACKAGES = ("plans", "sources", "feeds", "search", "quality", "analytics", "models", "streaming")
+
+Query = Callable[[SparkSession, str], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], int | None]
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status, which is 1 if a load fails its checks."""
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    options = _parser().parse_args(argv)
+    if options.command == "list":
+        for name, query in ready_queries().items():
+            print(f"{name}: {_summary(query)}")
+        return 0
+    keeps_tables = "warehouse" in options or "index" in options
+    spark = spark or build_session(f"daymill {options.command}", options.master, persistent_catalog=keeps_tables)
+    return options.run(spark, options) or 0
+
+
+def ready_queries() -> dict[str, Query]:
+    """The public functions of every package's ``queries`` module, by name."""
+    modules = [import_module(f"daymill.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    _deliver(ready_queries()[options.name](spark, options.tables), options.output)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load a day or a range of days, check it and announce what passed."""
+    warehouse, sources = _warehouse(spark, options), Sources.from_folder(spark, options.tables)
+    if options.last_day:
+        report = loads.load_days(warehouse, sources, days_between(options.day, options.last_day))
+    else:
+        report = loads.load_day(warehouse, sources, options.day)
+    loads.announce(warehouse, report)
+    return 0 if report.passed else 1
+
+
+def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the mart for those of the given days that the warehouse has announced."""
+    build_announced_mart(_warehouse(spark, options), days_between(options.day, options.last_day or options.day))
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the mart for every day announced since the last call, or keep doing so."""
+    warehouse = _warehouse(spark, options)
+    follow_markers(warehouse, Progress(f"{warehouse.root}/progress/mart", options.interval)).awaitTermination()
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load every day that is not finished yet."""
+    trips = read_input(spark, options.tables, "trips")
+    backfill(_warehouse(spark, options), trips, progress=lambda days: print(f"{len(days)} days to go"))
+
+
+def _late_trips(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload the days that late trips touch, and announce them again."""
+    days = apply_late_trips(_warehouse(spark, options), read_input(spark, options.tables, "late_trips"))
+    print(f"reloaded {len(days)} days")
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the days of raw trips and of the fact that are older than a limit."""
+    warehouse = _warehouse(spark, options)
+    as_of = options.as_of if options.as_of.tzinfo else options.as_of.replace(tzinfo=UTC)
+    for table in (warehouse.raw_trips, warehouse.fact):
+        print(f"{table.name}: expired {len(table.expire(timedelta(options.keep_days), as_of))} days")
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Convert a folder of people CSV files to JSON arrays."""
+    files = read_landed_files(spark, options.source, "*.csv")
+    csv_bodies.report_rejections(csv_bodies.convert_to_json(files, options.target))
+
+
+def _flatten(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Flatten a folder of JSON envelopes of any layout into a table."""
+    _deliver(layouts.flatten_any_layout(read_landed_files(spark, options.source, "*.json")), options.output)
+
+
+def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write invented people as CSV or as JSON envelopes."""
+    write = synthetic.write_people_csv if options.format == "csv" else synthetic.write_people_json
+    write(spark, options.count, options.seed, options.target)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the rows of a Parquet table to a search index, under their doc_id if they have one."""
+    index = SearchIndex.create(spark, options.index, options.fields, ANALYZERS[options.analyzer], options.location)
+    rows = spark.read.parquet(options.source)
+    add = index.add if "doc_id" in rows.columns else index.add_rows
+    add(rows)
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the best documents of an index for match and term clauses."""
+    request = answers.single_request(spark, options.match, options.term)
+    _deliver(answers.search(options.index, request, options.size).orderBy("hit_rank"), options.output, options.size)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.root, options.schemas)
+
+
+def _deliver(rows: DataFrame, output: str | None, shown: int = 20) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(shown, truncate=40)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _parser() -> argparse.ArgumentParser:
+    tables, warehouse, days, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tables.add_argument("--tables", required=True, help="folder of input tables, NAME.parquet each")
+    warehouse.add_argument("--warehouse", required=True, help="prefix of the warehouse's namespaces")
+    warehouse.add_argument("--root", required=True, help="folder of its tables and landed files")
+    warehouse.add_argument("--schemas", help="folder of schema documents to use in place of the bundled ones")
+    days.add_argument("--day", required=True, type=date.fromisoformat)
+    days.add_argument("--last-day", type=date.fromisoformat, help="end of a range that starts at --day")
+    output.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
+
+    parser = argparse.ArgumentParser(prog="daymill", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the ready-made queries.")
+
+    def command(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=_summary(run), parents=shared)
+        added.set_defaults(run=run)
+        return added
+
+    command("query", _query, tables, output).add_argument("name", choices=ready_queries(), metavar="NAME")
+    command("load", _load, tables, warehouse, days)
+    command("mart", _mart, warehouse, days)
+    command("follow", _follow, warehouse).add_argument("--interval", help="keep running, such as '1 minute'")
+    command("backfill", _backfill, tables, warehouse)
+    command("late-trips", _late_trips, tables, warehouse)
+    command("flatten", _flatten, output).add_argument("source")
+
+    expire = command("expire", _expire, warehouse)
+    expire.add_argument("--keep-days", required=True, type=int)
+    expire.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="UTC unless it names an offset")
+
+    convert = command("convert", _convert)
+    convert.add_argument("source")
+    convert.add_argument("target")
+
+    generate = command("generate", _generate)
+    generate.add_argument("format", choices=["csv", "json"])
+    generate.add_argument("target")
+    generate.add_argument("--count", type=int, default=1000)
+    generate.add_argument("--seed", type=int, default=0)
+
+    index = command("index", _index)
+    index.add_argument("index")
+    index.add_argument("source")
+    index.add_argument("--fields", required=True, nargs="+")
+    index.add_argument("--analyzer", choices=ANALYZERS, default="simple")
+    index.add_argument("--location", help="folder for a new index")
+
+    search = command("search", _search, output)
+    search.add_argument("index")
+    search.add_argument("--match", nargs=2, action="append", default=[], metavar=("FIELD", "TEXT"))
+    search.add_argument("--term", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
+    search.add_argument("--size", type=int, default=answers.DEFAULT_SIZE)
+    return parser

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daymill.functions.days import distinct_days
 from daymill.operators.joins import lookup_join
 from daymill.operators.versions import latest_versions, supersede
+from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.star_schema import daily_fact, dated, with_trip_date
 from daymill.plans.warehouse import Warehouse
 from daymill.session import materialize
@@ -37,6 +38,15 @@ def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[dat
     return sorted(touched)
 
 
+def apply_late_trips(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
+    """Reload the touched days and announce them again, so that the mart follows. An emptied day is withdrawn."""
+    touched = reload_touched_days(warehouse, late_trips)
+    filled = warehouse.fact.days() & set(touched)
+    warehouse.markers.withdraw(WAREHOUSE_JOB, set(touched) - filled)
+    warehouse.markers.announce(WAREHOUSE_JOB, filled)
+    return touched
+
+
 def store_for_merging(table: DayTable, trips: DataFrame) -> None:
     """Store trips by day with empty delivery columns, which makes them older than any late trip."""
     undelivered = {"arrival_id": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp")}

@@ -6,17 +6,25 @@ the shorthand ``q``. Ties in score go to the lower ``doc_id``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import lookup_join
 from daymill.operators.ordering import top_k
 from daymill.search.index import SearchIndex
-from daymill.search.matching import clause_count, find_hits, match_clause
+from daymill.search.matching import CLAUSE_TYPES, clause_count, find_hits, match_clause
 
 DEFAULT_SIZE = 10
 
 
+def single_request(
+    spark: SparkSession, match: Sequence[tuple[str, str]] = (), term: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """A table of one request, from pairs of field and text and pairs of field and exact value."""
+    clauses = ", ".join(f"{name} {data_type}" for name, data_type in CLAUSE_TYPES.items())
+    return spark.createDataFrame([(1, list(match), list(term), None)], f"request_id bigint, {clauses}, q string")
+
+
 def search(index_name: str, requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Each request's best documents in the named index, with ``hit_rank``, ``score`` and their stored columns."""
     index = SearchIndex(requests.sparkSession, index_name)

@@ -1,5 +1,6 @@
 """Spark sessions, the shared scratch folder and running independent steps side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -17,6 +18,15 @@ DEFAULT_SETTINGS = {
     # Unlike the INT96 default, this encoding has the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job here is many short steps, so the time to build and compile each plan matters.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # A local disk is listed faster in a loop than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 # The library's own limits. A session overrides one by setting ``spark.daymill.NAME``.
@@ -41,7 +51,8 @@ def build_session(
     With ``persistent_catalog`` tables are kept in the Hive metastore, where a later application
     finds them.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if _is_single_process(master or "") else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     if persistent_catalog:
@@ -62,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_process(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="daymill-")
     if not context.getCheckpointDir():
@@ -94,3 +105,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _is_single_process(master: str) -> bool:
+    return master.partition("[")[0] == "local"
