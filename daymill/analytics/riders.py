@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.functions.days import utc_day
+from daymill.functions.literals import small_table
 from daymill.functions.text import normal_label, normal_phrase
 from daymill.operators.columns import compute_once
 from daymill.operators.graph import connected_components
@@ -27,13 +28,17 @@ def segment_rollup(trips: DataFrame) -> DataFrame:
         normal_label("member_gender").alias("gender"),
         "bike_number",
     ).agg(F.count("*").alias("trips"), F.sum("duration_sec").alias("seconds"), F.count("duration_sec").alias("timed"))
-    levels = per_bike.rollup(*SEGMENT).agg(
+    # A row that counts for nothing makes Spark give the overall total even if there are no trips.
+    nothing = small_table(trips.sparkSession, [(0,)], "trips long")
+    rollup = per_bike.unionByName(nothing, allowMissingColumns=True).rollup(*SEGMENT)
+    levels = rollup.agg(
         (len(SEGMENT) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("trips").alias("total_trips"),
         F.count_distinct("bike_number").alias("bikes"),
         mean_duration(F.sum("seconds"), F.sum("timed")).alias("avg_duration_sec"),
     )
-    return levels.select("depth", *SEGMENT, "total_trips", "bikes", "avg_duration_sec")
+    filled = levels.where("total_trips > 0 OR depth = 0")
+    return filled.select("depth", *SEGMENT, "total_trips", "bikes", "avg_duration_sec")
 
 
 def identity_groups(documents: DataFrame, fields: Sequence[str] = ("name", "street", "zip")) -> DataFrame:

@@ -105,18 +105,19 @@ def _is_json_value(row: Column, field: T.StructField) -> Column:
 
 
 def convert_to_json(files: DataFrame, target: str, schema: T.StructType = PEOPLE_COLUMNS) -> DataFrame:
-    """Convert each file to a JSON array of row objects, replacing ``target``; return what was written.
+    """Convert each file to a JSON array of row objects, and return what was written.
 
     Every source file becomes one line ``{"file_id", "fault", "records"}``, so a million small files
-    do not become a million more. A rejected file has its fault and no array.
+    do not become a million more. A rejected file has its fault and no array. The lines go to
+    ``target/converted``, which a rerun replaces; nothing else in ``target`` is touched.
     """
-    write_json_lines(typed_files(files, schema), target)
+    write_json_lines(typed_files(files, schema), f"{target}/converted", mode="overwrite")
     return read_converted(files.sparkSession, target, schema)
 
 
 def read_converted(spark: SparkSession, target: str, schema: T.StructType = PEOPLE_COLUMNS) -> DataFrame:
     line = T.StructType().add("file_id", "long").add("fault", "string").add("records", T.ArrayType(schema))
-    return spark.read.schema(line).json(target, mode="FAILFAST")
+    return spark.read.schema(line).json(f"{target}/converted", mode="FAILFAST")
 
 
 def report_rejections(converted: DataFrame) -> dict[str, int]:
@@ -127,7 +128,7 @@ def report_rejections(converted: DataFrame) -> dict[str, int]:
     return faults
 
 
-def write_separate_arrays(converted: DataFrame, target: str) -> None:
-    """Give each accepted file's bare array a file of its own under ``file_id=N``, for tools that need that."""
+def write_separate_arrays(converted: DataFrame, folder: str) -> None:
+    """Give each accepted file's bare array a file of its own in a new folder, for tools that need that."""
     arrays = converted.where(F.col("fault").isNull()).select("file_id", json_text(F.col("records")))
-    arrays.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_id").text(target)
+    arrays.write.partitionBy("file_id").text(folder)

@@ -62,7 +62,7 @@ def first_records(files: DataFrame, schema: T.StructType = PERSON) -> DataFrame:
 
 
 def load_envelopes(files: DataFrame, target: str, schema: T.StructType = PERSON) -> LoadedEnvelopes:
-    """Flatten envelopes into Parquet at ``target``: one row per record, and one per unusable file.
+    """Flatten envelopes into the new Parquet folder ``target``: one row per record, and one per unusable file.
 
     Each body is parsed once and nothing is shuffled. A field that is missing or of another type is
     null. Returns the stored records, and the unusable files with their ``fault``.
@@ -76,7 +76,7 @@ def load_envelopes(files: DataFrame, target: str, schema: T.StructType = PERSON)
         *typed_members(F.col("record"), schema),
         "fault",
     )
-    rows.write.parquet(target, mode="overwrite")
+    rows.write.parquet(target)
     stored = files.sparkSession.read.schema(rows.schema).parquet(target)
     unusable = stored.where("fault IS NOT NULL").select("file_id", "fault")
     if count := unusable.count():

@@ -1,8 +1,8 @@
 """Strict reading of CSV text that is held in a column (RFC 4180 quoting).
 
 ``from_csv`` forgives open quotes, accepts ``1f`` as a number and reads one record only, so it can
-neither say why a line is bad nor take a whole file. These expressions can. The patterns use
-possessive quantifiers, which keeps matching linear and off the stack for text of any length.
+neither say why a line is bad nor take a whole file. These expressions can. Repeated groups are
+possessive, which keeps matching linear and off the stack for text of any length.
 """
 
 from pyspark.sql import Column
@@ -13,12 +13,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # How a value of each type is spelled. Padding is never allowed.
 _SPELLINGS = {
-    T.LongType: r"\A[+-]?+[0-9]++\z",
+    T.LongType: r"\A[+-]?[0-9]+\z",
     T.DoubleType: _DECIMAL,
     T.DecimalType: _DECIMAL,
     T.BooleanType: r"\A(?i:true|false)\z",

@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.functions.literals import small_table
+
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 EPOCH = date(1970, 1, 1)
@@ -109,5 +111,4 @@ def calendar(rows: DataFrame, day: str) -> DataFrame:
 
 def days_frame(spark: SparkSession, days: Collection[date], column: str) -> DataFrame:
     """A list of days as a one-column DataFrame."""
-    listed = F.regexp_extract_all(F.lit(" ".join(map(str, days))), F.lit(r"\S+"), 0)
-    return spark.range(0, 1, 1, 1).select(F.explode(listed.cast("array<date>")).alias(column))
+    return small_table(spark, [(day,) for day in days], f"{column} date")

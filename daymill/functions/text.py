@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def tokens(text: Column) -> Column:
     """The maximal runs of Unicode letters and numbers in the lower-cased text."""
     # The ASCII range adds no character; it spares most of them the slower Unicode lookup.
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{N}]++"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{N}]+"), 0)
 
 
 def normal_label(text: Column | str) -> Column:

@@ -16,8 +16,7 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     output of a generator is never copied, so the columns pass through a one-row generator.
     """
     kept = [quoted(name) for name in rows.columns if name not in columns]
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def require(rows: DataFrame, condition: Column, message: Column | str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daymill.operators.hot_keys import SALT, HotKeys
 from daymill.operators.joins import fits_broadcast, lookup_join, sized_join
-from daymill.operators.partitioning import tasks_for
+from daymill.operators.partitioning import task_count
 from daymill.session import materialize
 
 
@@ -90,7 +90,7 @@ def page_rank(nodes: DataFrame, flows: DataFrame, iterations: int = 20, damping:
     shares = materialize(shares.union(nodes.select("node", F.col("node").alias("target"), F.lit(0.0))))
     # The flows are laid out once for the way they are joined, and only scores move afterwards.
     if fits := fits_broadcast(scores):
-        shares = shares.repartition(tasks_for(shares))
+        shares = shares.repartition(task_count(shares.sparkSession, shares.count()))
     else:
         hubs = HotKeys(shares, ["node"])
         shares = hubs.scatter(shares).repartition("node", SALT).sortWithinPartitions("node", SALT)

@@ -1,10 +1,12 @@
 """Finding the keys that are too common for one task, and giving their rows a path of their own."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymill.functions.literals import small_table
 from daymill.session import limit
 
 MAX_HOT_KEYS = 10_000
@@ -26,12 +28,10 @@ class HotKeys:
         per_task = limit(rows.sparkSession, "hotKeyRows")
         self._hash = F.xxhash64(*keys).alias("_key_hash")
         counts = rows.groupBy(self._hash).count().where(F.col("count") > per_task)
-        commonest = counts.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-        salts = F.least(F.ceil(F.col("count") / per_task), F.lit(MAX_SALTS)).cast("int").alias("_salts")
-        listed = commonest.agg(F.to_json(F.collect_list(F.struct("_key_hash", salts)))).first()[0]
-        self._found = listed != "[]"
-        parsed = F.from_json(F.lit(listed), "array<struct<_key_hash bigint, _salts int>>")
-        self._table = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(parsed)))
+        commonest = counts.orderBy(F.desc("count"), "_key_hash").take(MAX_HOT_KEYS)
+        salts = [(key_hash, min(math.ceil(count / per_task), MAX_SALTS)) for key_hash, count in commonest]
+        self._found = bool(salts)
+        self._table = F.broadcast(small_table(rows.sparkSession, salts, "_key_hash long, _salts int"))
 
     def __bool__(self) -> bool:
         return self._found

@@ -1,13 +1,14 @@
 """Operators that depend on row order but never sort a table, or a whole key, in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from daymill.functions.literals import array_literal
 from daymill.session import materialize
 
 # ``monotonically_increasing_id`` keeps the position within the partition in this many low bits.
@@ -15,7 +16,10 @@ _POSITION_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Rows whose column ``index`` runs without gaps from 0 to just below ``total``."""
+
     rows: DataFrame
+    index: str
     total: int
 
 
@@ -56,10 +60,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str = "row_index"
     pinned = materialize(ordered.withColumn(column, F.monotonically_increasing_id()))
     partition = F.shiftright(column, _POSITION_BITS).cast("int")
     sizes = dict(pinned.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), partition)
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    start = F.get(array_literal(starts, T.LongType()), partition)
     position = F.col(column).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return Numbered(pinned.withColumn(column, start + position), sum(sizes.values()))
+    return Numbered(pinned.withColumn(column, start + position), column, sum(sizes.values()))
 
 
 def run_of(index: Column, length: int) -> tuple[Column, Column]:

@@ -1,62 +1,112 @@
 """Choosing how rows are dealt out to tasks, where adaptive execution alone would use too few."""
 
+import math
+from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from daymill.functions.literals import small_table
+from daymill.operators.columns import quoted
 from daymill.session import limit
 
 MAX_TASKS_PER_CORE = 16
 
 
 class DayLayout(NamedTuple):
-    """The days that a table holds, and whether its tasks could write them by day as they are."""
+    """Rows that are ready for a write by day, and how many of them each day has."""
 
-    days: set[date | None]
-    grouped: bool
+    rows: DataFrame
+    rows_per_day: dict[date | None, int]
 
 
-def cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job. Good for choosing a layout, not for a broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def tasks_for(rows: DataFrame) -> int:
-    """A number of tasks that keeps every core busy and grows with the size of ``rows``."""
-    by_size = estimated_bytes(rows) // limit(rows.sparkSession, "taskBytes")
-    return min(max(cores(rows), by_size), cores(rows) * MAX_TASKS_PER_CORE)
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The tasks for a known number of rows: every core once each has enough to do, then more with the size."""
+    worth_a_core = min(cores(spark), math.ceil(rows / limit(spark, "hotKeyRows")))
+    by_size = min(cores(spark) * MAX_TASKS_PER_CORE, math.ceil(rows / limit(spark, "taskRows")))
+    return max(1, worth_a_core, by_size)
 
 
 def spread_files(rows: DataFrame) -> DataFrame:
-    """Deal a scan of fewer files than cores out to all of them. A scan of enough files is not shuffled."""
-    return rows.repartition(tasks_for(rows)) if len(rows.inputFiles()) < cores(rows) else rows
+    """Deal a scan that is too small to occupy every core out to all of them. No other scan is shuffled."""
+    spark = rows.sparkSession
+    is_small = _estimated_bytes(rows) < cores(spark) * limit(spark, "taskBytes")
+    return rows.repartition(cores(spark)) if is_small and len(rows.inputFiles()) < cores(spark) else rows
 
 
-def day_layout(rows: DataFrame, day: Column) -> DayLayout:
-    """Read the day column alone to learn whether a write by day needs a shuffle.
+def lay_out_days(rows: DataFrame, day: str) -> DayLayout:
+    """Prepare a write by the date column ``day``, after a pass that reads that column alone.
 
-    Without one, each task writes a file for every day it holds. That is fine if there are hardly
-    more such files than tasks and days, as when rows are stored in time order.
+    Each task writes a file for every day it holds. Rows stay where they are if the tasks are even
+    and there are hardly more such files than tasks and days, as when rows are stored in time order.
     """
-    pieces = rows.select(day.alias("day"), F.spark_partition_id().alias("task")).distinct()
-    per_day = pieces.groupBy("day").agg(F.count("*").alias("files"), F.max("task").alias("last_task")).collect()
-    files, tasks = sum(row.files for row in per_day), max((row.last_task + 1 for row in per_day), default=0)
-    parallel_enough = tasks >= min(cores(rows), len(per_day))
-    return DayLayout({row.day for row in per_day}, parallel_enough and files <= 2 * (tasks + len(per_day)))
+    pieces = rows.groupBy(day, F.spark_partition_id().alias("task")).count()
+    days = (
+        pieces.groupBy(day)
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("files"),
+            F.max("count").alias("largest_file"),
+            F.max("task").alias("last_task"),
+        )
+        .collect()
+    )
+    rows_per_day = {row[day]: row.rows for row in days}
+    if not days:
+        return DayLayout(rows, rows_per_day)
+    tasks, wanted = max(row.last_task for row in days) + 1, _writing_tasks(rows.sparkSession, rows_per_day)
+    few_files = sum(row.files for row in days) <= 2 * (tasks + len(days))
+    even = tasks >= wanted and max(row.largest_file for row in days) * wanted <= 2 * sum(rows_per_day.values())
+    return DayLayout(rows if few_files and even else deal_days(rows, day, rows_per_day), rows_per_day)
+
+
+def deal_days(rows: DataFrame, day: str, rows_per_day: Mapping[date | None, int]) -> DataFrame:
+    """Shuffle rows so that each task holds few days and a busy day has as many tasks as it needs.
+
+    Adaptive execution does that for large input. For less it would keep a busy day in one task, so
+    the days are laid end to end, each row takes a place within its day, and the line is cut evenly.
+    """
+    spark, total = rows.sparkSession, sum(rows_per_day.values())
+    if not 0 < total <= cores(spark) * limit(spark, "taskRows"):
+        return rows.hint("rebalance", day)
+    starts = accumulate(rows_per_day.values(), initial=0)
+    stretches = small_table(spark, zip(rows_per_day, starts, rows_per_day.values()), "_day date, _from long, _rows long")
+    # The input partition parts identical rows, and a retried task gives each row the same place again.
+    scattered = rows.withColumn("_hash", F.xxhash64(*_plain_columns(rows), F.spark_partition_id()))
+    tasks = _writing_tasks(spark, rows_per_day)
+    task = ((F.col("_from") + F.pmod("_hash", "_rows")) * tasks / total).cast("int")
+    # One row per day, however large the table.
+    placed = scattered.join(F.broadcast(stretches), F.col(day).eqNullSafe(F.col("_day")), "left")
+    return placed.repartitionById(tasks, task).drop("_hash", *stretches.columns)
 
 
-def gather_days(rows: DataFrame, day: Column) -> DataFrame:
-    """Bring each day's rows together, so that a write by day makes few files of a good size.
+def gather_totals(totals: DataFrame, day: str) -> DataFrame:
+    """Prepare a write by day for aggregated rows, without a counting pass that would compute them twice."""
+    spark = totals.sparkSession
+    if _estimated_bytes(totals) > limit(spark, "taskBytes"):
+        return totals.hint("rebalance", day)
+    return totals.repartitionById(cores(spark), F.unix_date(day))
 
-    Large input is rebalanced, which splits a very busy day over many tasks. Small input would end
-    up in one task that opens every day's file in turn, so its days are dealt out to the cores.
-    """
-    if estimated_bytes(rows) > limit(rows.sparkSession, "taskBytes"):
-        return rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
-    return rows.repartitionById(cores(rows), F.unix_date(day))
+
+def _writing_tasks(spark: SparkSession, rows_per_day: Mapping[date | None, int]) -> int:
+    """Opening a file costs time too, so even small days are shared out among the cores."""
+    return min(cores(spark), max(task_count(spark, sum(rows_per_day.values())), len(rows_per_day)))
+
+
+def _plain_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can always hash."""
+    nested = T.ArrayType | T.MapType | T.StructType | T.VariantType
+    return [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, nested)]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which costs no job. Good for choosing a layout, not for a broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

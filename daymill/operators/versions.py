@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.operators.hot_keys import by_key_size
-from daymill.operators.joins import lookup_join
+from daymill.operators.joins import fits_broadcast, lookup_join, sized_join
 from daymill.operators.partitioning import cores
 from daymill.session import limit, materialize
 
@@ -18,8 +18,9 @@ def latest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFr
 
 
 def supersede(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """Put each winner in place of all rows with its key, or add it if there are none."""
-    kept = lookup_join(rows, winners.select(key), [key], "left_anti")
+    """Put each of the materialized ``winners`` in place of all rows with its key, or add it if there are none."""
+    keys = winners.select(key)
+    kept = sized_join(rows, keys, [key], "left_anti", fits=fits_broadcast(keys))
     return kept.select(*rows.columns).unionByName(winners.select(*rows.columns))
 
 
@@ -42,15 +43,18 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     return by_key_size(rows, [key], usual, hot)
 
 
-def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Number identical rows 1, 2, 3 and so on.
+def number_copies(rows: DataFrame, name: str, without: DataFrame | None = None) -> DataFrame:
+    """Number identical rows 1, 2, 3 and so on, after each row of ``without`` has cancelled one copy.
 
     Copies are counted and then made again, so they never meet in a window. A row with very many
     copies is made again in stretches, which are dealt out over the cluster.
     """
     stretch = limit(rows.sparkSession, "hotKeyRows")
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    signed = rows.withColumn("_copies", F.lit(1))
+    if without is not None:
+        signed = signed.union(without.select(*rows.columns, F.lit(-1)))
+    counted = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
     stretches = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(stretch))))
-    further = stretches.where("_from > 1").repartition(cores(rows))
+    further = stretches.where("_from > 1").repartition(cores(rows.sparkSession))
     numbers = F.sequence("_from", F.least("_copies", F.col("_from") + stretch - 1))
     return stretches.where("_from = 1").union(further).select(*rows.columns, F.explode(numbers).alias(name))

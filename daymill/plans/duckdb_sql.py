@@ -78,6 +78,11 @@ SELECT *, CAST(NULL AS BIGINT) AS arrival_id FROM trips WHERE trip_id NOT IN (SE
 UNION ALL SELECT * EXCLUDE (arrival_id, received_at), arrival_id FROM ({WINNING_DELIVERIES})
 """
 
+CORRECTED_DAILY_TOTALS = f"""
+SELECT {TRIP_DATE} AS trip_date, count(*) AS sum_total_trips
+FROM ({CORRECTED_TRIPS}) WHERE start_date IS NOT NULL GROUP BY 1
+"""
+
 RELOADED_FACT = f"""
 WITH touched AS (
     SELECT {TRIP_DATE} AS day FROM ({WINNING_DELIVERIES})

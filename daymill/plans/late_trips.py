@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.functions.days import distinct_days
-from daymill.operators.joins import lookup_join
+from daymill.operators.joins import fits_broadcast, sized_join
 from daymill.operators.versions import latest_versions, supersede
 from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.star_schema import daily_fact, dated, with_trip_date
@@ -22,6 +22,11 @@ def winning_deliveries(late_trips: DataFrame) -> DataFrame:
     return latest_versions(late_trips, "trip_id", DELIVERY_ORDER)
 
 
+def corrected_trips(trips: DataFrame, late_trips: DataFrame) -> DataFrame:
+    """The source as it stands now: each winning delivery in place of all trips with its id."""
+    return supersede(trips, materialize(winning_deliveries(late_trips)), "trip_id")
+
+
 def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
     """Apply late trips to raw trips and the fact, and return the days that were rewritten.
 
@@ -29,21 +34,26 @@ def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[dat
     fact is written first: until the raw days are replaced too, a rerun finds the same days again.
     """
     winners = materialize(winning_deliveries(late_trips))
-    replaced = lookup_join(warehouse.raw_trips.read(), winners.select("trip_id"), ["trip_id"], "left_semi")
+    ids = winners.select("trip_id")
+    replaced = sized_join(warehouse.raw_trips.read(), ids, ["trip_id"], "left_semi", fits=fits_broadcast(ids))
     touched = distinct_days(replaced.select("trip_date").union(dated(winners).select("trip_date")), "trip_date")
     if touched:
         current = supersede(warehouse.raw_trips.read_days(touched), with_trip_date(winners), "trip_id")
-        warehouse.fact.replace_days(daily_fact(current), touched)
+        warehouse.fact.replace_days(materialize(daily_fact(current)), touched)
         warehouse.raw_trips.replace_days(dated(current), touched)
     return sorted(touched)
 
 
 def apply_late_trips(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
-    """Reload the touched days and announce them again, so that the mart follows. An emptied day is withdrawn."""
+    """Reload the touched days and announce them again, so that the mart follows.
+
+    An emptied day is withdrawn. A day later than any announced one is left to its own load.
+    """
     touched = reload_touched_days(warehouse, late_trips)
     filled = warehouse.fact.days() & set(touched)
+    loaded_through = max(warehouse.markers.ready_days(WAREHOUSE_JOB), default=date.min)
     warehouse.markers.withdraw(WAREHOUSE_JOB, set(touched) - filled)
-    warehouse.markers.announce(WAREHOUSE_JOB, filled)
+    warehouse.markers.announce(WAREHOUSE_JOB, [day for day in filled if day <= loaded_through])
     return touched
 
 

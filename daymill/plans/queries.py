@@ -19,9 +19,8 @@ from daymill.plans.late_trips import merge_late_trips, reload_touched_days, stor
 from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.mart import build_signalled_mart
 from daymill.plans.shards import load_exports, quarantine_lines
-from daymill.plans.star_schema import FACT_KEY, daily_fact, dated, station_dimension
+from daymill.plans.star_schema import FACT_KEY, daily_fact, daily_totals, dated, station_dimension
 from daymill.plans.warehouse import Sources, Warehouse
-from daymill.session import run_together
 from daymill.sources.inputs import read_input
 from daymill.sources.jdbc import embedded_database
 from daymill.sources.schema_documents import bundled_schema
@@ -36,6 +35,11 @@ def fact_trips_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily_fact(read_input(spark, sf_dir, "trips"))
 
 
+def mart_total_trips_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips per day, summed from the fact, for the whole history and without waiting for markers."""
+    return daily_totals(fact_trips_daily(spark, sf_dir))
+
+
 def dim_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station with the name of its region."""
     return station_dimension(read_input(spark, sf_dir, "stations"), read_input(spark, sf_dir, "station_regions"))
@@ -99,7 +103,7 @@ def warehouse_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mart_after_signal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mart built from a stored fact for the days that marker objects announce."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.fact.overwrite(fact_trips_daily(spark, sf_dir))
+    warehouse.fact.overwrite_totals(fact_trips_daily(spark, sf_dir))
     build_signalled_mart(warehouse, read_input(spark, sf_dir, "signal_objects"))
     return warehouse.mart.read().select(*MART_COLUMNS)
 
@@ -120,10 +124,8 @@ def warehouse_backfill_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def late_trips_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact after late trips were applied, each row saying whether its day was reloaded."""
-    warehouse, trips = Warehouse.in_scratch(spark), read_input(spark, sf_dir, "trips")
-    run_together(
-        spark, lambda: warehouse.raw_trips.overwrite(dated(trips)), lambda: warehouse.fact.overwrite(daily_fact(trips))
-    )
+    warehouse = Warehouse.in_scratch(spark)
+    loads.store_trips(warehouse, read_input(spark, sf_dir, "trips"))
     reloaded = reload_touched_days(warehouse, read_input(spark, sf_dir, "late_trips"))
     return warehouse.fact.read().select(*FACT_COLUMNS, among_days("trip_date", reloaded).alias("reloaded"))
 

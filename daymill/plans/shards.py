@@ -3,15 +3,15 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.functions.csv_text import is_well_quoted, parse_field, split_fields
 from daymill.functions.days import utc_day
+from daymill.functions.literals import small_table
 from daymill.operators.columns import compute_once
-from daymill.operators.joins import lookup_join
-from daymill.operators.partitioning import gather_days
+from daymill.operators.partitioning import deal_days
 from daymill.session import materialize, run_together
 from daymill.sources.tables import DayTable, Table
 
@@ -83,21 +83,34 @@ def load_exports(lines: DataFrame, schema: T.StructType, raw: DayTable) -> DataF
     """
     is_bad = F.col("reason").isNotNull()
     first_fault = F.min(F.when(is_bad, F.struct("file_path", "line_no", "reason", "bad_column")))
+    checked = materialize(check_lines(lines, schema).drop("line"))
     verdicts = materialize(
-        check_lines(lines, schema)
-        .groupBy(*EXPORT_KEY)
-        .agg(F.count_if(is_bad).alias("bad_lines"), first_fault.alias("first_fault"))
+        checked.groupBy(*EXPORT_KEY).agg(
+            F.count("*").alias("lines"), F.count_if(is_bad).alias("bad_lines"), first_fault.alias("first_fault")
+        )
     )
-    chosen = verdicts.where("bad_lines = 0").groupBy("folder_day").agg(F.max("export_no").alias("export_no"))
-    if raw.exists():
-        held = raw.read().groupBy(F.col(raw.day).alias("folder_day")).agg(F.max("export_no").alias("held"))
-        chosen = chosen.join(held, "folder_day", "left").where("held IS NULL OR export_no >= held").drop("held")
-
-    accepted = gather_days(lookup_join(lines, chosen, EXPORT_KEY, "left_semi"), F.col("folder_day"))
-    rows = check_lines(accepted, schema).select(F.col("folder_day").alias(raw.day), "export_no", "record.*")
-    raw.overwrite(rows, grouped=True)
+    chosen = _exports_to_load(verdicts, raw)
+    wanted = small_table(lines.sparkSession, chosen, "folder_day date, export_no long, lines long")
+    accepted = checked.join(F.broadcast(wanted), EXPORT_KEY, "left_semi")
+    rows = accepted.select(F.col("folder_day").alias(raw.day), "export_no", "record.*")
+    raw.overwrite(deal_days(rows, raw.day, {export.folder_day: export.lines for export in chosen}), laid_out=True)
 
     refused = verdicts.where("bad_lines > 0").select(*EXPORT_KEY, "bad_lines", "first_fault.*")
     if count := refused.count():
         log.warning("%d exports were refused for %s", count, raw.name)
     return refused
+
+
+def _exports_to_load(verdicts: DataFrame, raw: DayTable) -> list[Row]:
+    """``folder_day``, ``export_no`` and ``lines`` of at most one export per day, so the calendar bounds the list."""
+    highest = (
+        verdicts.where("bad_lines = 0")
+        .groupBy("folder_day")
+        .agg(F.max("export_no").alias("export_no"), F.max_by("lines", "export_no").alias("lines"))
+        .collect()
+    )
+    if not raw.exists():
+        return highest
+    stored = raw.read_days([export.folder_day for export in highest])
+    held = dict(stored.groupBy(raw.day).agg(F.max("export_no")).collect())
+    return [export for export in highest if export.export_no >= held.get(export.folder_day, export.export_no)]

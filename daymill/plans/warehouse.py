@@ -40,6 +40,7 @@ class Warehouse:
         self.name = name
         self.root = root.rstrip("/")
         self.landing = f"{self.root}/landing"
+        self.mart_progress = f"{self.root}/progress/mart"
         self.schema_folder = schema_folder
         for layer in LAYERS:
             create_namespace(spark, self.namespace(layer), f"{self.root}/{layer}")
@@ -50,7 +51,7 @@ class Warehouse:
         self.fact = DayTable(spark, self.table_name("core", "fact_trips_daily"), "trip_date")
         self.dimension = Table(spark, self.table_name("core", "dim_stations"))
         self.station_count_view = self.table_name("core", "station_count")
-        self.mart = DayTable(spark, self.table_name("mart", "total_trips_daily"), "trip_date")
+        self.exported_trips = DayTable(spark, self.table_name("raw", "exported_trips"), "trip_date")
         # The appending load has tables of its own, because it treats a rerun differently.
         self.appended_trips = DayTable(spark, self.table_name("raw", "appended_trips"), "trip_date")
         self.latest_fact = Table(spark, self.table_name("core", "fact_trips_latest_day"))
@@ -60,6 +61,13 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls(spark, unique_name("warehouse"), scratch_folder(spark, "warehouse"))
 
+    @cached_property
+    def mart(self) -> DayTable:
+        """Created on first use, so that it can be read before any day is announced."""
+        mart = DayTable(self.spark, self.table_name("mart", "total_trips_daily"), "trip_date")
+        mart.create(T.StructType().add("trip_date", "date").add("sum_total_trips", "long"))
+        return mart
+
     @cached_property
     def markers(self) -> Markers:
         return Markers(self.spark, self.table_name("control", "markers"))

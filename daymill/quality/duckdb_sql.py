@@ -2,7 +2,15 @@
 
 from pyspark.sql import types as T
 
-from daymill.plans.duckdb_sql import CORRECTED_TRIPS, DAILY_TOTALS, MARKER_NOTICES, TRIP_CALENDAR, TRIP_DATE
+from daymill.plans.duckdb_sql import (
+    CORRECTED_DAILY_TOTALS,
+    CORRECTED_TRIPS,
+    DAILY_TOTALS,
+    MARKER_NOTICES,
+    SIGNALLED_DAILY_TOTALS,
+    TRIP_CALENDAR,
+    TRIP_DATE,
+)
 from daymill.sources.schema_documents import bundled_schema
 
 
@@ -91,3 +99,11 @@ SELECT content[1] AS name, content[2] AS street, content[3] AS city, content[4]
        CASE WHEN d.n IS NULL THEN 'not_indexed' WHEN t.n IS NULL THEN 'only_indexed' ELSE 'count_differs' END AS status
 FROM t FULL JOIN d USING (content) WHERE t.n IS DISTINCT FROM d.n
 """
+
+LAYER_GAPS = f"""
+SELECT trip_date, coalesce(source.sum_total_trips, 0) AS source_trips, coalesce(raw.sum_total_trips, 0) AS raw_trips,
+       raw_trips AS fact_trips, coalesce(mart.sum_total_trips, 0) AS mart_trips,
+       CASE WHEN raw_trips <> source_trips THEN 'raw' WHEN mart_trips <> raw_trips THEN 'mart' END AS behind
+FROM ({CORRECTED_DAILY_TOTALS}) source FULL JOIN ({DAILY_TOTALS}) raw USING (trip_date)
+LEFT JOIN ({SIGNALLED_DAILY_TOTALS}) mart USING (trip_date)
+"""

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.plans.warehouse import Sources
+from daymill.plans.late_trips import corrected_trips
+from daymill.plans.loads import store_trips
+from daymill.plans.mart import build_signalled_mart
+from daymill.plans.warehouse import Sources, Warehouse
 from daymill.quality import reconcile, trip_faults
 from daymill.quality.profile import profile_columns
 from daymill.sources.inputs import ADDRESS_FIELDS, read_input
@@ -28,6 +31,14 @@ def fact_staleness_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile.stale_station_days(read_input(spark, sf_dir, "trips"), read_input(spark, sf_dir, "late_trips"))
 
 
+def warehouse_layer_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, where a warehouse that missed the late trips and some markers first departs from its source."""
+    warehouse, trips = Warehouse.in_scratch(spark), read_input(spark, sf_dir, "trips")
+    store_trips(warehouse, trips)
+    build_signalled_mart(warehouse, read_input(spark, sf_dir, "signal_objects"))
+    return reconcile.layer_gaps(warehouse, corrected_trips(trips, read_input(spark, sf_dir, "late_trips")))
+
+
 def dimension_join_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stations that the dimension drops or multiplies, and the trips which that affects."""
     sources = Sources.from_folder(spark, sf_dir)

@@ -6,6 +6,7 @@ is common on both sides cannot multiply.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from daymill.operators.joins import lookup_join
 from daymill.plans.late_trips import winning_deliveries
 from daymill.plans.markers import marker_notices
 from daymill.plans.star_schema import FACT_KEY, dated
+from daymill.plans.warehouse import Warehouse
 
 
 def tally(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
@@ -44,6 +46,19 @@ def stale_station_days(trips: DataFrame, late_trips: DataFrame) -> DataFrame:
     )
 
 
+def layer_gaps(warehouse: Warehouse, source: DataFrame) -> DataFrame:
+    """Per day: the trips that the source and each layer hold, and the first layer that is ``behind``, if any."""
+    layers = {
+        "source": dated(source).withColumn("trips", F.lit(1)),
+        "raw": warehouse.raw_trips.read().withColumn("trips", F.lit(1)),
+        "fact": warehouse.fact.read().withColumnRenamed("total_trips", "trips"),
+        "mart": warehouse.mart.read().withColumnRenamed("sum_total_trips", "trips"),
+    }
+    sides = [rows.select("trip_date", F.col("trips").alias(f"{layer}_trips")) for layer, rows in layers.items()]
+    differs = [F.when(F.col(f"{before}_trips") != F.col(f"{layer}_trips"), layer) for before, layer in pairwise(layers)]
+    return tally(["trip_date"], *sides).withColumn("behind", F.coalesce(*differs))
+
+
 def dimension_losses(stations: DataFrame, regions: DataFrame, trips: DataFrame) -> DataFrame:
     """Per station id: its rows in stations, in the dimension and in trips, and what the join did to it."""
     matches = regions.groupBy("region_id").agg(F.count("*").alias("dim_rows"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from daymill.operators.joins import lookup_join
 from daymill.operators.ordering import top_k
 from daymill.search.index import SearchIndex
-from daymill.search.matching import CLAUSE_TYPES, clause_count, find_hits, match_clause
+from daymill.search.matching import CLAUSE_TYPES, Matcher, clause_count, match_clause
+from daymill.search.pruning import contenders
 
 DEFAULT_SIZE = 10
 
@@ -28,14 +29,14 @@ def single_request(
 def search(index_name: str, requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Each request's best documents in the named index, with ``hit_rank``, ``score`` and their stored columns."""
     index = SearchIndex(requests.sparkSession, index_name)
-    hits = find_hits(index, requests, ["request_id"]).unionByName(unconditional_hits(index, requests, size))
+    hits = Matcher(index, requests, ["request_id"]).hits().unionByName(unconditional_hits(index, requests, size))
     return with_documents(index, best_hits(hits, ["request_id"], size))
 
 
 def match_text(index: SearchIndex, texts: DataFrame, keys: Sequence[str], size: int = DEFAULT_SIZE) -> DataFrame:
     """The best documents for each row of ``keys``, ``field`` and free ``text``."""
     searches = texts.select(*keys, match_clause(F.col("field"), F.col("text")))
-    return best_hits(find_hits(index, searches, keys), keys, size)
+    return best_hits(contenders(Matcher(index, searches, keys), size), keys, size)
 
 
 def match_shorthand(index: SearchIndex, requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
@@ -57,7 +58,7 @@ def filter_terms(index: SearchIndex, terms: DataFrame, keys: Sequence[str]) -> D
 
 def count_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Each request's exact ``total_hits``, 0 if there are none."""
-    counts = find_hits(index, requests, ["request_id"]).groupBy("request_id").agg(F.count("*").alias("hits"))
+    counts = Matcher(index, requests, ["request_id"]).hits().groupBy("request_id").agg(F.count("*").alias("hits"))
     everything = index.documents().agg(F.count("*")).scalar()
     total = F.when(clause_count() == 0, everything).otherwise(F.coalesce("hits", F.lit(0)))
     return requests.join(counts, "request_id", "left").select("request_id", total.alias("total_hits"))
@@ -68,7 +69,8 @@ def facets(index: SearchIndex, requests: DataFrame, name: str, value: Column, si
     labels = index.documents().select("doc_id", value.alias(name)).dropna()
     largest_first = [F.desc("hits"), F.col(name)]
     matched = (
-        find_hits(index, requests, ["request_id"])
+        Matcher(index, requests, ["request_id"])
+        .hits()
         .join(labels, "doc_id")
         .groupBy("request_id", name)
         .agg(F.count("*").alias("hits"))

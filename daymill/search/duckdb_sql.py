@@ -65,6 +65,11 @@ _THREE_BATCHES = """(
 
 APPENDED_TERM_STATISTICS = _statistics(_postings(_texts(_THREE_BATCHES)))
 
+USERS_AND_MISSING_CONTACTS = """
+SELECT name, street, city, zip FROM user_docs
+UNION ALL (SELECT name, street, city, zip FROM contacts EXCEPT ALL SELECT name, street, city, zip FROM user_docs)
+"""
+
 _MATCH_SCORES = _scores(USER_POSTINGS, _clauses("match_clauses"), "request_id, clause_no")
 
 BEST_HITS_PER_MATCH_CLAUSE = _best_ten(_MATCH_SCORES, "request_id, clause_no")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import fits_broadcast, sized_join
-from daymill.operators.partitioning import tasks_for
+from daymill.operators.partitioning import task_count
 from daymill.search.index import SearchIndex
 from daymill.search.scoring import BM25, Scoring
 from daymill.session import materialize, run_together
@@ -15,11 +15,68 @@ CLAUSE_TYPES = {
     "match_clauses": "array<struct<field string, text string>>",
     "term_clauses": "array<struct<field string, value string>>",
 }
+TERM_KEY = ["field", "term"]
 
 # Up to this many distinct terms are also handed to the Parquet scan as a filter.
 MAX_PUSHED_TERMS = 100
 
 
+class Matcher:
+    """The terms that a table of searches wants, and the scored postings of those terms.
+
+    A search is identified by ``keys`` and has ``match_clauses``, ``term_clauses`` or both. A match
+    clause is met by any term of its text and adds to the score; a term clause needs its unchanged
+    value and adds nothing.
+
+    ``posting_count`` is the number of postings to read, and ``pair_count`` the number of times that
+    one of them meets a search. Both come from the index's statistics.
+    """
+
+    def __init__(self, index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring = BM25):
+        self.spark, self.keys, self.scoring = index.spark, list(keys), scoring
+        self.wanted = materialize(_wanted_terms(index, searches, keys, scoring))
+        self.fits, terms, self._most_clauses = run_together(
+            self.spark,
+            lambda: fits_broadcast(self.wanted),
+            lambda: [row.term for row in self.wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)],
+            lambda: self.wanted.agg(F.max("clause_count")).first()[0] or 1,
+        )
+        may_be_wanted = F.col("term").isin(terms) if len(terms) <= MAX_PUSHED_TERMS else F.lit(True)
+
+        demand = self.wanted.groupBy(*TERM_KEY).agg(F.count("*").alias("searches"))
+        # At most one row per wanted term is left, so the size check covers these statistics too.
+        self.statistics = materialize(self.join(index.term_statistics().where(may_be_wanted), demand, TERM_KEY))
+        sizes = self.statistics.agg(F.sum("doc_freq"), F.sum(F.col("doc_freq") * F.col("searches"))).first()
+        self.posting_count, self.pair_count = (size or 0 for size in sizes)
+        self.postings = self.join(index.postings().where(may_be_wanted), self.statistics, TERM_KEY).select(
+            *TERM_KEY, "doc_id", scoring.term_score().alias("score")
+        )
+
+    def join(self, rows: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join ``terms``, which has at most one row per wanted term, the way their measured size allows."""
+        return sized_join(rows, terms, keys, fits=self.fits)
+
+    def pairs(self, terms: DataFrame) -> DataFrame:
+        """Every one of the wanted ``terms`` with each of its postings.
+
+        The postings are shuffled once, by document, and fan out to searches after that. A sum per
+        search and document then stays in its task, so neither a common term nor a broad search is hot.
+        """
+        tasks = task_count(self.spark, self.pair_count)
+        return self.join(self.postings.repartition(tasks, "doc_id") if self.fits else self.postings, terms, TERM_KEY)
+
+    def hits(self) -> DataFrame:
+        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any."""
+        score = F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0))
+        return (
+            self.pairs(self.wanted)
+            .groupBy(*self.keys, "doc_id", "clause_count")
+            .agg(_clauses_met(self._most_clauses).alias("clauses_met"), score.alias("score"))
+            .where(F.col("clauses_met") == F.col("clause_count"))
+            .select(*self.keys, "doc_id", self.scoring.final_score(F.col("score")).alias("score"))
+        )
+
+
 def clause_count() -> Column:
     """The number of clauses of a search. A null list is an empty one."""
     return sum(F.coalesce(F.array_size(name), F.lit(0)) for name in CLAUSE_TYPES)
@@ -30,48 +87,6 @@ def match_clause(field: Column, text: Column) -> Column:
     return F.array(F.struct(field.alias("field"), text.alias("text"))).alias("match_clauses")
 
 
-def find_hits(index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring = BM25) -> DataFrame:
-    """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search.
-
-    A search has ``match_clauses``, ``term_clauses`` or both. A match clause is met by any term of
-    its text and adds to the score; a term clause needs its unchanged value and adds nothing. A
-    search without clauses gives no rows here.
-
-    Only the postings of wanted terms are shuffled, once, by document. They fan out to searches and
-    are summed after that, inside their task, so neither a common term nor a broad search is hot.
-    """
-    wanted = materialize(_wanted_terms(index, searches, keys, scoring))
-    fits, terms, most_clauses = run_together(
-        index.spark,
-        lambda: fits_broadcast(wanted),
-        lambda: [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)],
-        lambda: wanted.agg(F.max("clause_count")).first()[0] or 1,
-    )
-    postings, statistics = index.postings(), index.term_statistics()
-    if len(terms) <= MAX_PUSHED_TERMS:
-        is_wanted = F.col("term").isin(terms)
-        postings, statistics = postings.where(is_wanted), statistics.where(is_wanted)
-
-    term_key = ["field", "term"]
-    # At most one row per wanted term is left, so the size check covers these statistics too.
-    statistics = sized_join(statistics, wanted.select(*term_key), term_key, "left_semi", fits=fits)
-    scored = sized_join(postings, statistics, term_key, fits=fits).select(
-        *term_key, "doc_id", scoring.term_score().alias("score")
-    )
-    if fits:
-        scored = scored.repartition(tasks_for(postings), "doc_id")
-    return (
-        sized_join(scored, wanted, term_key, fits=fits)
-        .groupBy(*keys, "doc_id", "clause_count")
-        .agg(
-            _clauses_met(most_clauses).alias("clauses_met"),
-            F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0)).alias("score"),
-        )
-        .where(F.col("clauses_met") == F.col("clause_count"))
-        .select(*keys, "doc_id", scoring.final_score(F.col("score")).alias("score"))
-    )
-
-
 def _clauses_met(most_clauses: int) -> Column:
     """The number of distinct clauses in a group. Bit masks count them without a second aggregation."""
     index = F.col("clause_index")

@@ -1,0 +1,67 @@
+"""The best hits of free-text searches, without pairing every search with every document.
+
+Nearly all long searches share their commonest words with nearly all long documents, yet those words
+add little to a score. As in MaxScore (Turtle and Flood, "Query Evaluation: Strategies and
+Optimizations", 1995), they are looked up only for documents that the rarer words have brought
+within reach of the result. The result is exactly that of scoring every hit.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from daymill.operators.joins import lookup_join
+from daymill.operators.ordering import top_k
+from daymill.search.matching import TERM_KEY, Matcher
+from daymill.search.scoring import highest_term_score
+from daymill.session import limit, materialize
+
+# Per place in the result: the postings that are read, and the documents scored in full, to set the bar.
+TRIAL_POSTINGS = 100
+TRIAL_DOCUMENTS = 10
+# The words that are set aside can together add at most this share of the bar.
+MINOR_SHARE = 0.5
+# Keeps the documents that tie with the bar once scores are rounded.
+ROUNDING_MARGIN = 1e-5
+
+
+def contenders(matcher: Matcher, size: int) -> DataFrame:
+    """Scored hits that include the ``size`` best of each search. Every search must be one match clause.
+
+    Pruning reads the postings four times, so it is used only if the average posting would otherwise
+    meet more than ``spark.daymill.searchFanOut`` searches.
+    """
+    if matcher.pair_count <= limit(matcher.spark, "searchFanOut") * matcher.posting_count:
+        return matcher.hits()
+
+    bounds = matcher.statistics.select(*TERM_KEY, "doc_freq", highest_term_score().alias("highest"))
+    terms = matcher.join(matcher.wanted.select(*matcher.keys, *TERM_KEY), bounds, TERM_KEY)
+    of_search = Window.partitionBy(*matcher.keys)
+    bar = F.coalesce(F.col("bar") - ROUNDING_MARGIN, F.lit(0.0))
+    is_minor = F.sum("highest").over(of_search.orderBy("highest", "term")) < bar * MINOR_SHARE
+    major_terms = materialize(
+        terms.join(_bars(matcher, terms, size), matcher.keys, "left")
+        .withColumn("minor", is_minor)
+        .withColumn("needed", bar - F.sum(F.col("highest") * F.col("minor").cast("int")).over(of_search))
+        .where(~F.col("minor"))
+        .select(*matcher.keys, *TERM_KEY, "needed")
+    )
+    partial = matcher.pairs(major_terms).groupBy(*matcher.keys, "doc_id", "needed").agg(F.sum("score").alias("score"))
+    return _scored_in_full(matcher, partial.where(F.col("score") >= F.col("needed")))
+
+
+def _bars(matcher: Matcher, terms: DataFrame, size: int) -> DataFrame:
+    """Per search, a score that ``size`` documents are known to reach; no row if that many were not found."""
+    rare_first = Window.partitionBy(*matcher.keys).orderBy("doc_freq", "term")
+    postings_before = F.sum("doc_freq").over(rare_first) - F.col("doc_freq")
+    rarest = terms.withColumn("before", postings_before).where(F.col("before") < TRIAL_POSTINGS * size)
+    partial = matcher.pairs(rarest).groupBy(*matcher.keys, "doc_id").agg(F.sum("score").alias("score"))
+    best_first = [F.desc("score"), "doc_id"]
+    promising = top_k(partial, matcher.keys, best_first, TRIAL_DOCUMENTS * size, "place")
+    ranked = top_k(_scored_in_full(matcher, promising), matcher.keys, best_first, size, "place")
+    return ranked.where(F.col("place") == size).select(*matcher.keys, F.col("score").alias("bar"))
+
+
+def _scored_in_full(matcher: Matcher, candidates: DataFrame) -> DataFrame:
+    held = lookup_join(matcher.postings, candidates.select(*matcher.keys, "doc_id"), ["doc_id"])
+    found = matcher.join(held, matcher.wanted, [*matcher.keys, *TERM_KEY])
+    return found.groupBy(*matcher.keys, "doc_id").agg(matcher.scoring.final_score(F.sum("score")).alias("score"))

@@ -25,6 +25,12 @@ def _user_index(spark: SparkSession, sf_dir: str, analyzer: Analyzer = SIMPLE) -
     return bulk_index(users, ADDRESS_FIELDS, scratch_namespace(spark, "users"), analyzer)
 
 
+def _people_index(spark: SparkSession, sf_dir: str) -> SearchIndex:
+    """An index of user documents whose ids are text, like those that rows without an id are given."""
+    users = read_input(spark, sf_dir, "user_docs", spread=True).select(F.col("doc_id").cast("string"), *ADDRESS_FIELDS)
+    return bulk_index(users, ADDRESS_FIELDS, scratch_namespace(spark, "people"))
+
+
 def _clause_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_input(spark, sf_dir, "search_requests").where(F.col("q").isNull())
 
@@ -46,13 +52,19 @@ def contacts_to_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_append_term_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranking statistics of an index of user documents to which contacts were appended twice."""
-    users = read_input(spark, sf_dir, "user_docs", spread=True).select(F.col("doc_id").cast("string"), *ADDRESS_FIELDS)
-    index = bulk_index(users, ADDRESS_FIELDS, scratch_namespace(spark, "people"))
+    index = _people_index(spark, sf_dir)
     for _ in range(2):
         index.add_rows(read_input(spark, sf_dir, "contacts").select(*ADDRESS_FIELDS))
     return index.term_statistics()
 
 
+def index_add_missing_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The content of an index of user documents after only the contacts that it lacked were added."""
+    index = _people_index(spark, sf_dir)
+    index.add_rows(read_input(spark, sf_dir, "contacts").select(*ADDRESS_FIELDS), only_missing=True)
+    return index.documents().select(*ADDRESS_FIELDS)
+
+
 def search_bool_top_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best user documents of each saved search that combines match and term clauses."""
     return answers.search(_user_index(spark, sf_dir).name, _clause_requests(spark, sf_dir))

@@ -20,7 +20,7 @@ def page_after(documents: DataFrame, doc_id: int | str | None = None, size: int
 def all_pages(documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """All pages at once: each document with ``page_no``, ``page_pos`` and ``total_hits``."""
     numbered = number_rows(documents, ["doc_id"])
-    page_no, page_pos = run_of(F.col("row_index"), size)
+    page_no, page_pos = run_of(F.col(numbered.index), size)
     return numbered.rows.select(
         "doc_id",
         page_no.alias("page_no"),

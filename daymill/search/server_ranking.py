@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daymill.search.analyzers import KEYWORD_SUFFIX, STANDARD
 from daymill.search.answers import DEFAULT_SIZE, best_hits, unconditional_hits, with_documents
 from daymill.search.index import SearchIndex
-from daymill.search.matching import find_hits, match_clause
+from daymill.search.matching import Matcher, match_clause
 from daymill.search.scoring import SERVER_BM25
 
 _SHORTHAND = r"\A\s*+(?:([^\s:]++)\s*+:\s*+([^\s:]++))?+\s*+([^:]*?)\s*\z"
@@ -28,7 +28,8 @@ def search_like_server(index_name: str, requests: DataFrame, size: int = DEFAULT
         _shorthand_searches(index, requests), allowMissingColumns=True
     )
     hits = (
-        find_hits(index, searches, ["request_id", "part", "tried"], SERVER_BM25)
+        Matcher(index, searches, ["request_id", "part", "tried"], SERVER_BM25)
+        .hits()
         .groupBy("request_id", "doc_id", "part")
         .agg(F.max("score").alias("score"))
         .groupBy("request_id", "doc_id")

@@ -37,6 +37,10 @@ LIMITS = {
     "hotKeyRows": 20_000,
     # The estimated size of a comfortable task.
     "taskBytes": 64 * 1024 * 1024,
+    # The counted rows of a comfortable task.
+    "taskRows": 1_000_000,
+    # If a posting meets more free-text searches than this on average, common words are pruned.
+    "searchFanOut": 32,
 }
 
 

@@ -33,3 +33,8 @@ ENVELOPED_USERS = """
 SELECT place // 1000 + 1 AS envelope_no, place % 1000 + 1 AS record_no, doc_id, name, street, city, zip
 FROM (SELECT *, row_number() OVER (ORDER BY doc_id) - 1 AS place FROM user_docs)
 """
+
+USER_ENVELOPES = f"""
+SELECT envelope_no, list(struct_pack(doc_id, name, street, city, zip) ORDER BY record_no) AS records
+FROM ({ENVELOPED_USERS}) GROUP BY envelope_no
+"""

@@ -1,15 +1,18 @@
 """JSON files: one object per row, and envelopes that nest runs of rows under ``records``."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.functions.json_values import JSON_WRITE_OPTIONS, json_text
 from daymill.operators.columns import quoted
-from daymill.operators.ordering import run_of
+from daymill.operators.ordering import Numbered, run_of
+from daymill.operators.partitioning import cores
 
 RECORDS_PER_ENVELOPE = 1000
-ENVELOPES_PER_FILE = 100
+MAX_ENVELOPES_PER_FILE = 100
 
 
 def rows_as_json(rows: DataFrame, column: str = "doc") -> DataFrame:
@@ -17,23 +20,25 @@ def rows_as_json(rows: DataFrame, column: str = "doc") -> DataFrame:
     return rows.select(json_text(F.struct("*")).alias(column))
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write one JSON object per row in place of the files in ``folder``."""
-    rows.write.options(**JSON_WRITE_OPTIONS).json(folder, mode="overwrite")
+def write_json_lines(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write one JSON object per row. Unless ``mode`` says otherwise, ``folder`` must be new."""
+    rows.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
 
 
 def write_envelopes(
-    rows: DataFrame,
-    index: str,
+    numbered: Numbered,
     folder: str,
     records_per_envelope: int = RECORDS_PER_ENVELOPE,
-    envelopes_per_file: int = ENVELOPES_PER_FILE,
+    max_envelopes_per_file: int = MAX_ENVELOPES_PER_FILE,
 ) -> None:
-    """Write rows as documents ``{"records": [...]}``, in the order of the gapless ``index`` from 0.
+    """Write numbered rows, in their order, as documents ``{"records": [...]}`` into a new folder.
 
     Each document is one line of the file in ``first_envelope=N``, where N numbers its first line.
-    Sharing files keeps their number in check; ``envelopes_per_file=1`` gives each document its own.
+    Sharing files keeps their number in check; ``max_envelopes_per_file=1`` gives each document its own.
     """
+    rows, index, total = numbered
+    per_core = math.ceil(total / records_per_envelope / cores(rows.sparkSession))
+    envelopes_per_file = max(1, min(per_core, max_envelopes_per_file))
     envelope_no, _ = run_of(F.col(index), records_per_envelope)
     record = F.struct(*[quoted(name) for name in rows.columns if name != index])
     entries = rows.select(
@@ -48,15 +53,20 @@ def write_envelopes(
         .sortWithinPartitions("first_envelope", "envelope_no")
         .drop("envelope_no")
     )
-    writer = envelopes.write.options(**JSON_WRITE_OPTIONS, partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy("first_envelope").json(folder, mode="overwrite")
+    envelopes.write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=0).partitionBy("first_envelope").json(folder)
+
+
+def envelope_schema(record: T.StructType) -> T.StructType:
+    return T.StructType().add("records", T.ArrayType(record))
 
 
 def read_envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The records that ``write_envelopes`` wrote, with ``envelope_no`` and ``record_no`` from 1."""
-    files = spark.read.schema("value string, first_envelope bigint").text(folder, wholetext=True)
-    lines = files.select("first_envelope", F.posexplode(F.split("value", "\n")).alias("line_index", "line"))
-    envelope = F.from_json("line", T.StructType().add("records", T.ArrayType(schema)), {"mode": "FAILFAST"})
+    lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", r"=([0-9]+)/[^/]+\z", 1).cast("long").alias("first_envelope"),
+        F.posexplode(F.split("value", "\n")).alias("line_index", "line"),
+    )
+    envelope = F.from_json("line", envelope_schema(schema), {"mode": "FAILFAST"})
     records = lines.where(F.col("line") != "").select(
         (F.col("first_envelope") + F.col("line_index")).alias("envelope_no"),
         F.posexplode(envelope["records"]).alias("record_index", "record"),

@@ -100,10 +100,20 @@ def users_envelope_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User documents nested, in id order, into JSON envelopes of 1,000 records and read back."""
     users = read_input(spark, sf_dir, "user_docs").select("doc_id", *ADDRESS_FIELDS)
     folder = scratch_folder(spark, "user_envelopes")
-    json_files.write_envelopes(number_rows(users, ["doc_id"]).rows, "row_index", folder)
+    json_files.write_envelopes(number_rows(users, ["doc_id"]), folder)
     return json_files.read_envelopes(spark, folder, users.schema)
 
 
+def json_document_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """User documents exported as one JSON envelope per file, and each file read whole with its nesting intact."""
+    users = read_input(spark, sf_dir, "user_docs").select("doc_id", *ADDRESS_FIELDS)
+    folder = scratch_folder(spark, "user_documents")
+    json_files.write_envelopes(number_rows(users, ["doc_id"]), folder, max_envelopes_per_file=1)
+    schema = json_files.envelope_schema(users.schema).add("first_envelope", "long")
+    documents = json_files.read_json_documents(spark, folder, schema)
+    return documents.select(F.col("first_envelope").alias("envelope_no"), "records")
+
+
 def generate_people_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As many invented people as there are contacts, written as CSV and read back."""
     count = read_input(spark, sf_dir, "contacts").count()

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from daymill.functions.days import among_days, distinct_days
 from daymill.operators.columns import quoted
-from daymill.operators.joins import lookup_join
-from daymill.operators.partitioning import day_layout, gather_days
+from daymill.operators.joins import fits_broadcast, sized_join
+from daymill.operators.partitioning import gather_totals, lay_out_days
 from daymill.operators.versions import latest_versions, supersede
 from daymill.session import materialize, scratch_folder, unique_name
 
@@ -164,7 +164,7 @@ class BatchTable(StoredTable):
         """Write one batch. Without a day column, rows keep their order within each task."""
         labelled = rows.withColumn("batch", F.lit(batch))
         if self.day:
-            self._insert(gather_days(labelled, F.col(self.day)), overwrite=True)
+            self._insert(lay_out_days(labelled, self.day).rows, overwrite=True)
             return
         self.create(labelled.schema)
         rows.sparkSession.sql(
@@ -189,17 +189,21 @@ class DayTable(StoredTable):
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         return self.read().where(among_days(self.day, days))
 
-    def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
+    def overwrite(self, rows: DataFrame, laid_out: bool = False) -> None:
         """Replace exactly the days that ``rows`` hold. A failed write changes nothing.
 
-        Pass ``grouped`` to save the shuffle by day when each task already holds only a few days.
+        Pass ``laid_out`` to write the rows as they lie, when each task already holds only a few days.
         """
-        self._insert(rows if grouped else gather_days(rows, F.col(self.day)), overwrite=True)
+        self._insert(rows if laid_out else lay_out_days(rows, self.day).rows, overwrite=True)
+
+    def overwrite_totals(self, totals: DataFrame) -> None:
+        """``overwrite`` for the result of an aggregation, which is computed only once."""
+        self.overwrite(gather_totals(totals, self.day), laid_out=True)
 
     def clear(self, days: Collection[date | None]) -> None:
         """Take whole days out of the table. No other day is read or written."""
-        if days:
-            partitions = ", ".join(f"PARTITION ({quoted(self.day)} = {sql_text(day)})" for day in days)
+        if stored := days and self.days().intersection(days):
+            partitions = ", ".join(f"PARTITION ({quoted(self.day)} = {sql_text(day)})" for day in stored)
             self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP IF EXISTS {partitions}")
 
     def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
@@ -207,18 +211,17 @@ class DayTable(StoredTable):
 
         A row from any other day raises ``WrongDayError`` before anything is written.
         """
-        filled, grouped = day_layout(rows, F.col(self.day))
-        if strays := filled - set(days):
+        rows, filled = lay_out_days(rows, self.day)
+        if strays := filled.keys() - set(days):
             raise WrongDayError(f"{self.name}: rows of {', '.join(sorted(map(str, strays)))} were not asked for")
-        self.overwrite(rows, grouped)
-        self.clear((set(days) - filled) & self.days())
+        self.overwrite(rows, laid_out=True)
+        self.clear(set(days) - filled.keys())
 
     def replace_labelled(self, rows: DataFrame, day: date) -> None:
         """Replace one day with rows that carry no date of their own."""
-        if rows.isEmpty():
-            self.replace_days(rows.withColumn(self.day, F.lit(day)), [day])
-        else:
-            self.overwrite(rows.withColumn(self.day, F.lit(day)), grouped=True)
+        emptied = [day] if rows.isEmpty() else []
+        self.overwrite(rows.withColumn(self.day, F.lit(day)), laid_out=True)
+        self.clear(emptied)
 
     def expire(self, limit: timedelta, as_of: datetime) -> list[date]:
         """Clear and return the days whose end plus ``limit`` is at or before the aware time ``as_of``."""
@@ -237,8 +240,8 @@ class DayTable(StoredTable):
         offered = materialize(latest_versions(updates, key, version))
         stored = self.read().select(key, F.struct(*version).alias("_stored"), F.col(self.day).alias("_stored_day"))
         offers = offered.select(key, F.struct(*version).alias("_offered"))
-        known = materialize(
-            lookup_join(stored, offers, [key])
+        known = (
+            sized_join(stored, offers, [key], fits=fits_broadcast(offers))
             .groupBy(key)
             .agg(
                 F.bool_or(F.col("_stored") > F.col("_offered")).alias("_outdated"),
@@ -247,7 +250,7 @@ class DayTable(StoredTable):
             )
         )
         settled = F.coalesce(F.col("_outdated") | F.col("_in_place"), F.lit(False))
-        winners = offered.join(known, key, "left").where(~settled)
+        winners = materialize(offered.join(known, key, "left").where(~settled))
         left_behind = F.coalesce(F.col("_places._stored_day"), F.array())
         touched = distinct_days(winners, F.explode(F.array_append(left_behind, F.col(self.day))))
         if touched:

@@ -41,8 +41,8 @@ def restore_rows(lines: DataFrame, schema: T.StructType, separator: str = ",") -
 
 
 def write_dump(rows: DataFrame, folder: str, separator: str = ",") -> None:
-    """Dump a table as UTF-8 text files in place of those in ``folder``."""
-    dump_lines(rows, separator).write.mode("overwrite").text(folder, lineSep="\n")
+    """Dump a table as UTF-8 text files in a new folder."""
+    dump_lines(rows, separator).write.text(folder, lineSep="\n")
 
 
 def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ Spark hands a batch over again after a failure, so every job must be able to tak
 sets a watermark. Their state lies in tables, where a row can update its day however late it comes.
 """
 
-import hashlib
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,11 +30,16 @@ class Progress:
     interval: str | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Call ``handle`` with each batch and a label that only a replay of that batch shares."""
-        job = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:8]
+        """Call ``handle`` with each batch and a label that only a replay of that batch shares.
+
+        The label holds the query's id, which a restart keeps and a new checkpoint does not.
+        """
+        query_id = Future()
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda rows, number: handle(rows, f"s{job}-{number:010d}")).start()
+        query = writer.foreachBatch(lambda rows, number: handle(rows, f"s{query_id.result()}-{number:010d}")).start()
+        query_id.set_result(query.id.rpartition("-")[2])
+        return query
 
 
 def fold_into_days(table: DayTable, partials: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -49,4 +54,4 @@ def fold_into_days(table: DayTable, partials: DataFrame, batch: str, combine: Ca
     done = distinct_days(table.read_days(touched).where(F.col("last_batch") == batch), table.day)
     if pending := touched - done:
         rows = table.read_days(pending).select(*partials.columns).union(partials.where(among_days(table.day, pending)))
-        table.overwrite(combine(rows).withColumn("last_batch", F.lit(batch)))
+        table.overwrite_totals(combine(rows).withColumn("last_batch", F.lit(batch)))

@@ -1,13 +1,23 @@
 """The final state of the streaming jobs, stated independently as DuckDB batch SQL over the input tables."""
 
 from daymill.feeds.duckdb_sql import ACCEPTED_PEOPLE_RECORDS, SIGHTINGS, USABLE_RESPONSES
-from daymill.plans.duckdb_sql import CHECKED_LINES, DAILY_FACT, SIGNALLED_DAILY_TOTALS, WINNING_DELIVERIES
+from daymill.plans.duckdb_sql import (
+    CHECKED_LINES,
+    CORRECTED_DAILY_TOTALS,
+    DAILY_FACT,
+    SIGNALLED_DAILY_TOTALS,
+    WINNING_DELIVERIES,
+)
 from daymill.search.duckdb_sql import USER_POSTINGS
 
 FINAL_FACT = DAILY_FACT
 
 FINAL_MART = SIGNALLED_DAILY_TOTALS
 
+MART_AFTER_LATE_TRIPS = f"""
+SELECT * FROM ({CORRECTED_DAILY_TOTALS}) WHERE trip_date <= (SELECT max(trip_date) FROM ({DAILY_FACT}))
+"""
+
 NEWEST_LATE_TRIPS = WINNING_DELIVERIES
 
 BIKE_SESSIONS = """

@@ -1,6 +1,6 @@
 """The streaming jobs, ready to run on a folder of input tables.
 
-Each function replays a whole table through its job in three deliveries, restarting the job from its
+Each function feeds whole tables through its job in several deliveries, restarting the job from its
 checkpoint in between, and returns the state that is stored at the end.
 """
 
@@ -8,6 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymill.plans.late_trips import apply_late_trips
+from daymill.plans.loads import store_trips
+from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.queries import FACT_COLUMNS, MART_COLUMNS, fact_trips_daily
 from daymill.plans.warehouse import Warehouse
 from daymill.search.index import SearchIndex
@@ -16,6 +19,7 @@ from daymill.sources.inputs import ADDRESS_FIELDS, read_input
 from daymill.sources.schema_documents import bundled_schema
 from daymill.sources.tables import BatchTable, DayTable, Table, scratch_namespace
 from daymill.streaming import documents, feeds, mart, trips
+from daymill.streaming.batches import Progress
 from daymill.streaming.replay import replay
 from daymill.streaming.shards import ShardIngest
 
@@ -46,11 +50,23 @@ def stream_bike_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_mart_on_signal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mart, each day built when its marker appears in a stream of notices."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.fact.overwrite(fact_trips_daily(spark, sf_dir))
+    warehouse.fact.overwrite_totals(fact_trips_daily(spark, sf_dir))
     replay(read_input(spark, sf_dir, "signal_objects"), partial(mart.follow_signals, warehouse=warehouse))
     return warehouse.mart.read().select(*MART_COLUMNS)
 
 
+def stream_mart_after_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mart of a job that follows the warehouse's marker log, restarted after late trips reloaded some days."""
+    warehouse = Warehouse.in_scratch(spark)
+    progress = Progress(warehouse.mart_progress)
+    store_trips(warehouse, read_input(spark, sf_dir, "trips"))
+    warehouse.markers.announce(WAREHOUSE_JOB, warehouse.fact.days())
+    mart.follow_markers(warehouse, progress).awaitTermination()
+    apply_late_trips(warehouse, read_input(spark, sf_dir, "late_trips"))
+    mart.follow_markers(warehouse, progress).awaitTermination()
+    return warehouse.mart.read().select(*MART_COLUMNS)
+
+
 def stream_shard_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The state of each export after all shard lines were ingested from a stream."""
     ingest = ShardIngest(spark, scratch_namespace(spark, "ingest"), bundled_schema("trips"))

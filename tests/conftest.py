@@ -15,8 +15,12 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "tests",
-        "local[4]",
+        # Four cores, and a failed task is tried once more.
+        "local[4,2]",
         {
+            "spark.driver.memory": "3g",
+            # The tests are thousands of tiny jobs, which the JVM's quick compiler serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",

@@ -21,6 +21,7 @@ from tests.helpers import physical_plan
 
 EXPECTED = {
     plans.fact_trips_daily: plans_sql.DAILY_FACT,
+    plans.mart_total_trips_daily: plans_sql.DAILY_TOTALS,
     plans.dim_stations: plans_sql.STATION_DIMENSION,
     plans.warehouse_nonempty_checks: plans_sql.NONEMPTY_CHECKS,
     plans.station_snapshot_load: plans_sql.COUNTED_STATIONS,
@@ -45,6 +46,7 @@ EXPECTED = {
     sources.csv_load_declared: sources_sql.ALL_LATE_TRIPS,
     sources.table_from_query: sources_sql.BIKE_USE,
     sources.count_view: sources_sql.TRIP_AND_LATE_TRIP_COUNT,
+    sources.json_document_scan: sources_sql.USER_ENVELOPES,
     sources.users_envelope_write: sources_sql.ENVELOPED_USERS,
     feeds.csv_to_json_records: feeds_sql.CONVERTED_PEOPLE,
     feeds.csv_infer_types: feeds_sql.INFERRED_COLUMN_TYPES,
@@ -56,6 +58,7 @@ EXPECTED = {
     feeds.crew_stays: feeds_sql.STAYS,
     search.users_bulk_index: search_sql.USER_POSTINGS,
     search.index_append_term_stats: search_sql.APPENDED_TERM_STATISTICS,
+    search.index_add_missing_contacts: search_sql.USERS_AND_MISSING_CONTACTS,
     search.search_bool_top_hits: search_sql.BEST_HITS_PER_REQUEST,
     search.search_match_top_hits: search_sql.BEST_HITS_PER_MATCH_CLAUSE,
     search.search_term_filter: search_sql.HITS_PER_TERM_CLAUSE,
@@ -69,6 +72,7 @@ EXPECTED = {
     quality.trip_quality_report: quality_sql.DAILY_FAULTS,
     quality.daily_volume_anomalies: quality_sql.VOLUME_ANOMALIES,
     quality.fact_staleness_audit: quality_sql.STALE_STATION_DAYS,
+    quality.warehouse_layer_audit: quality_sql.LAYER_GAPS,
     quality.dimension_join_audit: quality_sql.DIMENSION_LOSSES,
     quality.signal_gap_report: quality_sql.SIGNAL_GAPS,
     quality.contacts_index_drift: quality_sql.INDEX_DRIFT,
@@ -86,6 +90,7 @@ EXPECTED = {
     streaming.stream_trip_upsert: streaming_sql.NEWEST_LATE_TRIPS,
     streaming.stream_bike_sessions: streaming_sql.BIKE_SESSIONS,
     streaming.stream_mart_on_signal: streaming_sql.FINAL_MART,
+    streaming.stream_mart_after_late_trips: streaming_sql.MART_AFTER_LATE_TRIPS,
     streaming.stream_shard_ingest: streaming_sql.EXPORT_STATUS,
     streaming.stream_csv_to_json: streaming_sql.CONVERSION_LOG,
     streaming.stream_crew_roster: streaming_sql.CREW_ROSTER,
