@@ -50,20 +50,17 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     """Per column of each well-formed file: its values, its empty fields and the narrowest type for all."""
     values = F.col("values")
 
-    def values_at(at: Column) -> Column:
-        return F.array_remove(F.transform("records", lambda record: record[at]), "")
+    def column(name: Column, at: Column) -> Column:
+        filled = F.array_remove(F.transform("records", lambda record: record[at]), "")
+        return F.struct((at + 1).alias("column_no"), name.alias("column_name"), filled.alias("values"))
 
     def all_fit(data_type: T.DataType) -> Column:
         return F.forall(values, lambda value: parse_field(value, data_type).isNotNull())
 
-    columns = F.transform(
-        "header",
-        lambda name, at: F.struct((at + 1).alias("column_no"), name.alias("column_name"), values_at(at).alias("values")),
-    )
     return (
         split_files(files)
         .where(F.col("fault").isNull())
-        .select("file_id", F.size("records").alias("record_count"), columns.alias("columns"))
+        .select("file_id", F.size("records").alias("record_count"), F.transform("header", column).alias("columns"))
         .select("file_id", "record_count", F.inline_outer("columns"))
         .select(
             "file_id",

@@ -118,7 +118,8 @@ USABLE_RESPONSES = f"SELECT * FROM ({_RESPONSES}) WHERE fallback_reason IS NULL"
 CREWS_WITH_FALLBACK = f"""
 SELECT response_id, CASE WHEN fallback_reason IS NULL THEN number ELSE 12 END AS number,
        CASE WHEN fallback_reason IS NULL THEN people ELSE list_transform(range(1, 13),
-            lambda seat: {{craft: CASE WHEN seat <= 9 THEN 'Alpha' ELSE 'Beta' END, name: 'Crew ' || seat}}) END AS people,
+            lambda seat: {{craft: CASE WHEN seat <= 9 THEN 'Alpha' ELSE 'Beta' END, name: 'Crew ' || seat}})
+       END AS people,
        fallback_reason
 FROM ({_RESPONSES})
 """

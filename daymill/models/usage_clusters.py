@@ -27,7 +27,8 @@ def cluster_stations(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> D
     """
     profiles = materialize(profiles)
     assigned = profiles.withColumn("cluster_id", F.lit(0))
-    if not profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters > 1:
         examples = profiles.withColumn("features", array_to_vector("profile"))
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(examples)
         assigned = model.transform(examples).drop("features")

@@ -77,8 +77,8 @@ def deal_days(rows: DataFrame, day: str, rows_per_day: Mapping[date | None, int]
     spark, total = rows.sparkSession, sum(rows_per_day.values())
     if not 0 < total <= cores(spark) * limit(spark, "taskRows"):
         return rows.hint("rebalance", day)
-    starts = accumulate(rows_per_day.values(), initial=0)
-    stretches = small_table(spark, zip(rows_per_day, starts, rows_per_day.values()), "_day date, _from long, _rows long")
+    end_to_end = zip(rows_per_day, accumulate(rows_per_day.values(), initial=0), rows_per_day.values())
+    stretches = small_table(spark, end_to_end, "_day date, _from long, _rows long")
     # The input partition parts identical rows, and a retried task gives each row the same place again.
     scattered = rows.withColumn("_hash", F.xxhash64(*_plain_columns(rows), F.spark_partition_id()))
     tasks = _writing_tasks(spark, rows_per_day)
