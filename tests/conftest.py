@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daymill.plans.warehouse import Warehouse
-from daymill.session import build_session
+from daymill.session import build_session, unique_name
 from daymill.sources.tables import scratch_namespace
 from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -56,8 +57,8 @@ def namespace(spark) -> str:
 
 
 @pytest.fixture
-def warehouse(spark) -> Warehouse:
-    return Warehouse.in_scratch(spark)
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, unique_name("test"), str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

@@ -4,7 +4,9 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,11 @@ def utc(text: str | None) -> datetime | None:
 
 
 def trip(trip_id: str, start: str | None, station: str | None = "1", seconds: int | None = 60, **others) -> dict:
-    return {"trip_id": trip_id, "start_date": utc(start), "start_station_id": station, "duration_sec": seconds, **others}
+    return dict(trip_id=trip_id, start_date=utc(start), start_station_id=station, duration_sec=seconds, **others)
 
 
 def delivery(arrival_id: int, received: str, row: dict) -> dict:
-    return {"arrival_id": arrival_id, "received_at": utc(received), **row}
+    return dict(arrival_id=arrival_id, received_at=utc(received), **row)
 
 
 def frame(spark: SparkSession, table: str, rows: list) -> DataFrame:
@@ -53,8 +55,7 @@ def files_of(table: StoredTable, containing: object = "") -> set[str]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 2000}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -70,3 +71,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that produces them fails once after its last row, as on a lost executor."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("loss made up for the test")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return list(Counter(row[0] for row in rows.select(F.spark_partition_id()).collect()).values())
+
+
+def lines_in(folder: Path, pattern: str) -> list[str]:
+    """The lines of all files under a folder whose names match."""
+    return [line for path in sorted(folder.rglob(pattern)) for line in path.read_text("utf-8").split("\n") if line]

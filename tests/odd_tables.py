@@ -188,12 +188,14 @@ CSV_BODIES = [
     f'{HEADER}\n"' + 'a""b\n' * 20_000 + '",1,,,,2,3,4',
 ]
 
-PERSON = {"name": "Ann", "age": 30, "street": "1\tRoad", "city": "Élan 🚲", "state": "", "zip": "01", "lng": 1, "lat": 2.5}
+PERSON = dict(name="Ann", age=30, street="1\tRoad", city="Élan 🚲", state="", zip="01", lng=1, lat=2.5)
+MISTYPED_PERSON = dict(name=5, age="30", street=None, city=["x"], zip={}, lng="1", lat=True)
 JSON_BODIES = [
     json.dumps({"records": [PERSON, PERSON, {}]}),
     json.dumps({"version": 2, "records": [dict(reversed(PERSON.items()))]}, indent=2, ensure_ascii=False),
-    json.dumps({"records": [{"name": 5, "age": "30", "street": None, "city": ["x"], "zip": {}, "lng": "1", "lat": True}]}),
-    '{"records": [{"age": 30.0, "Name": "x", "lng": 1e2}, {"age": 9223372036854775808}, {"age": -9223372036854775808}]}',
+    json.dumps({"records": [MISTYPED_PERSON]}),
+    '{"records": [{"age": 30.0, "Name": "x", "lng": 1e2}]}',
+    '{"records": [{"age": 9223372036854775808}, {"age": -9223372036854775808}]}',
     json.dumps({"records": [{"a.b": 1, "a": {"b": 2, "c": {"d": {"e": None}}, "": False}, "tags": [{"x": 1}]}]}),
     '{"records": []}',
     '{"records": null}',

@@ -1,5 +1,7 @@
 """Every query whose rows SQL can state is compared with DuckDB, on the shared tables and on the odd ones."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from daymill.analytics import duckdb_sql as analytics_sql
@@ -120,20 +122,32 @@ def name_of(query) -> str:
     return query.__name__
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=name_of)
-def test_shared_tables(spark, tables, query):
-    result = query(spark, tables)
+def compare(spark, query, folder: str) -> None:
+    result = query(spark, folder)
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, tables, EXPECTED[query])
+    assert_matches_sql(result, folder, EXPECTED[query])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, odd_tables) -> dict[tuple, Future]:
+    """The outcomes of the selected comparisons. Small jobs mostly wait for their plans, so several run at once."""
+    folders = {"tables": tables, "odd_tables": odd_tables}
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (case["query"], case["folder"]): pool.submit(compare, spark, case["query"], folders[case["folder"]])
+            for case in selected
+        }
 
 
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
-def test_odd_tables(spark, odd_tables, query):
-    assert_matches_sql(query(spark, odd_tables), odd_tables, EXPECTED[query])
+def test_query_matches_its_sql(comparisons, query, folder):
+    comparisons[query, folder].result()
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)
 def test_plans_for_large_data(spark, odd_tables, query):
-    assert_matches_sql(query(spark, odd_tables), odd_tables, EXPECTED[query])
+    compare(spark, query, odd_tables)
