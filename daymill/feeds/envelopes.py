@@ -35,7 +35,7 @@ class LoadedEnvelopes(NamedTuple):
     unusable: DataFrame
 
 
-def open_envelopes(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+def open_envelopes(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per file: its ``fault``, null if it is usable, and then its ``records`` and their named ``members``."""
     listed = F.col("document.records")
     opened = compute_once(parse_bodies(files, ["records"]), members=object_list(listed, keys))
@@ -48,9 +48,17 @@ def open_envelopes(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def whole_records(files: DataFrame) -> DataFrame:
-    """``file_id``, ``record_no`` from 1 and the VARIANT ``record``, for every record of a usable file."""
-    records = open_envelopes(files, []).select("file_id", F.posexplode("records").alias("index", "record"))
+def report_unusable(opened: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``fault`` of the unusable files, whose number is logged."""
+    unusable = opened.where("fault IS NOT NULL").select("file_id", "fault")
+    if count := unusable.count():
+        log.warning("%d envelopes are unusable and give no records", count)
+    return unusable
+
+
+def whole_records(opened: DataFrame) -> DataFrame:
+    """``file_id``, ``record_no`` from 1 and the VARIANT ``record``, for every record of the opened envelopes."""
+    records = opened.select("file_id", F.posexplode("records").alias("index", "record"))
     return records.select("file_id", (F.col("index") + 1).cast("long").alias("record_no"), "record")
 
 
@@ -78,7 +86,4 @@ def load_envelopes(files: DataFrame, target: str, schema: T.StructType = PERSON)
     )
     rows.write.parquet(target)
     stored = files.sparkSession.read.schema(rows.schema).parquet(target)
-    unusable = stored.where("fault IS NOT NULL").select("file_id", "fault")
-    if count := unusable.count():
-        log.warning("%d envelopes are unusable; they are listed in %s", count, target)
-    return LoadedEnvelopes(stored.where("fault IS NULL").drop("fault"), unusable)
+    return LoadedEnvelopes(stored.where("fault IS NULL").drop("fault"), report_unusable(stored))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daymill.feeds.envelopes import whole_records
+from daymill.feeds.envelopes import open_envelopes, report_unusable, whole_records
 from daymill.functions.json_values import kind_of, members
 from daymill.operators.columns import compute_once
 from daymill.session import materialize
@@ -35,7 +35,7 @@ def leaves(records: DataFrame) -> DataFrame:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Per dotted ``path`` and ``json_type``: the records and the files that hold such a leaf."""
-    found = leaves(whole_records(files)).withColumn("path", F.array_join("keys", "."))
+    found = leaves(whole_records(open_envelopes(files))).withColumn("path", F.array_join("keys", "."))
     # A record can reach one path twice, as a key "a.b" and as b inside a, but only if it has a dot.
     dotted_record = F.when(F.col("path").contains("."), F.col("record_no"))
     per_file = found.groupBy("path", F.col("kind").alias("json_type"), "file_id").agg(
@@ -53,7 +53,9 @@ def flatten_any_layout(files: DataFrame, max_columns: int = MAX_COLUMNS) -> Data
     text, with arrays as JSON. Names that would collide get a ``~2`` suffix. If there are more than
     ``max_columns`` paths, the commonest get columns and ``_record`` carries each whole record.
     """
-    records = materialize(whole_records(files))
+    opened = materialize(open_envelopes(files).drop("members"))
+    report_unusable(opened)
+    records = whole_records(opened)
     stored_type = F.schema_of_variant("value")
     column_type = (
         F.when(F.col("kind") == "number", F.when(stored_type == "BIGINT", "bigint").otherwise("double"))

@@ -85,7 +85,7 @@ def deal_days(rows: DataFrame, day: str, rows_per_day: Mapping[date | None, int]
     task = ((F.col("_from") + F.pmod("_hash", "_rows")) * tasks / total).cast("int")
     # One row per day, however large the table.
     placed = scattered.join(F.broadcast(stretches), F.col(day).eqNullSafe(F.col("_day")), "left")
-    return placed.repartitionById(tasks, task).drop("_hash", *stretches.columns)
+    return placed.select(*map(quoted, rows.columns), task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
 
 
 def gather_totals(totals: DataFrame, day: str) -> DataFrame:

@@ -41,6 +41,8 @@ LIMITS = {
     "taskRows": 1_000_000,
     # If a posting meets more free-text searches than this on average, common words are pruned.
     "searchFanOut": 32,
+    # An export of more JSON documents than this puts several in a file, one per line.
+    "documentFiles": 10_000,
 }
 
 

@@ -2,17 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.functions.json_values import JSON_WRITE_OPTIONS, json_text
 from daymill.operators.columns import quoted
 from daymill.operators.ordering import Numbered, run_of
-from daymill.operators.partitioning import cores
+from daymill.operators.partitioning import cores, task_count
+from daymill.session import limit
 
 RECORDS_PER_ENVELOPE = 1000
-MAX_ENVELOPES_PER_FILE = 100
+MAX_ENVELOPES_PER_FOLDER = 100
 
 
 def rows_as_json(rows: DataFrame, column: str = "doc") -> DataFrame:
@@ -25,55 +26,62 @@ def write_json_lines(rows: DataFrame, folder: str, mode: str = "errorifexists")
     rows.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
 
 
+def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read files, at any depth, that each hold one JSON object or one array of objects, nesting intact."""
+    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+
+
 def write_envelopes(
-    numbered: Numbered,
-    folder: str,
-    records_per_envelope: int = RECORDS_PER_ENVELOPE,
-    max_envelopes_per_file: int = MAX_ENVELOPES_PER_FILE,
+    numbered: Numbered, folder: str, records_per_envelope: int = RECORDS_PER_ENVELOPE, never_share_files: bool = False
 ) -> None:
     """Write numbered rows, in their order, as documents ``{"records": [...]}`` into a new folder.
 
-    Each document is one line of the file in ``first_envelope=N``, where N numbers its first line.
-    Sharing files keeps their number in check; ``max_envelopes_per_file=1`` gives each document its own.
+    Each document is a file, in a subfolder ``first_envelope=N`` with those that follow number N. If
+    that would make more than ``spark.daymill.documentFiles`` files, the documents of a subfolder
+    become the lines of one file instead.
     """
     rows, index, total = numbered
-    per_core = math.ceil(total / records_per_envelope / cores(rows.sparkSession))
-    envelopes_per_file = max(1, min(per_core, max_envelopes_per_file))
+    spark, envelopes = rows.sparkSession, max(1, math.ceil(total / records_per_envelope))
+    per_folder = min(math.ceil(envelopes / cores(spark)), MAX_ENVELOPES_PER_FOLDER)
+    per_file = 1 if never_share_files or envelopes <= limit(spark, "documentFiles") else per_folder
+
     envelope_no, _ = run_of(F.col(index), records_per_envelope)
     record = F.struct(*[quoted(name) for name in rows.columns if name != index])
     entries = rows.select(
         envelope_no.alias("envelope_no"),
-        (envelope_no - F.pmod(envelope_no - 1, F.lit(envelopes_per_file))).alias("first_envelope"),
+        run_of(envelope_no - 1, per_folder)[0].cast("int").alias("folder_no"),
         F.struct(index, record.alias("record")).alias("entry"),
     )
-    envelopes = (
-        entries.repartition("first_envelope")
-        .groupBy("first_envelope", "envelope_no")
+    documents = (
+        entries.repartitionById(max(cores(spark), task_count(spark, total)), "folder_no")
+        .groupBy("folder_no", "envelope_no")
         .agg(F.sort_array(F.collect_list("entry"))["record"].alias("records"))
+        .withColumn("first_envelope", (F.col("folder_no").cast("long") - 1) * per_folder + 1)
         .sortWithinPartitions("first_envelope", "envelope_no")
-        .drop("envelope_no")
+        .select("first_envelope", "records")
     )
-    envelopes.write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=0).partitionBy("first_envelope").json(folder)
-
-
-def envelope_schema(record: T.StructType) -> T.StructType:
-    return T.StructType().add("records", T.ArrayType(record))
+    documents.write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=per_file).partitionBy("first_envelope").json(folder)
 
 
 def read_envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The records that ``write_envelopes`` wrote, with ``envelope_no`` and ``record_no`` from 1."""
     lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", r"=([0-9]+)/[^/]+\z", 1).cast("long").alias("first_envelope"),
-        F.posexplode(F.split("value", "\n")).alias("line_index", "line"),
+        first_envelope_of_file().alias("first"), F.posexplode(F.split("value", "\n")).alias("line_index", "line")
     )
     envelope = F.from_json("line", envelope_schema(schema), {"mode": "FAILFAST"})
     records = lines.where(F.col("line") != "").select(
-        (F.col("first_envelope") + F.col("line_index")).alias("envelope_no"),
+        (F.col("first") + F.col("line_index")).alias("envelope_no"),
         F.posexplode(envelope["records"]).alias("record_index", "record"),
     )
     return records.select("envelope_no", (F.col("record_index") + 1).cast("long").alias("record_no"), "record.*")
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read files that each hold one JSON object or one array of objects, nesting intact."""
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+def envelope_schema(record: T.StructType) -> T.StructType:
+    return T.StructType().add("records", T.ArrayType(record))
+
+
+def first_envelope_of_file() -> Column:
+    """The subfolder's first envelope plus the counter that Spark puts in the name of the file being read."""
+    pattern = r"=([0-9]+)/[^/]+\.c([0-9]+)\.json[^/]*\z"
+    first, counter = (F.regexp_extract("_metadata.file_path", pattern, group).cast("long") for group in (1, 2))
+    return first + counter

@@ -25,7 +25,7 @@ from daymill.sources.json_files import read_envelopes, read_json_documents, writ
 from daymill.sources.landed import read_shard_lines
 from daymill.sources.schema_documents import parse_schema, stored_schema
 from daymill.sources.text_dump import write_dump
-from tests.helpers import bag, frame, lines_in, losing_first_attempts, march, trip
+from tests.helpers import bag, frame, lines_in, losing_first_attempts, march, settings, trip
 from tests.odd_tables import CONTACTS
 
 DOCUMENT = [{"name": "id", "type": "STRING", "mode": "REQUIRED"}, {"name": "seconds", "type": "integer"}]
@@ -112,10 +112,12 @@ def test_a_new_export_replaces_only_its_days(spark, tmp_path):
     assert set((tmp_path / "20180303").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("count, per_file", [(0, 1), (23, 1), (23, 100)])
-def test_envelopes_hold_runs_of_rows_in_order(spark, tmp_path, count, per_file):
+@pytest.mark.parametrize("count, most_files, files", [(0, 12, 0), (23, 12, 12), (23, 11, 4)])
+def test_envelopes_hold_runs_of_rows_in_order(spark, tmp_path, count, most_files, files):
     rows = spark.createDataFrame([(at * 3, None) for at in reversed(range(count))], "id long, name string")
-    write_envelopes(number_rows(rows, ["id"]), f"{tmp_path}/out", 2, per_file)
+    with settings(spark, {"spark.daymill.documentFiles": most_files}):
+        write_envelopes(number_rows(rows, ["id"]), f"{tmp_path}/out", records_per_envelope=2)
+    assert len(list(tmp_path.rglob("*.json"))) == files
     records = [{"id": at * 3, "name": None} for at in range(count)]
     documents = sorted(map(json.loads, lines_in(tmp_path, "*.json")), key=lambda found: found["records"][0]["id"])
     assert documents == [{"records": records[at : at + 2]} for at in range(0, count, 2)]
