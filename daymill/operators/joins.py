@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.operators.hot_keys import SALT, HotKeys
-from daymill.session import limit, materialize
+from daymill.session import broadcast_limit, materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are small enough to send to every executor."""
+    """Whether the measured, not the estimated, size of ``rows`` is within the session's broadcast limit."""
     width = F.lit(16 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, T.NumericType | T.BooleanType | T.DateType | T.TimestampType):
             width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     size = rows.agg(F.sum(width)).first()[0] or 0
-    return size <= limit(rows.sparkSession, "broadcastBytes")
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -31,8 +31,8 @@ def cores(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, rows: int) -> int:
     """The tasks for a known number of rows: every core once each has enough to do, then more with the size."""
     worth_a_core = min(cores(spark), math.ceil(rows / limit(spark, "hotKeyRows")))
-    by_size = min(cores(spark) * MAX_TASKS_PER_CORE, math.ceil(rows / limit(spark, "taskRows")))
-    return max(1, worth_a_core, by_size)
+    most = max(cores(spark) * MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, worth_a_core, min(most, math.ceil(rows / limit(spark, "taskRows"))))
 
 
 def spread_files(rows: DataFrame) -> DataFrame:

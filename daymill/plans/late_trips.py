@@ -47,13 +47,13 @@ def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[dat
 def apply_late_trips(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
     """Reload the touched days and announce them again, so that the mart follows.
 
-    An emptied day is withdrawn. A day later than any announced one is left to its own load.
+    An emptied day is withdrawn. A day that was not announced may hold nothing but its late trips,
+    so it is left to its own load.
     """
     touched = reload_touched_days(warehouse, late_trips)
     filled = warehouse.fact.days() & set(touched)
-    loaded_through = max(warehouse.markers.ready_days(WAREHOUSE_JOB), default=date.min)
     warehouse.markers.withdraw(WAREHOUSE_JOB, set(touched) - filled)
-    warehouse.markers.announce(WAREHOUSE_JOB, [day for day in filled if day <= loaded_through])
+    warehouse.markers.announce(WAREHOUSE_JOB, filled & warehouse.markers.ready_days(WAREHOUSE_JOB))
     return touched
 
 

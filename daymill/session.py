@@ -1,6 +1,7 @@
 """Spark sessions, the shared scratch folder and running independent steps side by side."""
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -31,8 +32,6 @@ LOCAL_SETTINGS = {
 
 # The library's own limits. A session overrides one by setting ``spark.daymill.NAME``.
 LIMITS = {
-    # The largest measured size that is broadcast.
-    "broadcastBytes": 64 * 1024 * 1024,
     # A key with more rows than this is spread over several tasks.
     "hotKeyRows": 20_000,
     # The estimated size of a comfortable task.
@@ -71,6 +70,13 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.daymill.{name}", str(LIMITS[name])))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,4 +1,4 @@
-"""The two folder operations that DataFrames lack, on any file system that Spark reads."""
+"""The few folder operations that DataFrames lack, on any file system that Spark reads."""
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +11,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents if they are absent."""
+    path, file_system = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def move_into(spark: SparkSession, sources: list[str], folder: str) -> None:
     """Move files into a folder, which is created if absent. No file is overwritten."""
-    target_folder, file_system = _resolve(spark, folder)
-    file_system.mkdirs(target_folder)
+    create_folder(spark, folder)
     for source in sources:
-        path, _ = _resolve(spark, source)
+        path, file_system = _resolve(spark, source)
         target, _ = _resolve(spark, f"{folder}/{path.getName()}")
         if file_system.exists(target) or not file_system.rename(path, target):
             raise OSError(f"cannot move {source} into {folder}")

@@ -15,7 +15,7 @@ FINAL_FACT = DAILY_FACT
 FINAL_MART = SIGNALLED_DAILY_TOTALS
 
 MART_AFTER_LATE_TRIPS = f"""
-SELECT * FROM ({CORRECTED_DAILY_TOTALS}) WHERE trip_date <= (SELECT max(trip_date) FROM ({DAILY_FACT}))
+SELECT * FROM ({CORRECTED_DAILY_TOTALS}) WHERE trip_date IN (SELECT trip_date FROM ({DAILY_FACT}))
 """
 
 NEWEST_LATE_TRIPS = WINNING_DELIVERIES

@@ -65,9 +65,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_huge(spark) -> Iterator[None]:
     """Limits so low that small input takes the paths meant for large and skewed data."""
     limits = {
-        "spark.daymill.broadcastBytes": 0,
         "spark.daymill.hotKeyRows": 3,
         "spark.daymill.taskBytes": 2000,
+        "spark.daymill.taskRows": 5,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with settings(spark, limits):

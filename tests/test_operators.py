@@ -47,7 +47,7 @@ def test_a_lookup_join_equals_a_plain_join(spark, how):
 def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
     lookup = spark.range(10).select(F.col("id").cast("string").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
     assert fits_broadcast(lookup)
-    with settings(spark, {"spark.daymill.broadcastBytes": 5000}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5KB"}):
         assert fits_broadcast(lookup.select("key"))
         assert "Broadcast" not in physical_plan(lookup_join(spark.createDataFrame(ROWS, COLUMNS), lookup, ["key"]))
 

@@ -3,8 +3,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from daymill.session import materialize, run_together, scratch_folder, shared_folder
-from tests.helpers import bag
+from daymill.session import broadcast_limit, materialize, run_together, scratch_folder, shared_folder
+from tests.helpers import bag, settings
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
@@ -36,6 +36,12 @@ def test_a_single_process_gets_a_temporary_folder(tmp_path, monkeypatch):
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+@pytest.mark.parametrize("setting, size", [("-1", -1), ("100", 100), ("100b", 100), ("2k", 2048), ("3MB", 3 << 20)])
+def test_the_broadcast_limit_is_sparks_own(spark, setting, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == size
+
+
 def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/source")
     pinned = materialize(spark.read.parquet(f"{tmp_path}/source"))

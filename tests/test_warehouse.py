@@ -136,12 +136,13 @@ def test_a_restarted_backfill_leaves_finished_days_alone(spark, warehouse):
 def test_late_trips_touch_only_their_days(spark, warehouse, sources):
     backfill(warehouse, sources.trips)
     untouched = files_of(warehouse.raw_trips, march(1)) | files_of(warehouse.fact, march(1))
-    moved, early = trip("t6", "2018-03-03 08:00:00"), trip("not loaded yet", "2018-03-09 08:00:00")
+    moved, early = trip("t6", "2018-03-04 08:00:00"), trip("day not loaded yet", "2018-03-03 08:00:00")
     late_trips = frame(spark, "late_trips", [delivery(1, "2018-03-10", moved), delivery(2, "2018-03-10", early)])
 
-    assert apply_late_trips(warehouse, late_trips) == [march(2), march(3), march(9)]
-    assert warehouse.raw_trips.days() == warehouse.fact.days() == {march(1), march(3), march(4), march(9)}
-    assert warehouse.markers.ready_days(WAREHOUSE_JOB) == {march(1), march(3), march(4)}
+    assert apply_late_trips(warehouse, late_trips) == [march(2), march(3), march(4)]
+    assert warehouse.raw_trips.days() == warehouse.fact.days() == {march(1), march(3), march(4)}
+    assert warehouse.markers.ready_days(WAREHOUSE_JOB) == {march(1), march(4)}
+    assert bag(warehouse.markers.entries(WAREHOUSE_JOB), "day")[(march(4),)] == 2
     assert untouched <= files_of(warehouse.raw_trips) | files_of(warehouse.fact)
 
 
