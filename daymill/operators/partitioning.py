@@ -93,7 +93,7 @@ def gather_totals(totals: DataFrame, day: str) -> DataFrame:
     spark = totals.sparkSession
     if _estimated_bytes(totals) > limit(spark, "taskBytes"):
         return totals.hint("rebalance", day)
-    return totals.repartitionById(cores(spark), F.unix_date(day))
+    return totals.repartitionByRange(cores(spark), day, *_plain_columns(totals.drop(day)))
 
 
 def _writing_tasks(spark: SparkSession, rows_per_day: Mapping[date | None, int]) -> int:
@@ -102,7 +102,7 @@ def _writing_tasks(spark: SparkSession, rows_per_day: Mapping[date | None, int])
 
 
 def _plain_columns(rows: DataFrame) -> list[str]:
-    """The columns that Spark can always hash."""
+    """The columns that Spark can always hash and order."""
     nested = T.ArrayType | T.MapType | T.StructType | T.VariantType
     return [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, nested)]
 

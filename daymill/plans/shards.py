@@ -91,6 +91,7 @@ def load_exports(lines: DataFrame, schema: T.StructType, raw: DayTable) -> DataF
     )
     chosen = _exports_to_load(verdicts, raw)
     wanted = small_table(lines.sparkSession, chosen, "folder_day date, export_no long, lines long")
+    # One row per day, however many lines there are.
     accepted = checked.join(F.broadcast(wanted), EXPORT_KEY, "left_semi")
     rows = accepted.select(F.col("folder_day").alias(raw.day), "export_no", "record.*")
     raw.overwrite(deal_days(rows, raw.day, {export.folder_day: export.lines for export in chosen}), laid_out=True)

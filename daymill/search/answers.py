@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from daymill.operators.joins import lookup_join
 from daymill.operators.ordering import top_k
+from daymill.search.blocks import contenders
 from daymill.search.index import SearchIndex
 from daymill.search.matching import CLAUSE_TYPES, Matcher, clause_count, match_clause
-from daymill.search.pruning import contenders
 
 DEFAULT_SIZE = 10
 

@@ -28,8 +28,8 @@ class Matcher:
     clause is met by any term of its text and adds to the score; a term clause needs its unchanged
     value and adds nothing.
 
-    ``posting_count`` is the number of postings to read, and ``pair_count`` the number of times that
-    one of them meets a search. Both come from the index's statistics.
+    The index's statistics tell the size of the work: ``term_count`` wanted terms occur in it, they have
+    ``posting_count`` postings, and a posting meets a search ``pair_count`` times.
     """
 
     def __init__(self, index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring = BM25):
@@ -45,31 +45,29 @@ class Matcher:
 
         demand = self.wanted.groupBy(*TERM_KEY).agg(F.count("*").alias("searches"))
         # At most one row per wanted term is left, so the size check covers these statistics too.
-        self.statistics = materialize(self.join(index.term_statistics().where(may_be_wanted), demand, TERM_KEY))
-        sizes = self.statistics.agg(F.sum("doc_freq"), F.sum(F.col("doc_freq") * F.col("searches"))).first()
-        self.posting_count, self.pair_count = (size or 0 for size in sizes)
+        statistics = self.join(index.term_statistics().where(may_be_wanted), demand, TERM_KEY)
+        self.statistics = materialize(statistics.withColumn("term_no", F.monotonically_increasing_id()))
+        sizes = self.statistics.agg(F.sum("searches"), F.sum("doc_freq"), F.sum(F.col("doc_freq") * F.col("searches")))
+        self.term_count, self.posting_count, self.pair_count = (size or 0 for size in sizes.first())
         self.postings = self.join(index.postings().where(may_be_wanted), self.statistics, TERM_KEY).select(
-            *TERM_KEY, "doc_id", scoring.term_score().alias("score")
+            *TERM_KEY, "term_no", "doc_id", scoring.term_score().alias("score")
         )
 
     def join(self, rows: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join ``terms``, which has at most one row per wanted term, the way their measured size allows."""
         return sized_join(rows, terms, keys, fits=self.fits)
 
-    def pairs(self, terms: DataFrame) -> DataFrame:
-        """Every one of the wanted ``terms`` with each of its postings.
+    def hits(self) -> DataFrame:
+        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any.
 
         The postings are shuffled once, by document, and fan out to searches after that. A sum per
         search and document then stays in its task, so neither a common term nor a broad search is hot.
         """
         tasks = task_count(self.spark, self.pair_count)
-        return self.join(self.postings.repartition(tasks, "doc_id") if self.fits else self.postings, terms, TERM_KEY)
-
-    def hits(self) -> DataFrame:
-        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any."""
+        postings = self.postings.repartition(tasks, "doc_id") if self.fits else self.postings
         score = F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0))
         return (
-            self.pairs(self.wanted)
+            self.join(postings, self.wanted, TERM_KEY)
             .groupBy(*self.keys, "doc_id", "clause_count")
             .agg(_clauses_met(self._most_clauses).alias("clauses_met"), score.alias("score"))
             .where(F.col("clauses_met") == F.col("clause_count"))

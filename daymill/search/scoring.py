@@ -35,11 +35,6 @@ def _exact_term_score() -> Column:
     return _idf() * (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("field_len") / F.col("avg_len")))
 
 
-def highest_term_score() -> Column:
-    """The score that a term approaches, but never exceeds, in a document that holds it very often."""
-    return _idf() * (K1 + 1)
-
-
 def stored_length(length: Column) -> Column:
     """A field length as it comes back from a search server's one-byte encoding."""
     excess = length - EXACT_LENGTHS

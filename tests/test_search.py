@@ -1,4 +1,4 @@
-"""The index's life cycle, paging, pruning and server-like ranking. All texts are made up for the tests."""
+"""The index's life cycle, paging, block scoring and server-like ranking. All texts are made up for the tests."""
 
 import random
 
@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from daymill.search import answers, queries
 from daymill.search.analyzers import STANDARD, unicode_words
+from daymill.search.blocks import contenders
 from daymill.search.index import SearchIndex, build_postings, bulk_index
 from daymill.search.matching import Matcher, match_clause
-from daymill.search.pruning import contenders
 from daymill.search.scroll import all_pages, page_after
 from daymill.search.server_ranking import search_like_server
 from daymill.sources.tables import scratch_namespace
@@ -102,17 +102,28 @@ def test_asking_page_after_page_gives_each_document_once(spark):
     assert bag(all_pages(rows)) == bag(expected)
 
 
-@pytest.mark.usefixtures("at_either_scale")
-def test_pruning_scores_far_fewer_hits_and_changes_no_result(spark, prose_index):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"spark.daymill.taskRows": 200, "spark.sql.autoBroadcastJoinThreshold": -1}],
+    ids=["few blocks", "many blocks"],
+)
+def test_blocks_keep_fewer_hits_and_change_no_result(spark, prose_index, limits):
     texts = spark.createDataFrame(list(enumerate(map(" ".join, SEARCHES))), "id int, text string")
-    matcher = Matcher(prose_index, texts.select("id", match_clause(F.lit("text"), F.col("text"))), ["id"])
-    with settings(spark, {"spark.daymill.searchFanOut": 0}):
-        pruned = contenders(matcher, 3).collect()
-    every_hit = matcher.hits().collect()
-    assert set(pruned) <= set(every_hit) and len(pruned) < len(every_hit) / 3
+    with settings(spark, {"spark.daymill.searchFanOut": 0, **limits}):
+        matcher = Matcher(prose_index, texts.select("id", match_clause(F.lit("text"), F.col("text"))), ["id"])
+        kept, every_hit = bag(contenders(matcher, 3)), matcher.hits().collect()
+    assert kept < bag(every_hit)
     for search in range(len(SEARCHES)):
         hits = sorted((hit for hit in every_hit if hit.id == search), key=lambda hit: (-hit.score, hit.doc_id))
-        assert set(hits[:3]) <= set(pruned)
+        assert bag(hits[:3]) <= kept
+
+
+def test_a_block_hands_back_only_the_first_of_many_copies(spark, namespace):
+    copies = spark.range(500).select(F.col("id").cast("string").alias("doc_id"), F.lit("red fox").alias("text"))
+    matcher = Matcher(bulk_index(copies, ["text"], namespace), answers.single_request(spark, [("text", "fox")]), ["q"])
+    with settings(spark, {"spark.daymill.searchFanOut": 0}):
+        kept = sorted(hit.doc_id for hit in contenders(matcher, 3).collect())
+    assert kept[:3] == ["0", "1", "10"] and len(kept) == 3 * 4
 
 
 def test_words_follow_unicodes_boundary_rules(spark):

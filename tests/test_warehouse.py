@@ -1,4 +1,7 @@
-"""The loads, their checks and markers, the mart, backfills and late trips, on a handful of rides."""
+"""The loads, their checks and markers, the mart, backfills and late trips.
+
+The rides, and the broken shard lines, are made up for the tests.
+"""
 
 from datetime import date
 from pathlib import Path
