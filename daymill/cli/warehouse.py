@@ -9,7 +9,7 @@ from daymill.cli.options import Commands, database_options, deliver, open_databa
 from daymill.functions.days import days_between
 from daymill.plans import loads
 from daymill.plans.backfill import backfill
-from daymill.plans.late_trips import apply_late_trips
+from daymill.plans.late_trips import reload_touched_days
 from daymill.plans.mart import build_announced_mart
 from daymill.plans.shards import load_exports
 from daymill.plans.warehouse import Sources, Warehouse
@@ -86,7 +86,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _late_trips(spark: SparkSession, options: Namespace) -> None:
     """Reload the days that late trips touch, and announce them again."""
-    days = apply_late_trips(_open(spark, options), read_input(spark, options.tables, "late_trips"))
+    days = reload_touched_days(_open(spark, options), read_input(spark, options.tables, "late_trips"))
     print(f"reloaded {len(days)} days")
 
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.operators.hot_keys import SALT, HotKeys
 from daymill.session import broadcast_limit, materialize
 
+MAX_LISTED_KEYS = 100
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured, not the estimated, size of ``rows`` is within the session's broadcast limit."""
@@ -20,6 +22,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_limit(rows.sparkSession)
 
 
+def scan_filter(lookup: DataFrame, key: str) -> Column:
+    """A condition that all rows with a partner in ``lookup`` meet, and by which a scan can skip others.
+
+    It lists the keys if they are few, and is simply true if not.
+    """
+    keys = [row[0] for row in lookup.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
+    return F.col(key).isin(keys) if len(keys) <= MAX_LISTED_KEYS else F.lit(True)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads the hot keys of ``rows`` over many tasks."""
     if how not in ("inner", "left", "left_semi", "left_anti"):

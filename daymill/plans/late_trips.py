@@ -30,8 +30,9 @@ def corrected_trips(trips: DataFrame, late_trips: DataFrame) -> DataFrame:
 def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
     """Apply late trips to raw trips and the fact, and return the days that were rewritten.
 
-    Those are the days on which a winning delivery starts and the days of the rows it replaces. The
-    fact is written first: until the raw days are replaced too, a rerun finds the same days again.
+    Those are the days on which a winning delivery starts and the days of the rows it replaces. Raw
+    trips are written last: until then, a rerun finds the same days again. They keep no delivery
+    times, so a delivery always wins over a stored row; ``merge_late_trips`` compares the two.
     """
     winners = materialize(winning_deliveries(late_trips))
     ids = winners.select("trip_id")
@@ -40,21 +41,19 @@ def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[dat
     if touched:
         current = supersede(warehouse.raw_trips.read_days(touched), with_trip_date(winners), "trip_id")
         warehouse.fact.replace_days(materialize(daily_fact(current)), touched)
+        _announce_again(warehouse, touched)
         warehouse.raw_trips.replace_days(dated(current), touched)
     return sorted(touched)
 
 
-def apply_late_trips(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
-    """Reload the touched days and announce them again, so that the mart follows.
+def _announce_again(warehouse: Warehouse, days: set[date]) -> None:
+    """Tell the mart that announced days have changed or were emptied.
 
-    An emptied day is withdrawn. A day that was not announced may hold nothing but its late trips,
-    so it is left to its own load.
+    A day that was not announced may hold nothing but its late trips, so it is left to its own load.
     """
-    touched = reload_touched_days(warehouse, late_trips)
-    filled = warehouse.fact.days() & set(touched)
-    warehouse.markers.withdraw(WAREHOUSE_JOB, set(touched) - filled)
-    warehouse.markers.announce(WAREHOUSE_JOB, filled & warehouse.markers.ready_days(WAREHOUSE_JOB))
-    return touched
+    announced, filled = warehouse.markers.ready_days(WAREHOUSE_JOB) & days, warehouse.fact.days()
+    warehouse.markers.withdraw(WAREHOUSE_JOB, announced - filled)
+    warehouse.markers.announce(WAREHOUSE_JOB, announced & filled)
 
 
 def store_for_merging(table: DayTable, trips: DataFrame) -> None:

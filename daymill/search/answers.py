@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymill.operators.joins import lookup_join
+from daymill.operators.joins import fits_broadcast, lookup_join, scan_filter, sized_join
 from daymill.operators.ordering import top_k
 from daymill.search.blocks import contenders
 from daymill.search.index import SearchIndex
-from daymill.search.matching import CLAUSE_TYPES, Matcher, clause_count, match_clause
+from daymill.search.matching import CLAUSE_TYPES, TERM_KEY, Matcher, clause_count, match_clause
+from daymill.session import materialize, run_together
 
 DEFAULT_SIZE = 10
 
@@ -49,7 +50,7 @@ def match_shorthand(index: SearchIndex, requests: DataFrame, size: int = DEFAULT
 def filter_terms(index: SearchIndex, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All documents that hold the exact ``value`` in ``field``, with that field's text as ``field_value``."""
     wanted = terms.select(*keys, "field", F.col("value").alias("term"))
-    hits = lookup_join(index.postings(), wanted, ["field", "term"]).select(
+    hits = lookup_join(index.postings().where(scan_filter(wanted, "term")), wanted, TERM_KEY).select(
         *keys, "doc_id", F.substring_index("field", ".", 1).alias("_column")
     )
     field_value = F.coalesce(*[F.when(F.col("_column") == field, F.col(field)) for field in index.fields])
@@ -100,12 +101,18 @@ def unconditional_hits(index: SearchIndex, requests: DataFrame, size: int) -> Da
 
 def with_documents(index: SearchIndex, hits: DataFrame) -> DataFrame:
     """Add the stored columns to a list of hits."""
-    documents = index.documents()
-    return lookup_join(documents, hits, ["doc_id"]).select(*hits.columns, *documents.drop("doc_id").columns)
+    hits = materialize(hits)
+    fits, may_be_hit = run_together(index.spark, lambda: fits_broadcast(hits), lambda: scan_filter(hits, "doc_id"))
+    documents = index.documents().where(may_be_hit)
+    return sized_join(documents, hits, ["doc_id"], fits=fits).select(*hits.columns, *documents.drop("doc_id").columns)
 
 
 def _for_unconditional(requests: DataFrame, answer: DataFrame) -> DataFrame:
-    """Hand one answer, already cut to the result size, to every request that has no clauses."""
-    packed = answer.agg(F.collect_list(F.struct(*answer.columns))).scalar()
-    unconditional = requests.where(clause_count() == 0).select("request_id", packed.alias("answer"))
-    return unconditional.select("request_id", F.inline("answer"))
+    """Hand one answer, already cut to the result size, to every request that has no clauses.
+
+    The answer takes a pass over all documents, which is saved if there is no such request.
+    """
+    unconditional = requests.where(clause_count() == 0)
+    needed = answer.limit(0) if unconditional.isEmpty() else answer
+    packed = needed.agg(F.collect_list(F.struct(*answer.columns))).scalar()
+    return unconditional.select("request_id", packed.alias("answer")).select("request_id", F.inline("answer"))

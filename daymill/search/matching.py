@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.operators.joins import fits_broadcast, sized_join
+from daymill.operators.joins import fits_broadcast, scan_filter, sized_join
 from daymill.operators.partitioning import task_count
 from daymill.search.index import SearchIndex
 from daymill.search.scoring import BM25, Scoring
@@ -17,9 +17,6 @@ CLAUSE_TYPES = {
 }
 TERM_KEY = ["field", "term"]
 
-# Up to this many distinct terms are also handed to the Parquet scan as a filter.
-MAX_PUSHED_TERMS = 100
-
 
 class Matcher:
     """The terms that a table of searches wants, and the scored postings of those terms.
@@ -35,14 +32,12 @@ class Matcher:
     def __init__(self, index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring = BM25):
         self.spark, self.keys, self.scoring = index.spark, list(keys), scoring
         self.wanted = materialize(_wanted_terms(index, searches, keys, scoring))
-        self.fits, terms, self._most_clauses = run_together(
+        self.fits, may_be_wanted, self._most_clauses = run_together(
             self.spark,
             lambda: fits_broadcast(self.wanted),
-            lambda: [row.term for row in self.wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)],
+            lambda: scan_filter(self.wanted, "term"),
             lambda: self.wanted.agg(F.max("clause_count")).first()[0] or 1,
         )
-        may_be_wanted = F.col("term").isin(terms) if len(terms) <= MAX_PUSHED_TERMS else F.lit(True)
-
         demand = self.wanted.groupBy(*TERM_KEY).agg(F.count("*").alias("searches"))
         # At most one row per wanted term is left, so the size check covers these statistics too.
         statistics = self.join(index.term_statistics().where(may_be_wanted), demand, TERM_KEY)

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.plans.late_trips import apply_late_trips
+from daymill.plans.late_trips import reload_touched_days
 from daymill.plans.loads import store_trips
 from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.queries import FACT_COLUMNS, MART_COLUMNS, fact_trips_daily
@@ -62,7 +62,7 @@ def stream_mart_after_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     store_trips(warehouse, read_input(spark, sf_dir, "trips"))
     warehouse.markers.announce(WAREHOUSE_JOB, warehouse.fact.days())
     mart.follow_markers(warehouse, progress).awaitTermination()
-    apply_late_trips(warehouse, read_input(spark, sf_dir, "late_trips"))
+    reload_touched_days(warehouse, read_input(spark, sf_dir, "late_trips"))
     mart.follow_markers(warehouse, progress).awaitTermination()
     return warehouse.mart.read().select(*MART_COLUMNS)
 

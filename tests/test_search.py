@@ -86,9 +86,10 @@ def test_an_index_keeps_its_fields_and_analyzer(spark, namespace):
         search_like_server(namespace, answers.single_request(spark))
 
 
-def test_the_terms_of_a_few_searches_reach_the_scan(spark, prose_index):
-    matcher = Matcher(prose_index, answers.single_request(spark, match=[("text", "W7")]), ["request_id"])
-    assert "EqualTo(term,w7)" in physical_plan(matcher.hits())
+def test_the_terms_and_hits_of_a_few_searches_reach_the_scans(spark, prose_index):
+    request = answers.single_request(spark, match=[("text", "W7")])
+    assert "EqualTo(term,w7)" in physical_plan(Matcher(prose_index, request, ["request_id"]).hits())
+    assert "In(doc_id, [" in physical_plan(answers.search(prose_index.name, request))
 
 
 def test_asking_page_after_page_gives_each_document_once(spark):

@@ -11,10 +11,11 @@ import pytest
 from daymill.functions.days import days_between, during_days
 from daymill.plans import loads
 from daymill.plans.backfill import backfill, backfill_status
-from daymill.plans.late_trips import apply_late_trips
+from daymill.plans.late_trips import reload_touched_days
 from daymill.plans.markers import MART_JOB, WAREHOUSE_JOB
 from daymill.plans.queries import FACT_COLUMNS, MART_COLUMNS, fact_trips_daily
 from daymill.plans.shards import load_exports, quarantine_lines
+from daymill.plans.star_schema import daily_fact
 from daymill.plans.warehouse import Sources
 from daymill.sources.inputs import INPUT_SCHEMAS, read_input
 from daymill.sources.jdbc import embedded_database
@@ -142,13 +143,24 @@ def test_late_trips_touch_only_their_days(spark, warehouse, sources):
     moved, early = trip("t6", "2018-03-04 08:00:00"), trip("day not loaded yet", "2018-03-03 08:00:00")
     late_trips = frame(spark, "late_trips", [delivery(1, "2018-03-10", moved), delivery(2, "2018-03-10", early)])
 
-    assert apply_late_trips(warehouse, late_trips) == [march(2), march(3), march(4)]
+    assert reload_touched_days(warehouse, late_trips) == [march(2), march(3), march(4)]
     assert warehouse.raw_trips.days() == warehouse.fact.days() == {march(1), march(3), march(4)}
     assert warehouse.markers.ready_days(WAREHOUSE_JOB) == {march(1), march(4)}
     assert bag(warehouse.markers.entries(WAREHOUSE_JOB), "day")[(march(4),)] == 2
     assert untouched <= files_of(warehouse.raw_trips) | files_of(warehouse.fact)
 
 
+def test_a_reload_that_stopped_before_raw_trips_is_finished_by_a_rerun(spark, warehouse, sources, monkeypatch):
+    loads.store_trips(warehouse, sources.trips)
+    late_trips = frame(spark, "late_trips", [delivery(1, "2018-03-10", trip("t6", "2018-03-04 08:00:00", "s1"))])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse.raw_trips, "replace_days", lambda rows, days: None)
+        reload_touched_days(warehouse, late_trips)
+    assert reload_touched_days(warehouse, late_trips) == [march(2), march(4)]
+    assert bag(warehouse.fact.read(), *FACT_COLUMNS) == bag(daily_fact(warehouse.raw_trips.read()))
+    assert warehouse.raw_trips.days() == {march(1), march(4)}
+
+
 def test_neither_a_refused_nor_an_older_export_replaces_a_day(spark, warehouse):
     def load(lines: list[tuple]):
         return load_exports(frame(spark, "trip_csv_lines", lines), INPUT_SCHEMAS["trips"], warehouse.exported_trips)
