@@ -21,7 +21,7 @@ CLAUSE_KEY = ["request_id", "clause_no"]
 
 
 def _user_index(spark: SparkSession, sf_dir: str, analyzer: Analyzer = SIMPLE) -> SearchIndex:
-    users = read_input(spark, sf_dir, "user_docs", spread=True).select("doc_id", *ADDRESS_FIELDS)
+    users = read_input(spark, sf_dir, "user_docs", spread=True)
     return bulk_index(users, ADDRESS_FIELDS, scratch_namespace(spark, "users"), analyzer)
 
 
@@ -67,7 +67,7 @@ def index_add_missing_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def search_bool_top_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best user documents of each saved search that combines match and term clauses."""
-    return answers.search(_user_index(spark, sf_dir).name, _clause_requests(spark, sf_dir))
+    return answers.search(_user_index(spark, sf_dir).name, _clause_requests(spark, sf_dir)).drop("sent_at")
 
 
 def search_match_top_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,9 +111,11 @@ def search_long_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def search_server_equal_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best user documents of every saved search, analysed and scored as a search server would."""
-    return search_like_server(_user_index(spark, sf_dir, STANDARD).name, read_input(spark, sf_dir, "search_requests"))
+    requests = read_input(spark, sf_dir, "search_requests")
+    return search_like_server(_user_index(spark, sf_dir, STANDARD).name, requests).drop("sent_at")
 
 
 def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The terms that at least one user document in 200 holds in a field."""
-    return common_terms(read_input(spark, sf_dir, "user_docs"), ADDRESS_FIELDS).withColumnRenamed("docs", "approx_docs")
+    users = read_input(spark, sf_dir, "user_docs", spread=True)
+    return common_terms(users, ADDRESS_FIELDS).withColumnRenamed("docs", "approx_docs")

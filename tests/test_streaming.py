@@ -1,4 +1,4 @@
-"""Streaming jobs that die after storing a batch but before Spark has recorded it, and are started again."""
+"""Streaming jobs under late rows, restarts, and deaths between storing a batch and recording it."""
 
 from contextlib import suppress
 from functools import partial
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from daymill.plans.star_schema import station_days
 from daymill.search.index import SearchIndex
-from daymill.sources.tables import DayTable
+from daymill.sources.landed import read_landed_files
+from daymill.sources.tables import BatchTable, DayTable
 from daymill.streaming import duckdb_sql, queries, trips
 from daymill.streaming.batches import Progress, fold_into_days
 from daymill.streaming.documents import index_documents
+from daymill.streaming.feeds import convert_files
 from daymill.streaming.replay import replay
 from tests.compare import assert_matches_sql
 from tests.helpers import BREAKDOWN, bag, frame, march, trip
+from tests.odd_tables import HEADER
 
 FINAL_STATES = {
     queries.stream_fact_trips_daily: duckdb_sql.FINAL_FACT,
@@ -80,6 +83,22 @@ def test_a_late_trip_joins_two_sessions_across_midnight(spark, namespace):
     assert bag(trips.bike_sessions(table), "total_trips", "sum_duration_sec") == bag([(3, 180), (1, 60)])
 
 
+def test_a_running_job_converts_each_file_of_a_landing_folder_once(spark, namespace, tmp_path):
+    inbox, log = tmp_path / "inbox", BatchTable(spark, f"{namespace}.log")
+    inbox.mkdir()
+    files = read_landed_files(spark, str(inbox), "*.csv", stream=True)
+    job = convert_files(files, Progress(f"{tmp_path}/progress", "200 milliseconds"), f"{tmp_path}/json", log)
+    try:
+        for number, body in enumerate([f"{HEADER}\nAnn,30,,,,,,\n", "another,header\n"]):
+            (inbox / "landing.tmp").write_text(body)
+            (inbox / "landing.tmp").rename(inbox / f"{number}.csv")
+            job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert bag(log.read(), "record_count", "null_count", "fault") == bag([(1, 6, None), (0, 0, "wrong_header")])
+
+
 def test_two_streams_into_one_index_do_not_take_each_other_for_a_replay(spark, namespace, tmp_path):
     index = SearchIndex.create(spark, namespace, ["text"])
     for doc_id in (1, 2):
