@@ -21,6 +21,7 @@ class Commands:
         self._subparsers = parser.add_subparsers(dest="command", required=True)
 
     def add(self, name: str, run: Command, *groups: OptionGroup, needs_spark: bool = True) -> ArgumentParser:
+        """Declare a command with its shared options, and return its parser for any of its own."""
         parser = self._subparsers.add_parser(name, help=summary(run), description=summary(run))
         parser.set_defaults(run=run, needs_spark=needs_spark)
         for add_group in groups:
@@ -41,6 +42,7 @@ def output_option(parser: ArgumentParser) -> None:
 
 
 def deliver(rows: DataFrame, options: Namespace, shown: int = 20) -> None:
+    """Write a result to ``--output``, or show its first rows if there is none."""
     if options.output:
         rows.write.parquet(options.output)
     else:

@@ -20,6 +20,8 @@ class CrewMember(NamedTuple):
 
 
 class Greetings(NamedTuple):
+    """One row of ``numbers`` per response, and one of ``sentences`` per person on its list."""
+
     numbers: DataFrame
     sentences: DataFrame
 

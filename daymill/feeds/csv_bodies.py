@@ -113,6 +113,7 @@ def convert_to_json(files: DataFrame, target: str, schema: T.StructType = PEOPLE
 
 
 def read_converted(spark: SparkSession, target: str, schema: T.StructType = PEOPLE_COLUMNS) -> DataFrame:
+    """The ``file_id``, ``fault`` and ``records`` that ``convert_to_json`` wrote to ``target``."""
     line = T.StructType().add("file_id", "long").add("fault", "string").add("records", T.ArrayType(schema))
     return spark.read.schema(line).json(f"{target}/converted", mode="FAILFAST")
 

@@ -31,6 +31,8 @@ PERSON = (
 
 
 class LoadedEnvelopes(NamedTuple):
+    """The stored records, and the files that gave none because of a fault."""
+
     records: DataFrame
     unusable: DataFrame
 

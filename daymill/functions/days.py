@@ -19,6 +19,7 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of a timestamp in UTC, where ``to_date`` would use the session's zone."""
     return F.date_from_unix_date(time_slot(instant, DAY_SECONDS).cast("int"))
 
 
@@ -28,6 +29,7 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def hour_start(instant: Column | str) -> Column:
+    """A timestamp cut to its full UTC hour."""
     return F.timestamp_seconds(time_slot(instant, HOUR_SECONDS) * HOUR_SECONDS)
 
 

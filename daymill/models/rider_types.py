@@ -31,6 +31,8 @@ INPUTS = LinearInputs(
 
 @dataclass(frozen=True)
 class RiderTypeModel:
+    """Predicts the log odds that a ride was a casual customer's."""
+
     weights: tuple[float, ...]
     intercept: float
 

@@ -43,7 +43,7 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The salt comes from the row's input partition. That parts even identical rows, and a
+        The salt comes from the row's input partition. That separates even identical rows, and a
         retried task gives every row the salt it had before.
         """
         return self._with_salts(rows).withColumn(SALT, F.pmod(F.spark_partition_id(), "_salts")).drop("_salts")

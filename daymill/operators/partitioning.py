@@ -79,7 +79,7 @@ def deal_days(rows: DataFrame, day: str, rows_per_day: Mapping[date | None, int]
         return rows.hint("rebalance", day)
     end_to_end = zip(rows_per_day, accumulate(rows_per_day.values(), initial=0), rows_per_day.values())
     stretches = small_table(spark, end_to_end, "_day date, _from long, _rows long")
-    # The input partition parts identical rows, and a retried task gives each row the same place again.
+    # Hashing in the input partition separates identical rows. A retried task picks the same places again.
     scattered = rows.withColumn("_hash", F.xxhash64(*_plain_columns(rows), F.spark_partition_id()))
     tasks = _writing_tasks(spark, rows_per_day)
     task = ((F.col("_from") + F.pmod("_hash", "_rows")) * tasks / total).cast("int")

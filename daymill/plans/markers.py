@@ -27,6 +27,7 @@ class Markers:
         self.table.create(T.StructType.fromDDL("job string, day date, ready boolean, run int, created_at timestamp"))
 
     def announce(self, job: str, days: Collection[date], run: int | None = None) -> None:
+        """Say that ``job`` has finished ``days``. Saying so again makes followers rebuild them."""
         self._log(job, days, True, run)
 
     def withdraw(self, job: str, days: Collection[date]) -> None:
@@ -35,6 +36,7 @@ class Markers:
             self._log(job, self.ready_days(job) & set(days), False, None)
 
     def entries(self, job: str) -> DataFrame:
+        """Everything that has been logged for ``job``."""
         return self.table.read().where(F.col("job") == job)
 
     def follow(self, job: str) -> DataFrame:
@@ -42,6 +44,7 @@ class Markers:
         return self.table.spark.readStream.table(self.table.name).where(F.col("job") == job)
 
     def ready_days(self, job: str) -> set[date]:
+        """The days that ``job`` has announced and not withdrawn since."""
         latest = self.entries(job).groupBy("day").agg(F.max_by("ready", "created_at").alias("ready"))
         return distinct_days(latest.where("ready"), "day")
 

@@ -21,6 +21,8 @@ EXPORT_KEY = ["folder_day", "export_no"]
 
 
 class SortedLines(NamedTuple):
+    """Good lines as typed rows, and bad ones with their text and reason."""
+
     good: DataFrame
     bad: DataFrame
 
@@ -64,7 +66,7 @@ def check_lines(lines: DataFrame, schema: T.StructType, instant: str = "start_da
 
 
 def sort_lines(checked: DataFrame) -> SortedLines:
-    """Part checked lines into typed rows and rows for the quarantine. Each line is in exactly one."""
+    """Split checked lines into typed rows and rows for the quarantine. Each line is in exactly one."""
     good = checked.where(F.col("reason").isNull()).select("file_path", "line_no", *EXPORT_KEY, "record.*")
     return SortedLines(good, checked.where(F.col("reason").isNotNull()).drop("record"))
 

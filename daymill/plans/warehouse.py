@@ -24,6 +24,7 @@ class Sources(NamedTuple):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """The input tables ``trips``, ``stations`` and ``station_regions`` of a folder."""
         return cls(*[read_input(spark, folder, name) for name in ("trips", "stations", "station_regions")])
 
 
@@ -79,6 +80,7 @@ class Warehouse:
         return f"{self.namespace(layer)}.{table}"
 
     def schema(self, name: str) -> T.StructType:
+        """The schema against which ``trips``, ``stations`` or ``regions`` are loaded."""
         if self.schema_folder:
             return stored_schema(self.spark, f"{self.schema_folder}/{name}.json")
         return bundled_schema(name)

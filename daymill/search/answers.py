@@ -90,6 +90,7 @@ def each_clause(requests: DataFrame, clauses: str) -> DataFrame:
 
 
 def best_hits(hits: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The ``size`` highest-scoring hits of each search, with ``hit_rank`` from 1."""
     return top_k(hits, keys, [F.desc("score"), "doc_id"], size, "hit_rank").select(*keys, "hit_rank", "doc_id", "score")
 
 

@@ -187,6 +187,7 @@ class DayTable(StoredTable):
         return {value and date.fromisoformat(value) for value in self._partition_values()}
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of ``days``. No other day's files are listed or read."""
         return self.read().where(among_days(self.day, days))
 
     def overwrite(self, rows: DataFrame, laid_out: bool = False) -> None:

@@ -46,6 +46,7 @@ def write_dump(rows: DataFrame, folder: str, separator: str = ",") -> None:
 
 
 def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of a dump, without its line end."""
     return spark.read.text(folder, lineSep="\n").toDF("line")
 
 

@@ -21,6 +21,7 @@ class ShardIngest:
         self.file_counts = BatchTable(spark, f"{namespace}.file_counts")
 
     def start(self, lines: DataFrame, progress: Progress) -> StreamingQuery:
+        """Ingest a stream of shard lines."""
         return progress.start(lines, self.ingest)
 
     def ingest(self, lines: DataFrame, batch: str) -> None:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,13 @@ def test_the_terms_and_hits_of_a_few_searches_reach_the_scans(spark, prose_index
     assert "In(doc_id, [" in physical_plan(answers.search(prose_index.name, request))
 
 
+def test_stored_files_are_sorted_so_that_scans_can_skip(prose_index):
+    for rows, column in [(prose_index.postings(), "term"), (prose_index.documents(), "doc_id")]:
+        for path in rows.inputFiles():
+            values = pq.read_table(path)[column].to_pylist()
+            assert values == sorted(values)
+
+
 def test_asking_page_after_page_gives_each_document_once(spark):
     rows = spark.range(998).select((F.col("id") * 3 - 100).alias("doc_id"))
     pages, last = [], None
