@@ -15,6 +15,9 @@ from daymill.operators.columns import quoted
 from daymill.session import limit
 
 MAX_TASKS_PER_CORE = 16
+# Any input may use this many cores. More take this many bytes each, which keeps a large cluster's files few.
+FEW_TASKS = 16
+MIN_TASK_BYTES = 1024 * 1024
 
 
 class DayLayout(NamedTuple):
@@ -35,11 +38,16 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, worth_a_core, min(most, math.ceil(rows / limit(spark, "taskRows"))))
 
 
+def useful_cores(rows: DataFrame) -> int:
+    """As many of the cores as the estimated size of ``rows`` can give work to."""
+    return min(cores(rows.sparkSession), max(FEW_TASKS, _estimated_bytes(rows) // MIN_TASK_BYTES))
+
+
 def spread_files(rows: DataFrame) -> DataFrame:
-    """Deal a scan that is too small to occupy every core out to all of them. No other scan is shuffled."""
-    spark = rows.sparkSession
-    is_small = _estimated_bytes(rows) < cores(spark) * limit(spark, "taskBytes")
-    return rows.repartition(cores(spark)) if is_small and len(rows.inputFiles()) < cores(spark) else rows
+    """Deal a small scan of few files out to more cores. No other scan is shuffled."""
+    tasks = useful_cores(rows)
+    is_small = _estimated_bytes(rows) < tasks * limit(rows.sparkSession, "taskBytes")
+    return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
 
 
 def lay_out_days(rows: DataFrame, day: str) -> DayLayout:
@@ -90,10 +98,9 @@ def deal_days(rows: DataFrame, day: str, rows_per_day: Mapping[date | None, int]
 
 def gather_totals(totals: DataFrame, day: str) -> DataFrame:
     """Prepare a write by day for aggregated rows, without a counting pass that would compute them twice."""
-    spark = totals.sparkSession
-    if _estimated_bytes(totals) > limit(spark, "taskBytes"):
+    if _estimated_bytes(totals) > limit(totals.sparkSession, "taskBytes"):
         return totals.hint("rebalance", day)
-    return totals.repartitionByRange(cores(spark), day, *_plain_columns(totals.drop(day)))
+    return totals.repartitionByRange(useful_cores(totals), day, *_plain_columns(totals.drop(day)))
 
 
 def _writing_tasks(spark: SparkSession, rows_per_day: Mapping[date | None, int]) -> int:

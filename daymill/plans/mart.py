@@ -16,7 +16,8 @@ def build_mart(warehouse: Warehouse, days: Collection[date]) -> None:
     """Replace ``days`` in the mart from their fact partitions, then announce them."""
     totals = daily_totals(warehouse.fact.read_days(days))
     # Each row becomes a file, so the files are what has to be shared out among the tasks.
-    warehouse.mart.overwrite(totals.repartition(cores(warehouse.spark)), laid_out=True)
+    tasks = min(cores(warehouse.spark), len(days)) or 1
+    warehouse.mart.overwrite(totals.repartition(tasks), laid_out=True)
     warehouse.mart.clear(set(days) - warehouse.fact.days())
     warehouse.markers.announce(MART_JOB, days)
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daymill.operators.partitioning import cores
+from daymill.operators.partitioning import useful_cores
 from daymill.session import scratch_folder
 from daymill.sources.folders import list_names, move_into
 from daymill.streaming.batches import Progress
@@ -20,7 +20,7 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, Progress], StreamingQuery]
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    rows_per_file = math.ceil(rows.count() / (deliveries * cores(spark)))
+    rows_per_file = math.ceil(rows.count() / (deliveries * useful_cores(rows)))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pending)
     files = [f"{pending}/{name}" for name in list_names(spark, pending) if name.endswith(".parquet")]
     per_delivery = math.ceil(len(files) / deliveries)

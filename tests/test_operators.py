@@ -11,7 +11,7 @@ from daymill.operators.hot_keys import SALT, HotKeys
 from daymill.operators.joins import fits_broadcast, lookup_join, salted_join
 from daymill.operators.medians import counts_and_medians
 from daymill.operators.ordering import head, number_rows, top_k, with_previous
-from daymill.operators.partitioning import lay_out_days, spread_files
+from daymill.operators.partitioning import FEW_TASKS, gather_totals, lay_out_days, spread_files
 from daymill.operators.versions import collapse_copies, latest_versions, number_copies
 from tests.helpers import bag, march, physical_plan, settings, task_sizes
 
@@ -151,3 +151,10 @@ def test_only_a_small_scan_is_spread(spark, tmp_path):
     assert len(task_sizes(spread_files(rows))) == 4
     with settings(spark, {"spark.daymill.taskBytes": 100}):
         assert spread_files(rows) is rows
+
+
+def test_a_large_cluster_does_not_cut_a_small_write_into_many_files(spark, monkeypatch):
+    monkeypatch.setattr("daymill.operators.partitioning.cores", lambda session: 8000)
+    rows = spark.range(0, 1000, 1, 1).withColumn("day", F.lit(march(1)))
+    for dealt in (spread_files(rows), gather_totals(rows, "day"), lay_out_days(rows, "day").rows):
+        assert len(task_sizes(dealt)) <= FEW_TASKS
