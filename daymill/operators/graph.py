@@ -12,15 +12,15 @@ from daymill.session import materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Group distinct ``nodes(node)`` that chains of undirected ``links(a, b)`` join.
+    """Group the ``nodes(node, ...)`` that chains of undirected ``links(a, b)`` join.
 
-    Returns ``node``, ``component`` (the lowest node of its component) and ``size``.
+    Adds ``component`` (the lowest node of its component) and ``size`` (its distinct nodes).
     """
     labelled = _label_linked_nodes(links)
     totals = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     linked = lookup_join(labelled, totals, ["label"])
     return nodes.join(linked, "node", "left").select(
-        "node",
+        *nodes.columns,
         F.coalesce("component", "node").alias("component"),
         F.coalesce("size", F.lit(1)).alias("size"),
     )
