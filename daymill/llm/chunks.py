@@ -23,6 +23,8 @@ def distinct_chunks(texts: Ragged, special_tokens: Iterable[str]) -> tuple[list[
     data = texts.values
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_space(data[:-1]) & opens_word[data[1:]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[texts.offsets - 1] = False
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = as_binary(Ragged(data, cuts)).dictionary_encode()
