@@ -1,18 +1,22 @@
 """Ready-made corpus queries: each takes a session and a folder of tables and covers its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.llm.html.extraction import deduce_templates, extract_main_text
 from daymill.llm.inputs import read_corpus, trusted_ids
 from daymill.llm.mixing import cyclic_weights, plan_mix, with_copies
 from daymill.llm.near_duplicates import MinHash, near_duplicate_groups
 from daymill.llm.packing import pack_pieces
+from daymill.llm.pii.candidates import BASE_KINDS
+from daymill.llm.pii.spans import find_personal_data, fit_span_model
 from daymill.llm.quality import fit_log_ratios, judge_quality
 from daymill.llm.repeats import remove_repeats
 from daymill.llm.token_counts import count_tokens
 from daymill.llm.token_ids import token_pieces
+from daymill.llm.warc.pages import archive_pages, list_archived_pages
 from daymill.llm.words import or_empty, word_count
-from daymill.session import store
+from daymill.session import scratch_folder, store
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 4096
@@ -39,6 +43,39 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the base rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, base = read_corpus(spark, folder), F.filter("spans", lambda span: span.base)
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, repeated payloads as revisits, and list what is read back."""
+    archives = scratch_folder(spark, "archives")
+    archive_pages(read_corpus(spark, folder, "pages"), archives)
+    listed = list_archived_pages(spark, archives)
+    return listed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what its host's template and the page's furniture add."""
+    pages = read_corpus(spark, folder, "pages")
+    extracted = extract_main_text(pages, deduce_templates(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures and verdict, with the documents labelled good as the trusted target."""
     docs = read_corpus(spark, folder)
