@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymill.functions.days import time_slot
 from daymill.operators.graph import connected_components, page_rank
 from daymill.operators.hot_keys import by_key_size
 from daymill.operators.joins import lookup_join
 from daymill.operators.medians import counts_and_medians
-from daymill.operators.ordering import with_previous
-from daymill.session import materialize
+from daymill.operators.ordering import number_rows, run_of, with_previous
+from daymill.session import limit, materialize
 
 ROUTE = ["start_station_id", "end_station_id"]
-CHAIN_PIECE_SECONDS = 600
 
 
 def routes(trips: DataFrame) -> DataFrame:
@@ -44,8 +42,10 @@ def relocations(trips: DataFrame) -> DataFrame:
         return part.repartition("bike_number").distinct().withColumn("from_station_id", last_end)
 
     def chains_in_pieces(part: DataFrame) -> DataFrame:
-        piece = time_slot("start_date", CHAIN_PIECE_SECONDS)
-        return with_previous(part.distinct(), "bike_number", order, piece, "end_station_id", "from_station_id")
+        numbered = number_rows(part.distinct(), ["bike_number", *order])
+        piece, _ = run_of(F.col(numbered.index), limit(part.sparkSession, "hotKeyRows"))
+        chained = with_previous(numbered.rows, "bike_number", order, piece, "end_station_id", "from_station_id")
+        return chained.drop(numbered.index)
 
     rides = trips.dropna(subset=["bike_number", "start_date"]).select("bike_number", *link)
     chained = by_key_size(rides, ["bike_number"], whole_chains, chains_in_pieces)

@@ -73,6 +73,11 @@ def among_days(column: str, days: Collection[date | None]) -> Column:
     return F.col(column).isNull() | listed if None in days else F.col(column).isNotNull() & listed
 
 
+def on_or_after(column: str, day: date) -> Column:
+    """Whether a date column has reached ``day``, which may be as early as ``date.min``."""
+    return F.col(column) >= F.date_from_unix_date(F.lit((day - EPOCH).days))
+
+
 def during_days(column: str, days: Collection[date]) -> Column:
     """Whether a timestamp column falls on one of ``days``, with a range that reaches the scan."""
     known = sorted(set(days))

@@ -1,7 +1,7 @@
 """Short Python lists as parts of a plan. ``createDataFrame`` would start Python workers for them."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,18 @@ def array_literal(values: Iterable, element: T.DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), T.ArrayType(element))
 
 
+def sql_text(value: object) -> str:
+    """A value as a SQL string literal, for the places that take no bound parameters."""
+    escapes = {ord("\\"): "\\\\", ord("'"): "\\'", ord("$"): "\\u0024"}
+    return "NULL" if value is None else f"'{str(value).translate(escapes)}'"
+
+
+def among(column: str, values: Collection[int | str]) -> Column:
+    """``isin`` for long lists, which it would hand to Spark one value at a time."""
+    listed = ", ".join(sql_text(value) if isinstance(value, str) else f"{value}L" for value in sorted(values))
+    return F.expr(f"{column} IN ({listed})") if values else F.lit(False)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Tuples of numbers, text and dates as a DataFrame with the ``columns`` given in DDL."""
     schema = T.StructType.fromDDL(columns)

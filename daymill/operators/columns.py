@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def quoted(name: str) -> str:
@@ -9,6 +10,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can always hash and order."""
+    nested = T.ArrayType | T.MapType | T.StructType | T.VariantType
+    return [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, nested)]
+
+
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns whose expressions are too costly to be evaluated more than once.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.functions.literals import small_table
+from daymill.operators.columns import plain_columns
 from daymill.session import limit
 
 MAX_HOT_KEYS = 10_000
@@ -43,10 +44,11 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The salt comes from the row's input partition. That separates even identical rows, and a
-        retried task gives every row the salt it had before.
+        The salt mixes a hash of the row, which spreads the rows of one input partition, with that
+        partition's number, which separates identical rows. A retried task picks the same salts again.
         """
-        return self._with_salts(rows).withColumn(SALT, F.pmod(F.spark_partition_id(), "_salts")).drop("_salts")
+        drawn = rows.withColumn(SALT, F.hash(*plain_columns(rows), F.lit(0)).cast("long") + F.spark_partition_id())
+        return self._with_salts(drawn).withColumn(SALT, F.pmod(SALT, "_salts").cast("int")).drop("_salts")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""

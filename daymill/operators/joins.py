@@ -1,15 +1,18 @@
 """Joins of many rows to a lookup side, safe when the lookup is large and when one key is hot."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daymill.functions.literals import among
 from daymill.operators.hot_keys import SALT, HotKeys
 from daymill.session import broadcast_limit, materialize
 
-MAX_LISTED_KEYS = 100
+MAX_LISTED_KEYS = 5000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -22,13 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_limit(rows.sparkSession)
 
 
-def scan_filter(lookup: DataFrame, key: str) -> Column:
+def scan_filter(lookup: DataFrame, *keys: str) -> Column:
     """A condition that all rows with a partner in ``lookup`` meet, and by which a scan can skip others.
 
-    It lists the keys if they are few, and is simply true if not.
+    It lists the values of each key, texts or integers, if their combinations are few. If not, it gives
+    each key's range.
     """
-    keys = [row[0] for row in lookup.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
-    return F.col(key).isin(keys) if len(keys) <= MAX_LISTED_KEYS else F.lit(True)
+    rows = lookup.select(*keys).dropna().distinct().take(MAX_LISTED_KEYS + 1)
+    if len(rows) > MAX_LISTED_KEYS:
+        ranges = lookup.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+        return reduce(and_, (F.col(key).between(*ends) for key, ends in zip(keys, ranges)))
+    return reduce(and_, (among(key, {row[key] for row in rows}) for key in keys))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

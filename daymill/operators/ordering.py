@@ -50,7 +50,7 @@ def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return ranked.where(F.col(rank) <= k)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], column: str = "row_index") -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str = "row_index") -> Numbered:
     """Number a whole table from 0, without gaps, in ascending order.
 
     The table is range-partitioned and pinned; a row's number is its position in its partition plus

@@ -8,10 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daymill.functions.literals import small_table
-from daymill.operators.columns import quoted
+from daymill.operators.columns import plain_columns, quoted
 from daymill.session import limit
 
 MAX_TASKS_PER_CORE = 16
@@ -88,7 +87,7 @@ def deal_days(rows: DataFrame, day: str, rows_per_day: Mapping[date | None, int]
     end_to_end = zip(rows_per_day, accumulate(rows_per_day.values(), initial=0), rows_per_day.values())
     stretches = small_table(spark, end_to_end, "_day date, _from long, _rows long")
     # Hashing in the input partition separates identical rows. A retried task picks the same places again.
-    scattered = rows.withColumn("_hash", F.xxhash64(*_plain_columns(rows), F.spark_partition_id()))
+    scattered = rows.withColumn("_hash", F.xxhash64(*plain_columns(rows), F.spark_partition_id()))
     tasks = _writing_tasks(spark, rows_per_day)
     task = ((F.col("_from") + F.pmod("_hash", "_rows")) * tasks / total).cast("int")
     # One row per day, however large the table.
@@ -100,7 +99,7 @@ def gather_totals(totals: DataFrame, day: str) -> DataFrame:
     """Prepare a write by day for aggregated rows, without a counting pass that would compute them twice."""
     if _estimated_bytes(totals) > limit(totals.sparkSession, "taskBytes"):
         return totals.hint("rebalance", day)
-    return totals.repartitionByRange(useful_cores(totals), day, *_plain_columns(totals.drop(day)))
+    return totals.repartitionByRange(useful_cores(totals), day, *plain_columns(totals.drop(day)))
 
 
 def _writing_tasks(spark: SparkSession, rows_per_day: Mapping[date | None, int]) -> int:
@@ -108,12 +107,6 @@ def _writing_tasks(spark: SparkSession, rows_per_day: Mapping[date | None, int])
     return min(cores(spark), max(task_count(spark, sum(rows_per_day.values())), len(rows_per_day)))
 
 
-def _plain_columns(rows: DataFrame) -> list[str]:
-    """The columns that Spark can always hash and order."""
-    nested = T.ArrayType | T.MapType | T.StructType | T.VariantType
-    return [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, nested)]
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job. Good for choosing a layout, not for a broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

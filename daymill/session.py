@@ -39,10 +39,6 @@ LIMITS = {
     "taskBytes": 64 * 1024 * 1024,
     # The counted rows of a comfortable task.
     "taskRows": 1_000_000,
-    # Free-text searches are scored in blocks if a join would multiply the rows by more than this.
-    "searchFanOut": 4,
-    # An export of more JSON documents than this puts several in a file, one per line.
-    "documentFiles": 10_000,
 }
 
 

@@ -5,7 +5,7 @@ takes one writer at a time, and a reader can catch the moment in which folders a
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.functions.days import among_days, distinct_days
+from daymill.functions.literals import sql_text
 from daymill.operators.columns import quoted
-from daymill.operators.joins import fits_broadcast, sized_join
+from daymill.operators.joins import fits_broadcast, scan_filter, sized_join
 from daymill.operators.partitioning import gather_totals, lay_out_days
 from daymill.operators.versions import latest_versions, supersede
 from daymill.session import materialize, scratch_folder, unique_name
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_RETENTION = "retention.microseconds"
+_HORIZON = "retention.horizon"
 
 
 class WrongDayError(ValueError):
     """Rows were offered for a day to which they do not belong."""
 
 
-def sql_text(value: object) -> str:
-    """A value as a SQL string literal, for the places in DDL that take no bound parameters."""
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def sql_pairs(pairs: Mapping[str, object]) -> str:
     """A mapping as the bracketed list that ``OPTIONS`` and ``TBLPROPERTIES`` take."""
     return "(" + ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in pairs.items()) + ")"
@@ -70,8 +68,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self, schema: T.StructType, properties: Mapping[str, str] | None = None) -> None:
+    def create(self, schema: T.StructType, properties: Mapping[str, object] | None = None) -> None:
         """Create the table if it is absent."""
+        if self.exists():
+            return
         statement = f"CREATE TABLE IF NOT EXISTS {sql_name(self.name)} {sql_columns(schema)} USING parquet"
         if self.partition_by:
             # As a writer option this mode is ignored for tables, and an overwrite deletes every partition.
@@ -84,6 +84,20 @@ class StoredTable:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {sql_name(self.name)}").collect())
 
+    def set_properties(self, properties: Mapping[str, object]) -> None:
+        """Store settings with the table, all in one step."""
+        self.spark.sql(f"ALTER TABLE {sql_name(self.name)} SET TBLPROPERTIES {sql_pairs(properties)}")
+
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """Give the table the columns that only ``rows`` have, and return them with nulls for those they lack."""
+        if not self.exists():
+            return rows
+        stored = self.spark.table(self.name).schema
+        if added := [field for field in rows.schema if field.name not in stored.names]:
+            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} ADD COLUMNS {sql_columns(T.StructType(added))}")
+        lacking = (field for field in stored if field.name not in (*rows.columns, *self.partition_by))
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+
     def read(self) -> DataFrame:
         """The current rows, including those that another session or a stream has written."""
         self.spark.catalog.refreshTable(self.name)
@@ -115,19 +129,38 @@ class StoredTable:
 class Table(StoredTable):
     """A table without partitions."""
 
-    def replace(self, rows: DataFrame) -> None:
+    def exists(self) -> bool:
+        """Whether there is such a table, after putting back one that a broken-off ``replace`` left aside."""
+        if super().exists():
+            return True
+        if was_aside := self.spark.catalog.tableExists(self._aside):
+            self._rename(self._aside, self.name)
+        return was_aside
+
+    def read(self) -> DataFrame:
+        self.exists()
+        return super().read()
+
+    def replace(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
         """Create or replace the table. ``rows`` may be read from the table itself.
 
-        They are written under another name first, so a failed write leaves the table as it was.
+        They are written under another name, and the old table is dropped only when the new one has
+        taken its place. So a failure at any step leaves the old rows or the new.
         """
-        incoming = Table(self.spark, unique_name(self.name))
+        incoming = StoredTable(self.spark, unique_name(self.name))
         try:
+            incoming.create(rows.schema, properties)
             incoming.append(rows)
+            if replaces := self.exists():
+                self._drop(self._aside)
+                self._rename(self.name, self._aside)
+            self._rename(incoming.name, self.name)
         except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(incoming.name)}")
+            self._drop(incoming.name)
+            self.exists()
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(self.name)}")
-        self.spark.sql(f"ALTER TABLE {sql_name(incoming.name)} RENAME TO {sql_name(self.name)}")
+        if replaces:
+            self._drop(self._aside)
 
     def replace_from_query(self, query: str, parameters: dict | None = None, **frames: DataFrame) -> None:
         """Create or replace the table, and its namespace if absent, from SQL.
@@ -144,6 +177,55 @@ class Table(StoredTable):
             f"CREATE OR REPLACE VIEW {sql_name(view)} AS SELECT count(*) AS `count` FROM {sql_name(self.name)}"
         )
 
+    @property
+    def _aside(self) -> str:
+        return f"{self.name}__replaced"
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {sql_name(old)} RENAME TO {sql_name(new)}")
+
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(name)}")
+
+
+class NumberedTable(StoredTable):
+    """A table that grows by numbered batches, each partitioned further by the columns ``inner``."""
+
+    def __init__(self, spark: SparkSession, name: str, *inner: str):
+        super().__init__(spark, name)
+        self.partition_by = ("batch", *inner)
+
+    def read_batches(self, batches: range) -> DataFrame:
+        """The rows of some batches. No other batch is listed or read."""
+        return self.read().where(F.col("batch").between(batches.start, batches.stop - 1)).drop("batch")
+
+    def put(self, rows: DataFrame, batch: int, sort_by: str) -> None:
+        """Write one batch in sorted files, in place of whatever a failed attempt left under its number."""
+        numbered = rows.withColumn("batch", F.lit(batch))
+        self.create(numbered.schema)
+        self._drop_partitions(self._partitions(f"PARTITION (batch = {batch})"))
+        ordered = self._in_table_order(numbered).drop("batch").sortWithinPartitions(*self.partition_by[1:], sort_by)
+        target = ", ".join([f"batch = {batch}", *map(quoted, self.partition_by[1:])])
+        statement = f"INSERT INTO {sql_name(self.name)} PARTITION ({target}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=ordered)
+
+    def keep_only(self, batches: range) -> None:
+        """Take all other batches out of the table."""
+        if self.exists():
+            self._drop_partitions([values for values in self._partitions() if int(values[0]) not in batches])
+
+    def _partitions(self, clause: str = "") -> list[list[str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)} {clause}").collect()
+        return [[unquote(level.partition("=")[2]) for level in row[0].split("/")] for row in listed]
+
+    def _drop_partitions(self, partitions: list[list[str]]) -> None:
+        def spelled(values: list[str]) -> str:
+            return ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in zip(self.partition_by, values))
+
+        if partitions:
+            listed = ", ".join(f"PARTITION ({spelled(values)})" for values in partitions)
+            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP IF EXISTS {listed}")
+
 
 class BatchTable(StoredTable):
     """A table that grows by labelled batches. Writing a batch again doubles nothing.
@@ -224,22 +306,45 @@ class DayTable(StoredTable):
         self.overwrite(rows.withColumn(self.day, F.lit(day)), laid_out=True)
         self.clear(emptied)
 
+    def set_retention(self, limit: timedelta) -> None:
+        """Store with the table how long ``apply_retention`` keeps a day after its end."""
+        self.set_properties({_RETENTION: limit // timedelta.resolution})
+
+    def apply_retention(self, as_of: datetime) -> list[date]:
+        """``expire`` by the stored retention, if there is one."""
+        microseconds = self.exists() and self.properties().get(_RETENTION)
+        return self.expire(timedelta(microseconds=int(microseconds)), as_of) if microseconds else []
+
     def expire(self, limit: timedelta, as_of: datetime) -> list[date]:
-        """Clear and return the days whose end plus ``limit`` is at or before the aware time ``as_of``."""
-        ages = {day: as_of - datetime.combine(day, time(), UTC) - timedelta(days=1) for day in self.days() if day}
-        expired = sorted(day for day, age in ages.items() if age >= limit)
+        """Clear and return the days whose end plus ``limit`` is at or before the aware time ``as_of``.
+
+        The table first records its new ``horizon``, which never moves back.
+        """
+        if not self.exists():
+            return []
+        oldest_instant = datetime.min.replace(tzinfo=UTC)
+        horizon = max(self.horizon(), (as_of.astimezone(UTC) - min(limit, as_of - oldest_instant)).date())
+        self.set_properties({_HORIZON: horizon})
+        expired = sorted(day for day in self.days() if day and day < horizon)
         self.clear(expired)
         return expired
 
+    def horizon(self) -> date:
+        """The first day that has not expired. An earlier day is absent because it is gone, not because it was empty."""
+        recorded = self.exists() and self.properties().get(_HORIZON)
+        return date.fromisoformat(recorded) if recorded else date.min
+
     def merge(self, updates: DataFrame, key: str, version: Sequence[str]) -> set[date | None]:
         """Leave each key of ``updates`` with one row: the newest among its stored rows and updates.
 
-        Stored keys are found by a scan of the key, version and day columns. Only the days that
-        lose or gain a row are rewritten, and returned. Merging the same rows again rewrites none.
+        Stored keys are found by a scan of the key, version and day columns that skips the files
+        whose keys cannot match. Only the days that lose or gain a row are rewritten, and returned.
+        Merging the same rows again rewrites none.
         """
         self.create(updates.schema)
         offered = materialize(latest_versions(updates, key, version))
-        stored = self.read().select(key, F.struct(*version).alias("_stored"), F.col(self.day).alias("_stored_day"))
+        nearby = self.read().where(scan_filter(offered, key))
+        stored = nearby.select(key, F.struct(*version).alias("_stored"), F.col(self.day).alias("_stored_day"))
         offers = offered.select(key, F.struct(*version).alias("_offered"))
         known = (
             sized_join(stored, offers, [key], fits=fits_broadcast(offers))

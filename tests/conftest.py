@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daymill.plans.warehouse import Warehouse
-from daymill.session import build_session, unique_name
+from daymill.session import build_session, settings, unique_name
 from daymill.sources.tables import scratch_namespace
-from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
 
 

@@ -13,7 +13,8 @@ from daymill.operators.medians import counts_and_medians
 from daymill.operators.ordering import head, number_rows, top_k, with_previous
 from daymill.operators.partitioning import FEW_TASKS, gather_totals, lay_out_days, spread_files
 from daymill.operators.versions import collapse_copies, latest_versions, number_copies
-from tests.helpers import bag, march, physical_plan, settings, task_sizes
+from daymill.session import settings
+from tests.helpers import bag, march, physical_plan, task_sizes
 
 COLUMNS = "key string, value long"
 
@@ -60,7 +61,13 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_identical_rows_of_a_hot_key_are_spread(spark):
     rows = spark.range(0, 800, 1, 8).select(F.lit("hot").alias("key"))
-    assert bag(HotKeys(rows, ["key"]).scatter(rows), SALT) == Counter({(salt,): 100 for salt in range(8)})
+    assert list(bag(HotKeys(rows, ["key"]).scatter(rows), SALT).values()) == [100] * 8
+
+
+def test_a_hot_key_in_one_input_partition_is_spread(spark):
+    rows = spark.range(0, 50_000, 1, 1).withColumn("key", F.lit("hot"))
+    salts = bag(HotKeys(rows, ["key"]).scatter(rows), SALT)
+    assert len(salts) == 3 and max(salts.values()) < 20_000
 
 
 @pytest.mark.usefixtures("at_either_scale")

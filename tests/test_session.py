@@ -3,8 +3,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from daymill.session import broadcast_limit, materialize, run_together, scratch_folder, shared_folder
-from tests.helpers import bag, settings
+from daymill.session import broadcast_limit, materialize, run_together, scratch_folder, settings, shared_folder
+from tests.helpers import bag
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:

@@ -37,6 +37,20 @@ def test_a_failed_replacement_keeps_the_table_and_leaves_no_other(spark, namespa
     assert [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary] == ["plain"]
 
 
+def test_a_replacement_that_dies_between_its_renames_keeps_the_old_table(spark, plain, rows, monkeypatch):
+    rename = Table._rename
+
+    def only_aside(table: Table, old: str, new: str) -> None:
+        if new == plain.name:
+            raise RuntimeError(BREAKDOWN)
+        rename(table, old, new)
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match=BREAKDOWN):
+        broken.setattr(Table, "_rename", only_aside)
+        plain.replace(rows(("x", 1, None)))
+    assert bag(Table(spark, plain.name).read()) == bag(STORED)
+
+
 def test_a_table_can_be_replaced_from_itself_and_its_count_view_follows(spark, namespace, plain):
     plain.publish_count(f"{namespace}.size")
     plain.replace(plain.read().where("id = 'a'"))
@@ -99,6 +113,14 @@ def test_a_day_expires_at_its_end_plus_the_limit(by_day):
     assert bag(by_day.read()) == bag(STORED[2:])
 
 
+def test_retention_is_stored_with_the_table_and_its_horizon_never_moves_back(spark, by_day):
+    assert by_day.apply_retention(utc("2030-01-01")) == []
+    by_day.set_retention(timedelta(days=10))
+    reopened = DayTable(spark, by_day.name, by_day.day)
+    assert reopened.apply_retention(utc("2018-03-13 06:00")) == [march(1), march(2)]
+    assert reopened.apply_retention(utc("2018-03-01")) == [] and reopened.horizon() == march(3)
+
+
 def test_reading_days_prunes_partitions(by_day):
     chosen = by_day.read_days([march(1), march(3)])
     assert "PartitionFilters: [isnotnull(day" in physical_plan(chosen)
