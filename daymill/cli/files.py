@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from daymill.cli.options import Commands, database_options, deliver, open_database, output_option
-from daymill.feeds import csv_bodies, layouts
+from daymill.feeds import csv_arrays, csv_bodies, layouts
 from daymill.sources import csv_files, json_files, synthetic, text_dump
-from daymill.sources.landed import read_landed_files
+from daymill.sources.landed import read_all_landed_files
+from daymill.sources.schema_documents import stored_schema
+from daymill.sources.text_files import suffix_pattern
 
 GENERATORS = {"csv": synthetic.write_people_csv, "json": synthetic.write_people_json}
 EXPORTERS = {
@@ -22,9 +24,12 @@ def register(commands: Commands) -> None:
     convert = commands.add("convert", _convert)
     convert.add_argument("source")
     convert.add_argument("target")
-    convert.add_argument("--separate-files", help="new folder in which each JSON array also gets a file of its own")
+    convert.add_argument("--schema", help="a schema document that every file must fit; without it, types are inferred")
+    convert.add_argument("--lines-only", action="store_true", help="with --schema, write a line per file and no arrays")
 
-    commands.add("flatten", _flatten, output_option).add_argument("source")
+    flatten = commands.add("flatten", _flatten, output_option)
+    flatten.add_argument("source")
+    flatten.add_argument("--long", action="store_true", help="one row per value instead of one column per path")
 
     generate = commands.add("generate", _generate)
     generate.add_argument("format", choices=GENERATORS)
@@ -43,16 +48,20 @@ def register(commands: Commands) -> None:
 
 
 def _convert(spark: SparkSession, options: Namespace) -> None:
-    """Convert a folder of people CSV files to JSON arrays."""
-    converted = csv_bodies.convert_to_json(read_landed_files(spark, options.source, "*.csv"), options.target)
-    csv_bodies.report_rejections(converted)
-    if options.separate_files:
-        csv_bodies.write_separate_arrays(converted, options.separate_files)
+    """Convert a folder of CSV files to one JSON array each, and show the first rejected files."""
+    if options.schema:
+        files = read_all_landed_files(spark, options.source, suffix_pattern("csv"))
+        schema = stored_schema(spark, options.schema)
+        converted = csv_bodies.convert_to_json(files, options.target, schema, separate_files=not options.lines_only)
+    else:
+        converted = csv_arrays.convert_any_header(spark, options.source, options.target)
+    converted.dropna(subset="fault").select("file_path", "fault").show(truncate=False)
 
 
 def _flatten(spark: SparkSession, options: Namespace) -> None:
     """Flatten a folder of JSON envelopes of any layout into a table."""
-    deliver(layouts.flatten_any_layout(read_landed_files(spark, options.source, "*.json")), options)
+    flatten = layouts.leaf_values if options.long else layouts.flatten_any_layout
+    deliver(flatten(read_all_landed_files(spark, options.source, suffix_pattern("json"))), options)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Landed CSV files, given as rows of ``file_id`` and ``body``: type inference and conversion to JSON.
+"""Landed CSV files, given as rows of ``file_id``, ``body`` and, if known, ``file_path``: inference and conversion.
 
 A file is judged within its own row, so neither job shuffles.
 """
@@ -15,6 +15,7 @@ from daymill.functions.csv_text import is_well_quoted, parse_field, split_fields
 from daymill.functions.json_values import json_text
 from daymill.operators.columns import compute_once
 from daymill.sources.json_files import write_json_lines
+from daymill.sources.text_files import write_files
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +43,24 @@ def split_files(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct(F.transform(table, lambda record: F.size(record)))) > 1, "ragged")
     )
     return compute_once(split, fault=fault).select(
-        "file_id", "fault", F.get(table, 0).alias("header"), F.filter(table, lambda _, at: at > 0).alias("records")
+        "file_id",
+        F.col("file_path") if "file_path" in files.columns else F.lit(None).cast("string").alias("file_path"),
+        "fault",
+        F.get(table, 0).alias("header"),
+        F.filter(table, lambda _, at: at > 0).alias("records"),
     )
 
 
+def narrowest_type(values: Column) -> Column:
+    """``bigint``, ``double`` or ``string`` for a list of non-empty fields, and ``empty`` for an empty list."""
+
+    def all_fit(data_type: T.DataType) -> Column:
+        return F.forall(values, lambda value: parse_field(value, data_type).isNotNull())
+
+    narrowest = F.when(F.size(values) == 0, "empty").when(all_fit(T.LongType()), "bigint")
+    return narrowest.when(all_fit(T.DoubleType()), "double").otherwise("string")
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per column of each well-formed file: its values, its empty fields and the narrowest type for all."""
     values = F.col("values")
@@ -54,9 +69,6 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         filled = F.array_remove(F.transform("records", lambda record: record[at]), "")
         return F.struct((at + 1).alias("column_no"), name.alias("column_name"), filled.alias("values"))
 
-    def all_fit(data_type: T.DataType) -> Column:
-        return F.forall(values, lambda value: parse_field(value, data_type).isNotNull())
-
     return (
         split_files(files)
         .where(F.col("fault").isNull())
@@ -68,11 +80,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
             "column_name",
             F.size(values).cast("long").alias("value_count"),
             (F.col("record_count") - F.size(values)).cast("long").alias("null_count"),
-            F.when(F.size(values) == 0, "empty")
-            .when(all_fit(T.LongType()), "bigint")
-            .when(all_fit(T.DoubleType()), "double")
-            .otherwise("string")
-            .alias("inferred_type"),
+            narrowest_type(values).alias("inferred_type"),
         )
     )
 
@@ -91,7 +99,8 @@ def typed_files(files: DataFrame, schema: T.StructType = PEOPLE_COLUMNS) -> Data
     parsed = compute_once(split, rows=F.when(F.col("fault").isNull(), F.transform("records", typed)))
     value_fault = F.when(F.array_contains(F.zip_with("records", "rows", fits), False), "bad_value")
     judged = compute_once(parsed, fault=F.coalesce("fault", value_fault))
-    return judged.select("file_id", "fault", F.when(F.col("fault").isNull(), F.col("rows")).alias("records"))
+    records = F.when(F.col("fault").isNull(), F.col("rows"))
+    return judged.select("file_id", "file_path", "fault", records.alias("records"))
 
 
 def _is_json_value(row: Column, field: T.StructField) -> Column:
@@ -101,32 +110,34 @@ def _is_json_value(row: Column, field: T.StructField) -> Column:
     return value.isNotNull()
 
 
-def convert_to_json(files: DataFrame, target: str, schema: T.StructType = PEOPLE_COLUMNS) -> DataFrame:
-    """Convert each file to a JSON array of row objects, and return what was written.
+def convert_to_json(
+    files: DataFrame, target: str, schema: T.StructType = PEOPLE_COLUMNS, separate_files: bool = False
+) -> DataFrame:
+    """Convert each file that fits ``schema`` to a JSON array of row objects, and return what was written.
 
-    Every source file becomes one line ``{"file_id", "fault", "records"}``, so a million small files
-    do not become a million more. A rejected file has its fault and no array. The lines go to
-    ``target/converted``, which a rerun replaces; nothing else in ``target`` is touched.
+    Every source file becomes one line ``{"file_id", "file_path", "fault", "records"}``, so a million small
+    files do not become a million more. A rejected file has its fault and no array. With ``separate_files``
+    each bare array is also the file ``arrays/FILE_ID.json``. All goes to ``target/converted``, which a rerun
+    replaces; nothing else in ``target`` is touched.
     """
     write_json_lines(typed_files(files, schema), f"{target}/converted", mode="overwrite")
-    return read_converted(files.sparkSession, target, schema)
+    converted = read_converted(files.sparkSession, target, schema)
+    if separate_files:
+        path, content = F.format_string("%d.json", "file_id"), json_text(F.col("records"))
+        arrays = converted.where(F.col("fault").isNull()).select(path.alias("path"), content.alias("content"))
+        write_files(arrays, f"{target}/converted/arrays")
+    return converted
 
 
 def read_converted(spark: SparkSession, target: str, schema: T.StructType = PEOPLE_COLUMNS) -> DataFrame:
-    """The ``file_id``, ``fault`` and ``records`` that ``convert_to_json`` wrote to ``target``."""
-    line = T.StructType().add("file_id", "long").add("fault", "string").add("records", T.ArrayType(schema))
+    """The ``file_id``, ``file_path``, ``fault`` and ``records`` that ``convert_to_json`` wrote to ``target``."""
+    line = T.StructType.fromDDL("file_id long, file_path string, fault string").add("records", T.ArrayType(schema))
     return spark.read.schema(line).json(f"{target}/converted", mode="FAILFAST")
 
 
 def report_rejections(converted: DataFrame) -> dict[str, int]:
-    """Log and return the number of rejected files per fault."""
+    """Log and return the number of rejected files per fault. ``converted`` itself names each of them."""
     faults = dict(converted.where(F.col("fault").isNotNull()).groupBy("fault").count().collect())
     if faults:
         log.warning("CSV files were rejected: %s", faults)
     return faults
-
-
-def write_separate_arrays(converted: DataFrame, folder: str) -> None:
-    """Give each accepted file's bare array a file of its own in a new folder, for tools that need that."""
-    arrays = converted.where(F.col("fault").isNull()).select("file_id", json_text(F.col("records")))
-    arrays.write.partitionBy("file_id").text(folder)

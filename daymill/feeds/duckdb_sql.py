@@ -46,6 +46,19 @@ SELECT file_id, CAST(column_no AS INTEGER) AS column_no, coalesce(max(cell) FILT
 FROM valued GROUP BY file_id, column_no
 """
 
+# Repeated names are simply numbered, which is right as long as the header has no such suffix already.
+VALUES_WITH_INFERRED_TYPES = f"""
+SELECT file_id, record_no, column_name || if(repeat > 0, '.' || repeat, '') AS column_name,
+       CASE WHEN inferred_type = 'bigint' THEN {csv_integer("cell")} END AS bigint_value,
+       CASE WHEN inferred_type = 'double' THEN {csv_decimal("cell")} END AS double_value,
+       CASE WHEN inferred_type = 'string' THEN cell END AS string_value
+FROM (SELECT file_id, record_no, generate_subscripts(f, 1) AS column_no, unnest(f) AS cell FROM ({_CSV_RECORDS}))
+JOIN (
+    SELECT *, row_number() OVER (PARTITION BY file_id, column_name ORDER BY column_no) - 1 AS repeat
+    FROM ({INFERRED_COLUMN_TYPES})
+) USING (file_id, column_no) WHERE record_no > 0
+"""
+
 
 def _text(record: str, key: str) -> str:
     return f"CASE WHEN json_type({record}, '$.{key}') = 'VARCHAR' THEN json_extract_string({record}, '$.{key}') END"

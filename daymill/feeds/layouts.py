@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from daymill.feeds.envelopes import open_envelopes, report_unusable, whole_records
 from daymill.functions.json_values import kind_of, members
-from daymill.operators.columns import compute_once
 from daymill.session import materialize
 
-MAX_COLUMNS = 500
-
 
 def leaves(records: DataFrame) -> DataFrame:
     """Every value that is not an object, at any depth: ``file_id``, ``record_no``, ``keys``, ``kind``, ``value``.
 
-    Objects are opened one level at a time, and only the nested ones are carried to the next level.
-    Arrays are leaves.
+    Objects are opened one level at a time, each level once, and only the nested ones are carried
+    to the next. Arrays are leaves.
     """
     objects = records.select(
         "file_id", "record_no", F.array().cast("array<string>").alias("keys"), F.col("record").alias("value")
@@ -27,9 +24,9 @@ def leaves(records: DataFrame) -> DataFrame:
         opened = objects.select(
             "file_id", "record_no", "keys", F.explode(F.col("value").cast("map<string,variant>"))
         ).select("file_id", "record_no", F.array_append("keys", F.col("key")).alias("keys"), "value")
-        opened = compute_once(opened, kind=kind_of(F.col("value")))
+        opened = materialize(opened.withColumn("kind", kind_of(F.col("value"))))
         levels.append(opened.where(F.col("kind") != "object"))
-        objects = materialize(opened.where(F.col("kind") == "object"))
+        objects = opened.where(F.col("kind") == "object")
     return reduce(DataFrame.union, levels)
 
 
@@ -46,12 +43,12 @@ def field_inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def flatten_any_layout(files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def flatten_any_layout(files: DataFrame, max_columns: int = 10_000) -> DataFrame:
     """One row per record and one column per leaf path, such as ``home.fix.source``.
 
     A column is bigint, double, boolean or a list of texts if all its values are; otherwise it is
-    text, with arrays as JSON. Names that would collide get a ``~2`` suffix. If there are more than
-    ``max_columns`` paths, the commonest get columns and ``_record`` carries each whole record.
+    text, with arrays as JSON. Names that would collide get a ``~2`` suffix. Every path gets a column;
+    input with more than ``max_columns`` of them is refused, and is better served by ``leaf_values``.
     """
     opened = materialize(open_envelopes(files).drop("members"))
     report_unusable(opened)
@@ -63,25 +60,25 @@ def flatten_any_layout(files: DataFrame, max_columns: int = MAX_COLUMNS) -> Data
         .when((F.col("kind") == "array") & stored_type.isin("ARRAY<STRING>", "ARRAY<VOID>"), "array<string>")
         .when(F.col("kind") != "null", "string")
     )
-    paths = (
-        leaves(records)
-        .groupBy("keys", column_type.alias("type"))
-        .count()
-        .groupBy("keys")
-        .agg(F.sum("count").alias("records"), F.collect_set("type").alias("types"))
-        .orderBy(F.desc("records"), "keys")
-        .take(max_columns + 1)
-    )
-    taken = {"file_id", "record_no", "_record"}
-    columns = [
-        _leaf_column(path).alias(_free_name(".".join(path["keys"]), taken))
-        for path in sorted(paths[:max_columns], key=lambda path: path["keys"])
-    ]
+    paths = leaves(records).groupBy("keys").agg(F.collect_set(column_type).alias("types")).take(max_columns + 1)
     if len(paths) > max_columns:
-        columns.append(F.to_json("record").alias("_record"))
+        raise ValueError(f"the records have over {max_columns} paths; raise max_columns, or list them with leaf_values")
+    taken = {"file_id", "record_no"}
+    columns = [_leaf_column(path).alias(_free_name(".".join(path["keys"]), taken)) for path in sorted(paths)]
     return records.select("file_id", "record_no", *columns)
 
 
+def leaf_values(files: DataFrame) -> DataFrame:
+    """The long form of ``flatten_any_layout``: per leaf, its ``path``, ``json_type`` and ``value`` as JSON."""
+    return leaves(whole_records(open_envelopes(files))).select(
+        "file_id",
+        "record_no",
+        F.array_join("keys", ".").alias("path"),
+        F.col("kind").alias("json_type"),
+        F.to_json("value").alias("value"),
+    )
+
+
 def _leaf_column(path: Row) -> Column:
     value = reduce(lambda parent, key: members(parent, [key])[key], path["keys"], F.col("record"))
     types = set(path["types"])

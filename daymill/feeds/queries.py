@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymill.feeds import crew, csv_bodies, envelopes, layouts
+from daymill.feeds import crew, csv_arrays, csv_bodies, envelopes, layouts
 from daymill.session import scratch_folder
+from daymill.sources.folders import create_folder
 from daymill.sources.inputs import read_input
+from daymill.sources.text_files import write_files
 
 
 def csv_to_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,6 +19,17 @@ def csv_to_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select("file_id", (F.col("index") + 1).cast("long").alias("record_no"), "record.*")
 
 
+def csv_to_json_any_header(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value of the CSV files, landed as files, converted with inferred types and read back from their arrays."""
+    source, target = scratch_folder(spark, "landed_csv"), scratch_folder(spark, "arrays")
+    files = read_input(spark, sf_dir, "people_csv_files", spread=True)
+    create_folder(spark, source)
+    write_files(files.select(F.format_string("%d.csv", "file_id"), "body").toDF("path", "content"), source)
+    csv_arrays.convert_any_header(spark, source, target)
+    values = csv_arrays.read_array_values(spark, target)
+    return values.select(F.substring_index("path", ".", 1).cast("long").alias("file_id"), "*").drop("path")
+
+
 def csv_infer_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that the values of each column of each landed CSV file suggest."""
     return csv_bodies.infer_column_types(read_input(spark, sf_dir, "people_csv_files", spread=True))
@@ -43,6 +56,16 @@ def envelope_flatten_any_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layouts.flatten_any_layout(read_input(spark, sf_dir, "people_json_files", spread=True))
 
 
+def feed_flatten_any_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of feeds that agree on no layout as one table, with a column for each of their hundreds of paths."""
+    return layouts.flatten_any_layout(read_input(spark, sf_dir, "feed_json_files", spread=True))
+
+
+def feed_leaf_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same records in long form, one row per value, which suits any number of paths."""
+    return layouts.leaf_values(read_input(spark, sf_dir, "feed_json_files", spread=True))
+
+
 def api_payload_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """API responses as a typed nested table, bad ones replaced by flagged defaults."""
     return crew.with_fallback(read_input(spark, sf_dir, "api_responses", spread=True))

@@ -11,6 +11,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    path, file_system = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, on the file system that Spark takes it to be on."""
+    path, file_system = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents if they are absent."""
     path, file_system = _resolve(spark, folder)
@@ -18,7 +29,7 @@ def create_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move_into(spark: SparkSession, sources: list[str], folder: str) -> None:
-    """Move files into a folder, which is created if absent. No file is overwritten."""
+    """Move files or folders into a folder, which is created if absent. Nothing is overwritten."""
     create_folder(spark, folder)
     for source in sources:
         path, file_system = _resolve(spark, source)

@@ -9,6 +9,7 @@ from daymill.sources.schema_documents import bundled_schema
 _LANDED_FILES = "file_id bigint, landed_at timestamp, body string"
 _ADDRESS = "name string, street string, city string, zip string"
 _DELIVERY = [T.StructField("arrival_id", T.LongType()), T.StructField("received_at", T.TimestampType())]
+_SNAPSHOT = [T.StructField("snapshot_day", T.DateType())]
 
 ADDRESS_FIELDS = ("name", "street", "city", "zip")
 
@@ -20,6 +21,8 @@ INPUT_SCHEMAS = {
     ),
     "stations": bundled_schema("stations"),
     "station_regions": bundled_schema("regions"),
+    "station_snapshots": T.StructType(_SNAPSHOT + bundled_schema("stations").fields),
+    "region_snapshots": T.StructType(_SNAPSHOT + bundled_schema("regions").fields),
     "signal_objects": "object_path string, created_at timestamp",
     "contacts": f"id bigint, {_ADDRESS}",
     "user_docs": f"doc_id bigint, sent_at timestamp, {_ADDRESS}",
@@ -29,6 +32,7 @@ INPUT_SCHEMAS = {
     ),
     "people_csv_files": _LANDED_FILES,
     "people_json_files": _LANDED_FILES,
+    "feed_json_files": _LANDED_FILES,
     "api_responses": "response_id bigint, fetched_at timestamp, status int, body string",
     "documents": "doc_id bigint, text string",
     "benchmark": "item_id bigint, text string",

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.functions.json_values import JSON_WRITE_OPTIONS, json_text
-from daymill.operators.columns import quoted
+from daymill.operators.columns import compute_once, quoted, require
 from daymill.operators.ordering import Numbered, run_of
 from daymill.operators.partitioning import cores, task_count
-from daymill.session import limit
+from daymill.session import unique_name
 
 RECORDS_PER_ENVELOPE = 1000
 MAX_ENVELOPES_PER_FOLDER = 100
@@ -26,24 +26,35 @@ def write_json_lines(rows: DataFrame, folder: str, mode: str = "errorifexists")
     rows.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read files, at any depth, that each hold one JSON object or one array of objects, nesting intact."""
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+def read_json_documents(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, path_column: str | None = None
+) -> DataFrame:
+    """Read files, at any depth, that each hold one JSON object or one array of objects, nesting intact.
 
-
-def write_envelopes(
-    numbered: Numbered, folder: str, records_per_envelope: int = RECORDS_PER_ENVELOPE, never_share_files: bool = False
-) -> None:
+    A file with anything after its document fails the job, where Spark's own reader would ignore the
+    rest. With ``path_column`` each row also has the path of its file.
+    """
+    if schema is None:
+        schema = spark.read.json(path, multiLine=True, mode="FAILFAST", recursiveFileLookup=True).schema
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text, end_mark = F.btrim("value", F.lit("\ufeff \t\r\n")), unique_name("end")
+    listed = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.concat(F.lit('{"rows":'), listed, F.lit(f',"{end_mark}":true}}'))
+    wrapper = T.StructType().add("rows", T.ArrayType(schema)).add(end_mark, "boolean")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("value", "_metadata.file_path")
+    parsed = compute_once(files, value=F.from_json(wrapped, wrapper, {"mode": "FAILFAST"}))
+    whole = require(parsed, F.col("value")[end_mark], F.concat("file_path", F.lit(" has text after its JSON document")))
+    return whole.select(*([F.col("file_path").alias(path_column)] if path_column else []), F.inline("value.rows"))
+
+
+def write_envelopes(numbered: Numbered, folder: str, records_per_envelope: int = RECORDS_PER_ENVELOPE) -> None:
     """Write numbered rows, in their order, as documents ``{"records": [...]}`` into a new folder.
 
-    Each document is a file, in a subfolder ``first_envelope=N`` with those that follow number N. If
-    that would make more than ``spark.daymill.documentFiles`` files, the documents of a subfolder
-    become the lines of one file instead.
+    Each document is a file of its own, in a subfolder ``first_envelope=N`` with those that follow number N.
     """
     rows, index, total = numbered
     spark, envelopes = rows.sparkSession, max(1, math.ceil(total / records_per_envelope))
     per_folder = min(math.ceil(envelopes / cores(spark)), MAX_ENVELOPES_PER_FOLDER)
-    per_file = 1 if never_share_files or envelopes <= limit(spark, "documentFiles") else per_folder
 
     envelope_no, _ = run_of(F.col(index), records_per_envelope)
     record = F.struct(*[quoted(name) for name in rows.columns if name != index])
@@ -60,18 +71,13 @@ def write_envelopes(
         .sortWithinPartitions("first_envelope", "envelope_no")
         .select("first_envelope", "records")
     )
-    documents.write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=per_file).partitionBy("first_envelope").json(folder)
+    documents.write.options(**JSON_WRITE_OPTIONS, maxRecordsPerFile=1).partitionBy("first_envelope").json(folder)
 
 
 def read_envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The records that ``write_envelopes`` wrote, with ``envelope_no`` and ``record_no`` from 1."""
-    lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        first_envelope_of_file().alias("first"), F.posexplode(F.split("value", "\n")).alias("line_index", "line")
-    )
-    envelope = F.from_json("line", envelope_schema(schema), {"mode": "FAILFAST"})
-    records = lines.where(F.col("line") != "").select(
-        (F.col("first") + F.col("line_index")).alias("envelope_no"),
-        F.posexplode(envelope["records"]).alias("record_index", "record"),
+    records = read_json_documents(spark, folder, envelope_schema(schema), "file_path").select(
+        envelope_number("file_path").alias("envelope_no"), F.posexplode("records").alias("record_index", "record")
     )
     return records.select("envelope_no", (F.col("record_index") + 1).cast("long").alias("record_no"), "record.*")
 
@@ -80,8 +86,8 @@ def envelope_schema(record: T.StructType) -> T.StructType:
     return T.StructType().add("records", T.ArrayType(record))
 
 
-def first_envelope_of_file() -> Column:
-    """The subfolder's first envelope plus the counter that Spark puts in the name of the file being read."""
+def envelope_number(file_path: Column | str) -> Column:
+    """The subfolder's first envelope plus the counter that Spark puts in the file's name."""
     pattern = r"=([0-9]+)/[^/]+\.c([0-9]+)\.json[^/]*\z"
-    first, counter = (F.regexp_extract("_metadata.file_path", pattern, group).cast("long") for group in (1, 2))
+    first, counter = (F.regexp_extract(file_path, pattern, group).cast("long") for group in (1, 2))
     return first + counter

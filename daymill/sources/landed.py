@@ -1,11 +1,26 @@
 """Files in a landing folder as the rows that the feed and shard jobs take, in batch or as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from daymill.functions.days import parse_day_key
+from daymill.functions.days import day_key, day_stamp, parse_day_key
+from daymill.functions.literals import small_table
+from daymill.sources.csv_records import without_return
+from daymill.sources.folders import create_folder, list_names, qualified_uri
+from daymill.sources.text_files import number_lines, split_lines, write_files
 
 _EXPORT_PATH = r"/([0-9]{8})/export-([0-9]{1,18})/[^/]+\z"
+_SHARD_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_SHARD_LINES = "file_path string, line_no long, folder_day date, export_no long, landed_at timestamp, line string"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes a file however old it is. Spark's own skips those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "100000d")
 
 
 def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*", stream: bool = False) -> DataFrame:
@@ -13,7 +28,7 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*", stre
 
     The id is a hash of the path. A file has to fit in a row; read larger CSV with ``read_csv``.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = file_stream(spark) if stream else spark.read
     return reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -22,17 +37,53 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*", stre
     )
 
 
-def read_shard_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
-    """The numbered, non-blank lines of the shards ``root/YYYYMMDD/export-N/*.csv``, with their day and export."""
-    shards = read_landed_files(spark, root, "*.csv", stream).withColumns(
-        {
-            "folder_day": parse_day_key(F.regexp_extract("file_path", _EXPORT_PATH, 1)),
-            "export_no": F.regexp_extract("file_path", _EXPORT_PATH, 2).try_cast("long"),
-        }
-    )
-    about = ["folder_day", "export_no", "landed_at"]
-    lines = shards.dropna(subset="folder_day").select(
-        "file_path", *about, F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
-    )
-    line_no = (F.col("index") + 1).cast("long").alias("line_no")
-    return lines.where(F.col("line") != "").select("file_path", line_no, *about, "line")
+def read_all_landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``read_landed_files`` with the empty files too, which Spark lists but never scans."""
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    listed = [(path.replace(":///", ":/", 1),) for path in listing.inputFiles()]
+    empty = small_table(spark, listed, "file_path string").subtract(listing.select("_metadata.file_path"))
+    rows = empty.select(F.xxhash64("file_path").alias("file_id"), "file_path", F.lit("").alias("body"))
+    return read_landed_files(spark, folder, pattern).unionByName(rows, allowMissingColumns=True)
+
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """What follows ``folder`` in ``file_path``, spelled as in the file system."""
+    depth = qualified_uri(spark, folder).replace(":///", ":/", 1).rstrip("/").count("/") + 1
+    below = F.get(F.split("file_path", "/", depth + 1), depth)
+    return F.url_decode(F.replace(F.coalesce(below, F.substring_index("file_path", "/", -1)), F.lit("+"), F.lit("%2B")))
+
+
+def read_shard_lines(spark: SparkSession, root: str, days: Collection[date] | None = None) -> DataFrame:
+    """The numbered lines of the shards ``root/YYYYMMDD/export-N/*.csv``, with their day and export.
+
+    With ``days``, no other day's folder is listed. A large shard is read by several tasks.
+    """
+    stamps = [""] if days is None else sorted(set(map(day_stamp, days)).intersection(list_names(spark, root)))
+    none = small_table(spark, [], _SHARD_LINES)
+    if not stamps:
+        return none
+    text = spark.read.options(**_SHARD_OPTIONS).text([f"{root}/{stamp}" for stamp in stamps])
+    return number_lines(_with_export(split_lines(text))).select(none.columns)
+
+
+def stream_shard_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The same lines as a stream. Instead of ``line_no`` they have the ``split_start`` that ``number_lines`` takes."""
+    return _with_export(split_lines(file_stream(spark).options(**_SHARD_OPTIONS).text(root)))
+
+
+def land_shard_lines(lines: DataFrame, root: str) -> None:
+    """The reverse of ``read_shard_lines``: write numbered lines, unchanged, as files per day and export."""
+    name = F.substring_index("file_path", "/", -1)
+    path = F.format_string("%s/export-%d/%s", day_key(F.col("folder_day")), "export_no", name)
+    parts = lines.select(path.alias("path"), "line_no", F.concat("line", F.lit("\n")).alias("content"))
+    create_folder(lines.sparkSession, root)
+    write_files(parts.repartition("path").sortWithinPartitions("path", "line_no"), root)
+
+
+def _with_export(lines: DataFrame) -> DataFrame:
+    about = {
+        "folder_day": parse_day_key(F.regexp_extract("file_path", _EXPORT_PATH, 1)),
+        "export_no": F.regexp_extract("file_path", _EXPORT_PATH, 2).try_cast("long"),
+        "line": without_return(F.col("line")),
+    }
+    return lines.withColumns(about).dropna(subset="folder_day")

@@ -108,9 +108,9 @@ def json_document_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User documents exported as one JSON envelope per file, and each file read whole with its nesting intact."""
     users = read_input(spark, sf_dir, "user_docs").select("doc_id", *ADDRESS_FIELDS)
     folder = scratch_folder(spark, "user_documents")
-    json_files.write_envelopes(number_rows(users, ["doc_id"]), folder, never_share_files=True)
-    documents = json_files.read_json_documents(spark, folder, json_files.envelope_schema(users.schema))
-    return documents.select(json_files.first_envelope_of_file().alias("envelope_no"), "records")
+    json_files.write_envelopes(number_rows(users, ["doc_id"]), folder)
+    documents = json_files.read_json_documents(spark, folder, json_files.envelope_schema(users.schema), "file_path")
+    return documents.select(json_files.envelope_number("file_path").alias("envelope_no"), "records")
 
 
 def generate_people_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,10 +3,17 @@
 import json
 
 import pandas as pd
-
-from daymill.feeds import crew, csv_bodies, envelopes, layouts
-from daymill.feeds.queries import envelope_field_inventory, envelope_flatten_any_schema
-from tests.helpers import bag, frame, lines_in, utc
+import pytest
+from pyspark.sql import functions as F
+
+from daymill.feeds import crew, csv_arrays, csv_bodies, envelopes, layouts
+from daymill.feeds.queries import (
+    envelope_field_inventory,
+    envelope_flatten_any_schema,
+    feed_flatten_any_schema,
+    feed_leaf_values,
+)
+from tests.helpers import bag, frame, utc
 from tests.odd_tables import HEADER, crew_body
 
 
@@ -14,6 +21,11 @@ def files(spark, *bodies: str):
     return spark.createDataFrame(list(enumerate(bodies)), "file_id long, body string")
 
 
+def arrays_in(target) -> dict[str, list]:
+    folder = target / "converted/arrays"
+    return {str(path.relative_to(folder)): json.loads(path.read_bytes()) for path in sorted(folder.rglob("*.json"))}
+
+
 def flattened(spark, records: list[dict], **options) -> list[dict]:
     rows = layouts.flatten_any_layout(files(spark, json.dumps({"records": records}), "{"), **options)
     return [row.asDict() for row in rows.orderBy("record_no").drop("file_id", "record_no").collect()]
@@ -21,19 +33,43 @@ def flattened(spark, records: list[dict], **options) -> list[dict]:
 
 def test_a_converted_file_is_a_json_array_with_numbers_and_explicit_nulls(spark, tmp_path):
     landed = files(spark, f"{HEADER}\nBo,7,,,,01234,-1.5,2\nAnn,,,,,,,\n", "a,b\n1,2\n", f'{HEADER}\n"')
-    converted = csv_bodies.convert_to_json(landed, str(tmp_path))
+    with_paths = landed.withColumn("file_path", F.concat(F.lit("in/"), "file_id"))
+    converted = csv_bodies.convert_to_json(with_paths, str(tmp_path), separate_files=True)
     assert csv_bodies.report_rejections(converted) == {"wrong_header": 1, "bad_quotes": 1}
+    assert bag(converted.dropna(subset="fault"), "file_path") == bag([("in/1",), ("in/2",)])
 
-    csv_bodies.write_separate_arrays(converted, f"{tmp_path}/arrays")
     empty = dict.fromkeys(HEADER.split(","))
     expected = [empty | {"name": "Bo", "age": 7, "zip": 1234, "lng": -1.5, "lat": 2.0}, empty | {"name": "Ann"}]
-    assert [json.loads(line) for line in lines_in(tmp_path / "arrays", "*.txt")] == [expected]
+    assert arrays_in(tmp_path) == {"0.json": expected}
+
+
+def test_files_of_any_header_become_bare_arrays_and_a_rerun_replaces_them(spark, tmp_path):
+    source = tmp_path / "landed here"
+    bodies = {
+        "a+b 100%/é.CSV": '\ufeffz,a,a.1,a,big\r\n01,1,"[x\r\n""]",,1e999\r\n-2,2.5,7,"",1\r\n',
+        "header.csv": "only\n",
+        "empty.csv": "",
+        "ragged.csv": "a,b\n1\n",
+        "notes.txt": "a\n1\n",
+    }
+    for name, body in bodies.items():
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(body.encode())
+    rejected = csv_arrays.convert_any_header(spark, str(source), str(tmp_path)).collect()
+    faults = {path.rpartition("/")[2]: fault for path, fault in rejected}
+    assert faults == {"empty.csv": "empty", "ragged.csv": "ragged"}
+    names, rows = ["z", "a", "a.1", "a.2", "big"], [[1, 1.0, '[x\r\n"]', None, 1e999], [-2, 2.5, "7", None, 1.0]]
+    expected = {"a+b 100%/é.CSV.json": [dict(zip(names, row)) for row in rows], "header.csv.json": []}
+    assert repr(arrays_in(tmp_path)) == repr(expected)
+
+    csv_arrays.convert_any_header(spark, str(source / "header.csv"), str(tmp_path))
+    assert arrays_in(tmp_path) == {"header.csv.json": []}
 
 
 def test_a_rerun_replaces_the_converted_files_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     csv_bodies.convert_to_json(files(spark, HEADER, HEADER), str(tmp_path))
-    assert csv_bodies.convert_to_json(files(spark, HEADER), str(tmp_path)).collect() == [(0, None, [])]
+    assert csv_bodies.convert_to_json(files(spark, HEADER), str(tmp_path)).collect() == [(0, None, None, [])]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -60,10 +96,17 @@ def test_mixed_types_become_text_and_colliding_names_stay_apart(spark):
     assert (second["age~2"], json.loads(second["a"])) == ("old", [{"x": 1}])
 
 
-def test_fields_beyond_the_column_limit_are_not_lost(spark):
-    records = [{"common": at, f"rare{at}": at} for at in range(3)]
-    rows = flattened(spark, records, max_columns=1)
-    assert [(row["common"], json.loads(row["_record"])) for row in rows] == list(enumerate(records))
+def test_too_many_paths_are_refused_rather_than_dropped(spark):
+    with pytest.raises(ValueError, match="leaf_values"):
+        flattened(spark, [{"common": 1, "rare": 2}], max_columns=1)
+
+
+def test_each_of_over_600_paths_gets_a_column_with_all_its_values(spark, small_tables):
+    wide = feed_flatten_any_schema(spark, small_tables).drop("file_id", "record_no").toArrow()
+    values = feed_leaf_values(spark, small_tables).collect()
+    assert {name.partition("~")[0] for name in wide.column_names} == {value.path for value in values}
+    assert wide.num_columns > 600
+    assert sum(len(wide) - column.null_count for column in wide.columns) == sum(row.value != "null" for row in values)
 
 
 def test_the_wide_table_holds_every_value_of_the_inventory(spark, small_tables):

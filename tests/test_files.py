@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from daymill.operators.ordering import number_rows
+from daymill.session import settings
 from daymill.sources import queries
 from daymill.sources.csv_files import (
     HEADERLESS,
@@ -25,8 +26,8 @@ from daymill.sources.json_files import read_envelopes, read_json_documents, writ
 from daymill.sources.landed import read_shard_lines
 from daymill.sources.schema_documents import parse_schema, stored_schema
 from daymill.sources.text_dump import write_dump
-from tests.helpers import bag, frame, lines_in, losing_first_attempts, march, settings, trip
-from tests.odd_tables import CONTACTS
+from tests.helpers import bag, frame, losing_first_attempts, march, task_sizes, trip
+from tests.odd_tables import AWKWARD_TEXTS, CONTACTS
 
 DOCUMENT = [{"name": "id", "type": "STRING", "mode": "REQUIRED"}, {"name": "seconds", "type": "integer"}]
 
@@ -57,6 +58,35 @@ def test_a_declared_load_takes_other_dialects_and_skips_stray_files(spark, tmp_p
     assert read_csv(spark, str(tmp_path), parse_schema(DOCUMENT), layout).collect() == [("é;1", 7), ("b", None)]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_a_file_from_pythons_csv_writer_is_read_exactly_and_in_splits(spark, tmp_path, line_end):
+    rows = [(at, text or None) for at, text in enumerate(AWKWARD_TEXTS[:-1] * 20)]
+    with (tmp_path / "data.CSV").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "text"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        declared = read_csv(spark, str(tmp_path), T.StructType.fromDDL("id long, text string"), WITH_HEADER)
+    inferred = read_csv_inferred(spark, f"{tmp_path}/data.CSV")
+    assert bag(declared) == bag(inferred) == bag(rows)
+    assert inferred.columns == ["id", "text"] and len(task_sizes(declared)) > 4
+
+
+def test_a_named_file_is_read_whatever_its_suffix_and_an_open_quote_fails(spark, tmp_path):
+    (tmp_path / "rows.dat").write_text("a,1\r\n\r\nb,\n")
+    (tmp_path / "open.csv").write_text('a,1\n"b,2\n')
+    read = partial(read_csv, spark, schema=parse_schema(DOCUMENT), layout=HEADERLESS)
+    assert bag(read(f"{tmp_path}/rows.dat")) == bag([("a", 1), ("b", None)])
+    with pytest.raises(Exception, match="open.csv: the quote in line 2"):
+        read(str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("width, header", [(1, True), (1, False), (2, False)])
+def test_lone_nulls_and_a_leading_byte_order_mark_survive(spark, tmp_path, width, header):
+    values = [(text,) * width for text in ["\ufeffmarked", None, *AWKWARD_TEXTS, None]]
+    rows, layout = spark.createDataFrame(values, ["a", "b"][:width]), CsvFormat(header, rows_per_file=4)
+    write_csv(rows, f"{tmp_path}/out", layout)
+    assert bag(read_csv(spark, f"{tmp_path}/out", rows.schema, layout)) == bag(values)
+
+
 def test_inference_reads_a_zip_code_as_a_number(spark, tmp_path):
     (tmp_path / "people.csv").write_text('name,zip,lat\n"Lee, Ann",01234,1\nBo,,2.5\n')
     assert read_csv_inferred(spark, str(tmp_path)).collect() == [("Lee, Ann", 1234, 1.0), ("Bo", None, 2.5)]
@@ -112,14 +142,13 @@ def test_a_new_export_replaces_only_its_days(spark, tmp_path):
     assert set((tmp_path / "20180303").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("count, most_files, files", [(0, 12, 0), (23, 12, 12), (23, 11, 4)])
-def test_envelopes_hold_runs_of_rows_in_order(spark, tmp_path, count, most_files, files):
+@pytest.mark.parametrize("count", [0, 23, 901])
+def test_envelopes_hold_runs_of_rows_in_order_each_in_its_own_file(spark, tmp_path, count):
     rows = spark.createDataFrame([(at * 3, None) for at in reversed(range(count))], "id long, name string")
-    with settings(spark, {"spark.daymill.documentFiles": most_files}):
-        write_envelopes(number_rows(rows, ["id"]), f"{tmp_path}/out", records_per_envelope=2)
-    assert len(list(tmp_path.rglob("*.json"))) == files
+    write_envelopes(number_rows(rows, ["id"]), f"{tmp_path}/out", records_per_envelope=2)
     records = [{"id": at * 3, "name": None} for at in range(count)]
-    documents = sorted(map(json.loads, lines_in(tmp_path, "*.json")), key=lambda found: found["records"][0]["id"])
+    documents = [json.loads(path.read_bytes()) for path in tmp_path.rglob("*.json")]
+    documents.sort(key=lambda found: found["records"][0]["id"])
     assert documents == [{"records": records[at : at + 2]} for at in range(0, count, 2)]
     expected = [(at // 2 + 1, at % 2 + 1, at * 3, None) for at in range(count)]
     assert bag(read_envelopes(spark, f"{tmp_path}/out", rows.schema)) == bag(expected)
@@ -131,9 +160,25 @@ def test_a_json_document_keeps_its_nesting(spark, tmp_path):
     assert read_json_documents(spark, str(tmp_path)).first().asDict(recursive=True) == document
 
 
+@pytest.mark.parametrize("text", ['{"a": 1}\n{"a": 2}', '[{"a": 1}] junk', '{"a": 1}]} junk'])
+def test_text_after_a_json_document_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "two.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|text after its JSON document"):
+        read_json_documents(spark, str(tmp_path), "a long").collect()
+
+
+def test_one_large_shard_is_read_by_several_tasks_with_its_line_numbers(spark, tmp_path):
+    (tmp_path / "20180301/export-1").mkdir(parents=True)
+    (tmp_path / "20180301/export-1/0.csv").write_text("".join(f"{number}\n" for number in range(1, 5001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        lines = read_shard_lines(spark, str(tmp_path), [march(1), march(2)])
+    assert len(task_sizes(lines)) > 4
+    assert bag(lines, "line_no", "line") == bag([(number, str(number)) for number in range(1, 5001)])
+
+
 def test_landed_shards_are_read_as_numbered_lines(spark, tmp_path):
     for name in ("20180301/export-2/0.csv", "20180301/export-2/1.csv.tmp", "20180230/export-1/0.csv"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(b"a\r\n\r\nb\n")
     lines = read_shard_lines(spark, str(tmp_path)).select("folder_day", "export_no", "line_no", "line")
-    assert bag(lines) == bag([(march(1), 2, 1, "a"), (march(1), 2, 3, "b")])
+    assert bag(lines) == bag([(march(1), 2, 1, "a"), (march(1), 2, 2, ""), (march(1), 2, 3, "b")])
