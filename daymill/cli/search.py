@@ -14,6 +14,8 @@ def register(commands: Commands) -> None:
     commands.add("index", _index, _index_options).add_argument("source", help="a Parquet table")
     commands.add("index-table", _index_table, _index_options, database_options).add_argument("table")
 
+    commands.add("compact", _compact).add_argument("index")
+
     search = commands.add("search", _search, output_option)
     search.add_argument("index")
     search.add_argument("--match", nargs=2, action="append", default=[], metavar=("FIELD", "TEXT"))
@@ -31,11 +33,13 @@ def _index_options(parser: ArgumentParser) -> None:
     parser.add_argument("--fields", required=True, nargs="+")
     parser.add_argument("--analyzer", choices=ANALYZERS, default="simple")
     parser.add_argument("--location", help="folder for a new index")
+    parser.add_argument("--term-buckets", type=int, default=4, help="partitions per field of a new index")
     parser.add_argument("--only-missing", action="store_true", help="skip rows without an id that are already indexed")
 
 
 def _create(spark: SparkSession, options: Namespace) -> SearchIndex:
-    return SearchIndex.create(spark, options.index, options.fields, ANALYZERS[options.analyzer], options.location)
+    analyzer = ANALYZERS[options.analyzer]
+    return SearchIndex.create(spark, options.index, options.fields, analyzer, options.location, options.term_buckets)
 
 
 def _index(spark: SparkSession, options: Namespace) -> None:
@@ -53,6 +57,11 @@ def _index_table(spark: SparkSession, options: Namespace) -> None:
     _create(spark, options).add_rows(rows, only_missing=options.only_missing)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the batches of a search index into one."""
+    SearchIndex(spark, options.index).compact()
+
+
 def _search(spark: SparkSession, options: Namespace) -> None:
     """Show the best documents of an index for match and term clauses."""
     request = answers.single_request(spark, options.match, options.term)

@@ -13,7 +13,8 @@ from daymill.operators.joins import fits_broadcast, lookup_join, scan_filter, si
 from daymill.operators.ordering import top_k
 from daymill.search.blocks import contenders
 from daymill.search.index import SearchIndex
-from daymill.search.matching import CLAUSE_TYPES, TERM_KEY, Matcher, clause_count, match_clause
+from daymill.search.matching import CLAUSE_TYPES, TERM_KEY, Matcher, clause_count, match_clause, postings_filter
+from daymill.search.scoring import UNROUNDED_BM25
 from daymill.session import materialize, run_together
 
 DEFAULT_SIZE = 10
@@ -50,7 +51,7 @@ def match_shorthand(index: SearchIndex, requests: DataFrame, size: int = DEFAULT
 def filter_terms(index: SearchIndex, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All documents that hold the exact ``value`` in ``field``, with that field's text as ``field_value``."""
     wanted = terms.select(*keys, "field", F.col("value").alias("term"))
-    hits = lookup_join(index.postings().where(scan_filter(wanted, "term")), wanted, TERM_KEY).select(
+    hits = lookup_join(index.postings(postings_filter(index, wanted)), wanted, TERM_KEY).select(
         *keys, "doc_id", F.substring_index("field", ".", 1).alias("_column")
     )
     field_value = F.coalesce(*[F.when(F.col("_column") == field, F.col(field)) for field in index.fields])
@@ -65,6 +66,14 @@ def count_hits(index: SearchIndex, requests: DataFrame) -> DataFrame:
     return requests.join(counts, "request_id", "left").select("request_id", total.alias("total_hits"))
 
 
+def match_totals(index: SearchIndex, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per row of ``keys``, ``field`` and ``text``: ``total_hits`` and the unrounded ``top_score``, if any."""
+    searches = texts.select(*keys, match_clause(F.col("field"), F.col("text")))
+    hits = Matcher(index, searches, keys, UNROUNDED_BM25).hits()
+    totals = hits.groupBy(*keys).agg(F.count("*").alias("total_hits"), F.max("score").alias("top_score"))
+    return texts.select(*keys).join(totals, list(keys), "left").fillna({"total_hits": 0})
+
+
 def facets(index: SearchIndex, requests: DataFrame, name: str, value: Column, size: int = DEFAULT_SIZE) -> DataFrame:
     """Each request's largest groups of hits by ``value``, an expression over documents. Null is no group."""
     labels = index.documents().select("doc_id", value.alias(name)).dropna()

@@ -1,9 +1,11 @@
-"""The best hits of many free-text searches, without a row for every pair of search and document.
+"""The best hits of many free-text searches, without scoring every pair of search and document.
 
 Nearly all long searches share their commonest words with nearly all long documents, so a join on
 the term would come close to a cross product. Here documents and searches are hashed into blocks of
-bounded size. A task adds up one search's scores at a time in an array, and hands back only the
-documents that can be among its best. The result is exactly that of the join.
+bounded size. Within a block, a search takes its rarest terms first. Once the terms left cannot lift
+an unseen document among the best, they are looked up only for the documents still in the running
+(MaxScore: Turtle and Flood, "Query Evaluation: Strategies and Optimizations", 1995). The best hits are
+exactly those of the join.
 """
 
 import math
@@ -16,8 +18,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymill.operators.partitioning import cores, task_count
-from daymill.search.matching import TERM_KEY, Matcher
+from daymill.operators.partitioning import task_count
+from daymill.search.matching import Matcher
 from daymill.session import limit
 
 # Keeps the documents that may tie with the last of the best once scores are rounded.
@@ -25,32 +27,27 @@ ROUNDING_MARGIN = 1e-5
 
 
 def contenders(matcher: Matcher, size: int) -> DataFrame:
-    """Scored hits that include the ``size`` best of each search. Every search must be one match clause.
-
-    Blocks are used if the join would make ``spark.daymill.searchFanOut`` times the rows that they shuffle.
-    """
+    """Scored hits that include the ``size`` best of each search. Every search must be one match clause."""
     spark, keys = matcher.spark, matcher.keys
+    posting_count, term_count = matcher.sizes()
     block_rows = limit(spark, "taskRows")
-    document_parts = max(cores(spark), math.ceil(matcher.posting_count / block_rows))
-    search_parts = math.ceil(matcher.term_count / block_rows)
-    shuffled = matcher.posting_count * search_parts + matcher.term_count * document_parts
-    if size < 1 or matcher.pair_count <= limit(spark, "searchFanOut") * max(shuffled, block_rows):
-        return matcher.hits()
+    document_parts = max(task_count(spark, posting_count), math.ceil(posting_count / block_rows))
+    search_parts = max(1, math.ceil(term_count / block_rows))
+    tasks = task_count(spark, posting_count * search_parts + term_count * document_parts)
 
     def in_blocks(rows: DataFrame, document_part: Column, search_part: Column) -> GroupedData:
         parted = rows.withColumns({"document_part": document_part, "search_part": search_part})
         block = (F.col("document_part") * search_parts + F.col("search_part")).alias("block")
-        tasks = task_count(spark, shuffled)
         return parted.select(*rows.columns, block).repartitionById(tasks, "block").groupBy("block")
 
-    postings = matcher.postings.select("term_no", "doc_id", "score")
-    numbered = matcher.join(matcher.wanted, matcher.statistics, TERM_KEY)
-    searches = numbered.groupBy(*keys).agg(F.sort_array(F.collect_list("term_no")).alias("terms"))
+    postings = matcher.postings()
+    rarest_first = F.sort_array(F.collect_list(F.struct("doc_freq", "term_no")))["term_no"]
+    searches = matcher.wanted.groupBy(*keys).agg(rarest_first.alias("terms"))
     schema = T.StructType([*searches.select(*keys).schema, *postings.select("doc_id", "score").schema]).toNullable()
     return (
         in_blocks(postings, _own_part(["doc_id"], document_parts), _every_part(search_parts))
         .cogroup(in_blocks(searches, _every_part(document_parts), _own_part(keys, search_parts)))
-        .applyInArrow(_block_scorer(keys, size), schema)
+        .applyInArrow(block_scorer(keys, max(size, 1)), schema)
         .withColumn("score", matcher.scoring.final_score(F.col("score")))
     )
 
@@ -63,38 +60,51 @@ def _every_part(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _block_scorer(keys: list[str], size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def block_scorer(keys: list[str], size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The function that tasks run. It is self-contained, so executors need not have this package."""
 
-    def among_the_best(totals: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Those near or above the last of the best. Of equal scores, only the lowest ids can get a place."""
-        if len(documents) <= size:
-            return documents
-        near = documents[totals[documents] >= np.partition(totals[documents], -size)[-size] - ROUNDING_MARGIN]
-        near = near[np.lexsort((near, totals[near]))]
-        return np.concatenate([near[:size], near[size:][totals[near[size:]] != totals[near[:-size]]]])
+    def entry_score(scores: np.ndarray) -> float:
+        """What a document needs in the end if ``size`` others already have these scores."""
+        return np.partition(scores, -size)[-size] - ROUNDING_MARGIN if len(scores) >= size else 0.0
+
+    def best_of(lists: list[tuple], totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and scores from each term's sorted holders, scores and top score. ``totals`` is left all zero."""
+        still_to_gain = np.cumsum([0.0, *(top for _, _, top in reversed(lists))])[::-1]
+        documents, done, needed = np.zeros(0, np.intp), 0, 0.0
+        while done < len(lists) and still_to_gain[done] >= needed:
+            holders, scores, _ = lists[done]
+            documents = np.concatenate([documents, holders[totals[holders] == 0]])
+            totals[holders] += scores
+            done += 1
+            if 2 * still_to_gain[done] < still_to_gain[0]:
+                needed = entry_score(totals[documents])
+        sums = totals[documents]
+        totals[documents] = 0
+        for (holders, scores, _), to_gain in zip(lists[done:], still_to_gain[done:]):
+            in_the_running = sums + to_gain >= entry_score(sums)
+            documents, sums = documents[in_the_running], sums[in_the_running]
+            places = np.searchsorted(holders, documents).clip(max=len(holders) - 1)
+            sums += np.where(holders[places] == documents, scores[places], 0)
+        # Of equal scores, only the lowest ids can get a place.
+        near = np.flatnonzero(sums >= entry_score(sums))
+        near = near[np.lexsort((documents[near], sums[near]))]
+        best = np.concatenate([near[:size], near[size:][sums[near[size:]] != sums[near[:-size]]]])
+        return documents[best], sums[best]
 
     def score_block(postings: pa.Table, searches: pa.Table) -> pa.Table:
-        postings = postings.sort_by("term_no")
-        doc_ids = pc.unique(postings["doc_id"]).sort()
+        postings = postings.sort_by([("term_no", "ascending"), ("doc_id", "ascending")])
+        doc_ids, scores = pc.unique(postings["doc_id"]).sort(), postings["score"].to_numpy()
         places = pc.index_in(postings["doc_id"], doc_ids).to_numpy().astype(np.intp)
         terms, starts = np.unique(postings["term_no"].to_numpy(), return_index=True)
-        holders = dict(zip(terms.tolist(), np.split(places, starts[1:])))
-        scores = dict(zip(terms.tolist(), np.split(postings["score"].to_numpy(), starts[1:])))
+        per_term = zip(np.split(places, starts[1:]), np.split(scores, starts[1:]), np.maximum.reduceat(scores, starts))
+        lists = dict(zip(terms.tolist(), per_term))
 
         totals, hit_searches, hit_documents, hit_scores = np.zeros(len(doc_ids)), [], [], []
         for search, wanted in enumerate(searches["terms"].to_pylist()):
-            reached = [places[:0]]
-            for term in filter(holders.__contains__, wanted):
-                so_far = totals[holders[term]]
-                reached.append(holders[term][so_far == 0])
-                totals[holders[term]] = so_far + scores[term]
-            documents = np.concatenate(reached)
-            best = among_the_best(totals, documents)
+            best, sums = best_of([lists[term] for term in wanted if term in lists], totals)
             hit_searches += [search] * len(best)
             hit_documents += best.tolist()
-            hit_scores += totals[best].tolist()
-            totals[documents] = 0
+            hit_scores += sums.tolist()
         return (
             searches.select(keys)
             .take(np.array(hit_searches, np.intp))

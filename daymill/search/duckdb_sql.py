@@ -74,6 +74,18 @@ _MATCH_SCORES = _scores(USER_POSTINGS, _clauses("match_clauses"), "request_id, c
 
 BEST_HITS_PER_MATCH_CLAUSE = _best_ten(_MATCH_SCORES, "request_id, clause_no")
 
+_USERS_AND_CONTACTS = """(
+    SELECT row_number() OVER (ORDER BY name, street, city, zip) AS doc_id, *
+    FROM (SELECT name, street, city, zip FROM user_docs UNION ALL SELECT name, street, city, zip FROM contacts)
+)"""
+
+CLAUSE_TOTALS_PER_STAGE = f"""
+SELECT unnest(['before', 'after']) AS stage, request_id, clause_no, count(doc_id) AS total_hits, max(score) AS top_score
+FROM ({_clauses("match_clauses")})
+LEFT JOIN ({_scores(_postings(_texts(_USERS_AND_CONTACTS)), _clauses("match_clauses"), "request_id, clause_no")})
+USING (request_id, clause_no) GROUP BY request_id, clause_no
+"""
+
 HITS_PER_TERM_CLAUSE = f"""
 SELECT request_id, clause_no, doc_id, content AS field_value
 FROM ({_clauses("term_clauses")})

@@ -1,15 +1,15 @@
-"""Matching a whole table of searches against an index in one pass over its postings."""
+"""Matching a whole table of searches against an index, reading only the postings that they can use."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daymill.operators.joins import fits_broadcast, scan_filter, sized_join
-from daymill.operators.partitioning import task_count
 from daymill.search.index import SearchIndex
 from daymill.search.scoring import BM25, Scoring
-from daymill.session import materialize, run_together
+from daymill.session import broadcast_limit, materialize, run_together
 
 CLAUSE_TYPES = {
     "match_clauses": "array<struct<field string, text string>>",
@@ -17,57 +17,89 @@ CLAUSE_TYPES = {
 }
 TERM_KEY = ["field", "term"]
 
+_ROLE = ["search_no", "clause_count", "clause_index", "scored"]
+_TERM = [*TERM_KEY, "term_no", "doc_freq", "field_docs", "avg_len"]
+# What a row of a role, a term number and a numeric document id takes in a broadcast.
+_PROBE_BYTES = 112
+
+
+def postings_filter(index: SearchIndex, terms: DataFrame) -> Column:
+    """A condition on postings that prunes all partitions, and most pages, that hold none of ``terms(field, term)``."""
+    return scan_filter(terms.withColumn("bucket", index.bucket()), "field", "bucket") & scan_filter(terms, "term")
+
 
 class Matcher:
-    """The terms that a table of searches wants, and the scored postings of those terms.
+    """The terms that a table of searches wants from an index, and the documents that meet them.
 
     A search is identified by ``keys`` and has ``match_clauses``, ``term_clauses`` or both. A match
     clause is met by any term of its text and adds to the score; a term clause needs its unchanged
     value and adds nothing.
 
-    The index's statistics tell the size of the work: ``term_count`` wanted terms occur in it, they have
-    ``posting_count`` postings, and a posting meets a search ``pair_count`` times.
+    ``wanted`` has one row per search, clause and term that the index holds, with the term's number
+    and statistics. It marks as ``rarest`` each search's clause with the fewest postings, and leaves out
+    the searches that have a clause without any.
     """
 
     def __init__(self, index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring = BM25):
         self.spark, self.keys, self.scoring = index.spark, list(keys), scoring
-        self.wanted = materialize(_wanted_terms(index, searches, keys, scoring))
-        self.fits, may_be_wanted, self._most_clauses = run_together(
+        asked = materialize(_wanted_terms(index, searches, keys, scoring))
+        self._fits, in_buckets, among_terms = run_together(
             self.spark,
-            lambda: fits_broadcast(self.wanted),
-            lambda: scan_filter(self.wanted, "term"),
-            lambda: self.wanted.agg(F.max("clause_count")).first()[0] or 1,
-        )
-        demand = self.wanted.groupBy(*TERM_KEY).agg(F.count("*").alias("searches"))
-        # At most one row per wanted term is left, so the size check covers these statistics too.
-        statistics = self.join(index.term_statistics().where(may_be_wanted), demand, TERM_KEY)
-        self.statistics = materialize(statistics.withColumn("term_no", F.monotonically_increasing_id()))
-        sizes = self.statistics.agg(F.sum("searches"), F.sum("doc_freq"), F.sum(F.col("doc_freq") * F.col("searches")))
-        self.term_count, self.posting_count, self.pair_count = (size or 0 for size in sizes.first())
-        self.postings = self.join(index.postings().where(may_be_wanted), self.statistics, TERM_KEY).select(
-            *TERM_KEY, "term_no", "doc_id", scoring.term_score().alias("score")
+            lambda: fits_broadcast(asked),
+            lambda: scan_filter(asked.withColumn("bucket", index.bucket()), "field", "bucket"),
+            lambda: scan_filter(asked, "term"),
         )
+        self._postings = index.postings(in_buckets & among_terms)
+        held = self._join(index.term_statistics().where(among_terms), asked, TERM_KEY)
+        self.wanted = materialize(_with_rarest_clause(held.withColumn("term_no", F.xxhash64(*TERM_KEY))))
 
-    def join(self, rows: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Join ``terms``, which has at most one row per wanted term, the way their measured size allows."""
-        return sized_join(rows, terms, keys, fits=self.fits)
+    def sizes(self) -> tuple[int, int]:
+        """The number of postings of the wanted terms, and the number of rows of ``wanted``."""
+        sizes = self.wanted.groupBy("term_no", "doc_freq").count().agg(F.sum("doc_freq"), F.sum("count")).first()
+        return sizes[0] or 0, sizes[1] or 0
 
-    def hits(self) -> DataFrame:
-        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any.
+    def postings(self, wanted: DataFrame | None = None) -> DataFrame:
+        """``term_no``, ``doc_id`` and ``score`` of the postings of all, or some, of the wanted terms."""
+        terms = (self.wanted if wanted is None else wanted).select(*_TERM).distinct()
+        scored = self._join(self._postings, terms, TERM_KEY).withColumn("score", self.scoring.term_score())
+        return scored.select("term_no", "doc_id", "score")
 
-        The postings are shuffled once, by document, and fan out to searches after that. A sum per
-        search and document then stays in its task, so neither a common term nor a broad search is hot.
-        """
-        tasks = task_count(self.spark, self.pair_count)
-        postings = self.postings.repartition(tasks, "doc_id") if self.fits else self.postings
+    def hits(self) -> DataFrame:
+        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any."""
+        pairs, most_clauses = self.pairs()
         score = F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0))
-        return (
-            self.join(postings, self.wanted, TERM_KEY)
-            .groupBy(*self.keys, "doc_id", "clause_count")
-            .agg(_clauses_met(self._most_clauses).alias("clauses_met"), score.alias("score"))
+        hits = (
+            pairs.groupBy("search_no", "doc_id", "clause_count")
+            .agg(_clauses_met(most_clauses).alias("clauses_met"), score.alias("score"))
             .where(F.col("clauses_met") == F.col("clause_count"))
-            .select(*self.keys, "doc_id", self.scoring.final_score(F.col("score")).alias("score"))
         )
+        named = self._join(hits, self.wanted.where("names_search").select("search_no", *self.keys), ["search_no"])
+        return named.select(*self.keys, "doc_id", self.scoring.final_score(F.col("score")).alias("score"))
+
+    def pairs(self) -> tuple[DataFrame, int]:
+        """The postings that count for each search, and the most clauses that any search has.
+
+        A search's candidates are the documents of its rarest clause. Its other terms are looked up
+        for those documents alone, so a common term beside a rare one costs a scan and no pairs. Every
+        shuffle is keyed by document too, so neither a common term nor a broad search is hot.
+        """
+        rarest, others = self.wanted.where("rarest"), self.wanted.where("NOT rarest")
+        pairs = self._join(self._postings, rarest.select(*_ROLE, *_TERM), TERM_KEY)
+        pairs = pairs.select(*_ROLE, "doc_id", self.scoring.term_score().alias("score"))
+        most_probes = F.sum(F.when(~F.col("rarest"), F.col("candidates")))
+        most_clauses, probe_count = self.wanted.agg(F.max("clause_count"), most_probes).first()
+        if probe_count:
+            candidates = pairs.select("search_no", "doc_id").distinct()
+            probes = self._join(candidates, others.select(*_ROLE, "term_no"), ["search_no"])
+            is_numeric = isinstance(probes.schema["doc_id"].dataType, T.NumericType)
+            if is_numeric and probe_count * _PROBE_BYTES <= broadcast_limit(self.spark):
+                probes = F.broadcast(probes)
+            pairs = pairs.unionByName(self.postings(others).join(probes, ["term_no", "doc_id"]).drop("term_no"))
+        return pairs, most_clauses or 1
+
+    def _join(self, rows: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join ``terms``, which has at most one row per wanted term, the way their measured size allows."""
+        return sized_join(rows, terms, keys, fits=self._fits)
 
 
 def clause_count() -> Column:
@@ -88,6 +120,23 @@ def _clauses_met(most_clauses: int) -> Column:
     return sum(F.bit_count(F.bit_or(mask)) for mask in masks)
 
 
+def _with_rarest_clause(wanted: DataFrame) -> DataFrame:
+    """Add ``rarest``, its postings as ``candidates``, and ``names_search``, which marks one row of each search."""
+    search = Window.partitionBy("search_no")
+    by_clause = search.orderBy("clause_index")
+    costed = wanted.withColumns(
+        {
+            "_cost": F.struct(F.sum("doc_freq").over(by_clause.rangeBetween(0, 0)).alias("postings"), "clause_index"),
+            "_clauses_so_far": F.dense_rank().over(by_clause),
+            "names_search": F.row_number().over(by_clause) == 1,
+        }
+    )
+    per_search = {"_least": F.min("_cost").over(search), "_held": F.max("_clauses_so_far").over(search)}
+    planned = costed.withColumns(per_search)
+    marks = (F.col("_cost") == F.col("_least")).alias("rarest"), F.col("_least.postings").alias("candidates")
+    return planned.where(F.col("_held") == F.col("clause_count")).select(*wanted.columns, *marks, "names_search")
+
+
 def _wanted_terms(index: SearchIndex, searches: DataFrame, keys: Sequence[str], scoring: Scoring) -> DataFrame:
     """One row per search, clause and term. A clause without terms has no row, so it is never met."""
 
@@ -106,8 +155,11 @@ def _wanted_terms(index: SearchIndex, searches: DataFrame, keys: Sequence[str],
         F.transform(listed("match_clauses"), from_match),
         F.transform(listed("term_clauses"), lambda term: clause(term["field"], F.array(term["value"]), False)),
     )
+    numbered = searches.select(*keys, F.monotonically_increasing_id().alias("search_no"), clauses.alias("clauses"))
     return (
-        searches.select(*keys, F.size(clauses).alias("clause_count"), F.posexplode(clauses).alias("clause_index", "of"))
-        .select(*keys, "clause_count", "clause_index", "of.scored", "of.field", F.explode("of.terms").alias("term"))
-        .dropna(subset=["field", "term"])
+        numbered.withColumn("clause_count", F.size("clauses"))
+        .select("*", F.posexplode("clauses").alias("clause_index", "of"))
+        .select("*", "of.scored", "of.field", F.explode("of.terms").alias("term"))
+        .select(*keys, *_ROLE, *TERM_KEY)
+        .dropna(subset=TERM_KEY)
     )

@@ -6,6 +6,7 @@ Each search builds a new index in the shared folder and answers from what is sto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.functions.days import distinct_days, utc_day
 from daymill.functions.text import normal_label
 from daymill.search import answers
 from daymill.search.analyzers import SIMPLE, STANDARD, Analyzer
@@ -13,6 +14,7 @@ from daymill.search.common_terms import common_terms
 from daymill.search.index import SearchIndex, bulk_index, index_database_table
 from daymill.search.scroll import all_pages
 from daymill.search.server_ranking import search_like_server
+from daymill.session import materialize
 from daymill.sources.inputs import ADDRESS_FIELDS, read_input
 from daymill.sources.jdbc import embedded_database
 from daymill.sources.tables import scratch_namespace
@@ -25,12 +27,6 @@ def _user_index(spark: SparkSession, sf_dir: str, analyzer: Analyzer = SIMPLE) -
     return bulk_index(users, ADDRESS_FIELDS, scratch_namespace(spark, "users"), analyzer)
 
 
-def _people_index(spark: SparkSession, sf_dir: str) -> SearchIndex:
-    """An index of user documents whose ids are text, like those that rows without an id are given."""
-    users = read_input(spark, sf_dir, "user_docs", spread=True).select(F.col("doc_id").cast("string"), *ADDRESS_FIELDS)
-    return bulk_index(users, ADDRESS_FIELDS, scratch_namespace(spark, "people"))
-
-
 def _clause_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_input(spark, sf_dir, "search_requests").where(F.col("q").isNull())
 
@@ -52,7 +48,7 @@ def contacts_to_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_append_term_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranking statistics of an index of user documents to which contacts were appended twice."""
-    index = _people_index(spark, sf_dir)
+    index = _user_index(spark, sf_dir)
     for _ in range(2):
         index.add_rows(read_input(spark, sf_dir, "contacts").select(*ADDRESS_FIELDS))
     return index.term_statistics()
@@ -60,11 +56,29 @@ def index_append_term_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_add_missing_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The content of an index of user documents after only the contacts that it lacked were added."""
-    index = _people_index(spark, sf_dir)
+    index = _user_index(spark, sf_dir)
     index.add_rows(read_input(spark, sf_dir, "contacts").select(*ADDRESS_FIELDS), only_missing=True)
     return index.documents().select(*ADDRESS_FIELDS)
 
 
+def index_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hits and top score of every match clause before and after an index of many batches is compacted."""
+    users, month = read_input(spark, sf_dir, "user_docs"), F.trunc(utc_day("sent_at"), "month")
+    texts = answers.each_clause(read_input(spark, sf_dir, "search_requests"), "match_clauses")
+    index = SearchIndex.create(spark, scratch_namespace(spark, "people"), ADDRESS_FIELDS)
+    for first_day in sorted(distinct_days(users, month)):
+        index.add(users.where(month == first_day))
+    index.add(users)
+    index.add_rows(read_input(spark, sf_dir, "contacts"))
+
+    def answered(stage: str) -> DataFrame:
+        return materialize(answers.match_totals(index, texts, CLAUSE_KEY).select(F.lit(stage).alias("stage"), "*"))
+
+    before = answered("before")
+    SearchIndex(spark, index.name).compact()
+    return before.union(answered("after"))
+
+
 def search_bool_top_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best user documents of each saved search that combines match and term clauses."""
     return answers.search(_user_index(spark, sf_dir).name, _clause_requests(spark, sf_dir)).drop("sent_at")

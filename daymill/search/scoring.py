@@ -56,4 +56,5 @@ def _server_term_score() -> Column:
 
 
 BM25 = Scoring(_exact_term_score, lambda score: F.round(score, 6), counts_repeated_words=False)
+UNROUNDED_BM25 = Scoring(_exact_term_score, lambda score: score, counts_repeated_words=False)
 SERVER_BM25 = Scoring(_server_term_score, lambda score: _single(score).cast("double"), counts_repeated_words=True)

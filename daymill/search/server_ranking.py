@@ -9,7 +9,7 @@ the order of indexing on a single shard.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.search.analyzers import KEYWORD_SUFFIX, STANDARD
+from daymill.search.analyzers import KEYWORD_SUFFIX
 from daymill.search.answers import DEFAULT_SIZE, best_hits, unconditional_hits, with_documents
 from daymill.search.index import SearchIndex
 from daymill.search.matching import Matcher, match_clause
@@ -21,8 +21,8 @@ _SHORTHAND = r"\A\s*+(?:([^\s:]++)\s*+:\s*+([^\s:]++))?+\s*+([^:]*?)\s*\z"
 def search_like_server(index_name: str, requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Each request's best documents, by its clauses or, if it has one, by its shorthand ``q``."""
     index = SearchIndex(requests.sparkSession, index_name)
-    if index.analyzer != STANDARD:
-        raise ValueError(f"{index_name} must be built with the standard analyzer")
+    if not (index.analyzer.unicode_boundaries and index.analyzer.keywords):
+        raise ValueError(f"{index_name} must be built with the unicode or the standard analyzer")
     by_clauses = requests.where(F.col("q").isNull())
     searches = by_clauses.select("request_id", F.lit(0).alias("part"), "match_clauses", "term_clauses").unionByName(
         _shorthand_searches(index, requests), allowMissingColumns=True

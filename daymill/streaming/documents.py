@@ -9,8 +9,11 @@ from daymill.streaming.batches import Progress
 
 
 def index_documents(documents: DataFrame, progress: Progress, index: SearchIndex) -> StreamingQuery:
-    """Add each micro-batch to the index as a batch of its own, which the index takes only once."""
-    return progress.start(documents, index.add)
+    """Add each micro-batch to the index as a batch of its own. Stored ids are skipped, so replays add nothing.
+
+    Stop the job now and then to ``compact`` the index.
+    """
+    return progress.start(documents, lambda rows, _: index.add(rows))
 
 
 def vocabulary(index: SearchIndex) -> DataFrame:

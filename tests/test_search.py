@@ -1,20 +1,22 @@
 """The index's life cycle, paging, block scoring and server-like ranking. All texts are made up for the tests."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from daymill.search import answers, queries
-from daymill.search.analyzers import STANDARD, unicode_words
+from daymill.search.analyzers import STANDARD, UNICODE
 from daymill.search.blocks import contenders
-from daymill.search.index import SearchIndex, build_postings, bulk_index
+from daymill.search.index import FIRST_OWN_ID, SearchIndex, build_postings, bulk_index
 from daymill.search.matching import Matcher, match_clause
 from daymill.search.scroll import all_pages, page_after
 from daymill.search.server_ranking import search_like_server
+from daymill.session import settings
 from daymill.sources.tables import scratch_namespace
-from tests.helpers import bag, frame, physical_plan, settings
+from tests.helpers import bag, frame, physical_plan
 from tests.search_by_hand import server_ranking
 
 
@@ -52,11 +54,11 @@ def test_postings_are_built_without_a_shuffle(spark):
     )
 
 
-def test_an_append_leaves_earlier_files_alone_and_a_batch_counts_once(spark, namespace):
+def test_an_append_leaves_earlier_files_alone_and_stored_ids_are_skipped(spark, namespace):
     index = bulk_index(documents(spark, "red fox", None), ["text"], namespace)
     earlier = set(index.postings().inputFiles() + index.documents().inputFiles())
     for _ in range(2):
-        index.add(documents(spark, "red red", first_id=2), "second")
+        index.add(documents(spark, "red red", first_id=2))
     assert earlier <= set(index.postings().inputFiles() + index.documents().inputFiles())
     assert index.documents().count() == 3
     assert bag(index.term_statistics()) == bag([("text", "red", 2, 3, 2, 2.0), ("text", "fox", 1, 1, 2, 2.0)])
@@ -79,6 +81,48 @@ def test_rows_are_added_anew_unless_only_the_missing_ones_are_asked_for(spark, n
         assert list(bag(index.documents(), "doc_id").values()) == [1] * total
 
 
+def test_rows_join_an_index_with_numeric_ids_and_repeated_ids_are_refused(spark, namespace):
+    index = bulk_index(documents(spark, "red"), ["text"], namespace)
+    for _ in range(2):
+        index.add_rows(spark.createDataFrame([("red", "extra")] * 2, ["text", "note"]))
+    with pytest.raises(ValueError, match="repeated doc_id"):
+        index.add(documents(spark, "a", first_id=5).union(documents(spark, "b", first_id=5)))
+    added = [(FIRST_OWN_ID + at, "extra") for at in range(4)]
+    assert bag(index.documents(), "doc_id", "note") == bag([(0, None), *added])
+
+
+def test_compaction_changes_no_answer_even_if_it_fails(spark, namespace, monkeypatch):
+    index = bulk_index(documents(spark, "red fox", None), ["text"], namespace)
+    index.add(documents(spark, "other text", "red red", first_id=1))
+
+    def content() -> list:
+        return [bag(index.documents()), bag(index.postings()), bag(index.term_statistics())]
+
+    before = content()
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(index, "_commit", lambda batches: 1 / 0)
+        index.compact()
+    assert content() == before
+    index.compact()
+    assert content() == before
+    assert all(bag(spark.table(f"{namespace}.{name}"), "batch").keys() == {(3,)} for name in ("documents", "postings"))
+    index.add(documents(spark, "skipped", "new", first_id=2))
+    assert bag(index.documents()) == bag([(0, "red fox"), (1, None), (2, "red red"), (3, "new")])
+
+
+def test_many_terms_still_prune_partitions_and_pages(spark, prose_index):
+    request = answers.single_request(spark, match=[("text", " ".join(f"w{rank}" for rank in range(150)))])
+    plan = physical_plan(Matcher(prose_index, request, ["request_id"]).hits())
+    partition_filters, pushed = re.search(r"PartitionFilters: (.*), PushedFilters: (.*)", plan).groups()
+    assert "= text" in partition_filters and "bucket" in partition_filters and "In(term, [" in pushed
+
+
+def test_only_the_documents_of_the_rarest_clause_are_paired(spark, prose_index, at_either_scale):
+    request = answers.single_request(spark, match=[("text", "w0")], term=[("text", "w390")])
+    pairs, _ = Matcher(prose_index, request, ["request_id"]).pairs()
+    assert {pair.doc_id for pair in pairs.collect()} == {at for at, words in DOCUMENTS.items() if "w390" in words}
+
+
 def test_an_index_keeps_its_fields_and_analyzer(spark, namespace):
     SearchIndex.create(spark, namespace, ["text"])
     with pytest.raises(ValueError, match="already indexes"):
@@ -118,7 +162,7 @@ def test_asking_page_after_page_gives_each_document_once(spark):
 )
 def test_blocks_keep_fewer_hits_and_change_no_result(spark, prose_index, limits):
     texts = spark.createDataFrame(list(enumerate(map(" ".join, SEARCHES))), "id int, text string")
-    with settings(spark, {"spark.daymill.searchFanOut": 0, **limits}):
+    with settings(spark, limits):
         matcher = Matcher(prose_index, texts.select("id", match_clause(F.lit("text"), F.col("text"))), ["id"])
         kept, every_hit = bag(contenders(matcher, 3)), matcher.hits().collect()
     assert kept < bag(every_hit)
@@ -130,7 +174,7 @@ def test_blocks_keep_fewer_hits_and_change_no_result(spark, prose_index, limits)
 def test_a_block_hands_back_only_the_first_of_many_copies(spark, namespace):
     copies = spark.range(500).select(F.col("id").cast("string").alias("doc_id"), F.lit("red fox").alias("text"))
     matcher = Matcher(bulk_index(copies, ["text"], namespace), answers.single_request(spark, [("text", "fox")]), ["q"])
-    with settings(spark, {"spark.daymill.searchFanOut": 0}):
+    with settings(spark, {"spark.daymill.taskRows": 125}):
         kept = sorted(hit.doc_id for hit in contenders(matcher, 3).collect())
     assert kept[:3] == ["0", "1", "10"] and len(kept) == 3 * 4
 
@@ -143,10 +187,16 @@ def test_words_follow_unicodes_boundary_rules(spark):
         "x" * 300: ["x" * 255, "x" * 45],
         "_ ?!": [],
     }
-    found = documents(spark, *expected).select("text", unicode_words(F.col("text")))
+    found = documents(spark, *expected).select("text", STANDARD.tokenize(F.col("text")))
     assert dict(found.collect()) == expected
 
 
+def test_only_an_analyzer_with_length_limits_cuts_anything(spark):
+    long_word = documents(spark, "x" * 300)
+    assert bag(build_postings(long_word, ["text"], UNICODE), "term") == bag([("x" * 300,)] * 2)
+    assert bag(build_postings(long_word, ["text"], STANDARD), "term") == bag([("x" * 255,), ("x" * 45,)])
+
+
 def test_server_like_scores_equal_those_worked_out_by_hand(spark, prose_index):
     requests = [(at, [("text", " ".join(words))], None, None) for at, words in enumerate(SEARCHES)]
     hits = search_like_server(prose_index.name, frame(spark, "search_requests", requests))
