@@ -27,7 +27,8 @@ from daymill.streaming.shards import ShardIngest
 def stream_fact_trips_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily fact, kept current from a stream of trips."""
     fact = DayTable(spark, f"{scratch_namespace(spark, 'live')}.fact_trips_daily", "trip_date")
-    replay(read_input(spark, sf_dir, "trips"), partial(trips.maintain_fact, fact=fact))
+    rides = read_input(spark, sf_dir, "trips").select("start_date", "start_station_id", "duration_sec")
+    replay(rides, partial(trips.maintain_fact, fact=fact))
     return fact.read().select(*FACT_COLUMNS)
 
 

@@ -1,14 +1,14 @@
 """Feeding a stored table through a streaming job, to rebuild its state or to rehearse it."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymill.operators.partitioning import useful_cores
 from daymill.session import scratch_folder
 from daymill.sources.folders import list_names, move_into
+from daymill.sources.landed import file_stream
 from daymill.streaming.batches import Progress
 
 
@@ -20,11 +20,15 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, Progress], StreamingQuery]
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    rows_per_file = math.ceil(rows.count() / (deliveries * useful_cores(rows)))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pending)
-    files = [f"{pending}/{name}" for name in list_names(spark, pending) if name.endswith(".parquet")]
-    per_delivery = math.ceil(len(files) / deliveries)
-    for first in range(0, len(files), per_delivery):
-        move_into(spark, files[first : first + per_delivery], inbox)
-        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+    position = F.monotonically_increasing_id()
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    ends = rows.select(position.alias("at")).agg(F.percentile_approx("at", shares)).first()[0] or [0]
+    delivery = sum(((F.col("delivery") > end).cast("int") for end in ends[:-1]), F.lit(0))
+    parted = rows.withColumn("delivery", position).withColumn("delivery", delivery)
+    parted.write.partitionBy("delivery").parquet(pending)
+    if not (parts := [name for name in list_names(spark, pending) if name.startswith("delivery=")]):
+        rows.write.parquet(f"{pending}/delivery=0")
+    for part in sorted(parts, key=len) or ["delivery=0"]:
+        move_into(spark, [f"{pending}/{part}"], inbox)
+        stream = file_stream(spark).schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
         job(stream, Progress(f"{folder}/progress")).awaitTermination()

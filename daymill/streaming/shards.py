@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daymill.plans.shards import EXPORT_KEY, check_lines, sort_lines
 from daymill.session import materialize, run_together
 from daymill.sources.tables import BatchTable
+from daymill.sources.text_files import number_lines
 from daymill.streaming.batches import Progress
 
 
@@ -21,12 +22,12 @@ class ShardIngest:
         self.file_counts = BatchTable(spark, f"{namespace}.file_counts")
 
     def start(self, lines: DataFrame, progress: Progress) -> StreamingQuery:
-        """Ingest a stream of shard lines."""
+        """Ingest a stream of numbered shard lines, or one from ``stream_shard_lines``."""
         return progress.start(lines, self.ingest)
 
     def ingest(self, lines: DataFrame, batch: str) -> None:
         """Store one batch. Its counts go last, so the status never speaks of lines that are not stored."""
-        checked = materialize(check_lines(lines, self.schema))
+        checked = materialize(check_lines(lines if "line_no" in lines.columns else number_lines(lines), self.schema))
         good, bad = sort_lines(checked)
         run_together(lines.sparkSession, lambda: self.trips.put(good, batch), lambda: self.quarantine.put(bad, batch))
         counts = checked.groupBy(*EXPORT_KEY, "file_path").agg(

@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, restarts, and deaths between storing a batch and recording it."""
 
+import os
 from contextlib import suppress
 from functools import partial
 
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 
 from daymill.plans.star_schema import station_days
 from daymill.search.index import SearchIndex
-from daymill.sources.landed import read_landed_files
+from daymill.sources.landed import read_landed_files, stream_shard_lines
+from daymill.sources.schema_documents import bundled_schema
 from daymill.sources.tables import BatchTable, DayTable
 from daymill.streaming import duckdb_sql, queries, trips
 from daymill.streaming.batches import Progress, fold_into_days
 from daymill.streaming.documents import index_documents
 from daymill.streaming.feeds import convert_files
 from daymill.streaming.replay import replay
+from daymill.streaming.shards import ShardIngest
 from tests.compare import assert_matches_sql
 from tests.helpers import BREAKDOWN, bag, frame, march, trip
-from tests.odd_tables import HEADER
+from tests.odd_tables import HEADER, shard_line
 
 FINAL_STATES = {
     queries.stream_fact_trips_daily: duckdb_sql.FINAL_FACT,
@@ -99,6 +102,21 @@ def test_a_running_job_converts_each_file_of_a_landing_folder_once(spark, namesp
     assert bag(log.read(), "record_count", "null_count", "fault") == bag([(1, 6, None), (0, 0, "wrong_header")])
 
 
+def test_a_month_old_file_that_lands_after_a_restart_is_taken_once(spark, namespace, tmp_path):
+    inbox, log = tmp_path / "inbox/20180301/export-1", BatchTable(spark, f"{namespace}.log")
+    ingest = ShardIngest(spark, namespace, bundled_schema("trips"))
+    inbox.mkdir(parents=True)
+    for days_old in (0, 30):
+        (path := inbox / f"{days_old}.csv").write_text(f"{shard_line()}\nbroken\n")
+        os.utime(path, (path.stat().st_mtime - days_old * 86_400,) * 2)
+        files = read_landed_files(spark, str(inbox), stream=True)
+        convert_files(files, Progress(f"{tmp_path}/converted"), f"{tmp_path}/json", log).awaitTermination()
+        lines = stream_shard_lines(spark, f"{tmp_path}/inbox")
+        ingest.start(lines, Progress(f"{tmp_path}/ingested")).awaitTermination()
+    assert list(bag(log.read(), "file_id").values()) == [1, 1]
+    assert bag(ingest.quarantine.read(), "line_no", "line") == bag([(2, "broken")] * 2)
+
+
 def test_two_streams_into_one_index_do_not_take_each_other_for_a_replay(spark, namespace, tmp_path):
     index = SearchIndex.create(spark, namespace, ["text"])
     for doc_id in (1, 2):
