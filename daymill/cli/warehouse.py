@@ -3,18 +3,22 @@
 from argparse import ArgumentParser, Namespace
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from daymill.cli.options import Commands, database_options, deliver, open_database, output_option, tables_option
 from daymill.functions.days import days_between
 from daymill.plans import loads
 from daymill.plans.backfill import backfill
-from daymill.plans.late_trips import reload_touched_days
+from daymill.plans.landing import DatabaseExport, Landing, load_landing
+from daymill.plans.late_trips import corrected_trips, reload_touched_days
 from daymill.plans.mart import build_announced_mart
 from daymill.plans.shards import load_exports
+from daymill.plans.station_history import extend_station_history
 from daymill.plans.warehouse import Sources, Warehouse
 from daymill.quality.reconcile import layer_gaps
 from daymill.session import materialize
+from daymill.sources.csv_files import CsvFormat, read_csv
+from daymill.sources.folders import list_names
 from daymill.sources.inputs import read_input
 from daymill.sources.landed import read_shard_lines
 from daymill.streaming.batches import Progress
@@ -22,25 +26,34 @@ from daymill.streaming.mart import follow_markers
 
 
 def register(commands: Commands) -> None:
-    commands.add("load", _load, _warehouse_options, tables_option, _day_option, _range_option)
-    commands.add("append", _append, _warehouse_options, tables_option, _day_option)
-    commands.add("backfill", _backfill, _warehouse_options, tables_option)
-    commands.add("late-trips", _late_trips, _warehouse_options, tables_option)
+    commands.add("load", _load, _warehouse_options, _source_options, _day_option, _range_option, _time_option)
+    commands.add("append", _append, _warehouse_options, _source_options, _day_option)
+    commands.add("backfill", _backfill, _warehouse_options, tables_option, _time_option)
+    commands.add("late-trips", _late_trips, _warehouse_options, tables_option, _time_option)
+    commands.add("history", _history, _warehouse_options, tables_option)
     commands.add("mart", _mart, _warehouse_options, _day_option, _range_option)
     commands.add("audit", _audit, _warehouse_options, tables_option, output_option)
 
     follow = commands.add("follow", _follow, _warehouse_options)
     follow.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
 
+    landing = commands.add("load-landing", _load_landing, _warehouse_options, _day_option, _range_option, _time_option)
+    landing.add_argument("--trips", required=True, help="folder of YYYYMMDD/export-N/*.csv")
+    landing.add_argument("--regions", required=True, help="CSV file or folder")
+    landing.add_argument("--header", action="store_true", help="the files of stations and regions have one")
+    landing.add_argument("--split-by", help="integer column by which the database's stations are read")
+    stations = landing.add_mutually_exclusive_group(required=True)
+    stations.add_argument("--stations", help="CSV file or folder")
+    stations.add_argument("--database", help="JSON file with the settings of a database that has the table stations")
+
     shards = commands.add("load-shards", _load_shards, _warehouse_options, output_option)
     shards.add_argument("source", help="folder of YYYYMMDD/export-N/*.csv")
 
     snapshot = commands.add("snapshot", _snapshot, _warehouse_options, database_options)
     snapshot.add_argument("--select", default="SELECT * FROM stations", help="the export query")
 
-    expire = commands.add("expire", _expire, _warehouse_options)
+    expire = commands.add("expire", _expire, _warehouse_options, _time_option)
     expire.add_argument("--keep-days", required=True, type=int)
-    expire.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="UTC unless it names an offset")
 
 
 def _warehouse_options(parser: ArgumentParser) -> None:
@@ -49,6 +62,21 @@ def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--schemas", help="folder of schema documents to use in place of the bundled ones")
 
 
+def _source_options(parser: ArgumentParser) -> None:
+    tables_option(parser)
+    parser.add_argument("--stations", help="landed CSV file or folder to read in place of the table")
+    parser.add_argument("--regions", help="landed CSV file or folder to read in place of the table")
+    parser.add_argument("--header", action="store_true", help="the landed files have one")
+
+
+def _time_option(parser: ArgumentParser) -> None:
+    def instant(text: str) -> datetime:
+        parsed = datetime.fromisoformat(text)
+        return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+    parser.add_argument("--as-of", type=instant, help="the time by which days expire, UTC by default; now if left out")
+
+
 def _day_option(parser: ArgumentParser) -> None:
     parser.add_argument("--day", required=True, type=date.fromisoformat)
 
@@ -61,44 +89,77 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.root, options.schemas)
 
 
+def _days(options: Namespace) -> list[date]:
+    return days_between(options.day, options.last_day or options.day)
+
+
+def _sources(warehouse: Warehouse, options: Namespace) -> Sources:
+    def lookup(landed: str | None, schema: str, table: str) -> DataFrame:
+        if landed:
+            return read_csv(warehouse.spark, landed, warehouse.schema(schema), CsvFormat(options.header))
+        return read_input(warehouse.spark, options.tables, table)
+
+    return Sources(
+        read_input(warehouse.spark, options.tables, "trips"),
+        lookup(options.stations, "stations", "stations"),
+        lookup(options.regions, "regions", "station_regions"),
+    )
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load a day or a range of days, check it and announce what passed."""
-    warehouse, sources = _open(spark, options), Sources.from_folder(spark, options.tables)
+    warehouse = _open(spark, options)
     if options.last_day:
-        report = loads.load_days(warehouse, sources, days_between(options.day, options.last_day))
+        report = loads.load_days(warehouse, _sources(warehouse, options), _days(options), options.as_of)
     else:
-        report = loads.load_day(warehouse, sources, options.day)
+        report = loads.load_day(warehouse, _sources(warehouse, options), options.day, options.as_of)
     loads.announce(warehouse, report)
     return 0 if report.passed else 1
 
 
+def _load_landing(spark: SparkSession, options: Namespace) -> int:
+    """Load days from CSV files that others landed, through to the mart."""
+    stations = options.stations or DatabaseExport(open_database(spark, options), split_by=options.split_by)
+    landing = Landing(options.trips, stations, options.regions, CsvFormat(options.header))
+    return 0 if load_landing(_open(spark, options), landing, _days(options), options.as_of).passed else 1
+
+
 def _append(spark: SparkSession, options: Namespace) -> int:
     """Append a day to the raw history, rebuild that day's fact and check it."""
-    report = loads.append_day(_open(spark, options), Sources.from_folder(spark, options.tables), options.day)
-    return 0 if report.passed else 1
+    warehouse = _open(spark, options)
+    return 0 if loads.append_day(warehouse, _sources(warehouse, options), options.day).passed else 1
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load every day that is not finished yet."""
     trips = read_input(spark, options.tables, "trips")
-    backfill(_open(spark, options), trips, progress=lambda days: print(f"{len(days)} days to go"))
+    backfill(_open(spark, options), trips, lambda days: print(f"{len(days)} days to go"), options.as_of)
 
 
 def _late_trips(spark: SparkSession, options: Namespace) -> None:
-    """Reload the days that late trips touch, and announce them again."""
-    days = reload_touched_days(_open(spark, options), read_input(spark, options.tables, "late_trips"))
-    print(f"reloaded {len(days)} days")
+    """Reload the unexpired days that late trips touch, and announce them again."""
+    warehouse, late_trips = _open(spark, options), read_input(spark, options.tables, "late_trips")
+    days = reload_touched_days(warehouse, late_trips, options.as_of, read_input(spark, options.tables, "trips"))
+    print(f"reloaded {len(days)} days; {warehouse.refused_trips.name} lists any trips of expired days")
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Extend the station dimension's history by the snapshots that it does not cover yet."""
+    snapshots = (read_input(spark, options.tables, name) for name in ("station_snapshots", "region_snapshots"))
+    extend_station_history(_open(spark, options), *snapshots)
 
 
 def _mart(spark: SparkSession, options: Namespace) -> None:
     """Build the mart for those of the given days that the warehouse has announced."""
-    build_announced_mart(_open(spark, options), days_between(options.day, options.last_day or options.day))
+    build_announced_mart(_open(spark, options), _days(options))
 
 
 def _audit(spark: SparkSession, options: Namespace) -> int:
-    """Report the days on which raw trips, the fact or the mart is behind the layer before it."""
-    gaps = layer_gaps(_open(spark, options), read_input(spark, options.tables, "trips"))
-    behind = materialize(gaps.dropna(subset="behind"))
+    """Report the unexpired days on which a layer is behind the one before it, or behind the corrected source."""
+    source = read_input(spark, options.tables, "trips")
+    if "late_trips.parquet" in list_names(spark, options.tables):
+        source = corrected_trips(source, read_input(spark, options.tables, "late_trips"))
+    behind = materialize(layer_gaps(_open(spark, options), source).dropna(subset="behind"))
     deliver(behind.orderBy("trip_date"), options)
     return 0 if behind.isEmpty() else 1
 
@@ -121,8 +182,7 @@ def _snapshot(spark: SparkSession, options: Namespace) -> None:
 
 
 def _expire(spark: SparkSession, options: Namespace) -> None:
-    """Drop the days of raw trips and of the fact that are older than a limit."""
+    """Store a retention with raw trips and the fact, which every later load honours, and apply it."""
     warehouse = _open(spark, options)
-    as_of = options.as_of if options.as_of.tzinfo else options.as_of.replace(tzinfo=UTC)
-    for table in (warehouse.raw_trips, warehouse.fact):
-        print(f"{table.name}: expired {len(table.expire(timedelta(options.keep_days), as_of))} days")
+    warehouse.set_retention(timedelta(options.keep_days))
+    print(f"days before {warehouse.apply_retention(options.as_of)} have expired")

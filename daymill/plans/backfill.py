@@ -1,30 +1,37 @@
 """Loading the whole history in a way that can be stopped at any point and started again."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.functions.days import distinct_days, during_days
-from daymill.plans.loads import rebuild_fact
+from daymill.plans.loads import expired_days, rebuild_fact
 from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.star_schema import daily_fact, dated
 from daymill.plans.warehouse import Warehouse
 from daymill.sources.tables import Table
 
 
-def backfill(warehouse: Warehouse, trips: DataFrame, progress: Callable[[list[date]], None] | None = None) -> int:
+def backfill(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    progress: Callable[[list[date]], None] | None = None,
+    as_of: datetime | None = None,
+) -> int:
     """Load raw trips and the fact for every day with trips that has no marker; return the run's number.
 
     The markers are the only record of progress. Unfinished days are replaced whole, so whatever an
     interrupted run left of them does no harm. Their raw rows take one pass over the source; fact
     rows and markers follow month by month. Before each month ``progress`` is told the days to go.
+    Days that have expired by ``as_of`` are left out.
     """
     run = _start_run(warehouse)
-    unfinished = sorted(distinct_days(dated(trips), "trip_date") - warehouse.markers.ready_days(WAREHOUSE_JOB))
-    warehouse.raw_trips.overwrite(dated(trips.where(during_days("start_date", unfinished))))
+    unannounced = distinct_days(dated(trips), "trip_date") - warehouse.markers.ready_days(WAREHOUSE_JOB)
+    unfinished = sorted(unannounced - expired_days(warehouse, unannounced, as_of).keys())
+    warehouse.raw_trips.overwrite(warehouse.raw_trips.fitted(dated(trips.where(during_days("start_date", unfinished)))))
     warehouse.fact.create(daily_fact(trips).schema)
     for month, days in groupby(unfinished, key=lambda day: day.replace(day=1)):
         if progress:

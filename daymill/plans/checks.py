@@ -1,7 +1,7 @@
 """The row-count checks that stand between a load and its announcement."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,14 @@ from daymill.sources.tables import DayTable
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load left in the warehouse. A day passes if it has fact rows and the dimension has rows."""
+    """What a load left in the warehouse. A day passes if it has fact rows and the dimension has rows.
+
+    The ``refused`` days, each with its reason, were not loaded and are as they were.
+    """
 
     fact_rows: Mapping[date, int]
     dimension_rows: int
+    refused: Mapping[date, str] = field(default_factory=dict)
 
     @property
     def passed_days(self) -> list[date]:
@@ -29,7 +33,7 @@ class LoadReport:
 
     @property
     def passed(self) -> bool:
-        return not self.failed_days
+        return not self.failed_days and not self.refused
 
 
 def rows_per_day(table: DayTable, days: Collection[date]) -> dict[date, int]:

@@ -176,3 +176,70 @@ WITH checked AS ({CHECKED_LINES}), chosen AS (
 )
 SELECT folder_day AS trip_date, export_no, trip.* FROM checked JOIN chosen USING (folder_day, export_no)
 """
+
+LANDED_DAYS = f"""
+WITH loaded AS (
+    SELECT trip_date, max(export_no) AS export_no, count(*) AS raw_rows,
+           count(DISTINCT [start_station_id]) AS fact_rows,
+           CAST(sum(duration_sec) AS BIGINT) AS sum_duration_sec
+    FROM ({HIGHEST_GOOD_EXPORTS}) GROUP BY trip_date
+)
+SELECT trip_date, export_no, coalesce(raw_rows, 0) AS raw_rows, coalesce(fact_rows, 0) AS fact_rows, sum_duration_sec,
+       dim_rows, export_no IS NOT NULL AND dim_rows > 0 AS ready, CASE WHEN dim_rows > 0 THEN raw_rows END AS mart_trips
+FROM (
+    SELECT DISTINCT folder_day AS trip_date, (SELECT count(*) FROM ({STATION_DIMENSION})) AS dim_rows
+    FROM trip_csv_lines WHERE file_path LIKE '%.csv'
+) LEFT JOIN loaded USING (trip_date)
+"""
+
+DAYS_UNDER_RETENTION = f"""
+WITH counted AS (
+    SELECT {TRIP_DATE} AS trip_date, count(*) FILTER (origin = 'first') AS first_trips,
+           count(*) FILTER (origin = 'late') AS late, count(*) FILTER (origin = 'corrected') AS corrected
+    FROM (
+        SELECT 'first' AS origin, start_date FROM trips
+        UNION ALL SELECT 'late', start_date FROM ({WINNING_DELIVERIES})
+        UNION ALL SELECT 'corrected', start_date FROM ({CORRECTED_TRIPS})
+    ) WHERE start_date IS NOT NULL GROUP BY 1
+)
+SELECT trip_date, trip_date < DATE '2018-04-09' AS expired, if(expired, 0, corrected) AS raw_rows,
+       raw_rows AS fact_trips, if(expired, first_trips, corrected) AS mart_trips, if(expired, late, 0) AS refused_trips
+FROM counted
+"""
+
+
+def _dimension_on(days: str) -> str:
+    """SQL for the distinct combinations of the dimension on each ``day`` of ``days``."""
+    return f"""
+SELECT DISTINCT day, s.station_id, s.name AS station_name, r.name AS region_name, s.capacity
+FROM (
+    SELECT day, (SELECT max(snapshot_day) FROM station_snapshots WHERE snapshot_day <= day) AS station_day,
+           (SELECT max(snapshot_day) FROM region_snapshots WHERE snapshot_day <= day) AS region_day
+    FROM ({days})
+) JOIN station_snapshots s ON s.snapshot_day = station_day
+JOIN region_snapshots r ON r.snapshot_day = region_day AND r.region_id = s.region_id
+"""
+
+
+DIMENSION_HISTORY = f"""
+WITH days AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS day_no, lead(day) OVER (ORDER BY day) AS next_day
+    FROM (SELECT snapshot_day AS day FROM station_snapshots UNION SELECT snapshot_day FROM region_snapshots)
+), runs AS (
+    SELECT *, day_no - row_number() OVER (
+        PARTITION BY station_id, station_name, region_name, capacity ORDER BY day
+    ) AS run
+    FROM ({_dimension_on("SELECT day FROM days")}) JOIN days USING (day)
+)
+SELECT station_id, station_name, region_name, capacity, min(day) AS valid_from,
+       CASE WHEN count(next_day) = count(*) THEN max(next_day) END AS valid_to
+FROM runs GROUP BY station_id, station_name, region_name, capacity, run
+"""
+
+FACT_WITH_DIMENSION_OF_ITS_DAY = f"""
+WITH fact AS ({DAILY_FACT})
+SELECT trip_date, start_station_id, station_name, region_name, capacity, station_id IS NOT NULL AS in_dimension,
+       total_trips, sum_duration_sec
+FROM fact LEFT JOIN ({_dimension_on("SELECT DISTINCT trip_date AS day FROM fact")})
+ON day = trip_date AND station_id = start_station_id
+"""

@@ -1,18 +1,18 @@
 """Trips that arrive, or are corrected, after their day was loaded."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymill.functions.days import distinct_days
-from daymill.operators.joins import fits_broadcast, sized_join
+from daymill.functions.days import distinct_days, during_days, on_or_after
+from daymill.operators.joins import fits_broadcast, scan_filter, sized_join
 from daymill.operators.versions import latest_versions, supersede
 from daymill.plans.markers import WAREHOUSE_JOB
 from daymill.plans.star_schema import daily_fact, dated, with_trip_date
 from daymill.plans.warehouse import Warehouse
 from daymill.session import materialize
-from daymill.sources.tables import DayTable
+from daymill.sources.tables import DayTable, Table
 
 DELIVERY_ORDER = ("received_at", "arrival_id")
 
@@ -27,33 +27,50 @@ def corrected_trips(trips: DataFrame, late_trips: DataFrame) -> DataFrame:
     return supersede(trips, materialize(winning_deliveries(late_trips)), "trip_id")
 
 
-def reload_touched_days(warehouse: Warehouse, late_trips: DataFrame) -> list[date]:
+def reload_touched_days(
+    warehouse: Warehouse, late_trips: DataFrame, as_of: datetime | None = None, source: DataFrame | None = None
+) -> list[date]:
     """Apply late trips to raw trips and the fact, and return the days that were rewritten.
 
-    Those are the days on which a winning delivery starts and the days of the rows it replaces. Raw
-    trips are written last: until then, a rerun finds the same days again. They keep no delivery
-    times, so a delivery always wins over a stored row; ``merge_late_trips`` compares the two.
+    Those are the days on which a winning delivery starts and the days of the rows it replaces. A
+    winner whose day has expired by ``as_of`` still replaces its stored rows, but goes to
+    ``warehouse.refused_trips`` instead of reviving that day. Raw trips are written last: until then, a
+    rerun finds the same days again. They keep no delivery times, so a delivery always wins over a
+    stored row; ``merge_late_trips`` compares the two.
+
+    A day that was never announced may hold nothing but its late trips, and is left to its own load,
+    unless the trips of ``source`` show that it has no others.
     """
-    winners = materialize(winning_deliveries(late_trips))
+    raw, is_kept = warehouse.raw_trips, on_or_after("trip_date", warehouse.apply_retention(as_of))
+    winners = materialize(with_trip_date(winning_deliveries(late_trips)))
+    _report_refused(warehouse.refused_trips, winners.where(~is_kept))
     ids = winners.select("trip_id")
-    replaced = sized_join(warehouse.raw_trips.read(), ids, ["trip_id"], "left_semi", fits=fits_broadcast(ids))
-    touched = distinct_days(replaced.select("trip_date").union(dated(winners).select("trip_date")), "trip_date")
+    nearby = raw.read().where(scan_filter(ids, "trip_id"))
+    replaced = sized_join(nearby, ids, ["trip_id"], "left_semi", fits=fits_broadcast(ids))
+    touched = distinct_days(replaced.select("trip_date").union(winners.select("trip_date")).where(is_kept), "trip_date")
     if touched:
-        current = supersede(warehouse.raw_trips.read_days(touched), with_trip_date(winners), "trip_id")
+        current = supersede(raw.read_days(touched), raw.fitted(winners.drop(*DELIVERY_ORDER)), "trip_id").where(is_kept)
         warehouse.fact.replace_days(materialize(daily_fact(current)), touched)
-        _announce_again(warehouse, touched)
-        warehouse.raw_trips.replace_days(dated(current), touched)
+        _announce_again(warehouse, touched, source)
+        raw.replace_days(current, touched)
     return sorted(touched)
 
 
-def _announce_again(warehouse: Warehouse, days: set[date]) -> None:
-    """Tell the mart that announced days have changed or were emptied.
+def _report_refused(report: Table, refused: DataFrame) -> None:
+    """Add the deliveries that the report does not list yet."""
+    if report.exists():
+        refused = materialize(refused.join(report.read().select("arrival_id"), "arrival_id", "left_anti"))
+    report.append(refused)
 
-    A day that was not announced may hold nothing but its late trips, so it is left to its own load.
-    """
-    announced, filled = warehouse.markers.ready_days(WAREHOUSE_JOB) & days, warehouse.fact.days()
-    warehouse.markers.withdraw(WAREHOUSE_JOB, announced - filled)
-    warehouse.markers.announce(WAREHOUSE_JOB, announced & filled)
+
+def _announce_again(warehouse: Warehouse, days: set[date], source: DataFrame | None) -> None:
+    """Tell the mart that complete days have changed or were emptied."""
+    complete, filled = warehouse.markers.ready_days(WAREHOUSE_JOB) & days, warehouse.fact.days()
+    if source is not None and (unannounced := days - complete):
+        awaiting_their_load = distinct_days(dated(source.where(during_days("start_date", unannounced))), "trip_date")
+        complete = days - awaiting_their_load
+    warehouse.markers.withdraw(WAREHOUSE_JOB, complete - filled)
+    warehouse.markers.announce(WAREHOUSE_JOB, complete & filled)
 
 
 def store_for_merging(table: DayTable, trips: DataFrame) -> None:

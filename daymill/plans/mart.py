@@ -13,19 +13,24 @@ from daymill.plans.warehouse import Warehouse
 
 
 def build_mart(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Replace ``days`` in the mart from their fact partitions, then announce them."""
+    """Replace ``days`` in the mart from their fact partitions, then announce them.
+
+    An expired day has no fact to be built from, and keeps the total it has.
+    """
+    days = _unexpired(warehouse, days)
     totals = daily_totals(warehouse.fact.read_days(days))
     # Each row becomes a file, so the files are what has to be shared out among the tasks.
     tasks = min(cores(warehouse.spark), len(days)) or 1
     warehouse.mart.overwrite(totals.repartition(tasks), laid_out=True)
-    warehouse.mart.clear(set(days) - warehouse.fact.days())
+    warehouse.mart.clear(days - warehouse.fact.days())
     warehouse.markers.announce(MART_JOB, days)
 
 
 def build_announced_mart(warehouse: Warehouse, days: Collection[date]) -> None:
     """Build those ``days`` that the warehouse has announced, and take the others out of the mart."""
-    ready = warehouse.markers.ready_days(WAREHOUSE_JOB) & set(days)
-    withdrawn = (set(days) - ready) & warehouse.mart.days()
+    days = _unexpired(warehouse, days)
+    ready = warehouse.markers.ready_days(WAREHOUSE_JOB) & days
+    withdrawn = (days - ready) & warehouse.mart.days()
     warehouse.markers.withdraw(MART_JOB, withdrawn)
     warehouse.mart.clear(withdrawn)
     build_mart(warehouse, ready)
@@ -34,3 +39,8 @@ def build_announced_mart(warehouse: Warehouse, days: Collection[date]) -> None:
 def build_signalled_mart(warehouse: Warehouse, signal_objects: DataFrame) -> None:
     """Build the days that marker objects in the signal folder announce."""
     build_mart(warehouse, distinct_days(marker_notices(signal_objects), "day"))
+
+
+def _unexpired(warehouse: Warehouse, days: Collection[date]) -> set[date]:
+    horizon = warehouse.fact.horizon()
+    return {day for day in days if day >= horizon}

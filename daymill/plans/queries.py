@@ -10,19 +10,26 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymill.functions.days import among_days, day_end, days_frame, spanned_days
+from daymill.functions.days import among_days, day_end, days_frame, distinct_days, spanned_days
+from daymill.operators.ordering import number_rows
+from daymill.operators.tally import tally
 from daymill.operators.versions import collapse_copies
 from daymill.plans import loads
 from daymill.plans.backfill import backfill, backfill_status
 from daymill.plans.checks import nonempty_report
+from daymill.plans.landing import Landing, load_landing
 from daymill.plans.late_trips import merge_late_trips, reload_touched_days, store_for_merging
 from daymill.plans.markers import WAREHOUSE_JOB
-from daymill.plans.mart import build_signalled_mart
+from daymill.plans.mart import build_announced_mart, build_signalled_mart
 from daymill.plans.shards import load_exports, quarantine_lines
 from daymill.plans.star_schema import FACT_KEY, daily_fact, daily_totals, dated, station_dimension
+from daymill.plans.station_history import extend_station_history, fact_as_of
 from daymill.plans.warehouse import Sources, Warehouse
+from daymill.session import scratch_folder
+from daymill.sources.csv_files import write_csv
 from daymill.sources.inputs import read_input
 from daymill.sources.jdbc import embedded_database
+from daymill.sources.landed import land_shard_lines
 from daymill.sources.schema_documents import bundled_schema
 from daymill.sources.tables import DayTable, Table, scratch_namespace
 
@@ -45,6 +52,28 @@ def dim_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return station_dimension(read_input(spark, sf_dir, "stations"), read_input(spark, sf_dir, "station_regions"))
 
 
+def dim_stations_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The station dimension's history, built from the snapshots before April 2018 and extended twice by the rest."""
+    warehouse, is_early = Warehouse.in_scratch(spark), F.col("snapshot_day") < date(2018, 4, 1)
+    stations, regions = _snapshots(spark, sf_dir)
+    for part in (is_early, ~is_early, ~is_early):
+        extend_station_history(warehouse, stations.where(part), regions.where(part))
+    return warehouse.dimension_history.read()
+
+
+def fact_dimension_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily fact with the station names, regions and capacities that held on each day."""
+    warehouse = Warehouse.in_scratch(spark)
+    extend_station_history(warehouse, *_snapshots(spark, sf_dir))
+    return fact_as_of(fact_trips_daily(spark, sf_dir), warehouse.dimension_history.read()).select(
+        *FACT_KEY, "station_name", "region_name", "capacity", "in_dimension", "total_trips", "sum_duration_sec"
+    )
+
+
+def _snapshots(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, sf_dir, "station_snapshots"), read_input(spark, sf_dir, "region_snapshots")
+
+
 def warehouse_nonempty_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The row-count checks of the fact, each of its days and the dimension, as one report."""
     return nonempty_report(fact_trips_daily(spark, sf_dir), dim_stations(spark, sf_dir))
@@ -54,10 +83,11 @@ def station_snapshot_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshot stations from an embedded database twice; the raw rows, each with the count view's value."""
     warehouse, stations = Warehouse.in_scratch(spark), read_input(spark, sf_dir, "stations")
     with embedded_database(spark) as database:
-        database.create("stations", stations.schema)
-        database.append(stations, "stations")
+        keyed = number_rows(stations, stations.columns, "row_no").rows
+        database.create("stations", keyed.schema)
+        database.append(keyed, "stations")
         for _ in range(2):
-            loads.snapshot_stations(warehouse, database, "SELECT * FROM stations", split_by="capacity")
+            loads.snapshot_stations(warehouse, database, "SELECT * FROM stations", split_by="row_no")
     return warehouse.raw_stations.read().withColumn("station_count", spark.table(warehouse.station_count_view).scalar())
 
 
@@ -100,6 +130,31 @@ def warehouse_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.mart.read().select(*MART_COLUMNS)
 
 
+def warehouse_load_from_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landed day, what each layer holds after a load that reads nothing but CSV files."""
+    warehouse, root = Warehouse.in_scratch(spark), scratch_folder(spark, "landed")
+    landing = Landing(f"{root}/trips", f"{root}/stations", f"{root}/regions")
+    lines = read_input(spark, sf_dir, "trip_csv_lines")
+    land_shard_lines(lines, landing.trips)
+    write_csv(read_input(spark, sf_dir, "stations"), landing.stations, landing.layout)
+    write_csv(read_input(spark, sf_dir, "station_regions"), landing.regions, landing.layout)
+    days = distinct_days(lines.where(F.col("file_path").endswith(".csv")), "folder_day")
+    report = load_landing(warehouse, landing, days)
+
+    raw_days, fact_days = (table.read().groupBy("trip_date") for table in (warehouse.raw_trips, warehouse.fact))
+    raw = raw_days.agg(F.max("export_no").alias("export_no"), F.count("*").alias("raw_rows"))
+    fact = fact_days.agg(F.count("*").alias("fact_rows"), F.sum("sum_duration_sec").alias("sum_duration_sec"))
+    status = days_frame(spark, days, "trip_date")
+    for layer in (raw, fact, warehouse.mart.read()):
+        status = status.join(layer, "trip_date", "left")
+    return status.fillna(0, ["raw_rows", "fact_rows"]).select(
+        *status.drop("sum_total_trips").columns,
+        F.lit(report.dimension_rows).cast("long").alias("dim_rows"),
+        among_days("trip_date", warehouse.markers.ready_days(WAREHOUSE_JOB)).alias("ready"),
+        F.col("sum_total_trips").alias("mart_trips"),
+    )
+
+
 def mart_after_signal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mart built from a stored fact for the days that marker objects announce."""
     warehouse = Warehouse.in_scratch(spark)
@@ -130,6 +185,29 @@ def late_trips_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.fact.read().select(*FACT_COLUMNS, among_days("trip_date", reloaded).alias("reloaded"))
 
 
+def warehouse_retention_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, what each layer holds on 9 May 2018 after a 30-day retention was set and late trips came twice."""
+    warehouse, as_of = Warehouse.in_scratch(spark), datetime(2018, 5, 9, tzinfo=UTC)
+    trips, late_trips = read_input(spark, sf_dir, "trips"), read_input(spark, sf_dir, "late_trips")
+    loads.store_trips(warehouse, trips)
+    warehouse.markers.announce(WAREHOUSE_JOB, loaded := warehouse.fact.days())
+    build_announced_mart(warehouse, loaded)
+    warehouse.set_retention(timedelta(days=30))
+    for _ in range(2):
+        build_announced_mart(warehouse, reload_touched_days(warehouse, late_trips, as_of, source=trips))
+
+    counts = tally(
+        ["trip_date"],
+        days_frame(spark, loaded, "trip_date"),
+        warehouse.raw_trips.read().select("trip_date", F.lit(1).alias("raw_rows")),
+        warehouse.fact.read().select("trip_date", F.col("total_trips").alias("fact_trips")),
+        warehouse.mart.read().select("trip_date", F.col("sum_total_trips").alias("mart_trips")),
+        warehouse.refused_trips.read().select("trip_date", F.lit(1).alias("refused_trips")),
+    )
+    expired = (F.col("trip_date") < warehouse.horizon()).alias("expired")
+    return counts.select("trip_date", expired, *counts.drop("trip_date").columns)
+
+
 def trips_upsert_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored trips after late trips were merged in; ``arrival_id`` marks the rows they brought."""
     trips = read_input(spark, sf_dir, "trips")

@@ -95,7 +95,7 @@ def load_exports(lines: DataFrame, schema: T.StructType, raw: DayTable) -> DataF
     wanted = small_table(lines.sparkSession, chosen, "folder_day date, export_no long, lines long")
     # One row per day, however many lines there are.
     accepted = checked.join(F.broadcast(wanted), EXPORT_KEY, "left_semi")
-    rows = accepted.select(F.col("folder_day").alias(raw.day), "export_no", "record.*")
+    rows = raw.fitted(accepted.select(F.col("folder_day").alias(raw.day), "export_no", "record.*"))
     raw.overwrite(deal_days(rows, raw.day, {export.folder_day: export.lines for export in chosen}), laid_out=True)
 
     refused = verdicts.where("bad_lines > 0").select(*EXPORT_KEY, "bad_lines", "first_fault.*")
@@ -112,8 +112,8 @@ def _exports_to_load(verdicts: DataFrame, raw: DayTable) -> list[Row]:
         .agg(F.max("export_no").alias("export_no"), F.max_by("lines", "export_no").alias("lines"))
         .collect()
     )
-    if not raw.exists():
+    if not raw.exists() or "export_no" not in raw.read().columns:
         return highest
     stored = raw.read_days([export.folder_day for export in highest])
-    held = dict(stored.groupBy(raw.day).agg(F.max("export_no")).collect())
+    held = dict(stored.groupBy(raw.day).agg(F.max("export_no")).dropna().collect())
     return [export for export in highest if export.export_no >= held.get(export.folder_day, export.export_no)]

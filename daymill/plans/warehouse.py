@@ -1,5 +1,6 @@
 """Where a warehouse keeps its files and tables, and the sources that feed it."""
 
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -53,6 +54,11 @@ class Warehouse:
         self.dimension = Table(spark, self.table_name("core", "dim_stations"))
         self.station_count_view = self.table_name("core", "station_count")
         self.exported_trips = DayTable(spark, self.table_name("raw", "exported_trips"), "trip_date")
+        self.refused_exports = Table(spark, self.table_name("control", "refused_exports"))
+        self.refused_trips = Table(spark, self.table_name("control", "refused_trips"))
+        self.station_history = Table(spark, self.table_name("raw", "stations_history"))
+        self.region_history = Table(spark, self.table_name("raw", "regions_history"))
+        self.dimension_history = Table(spark, self.table_name("core", "dim_stations_history"))
         # The appending load has tables of its own, because it treats a rerun differently.
         self.appended_trips = DayTable(spark, self.table_name("raw", "appended_trips"), "trip_date")
         self.latest_fact = Table(spark, self.table_name("core", "fact_trips_latest_day"))
@@ -73,6 +79,21 @@ class Warehouse:
     def markers(self) -> Markers:
         return Markers(self.spark, self.table_name("control", "markers"))
 
+    def set_retention(self, limit: timedelta) -> None:
+        """Keep a day of raw trips and of the fact for ``limit`` after its end. The mart never expires."""
+        for table in (self.fact, self.raw_trips):
+            table.set_retention(limit)
+
+    def apply_retention(self, as_of: datetime | None = None) -> date:
+        """Expire what the tables' own retention no longer keeps, by default as of now, and return the ``horizon``."""
+        for table in (self.fact, self.raw_trips):
+            table.apply_retention(as_of or datetime.now(UTC))
+        return self.horizon()
+
+    def horizon(self) -> date:
+        """The first day that can still be loaded or rebuilt. Of earlier days, only the mart's totals are left."""
+        return max(self.fact.horizon(), self.raw_trips.horizon())
+
     def namespace(self, layer: str) -> str:
         return f"{self.name}_{layer}"
 

@@ -5,27 +5,20 @@ is common on both sides cannot multiply.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymill.functions.days import day_end
+from daymill.functions.days import day_end, on_or_after
 from daymill.operators.joins import lookup_join
+from daymill.operators.tally import tally
 from daymill.plans.late_trips import winning_deliveries
 from daymill.plans.markers import marker_notices
 from daymill.plans.star_schema import FACT_KEY, dated
 from daymill.plans.warehouse import Warehouse
 
 
-def tally(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
-    """Per key found on any side, the sum of every other column of every side; 0 where there is nothing."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*sums)
-
-
 def stale_station_days(trips: DataFrame, late_trips: DataFrame) -> DataFrame:
     """The station days whose loaded count or duration differs from the source after late deliveries."""
     winners = winning_deliveries(late_trips)
@@ -47,7 +40,10 @@ def stale_station_days(trips: DataFrame, late_trips: DataFrame) -> DataFrame:
 
 
 def layer_gaps(warehouse: Warehouse, source: DataFrame) -> DataFrame:
-    """Per day: the trips that the source and each layer hold, and the first layer that is ``behind``, if any."""
+    """Per day: the trips that the source and each layer hold, and the first layer that is ``behind``, if any.
+
+    An expired day is never behind: its rows are gone by design, and its total in the mart is final.
+    """
     layers = {
         "source": dated(source).withColumn("trips", F.lit(1)),
         "raw": warehouse.raw_trips.read().withColumn("trips", F.lit(1)),
@@ -56,7 +52,8 @@ def layer_gaps(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     }
     sides = [rows.select("trip_date", F.col("trips").alias(f"{layer}_trips")) for layer, rows in layers.items()]
     differs = [F.when(F.col(f"{before}_trips") != F.col(f"{layer}_trips"), layer) for before, layer in pairwise(layers)]
-    return tally(["trip_date"], *sides).withColumn("behind", F.coalesce(*differs))
+    behind = F.when(on_or_after("trip_date", warehouse.horizon()), F.coalesce(*differs))
+    return tally(["trip_date"], *sides).withColumn("behind", behind)
 
 
 def dimension_losses(stations: DataFrame, regions: DataFrame, trips: DataFrame) -> DataFrame:

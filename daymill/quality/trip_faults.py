@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.functions.days import calendar
-from daymill.plans.star_schema import FACT_KEY, dated, with_trip_date
+from daymill.operators.joins import lookup_join
+from daymill.plans.star_schema import dated, with_trip_date
 from daymill.session import materialize
 
 DURATION_TOLERANCE_SEC = 2
@@ -17,35 +18,24 @@ def daily_faults(trips: DataFrame, stations: DataFrame) -> DataFrame:
     duration = F.col("duration_sec")
     elapsed_micros = F.unix_micros("end_date") - F.unix_micros("start_date")
     disagreement = F.abs(duration.cast("decimal(19,0)") * 1_000_000 - elapsed_micros)
-    duration_faults = {
+    no_station = F.col("start_station_id").isNull()
+    faults = {
+        "null_station": no_station,
+        "unknown_station": ~no_station & F.col("known").isNull(),
         "null_duration": duration.isNull(),
         "nonpositive_duration": duration <= 0,
         "duration_mismatch": disagreement > DURATION_TOLERANCE_SEC * 1_000_000,
     }
-    rows = with_trip_date(trips)
-    per_station = rows.groupBy(*FACT_KEY).agg(
-        F.count("*").alias("rows"), *[F.count_if(fault).alias(name) for name, fault in duration_faults.items()]
-    )
     known = stations.select(F.col("station_id").alias("start_station_id"), F.lit(True).alias("known")).distinct()
-    no_station = F.col("start_station_id").isNull()
-    station_faults = {"null_station": no_station, "unknown_station": ~no_station & F.col("known").isNull()}
-    per_day = (
-        per_station.join(known, "start_station_id", "left")
+    return (
+        lookup_join(with_trip_date(trips), known, ["start_station_id"], "left")
         .groupBy("trip_date")
         .agg(
-            F.sum("rows").alias("total_rows"),
-            *[F.sum(F.when(fault, F.col("rows")).otherwise(0)).alias(name) for name, fault in station_faults.items()],
-            *[F.sum(name).alias(name) for name in duration_faults],
+            F.count("*").alias("total_rows"),
+            (F.count("*") - F.count_distinct("trip_id")).alias("extra_id_rows"),
+            *[F.count_if(fault).alias(name) for name, fault in faults.items()],
         )
     )
-    ids = rows.groupBy(F.col("trip_date").alias("day")).agg(F.count_distinct("trip_id").alias("ids"))
-    return per_day.join(ids, F.col("trip_date").eqNullSafe(F.col("day"))).select(
-        "trip_date",
-        "total_rows",
-        (F.col("total_rows") - F.col("ids")).alias("extra_id_rows"),
-        *station_faults,
-        *duration_faults,
-    )
 
 
 def volume_anomalies(trips: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ All of it, the broken CSV and JSON included, is made up for the tests.
 """
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -87,6 +88,20 @@ STATIONS = [
 
 REGIONS = [("3", "North"), ("5", "East"), ("5", "West"), ("5", "West"), ("7", None), (None, "Nowhere")]
 
+STATION_SNAPSHOTS = [
+    *[(march(1), *station) for station in STATIONS],
+    *[(march(2), *station) for station in STATIONS[2:] * 2],
+    *[(march(8), *station) for station in STATIONS],
+    (date(2018, 4, 1), "1", "Quay", "7", 2),
+    (date(2018, 4, 20), None, "No id", "3", 4),
+]
+
+REGION_SNAPSHOTS = [
+    *[(march(1), *region) for region in REGIONS],
+    *[(march(5), *region) for region in [*REGIONS, ("9", "")]],
+    *[(date(2018, 4, 1), *region) for region in [("7", "North"), ("3", "North")]],
+]
+
 SIGNAL_OBJECTS = [
     (f"signal/staging/{path}", utc(created))
     for path, created in [
@@ -239,6 +254,8 @@ ODD_TABLES = {
     "late_trips": LATE_TRIPS,
     "stations": STATIONS,
     "station_regions": REGIONS,
+    "station_snapshots": STATION_SNAPSHOTS,
+    "region_snapshots": REGION_SNAPSHOTS,
     "signal_objects": SIGNAL_OBJECTS,
     "trip_csv_lines": TRIP_CSV_LINES,
     "contacts": CONTACTS,

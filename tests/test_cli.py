@@ -42,11 +42,26 @@ def test_a_warehouse_from_its_first_night_to_expiry(run, warehouse, located, odd
     assert run(f"audit {located} --tables {odd_tables}") == 1
 
     assert run(f"backfill {located} --tables {odd_tables}") == run(f"follow {located}") == 0
+    assert run(f"late-trips {located} --tables {odd_tables}") == run(f"follow {located}") == 0
     assert run(f"audit {located} --tables {odd_tables}") == 0
+    totals = bag(warehouse.mart.read())
 
-    assert run(f"late-trips {located} --tables {odd_tables}") == 0
     assert run(f"expire {located} --keep-days 1 --as-of 2018-03-05") == 0
+    assert run(f"late-trips {located} --tables {odd_tables} --as-of 2018-03-05") == run(f"follow {located}") == 0
     assert min(warehouse.raw_trips.days()) == min(warehouse.fact.days()) == march(4)
+    assert bag(warehouse.mart.read()) == totals and run(f"audit {located} --tables {odd_tables}") == 0
+
+
+def test_loads_take_landed_stations_and_regions(run, warehouse, located, odd_tables, tmp_path):
+    (tmp_path / "stations.csv").write_bytes(b"id,name,region,docks\r\ns1,Quay,3,10\r\n")
+    (tmp_path / "regions.csv").write_bytes(b"id,name\r\n3,North\r\n")
+    (tmp_path / "trips/20180301/export-1").mkdir(parents=True)
+    (tmp_path / "trips/20180301/export-1/0.csv").write_text(shard_line())
+    landed = f"--header --stations {tmp_path}/stations.csv --regions {tmp_path}/regions.csv"
+    assert run(f"load-landing {located} {landed} --trips {tmp_path}/trips --day 2018-03-01") == 0
+    assert run(f"load {located} {landed} --tables {odd_tables} --day 2018-03-02") == 0
+    assert warehouse.dimension.read().collect() == [("s1", "Quay", "North", 10)]
+    assert warehouse.fact.days() == {march(1), march(2)}
 
 
 def test_landed_shards_are_loaded_against_a_stored_schema(spark, run, warehouse, located, tmp_path):
@@ -63,8 +78,8 @@ def test_landed_shards_are_loaded_against_a_stored_schema(spark, run, warehouse,
 
 def test_generated_files_can_be_converted_and_flattened(spark, run, tmp_path):
     assert run(f"generate csv {tmp_path}/csv --count 30") == run(f"generate json {tmp_path}/json --count 9000") == 0
-    assert run(f"convert {tmp_path}/csv {tmp_path} --separate-files {tmp_path}/arrays") == 0
-    assert sum(len(json.loads(line)) for line in lines_in(tmp_path / "arrays", "*.txt")) == 30
+    assert run(f"convert {tmp_path}/csv {tmp_path}") == 0
+    assert sum(len(json.loads(line)) for line in lines_in(tmp_path / "converted/arrays", "*.json")) == 30
     assert run(f"flatten {tmp_path}/json --output {tmp_path}/people") == 0
     assert spark.read.parquet(f"{tmp_path}/people").count() == 9000
 

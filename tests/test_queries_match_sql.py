@@ -1,8 +1,10 @@
 """Every query whose rows SQL can state is compared with DuckDB, on the shared tables and on the odd ones."""
 
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from daymill.analytics import duckdb_sql as analytics_sql
 from daymill.analytics import queries as analytics
@@ -16,6 +18,7 @@ from daymill.search import duckdb_sql as search_sql
 from daymill.search import queries as search
 from daymill.sources import duckdb_sql as sources_sql
 from daymill.sources import queries as sources
+from daymill.sources.tables import Table
 from daymill.streaming import duckdb_sql as streaming_sql
 from daymill.streaming import queries as streaming
 from tests.compare import assert_matches_sql
@@ -25,15 +28,19 @@ EXPECTED = {
     plans.fact_trips_daily: plans_sql.DAILY_FACT,
     plans.mart_total_trips_daily: plans_sql.DAILY_TOTALS,
     plans.dim_stations: plans_sql.STATION_DIMENSION,
+    plans.dim_stations_history: plans_sql.DIMENSION_HISTORY,
+    plans.fact_dimension_as_of: plans_sql.FACT_WITH_DIMENSION_OF_ITS_DAY,
     plans.warehouse_nonempty_checks: plans_sql.NONEMPTY_CHECKS,
     plans.station_snapshot_load: plans_sql.COUNTED_STATIONS,
     plans.warehouse_append_load: plans_sql.TWICE_APPENDED_FACT,
     plans.warehouse_day_load: plans_sql.TWO_DAY_FACT,
     plans.warehouse_load_and_signal: plans_sql.DAY_READINESS,
     plans.warehouse_to_mart: plans_sql.CHECKED_DAILY_TOTALS,
+    plans.warehouse_load_from_landing: plans_sql.LANDED_DAYS,
     plans.mart_after_signal: plans_sql.SIGNALLED_DAILY_TOTALS,
     plans.warehouse_backfill_resume: plans_sql.RESUMED_BACKFILL,
     plans.late_trips_day_reload: plans_sql.RELOADED_FACT,
+    plans.warehouse_retention_late_trips: plans_sql.DAYS_UNDER_RETENTION,
     plans.trips_upsert_corrections: plans_sql.CORRECTED_TRIPS,
     plans.trips_remove_repeats: plans_sql.DISTINCT_TRIPS,
     plans.shard_day_load_strict: plans_sql.HIGHEST_GOOD_EXPORTS,
@@ -51,6 +58,7 @@ EXPECTED = {
     sources.json_document_scan: sources_sql.USER_ENVELOPES,
     sources.users_envelope_write: sources_sql.ENVELOPED_USERS,
     feeds.csv_to_json_records: feeds_sql.CONVERTED_PEOPLE,
+    feeds.csv_to_json_any_header: feeds_sql.VALUES_WITH_INFERRED_TYPES,
     feeds.csv_infer_types: feeds_sql.INFERRED_COLUMN_TYPES,
     feeds.envelope_flatten: feeds_sql.ENVELOPED_PEOPLE,
     feeds.envelope_first_record: feeds_sql.FIRST_ENVELOPED_PEOPLE,
@@ -61,6 +69,7 @@ EXPECTED = {
     search.users_bulk_index: search_sql.USER_POSTINGS,
     search.index_append_term_stats: search_sql.APPENDED_TERM_STATISTICS,
     search.index_add_missing_contacts: search_sql.USERS_AND_MISSING_CONTACTS,
+    search.index_compaction: search_sql.CLAUSE_TOTALS_PER_STAGE,
     search.search_bool_top_hits: search_sql.BEST_HITS_PER_REQUEST,
     search.search_match_top_hits: search_sql.BEST_HITS_PER_MATCH_CLAUSE,
     search.search_term_filter: search_sql.HITS_PER_TERM_CLAUSE,
@@ -106,10 +115,13 @@ SIZE_DEPENDENT = [
     plans.trips_remove_repeats,
     plans.shard_day_load_strict,
     sources.trips_export_day_shards,
+    sources.contacts_csv_export,
     search.index_append_term_stats,
     search.search_bool_top_hits,
     search.search_term_filter,
+    search.search_long_text,
     quality.fact_staleness_audit,
+    quality.trip_quality_report,
     analytics.route_totals,
     analytics.bike_relocations,
     analytics.user_identity_groups,
@@ -122,11 +134,36 @@ def name_of(query) -> str:
     return query.__name__
 
 
-def compare(spark, query, folder: str) -> None:
-    result = query(spark, folder)
-    plan = physical_plan(result)
+def scalable(rows: DataFrame) -> DataFrame:
+    plan = physical_plan(rows)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, folder, EXPECTED[query])
+    return rows
+
+
+def compare(spark, query, folder: str) -> None:
+    assert_matches_sql(scalable(query(spark, folder)), folder, EXPECTED[query])
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_steps(spark) -> Iterator[None]:
+    """Checks the plan of everything that a query writes or checkpoints, since that is where a load does its work."""
+    frame = type(spark.range(0))
+    write, checkpoint, sql = frame.write.fget, frame.checkpoint, SparkSession.sql
+
+    def guarded_sql(session, statement, parameters=None, **named):
+        checked = {name: scalable(value) if isinstance(value, DataFrame) else value for name, value in named.items()}
+        return sql(session, statement, parameters, **checked)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame, "write", property(lambda rows: write(scalable(rows))))
+        patched.setattr(frame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        patched.setattr(SparkSession, "sql", guarded_sql)
+        yield
+
+
+def test_the_guard_sees_a_bad_plan_behind_a_write(spark, namespace):
+    with pytest.raises(AssertionError):
+        Table(spark, f"{namespace}.pairs").replace(spark.range(9).crossJoin(spark.range(9).toDF("other")))
 
 
 @pytest.fixture(scope="module")

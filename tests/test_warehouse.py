@@ -3,24 +3,28 @@
 The rides, and the broken shard lines, are made up for the tests.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from daymill.functions.days import days_between, during_days
 from daymill.plans import loads
 from daymill.plans.backfill import backfill, backfill_status
+from daymill.plans.landing import DatabaseExport, Landing, load_landing
 from daymill.plans.late_trips import reload_touched_days
 from daymill.plans.markers import MART_JOB, WAREHOUSE_JOB
+from daymill.plans.mart import build_announced_mart
 from daymill.plans.queries import FACT_COLUMNS, MART_COLUMNS, fact_trips_daily
 from daymill.plans.shards import load_exports, quarantine_lines
 from daymill.plans.star_schema import daily_fact
 from daymill.plans.warehouse import Sources
 from daymill.sources.inputs import INPUT_SCHEMAS, read_input
 from daymill.sources.jdbc import embedded_database
+from daymill.sources.landed import land_shard_lines
 from daymill.sources.tables import Table
-from tests.helpers import bag, delivery, files_of, frame, lines_in, march, physical_plan, trip
+from tests.helpers import bag, delivery, files_of, frame, lines_in, march, physical_plan, trip, utc
 from tests.odd_tables import BAD_LINES, export_lines, shard_line
 
 TRIPS = [
@@ -98,6 +102,47 @@ def test_a_day_that_loses_its_trips_leaves_every_layer(spark, warehouse, sources
     assert files_of(warehouse.raw_trips, march(1)) == untouched
 
 
+def test_a_bad_day_stops_no_other_and_columns_are_taken_by_name(spark, warehouse, sources):
+    faulty = frame(spark, "trips", [*TRIPS, trip(None, "2018-03-02 10:00:00"), trip("odd", "2018-03-03", seconds=7)])
+    as_text = faulty.withColumn("duration_sec", F.regexp_replace("duration_sec", "^7$", "seven"))
+    reordered = Sources(*(rows.select(*reversed(rows.columns)) for rows in sources._replace(trips=as_text)))
+    report = loads.load_through_mart(warehouse, reordered, ALL_DAYS)
+    assert not report.passed and report.refused.keys() == {march(2), march(3)}
+    assert warehouse.raw_trips.days() == warehouse.markers.ready_days(WAREHOUSE_JOB) == {march(1), march(4)}
+    assert warehouse.dimension.read().collect() == [("s1", "Quay", "North", 10)]
+
+
+def test_no_later_job_revives_an_expired_day_or_changes_its_total(spark, warehouse, sources):
+    now = utc("2018-03-05")
+    loads.load_through_mart(warehouse, sources, ALL_DAYS)
+    totals = bag(warehouse.mart.read())
+    warehouse.set_retention(timedelta(days=2))
+    late_trips = frame(spark, "late_trips", [delivery(1, "2018-03-05", trip("too late", "2018-03-01 08:00:00"))])
+    for _ in range(2):
+        assert reload_touched_days(warehouse, late_trips, now) == []
+    assert loads.load_day(warehouse, sources, march(2), now).refused.keys() == {march(2)}
+    build_announced_mart(warehouse, ALL_DAYS)
+    assert warehouse.raw_trips.days() == warehouse.fact.days() == {march(4)}
+    assert bag(warehouse.mart.read()) == totals
+    assert bag(warehouse.refused_trips.read(), "trip_id") == bag([("too late",)])
+
+
+def test_landed_files_and_a_database_feed_a_warehouse_that_other_loads_share(spark, warehouse, sources, tmp_path):
+    loads.store_trips(warehouse, sources.trips)
+    lines = export_lines(1, 1, [shard_line("landed") + "\r"]) + export_lines(2, 1, [shard_line("wrong day")])
+    land_shard_lines(frame(spark, "trip_csv_lines", lines), f"{tmp_path}/trips")
+    (tmp_path / "regions.CSV").write_bytes(b"3,North\r\n")
+    with embedded_database(spark) as database:
+        stations = DatabaseExport(database, "SELECT * FROM (VALUES ('s1', 'Quay', '3', 10)) AS stations (a, b, c, d)")
+        for _ in range(2):
+            load_landing(warehouse, Landing(f"{tmp_path}/trips", stations, f"{tmp_path}/regions.CSV"), ALL_DAYS[:2])
+    assert bag(warehouse.raw_trips.read(), "trip_id", "export_no") == bag([("landed", 1), ("t6", None), ("t8", None)])
+    assert bag(warehouse.refused_exports.read(), "folder_day", "reason") == bag([(march(2), "wrong_day")])
+    assert warehouse.dimension.read().collect() == [("s1", "Quay", "North", 10)]
+    late_trips = frame(spark, "late_trips", [delivery(1, "2018-03-09", TRIPS[0])])
+    assert reload_touched_days(warehouse, late_trips) == [march(1)]
+
+
 def test_an_empty_dimension_blocks_every_day(warehouse, sources):
     report = loads.load_through_mart(warehouse, sources._replace(regions=sources.regions.limit(0)), ALL_DAYS)
     assert report.failed_days == ALL_DAYS
