@@ -11,7 +11,7 @@ from daymill.llm.ragged import Ragged, as_binary, is_space
 _SPACE_LEADS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def distinct_chunks(texts: Ragged, special_tokens: Iterable[str]) -> tuple[list[str], Ragged]:
+def distinct_chunks(texts: Ragged, special_tokens: Iterable[str]) -> tuple[pa.Array, Ragged]:
     """The distinct chunks of some texts, and every text as a row of indexes into them.
 
     A chunk is mostly a word with the space before it. Texts are cut before the last character of a
@@ -28,7 +28,7 @@ def distinct_chunks(texts: Ragged, special_tokens: Iterable[str]) -> tuple[list[
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = as_binary(Ragged(data, cuts)).dictionary_encode()
-    chunks = encoded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    chunks = encoded.dictionary.cast(pa.large_string())
     return chunks, Ragged(encoded.indices.to_numpy(), np.searchsorted(cuts, texts.offsets))
 
 

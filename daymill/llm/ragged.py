@@ -27,7 +27,10 @@ class Ragged(NamedTuple):
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, which may repeat."""
         lengths = self.lengths[rows]
-        return Ragged(self.values[np.repeat(self.offsets[rows], lengths) + places(lengths)], offsets_of(lengths))
+        offsets = offsets_of(lengths)
+        sources = np.repeat(self.offsets[rows] - offsets[:-1], lengths)
+        sources += np.arange(len(sources))
+        return Ragged(self.values[sources], offsets)
 
     def sums(self) -> np.ndarray:
         """The sum of every row, 0 for an empty one."""
@@ -40,6 +43,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def stacked(parts: list[Ragged], dtype: type) -> Ragged:
+    """The rows of all parts, of which there may be none."""
+    values = np.concatenate([np.zeros(0, dtype), *(part.values for part in parts)])
+    return Ragged(values, offsets_of(np.concatenate([np.zeros(0, np.int64), *(part.lengths for part in parts)])))
+
+
 def places(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... within each of the rows that have these lengths."""
     offsets = offsets_of(lengths)

@@ -1,11 +1,10 @@
-"""Counting byte-level BPE tokens by rank-synchronous merging of ragged arrays."""
+"""Counting byte-level BPE tokens by rank-synchronous merging of ragged arrays (see ``merges``)."""
 
 import json
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daymill.llm.chunks import distinct_chunks, plain_special_tokens
 from daymill.llm.inputs import read_tokenizer
+from daymill.llm.merges import MergeTable
 from daymill.llm.ragged import Ragged, offsets_of, portions
 from daymill.llm.words import or_empty
 
@@ -20,8 +20,6 @@ from daymill.llm.words import or_empty
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _TEXT_BYTES = 8 << 20
-_MERGE_BYTES = 128 << 10
-_NO_MERGE = np.iinfo(np.int32).max
 
 
 def count_tokens(
@@ -44,32 +42,20 @@ def count_tokens(
 
 
 class TokenCounter:
-    """The merge table of a byte-level BPE tokenizer as arrays."""
+    """Counts the symbols that survive merging, once for each distinct pre-token of a batch."""
 
     def __init__(self, definition: dict):
         self._special = _checked_special_tokens(definition)
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        alphabet = _byte_alphabet()
-        self._byte_ids = np.array([ids[letter] for letter in alphabet], np.int64)
-        # A pair's rank is its position in this index.
-        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
-        self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
-        byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
-        self._can_join = np.zeros((256, 256), bool)
-        for left, right in merges:
-            self._can_join[byte_of[left[-1]], byte_of[right[0]]] = True
+        self._merges = MergeTable(definition["model"])
 
     def count(self, texts: Ragged) -> np.ndarray:
         """The number of tokens of every text."""
         chunks, chunk_ids = distinct_chunks(texts, self._special)
-        split = [self._pre_tokens(chunk) for chunk in chunks]
+        split = [self._pre_tokens(chunk) for chunk in chunks.to_numpy(zero_copy_only=False)]
         pre_tokens = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        symbols = np.zeros(len(pre_tokens.dictionary), np.int64)
-        for rows, sequences in portions(pre_tokens.dictionary, _MERGE_BYTES):
-            symbols[rows] = self._surviving_symbols(sequences)
+        symbols = self._merges.encode(pre_tokens.dictionary).lengths
         per_chunk = Ragged(symbols[pre_tokens.indices.to_numpy()], offsets_of(list(map(len, split)))).sums()
         return Ragged(per_chunk[chunk_ids.values], chunk_ids.offsets).sums()
 
@@ -80,41 +66,6 @@ class TokenCounter:
         # Any single byte is one token too, and so stands in for a special token.
         return [token for part in between for token in PRE_TOKEN.findall(part)] + [" "] * (len(between) - 1)
 
-    def _surviving_symbols(self, pre_tokens: Ragged) -> np.ndarray:
-        """Merge all pre-tokens in step: each pass applies every sequence's own lowest-ranked pair.
-
-        Sequences with nothing left to merge leave the arrays. A pre-token is several sequences if it
-        has neighbouring bytes that no merge joins, which spares long ones most of their passes.
-        """
-        data, owners, survivors = pre_tokens.values, pre_tokens.owners(), pre_tokens.lengths
-        symbols = self._byte_ids[data]
-        is_first = np.concatenate([[True], ~self._can_join[data[:-1], data[1:]]])
-        is_first[pre_tokens.offsets[:-1]] = True
-        while len(symbols):
-            found = self._pairs.get_indexer(symbols[:-1] << 32 | symbols[1:])
-            ranks = np.append(np.where((found < 0) | is_first[1:], _NO_MERGE, found), _NO_MERGE)
-            firsts = np.flatnonzero(is_first)
-            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ranks)))
-            stays = lowest != _NO_MERGE
-            merging = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
-            symbols[merging] = self._merged_ids[ranks[merging]]
-            survivors -= np.bincount(owners[merging], minlength=len(survivors))
-            stays[merging + 1] = False
-            symbols, is_first, owners = symbols[stays], is_first[stays], owners[stays]
-        return survivors
-
-
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive positions, as in ``aaaa``, every other one from the left."""
-    run_starts = np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0)
-    return pairs[(pairs - np.maximum.accumulate(run_starts)) % 2 == 0]
-
-
-def _byte_alphabet() -> list[str]:
-    """The character that spells each byte in the vocabulary: itself if visible, else one from U+0100 on."""
-    stand_ins = map(chr, range(256, 512))
-    return [chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(stand_ins) for byte in range(256)]
-
 
 def _checked_special_tokens(definition: dict) -> list[str]:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}

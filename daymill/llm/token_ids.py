@@ -1,24 +1,49 @@
 """Turning documents into token ids, cut into pieces that fit a training window."""
 
 import json
+import re
+import string
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daymill.llm.chunks import distinct_chunks, plain_special_tokens
 from daymill.llm.inputs import read_tokenizer
-from daymill.llm.ragged import Ragged, as_binary, offsets_of, places, portions
+from daymill.llm.merges import MergeTable
+from daymill.llm.ragged import Ragged, as_binary, offsets_of, places, portions, stacked
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES = 4 << 20
-_REMEMBERED_CHUNKS = 500_000
-_CHUNKS_PER_CALL = 256
+# The steps of a word-level tokenizer, as its definition lists them.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+
+# Latin, Greek and Cyrillic letters that those steps do nothing to but lower-case, each into one letter.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x500))
+    if letter.isalpha() and normalize("NFC", letter) == letter and len(letter.lower()) == 1
+)
+_PUNCTUATION = string.punctuation.replace("<", "")
+_PLAIN_CHUNK = rf"\A[ \n]?[{_LETTERS}]+[{re.escape(_PUNCTUATION)}]*\z"
+
+_TEXT_BYTES = 8 << 20
+_PIECES_PER_CALL = 256
 
 
 def token_pieces(
@@ -37,10 +62,9 @@ def token_pieces(
     ``end_id``. Every row is a document of its own, also with a null or repeated id. Other columns
     are not read.
     """
-    definition = read_tokenizer(tokenizer_file, tokenizer_dir)
+    encoder = Encoder(read_tokenizer(tokenizer_file, tokenizer_dir))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
         for batch in batches:
             for rows, texts in portions(batch["text"], _TEXT_BYTES):
                 yield _pieces(batch["doc_id"][rows], encoder.encode(texts), end_id, piece_tokens)
@@ -60,8 +84,12 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, end_id: int, piece_tokens: int) -> p
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
-class _Encoder:
-    """A tokenizer that, if its vocabulary marks word ends, is asked about each distinct word only once."""
+class Encoder:
+    """Gives the ids of a tokenizer, and does so much faster for one that lower-cases and marks word ends.
+
+    With such a tokenizer a text's ids are those of its words. The distinct plain words of a batch are
+    merged together as arrays, and the library is asked only about the distinct pieces that remain.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -69,31 +97,37 @@ class _Encoder:
         self._tokenizer.no_truncation()
         parsed = json.loads(definition)
         self._special = plain_special_tokens(parsed)
-        drops_space = self._ids("a \n b") == self._ids("a") + self._ids("b")
-        self._by_word = self._special is not None and parsed["model"].get("end_of_word_suffix") and drops_space
-        self._known: dict[str, bytes] = {}
+        self._merges = MergeTable(parsed["model"]) if _works_by_word(parsed, self._special) else None
 
     def encode(self, texts: Ragged) -> Ragged:
-        if not self._by_word:
+        if self._merges is None:
             decoded = (text.decode() for text in as_binary(texts).to_pylist())
-            return _id_rows([np.array(self._ids(text), ID_TYPE).tobytes() for text in decoded])
+            encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+            return stacked([Ragged(np.array(one.ids, ID_TYPE), offsets_of([len(one)])) for one in encoded], ID_TYPE)
         chunks, chunk_ids = distinct_chunks(texts, self._special)
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known = {chunk: self._known[chunk] for chunk in chunks if chunk in self._known}
-        for unknown in batched([chunk for chunk in chunks if chunk not in self._known], _CHUNKS_PER_CALL):
-            self._learn(unknown)
-        ids = _id_rows([self._known[chunk] for chunk in chunks]).take(chunk_ids.values)
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
+        words = pc.utf8_lower(pc.ascii_trim(pc.if_else(is_plain, chunks, ""), " \n" + _PUNCTUATION)).dictionary_encode()
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(chunks, " \n" + _LETTERS), chunks).dictionary_encode()
+        parts = stacked([self._merges.encode(words.dictionary), *self._ask(rests.dictionary.to_pylist())], ID_TYPE)
+        word_then_rest = np.column_stack([words.indices, rests.indices.to_numpy() + len(words.dictionary)])
+        values, offsets = parts.take(word_then_rest.ravel())
+        ids = Ragged(values, offsets[::2]).take(chunk_ids.values)
         return Ragged(ids.values, ids.offsets[chunk_ids.offsets])
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, chunks: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(chunks, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-
-
-def _id_rows(rows: list[bytes]) -> Ragged:
-    return Ragged(np.frombuffer(b"".join(rows), ID_TYPE), offsets_of(list(map(len, rows))) // ID_TYPE.itemsize)
+    def _ask(self, pieces: list[str]) -> Iterator[Ragged]:
+        for some in batched(pieces, _PIECES_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            yield Ragged(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)))
+
+
+def _works_by_word(definition: dict, special_tokens: list[str] | None) -> bool:
+    model, splitters = definition["model"], (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and len(splitters) == len(_WORD_SPLITTERS)
+        and all(given | wanted == given for given, wanted in zip(splitters, _WORD_SPLITTERS))
+        and bool(model.get("end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and special_tokens is not None
+        and all("<" in token for token in special_tokens)
+    )

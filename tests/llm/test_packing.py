@@ -1,18 +1,23 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daymill.llm import queries
 from daymill.llm.differencing import balance, fit_windows
+from daymill.llm.inputs import read_tokenizer
 from daymill.llm.packing import assemble_sequences, pack_pieces
-from daymill.llm.token_ids import ID_TYPE, token_pieces
+from daymill.llm.ragged import text_bytes
+from daymill.llm.token_ids import ID_TYPE, Encoder, token_pieces
 from tests.helpers import bag, losing_first_attempts
 from tests.llm.by_hand import sequence_loads
 from tests.llm.corpus import ODD_TEXTS, docs_of
 
+AWKWARD = st.sampled_from([*" \n'É\u0301İΣ7<", "'s", "aa", "The", "...", "<|endoftext|>"])
+
 
 @pytest.mark.parametrize(("count", "loads"), [(2, [14, 16]), (3, [8, 11, 11]), (9, [4, 5, 6, 7, 8])])
 def test_differencing_gives_the_textbook_partitions(count, loads):
@@ -34,17 +39,40 @@ def test_windows_are_added_only_as_needed():
 
 
 @pytest.mark.parametrize(
-    ("file", "tokenizer"), [(queries.PACKING_TOKENIZER, "word_tokenizer"), (queries.COUNTING_TOKENIZER, "byte_tokenizer")]
+    ("file", "tokenizer"),
+    [(queries.PACKING_TOKENIZER, "word_tokenizer"), (queries.COUNTING_TOKENIZER, "byte_tokenizer")],
 )
 def test_pieces_hold_exactly_the_ids_of_the_tokenizer(spark, request, file, tokenizer):
     rows, expected = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")], []
     for doc_id, text in rows:
-        ids = np.array([*request.getfixturevalue(tokenizer).encode(text or "", add_special_tokens=False).ids, 2], ID_TYPE)
+        encoding = request.getfixturevalue(tokenizer).encode(text or "", add_special_tokens=False)
+        ids = np.array([*encoding.ids, 2], ID_TYPE)
         pieces = ((start, ids[start : start + 100]) for start in range(0, len(ids), 100))
         expected += [(doc_id, start, len(piece), len(ids), piece.tobytes()) for start, piece in pieces]
     assert bag(token_pieces(docs_of(spark, rows, "ids", "start"), file, 2, 100)) == bag(expected)
 
 
+@pytest.fixture(scope="module")
+def encoder() -> Encoder:
+    return Encoder(read_tokenizer(queries.PACKING_TOKENIZER))
+
+
+def ids_of(encoder: Encoder, texts: list[str]) -> list[list[int]]:
+    values, offsets = encoder.encode(text_bytes(pa.array(texts)))
+    return [row.tolist() for row in np.split(values, offsets[1:-1])]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(texts=st.lists(st.lists(AWKWARD | st.characters(exclude_categories=["Cs"])).map("".join), min_size=1))
+def test_encoding_by_word_changes_no_id(encoder, word_tokenizer, texts):
+    assert ids_of(encoder, texts) == [word_tokenizer.encode(text).ids for text in texts]
+
+
+def test_every_european_letter_is_encoded_as_by_the_tokenizer(encoder, word_tokenizer):
+    texts = [f"{letter} A{letter}b{letter}." for letter in map(chr, range(0x600))]
+    assert ids_of(encoder, texts) == [word_tokenizer.encode(text).ids for text in texts]
+
+
 def test_the_query_places_every_id_once_with_little_padding(spark, small_tables, small_texts, word_tokenizer):
     pieces = queries.packed_pieces(spark, small_tables).collect()
     loads = sequence_loads(pieces)
@@ -59,7 +87,8 @@ def test_the_query_places_every_id_once_with_little_padding(spark, small_tables,
 
 
 def test_equal_pieces_spread_over_pools_and_survive_lost_tasks(spark):
-    rows = spark.createDataFrame([(5, "own", "own")] * 300 + [(None, "own", "own")], "length long, offset string, pool string")
+    values = [(5, "own", "own")] * 300 + [(None, "own", "own")]
+    rows = spark.createDataFrame(values, "length long, offset string, pool string")
     pieces = pack_pieces(losing_first_attempts(rows), capacity=20, pool_pieces=50).collect()
     assert bag([(piece.length, piece.pool) for piece in pieces]) == bag(rows, "length", "pool")
     assert len({piece.sequence_id >> 24 for piece in pieces}) == 7
