@@ -5,27 +5,35 @@ import math
 
 import numpy as np
 
+# An overfull window is tried against this many of the emptiest before a window is added.
+_PARTNERS = 200
+
 
 def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The window, from 0, of every item, such that no window's load exceeds ``capacity``.
 
-    The search starts with the fewest windows that could hold the items. While the fullest window is
-    over capacity, it adds as many windows as the overflow would fill, and at least a step that grows.
+    The items are balanced over the fewest windows that could hold them. While the fullest window is
+    over capacity, its items are differenced again with those of an emptier one, and if that lightens
+    it with none, the window count rises.
     """
     if len(lengths) and lengths.max() > capacity:
         raise ValueError(f"a piece of {lengths.max()} tokens cannot fit a window of {capacity}")
-    full = lengths == capacity
-    rest = lengths[~full]
-    count, step = max(1, math.ceil(rest.sum() / capacity), np.count_nonzero(2 * rest > capacity)), 1.0
-    while True:
-        chosen = balance(rest, count)
-        overflow = np.maximum(np.bincount(chosen, rest) - capacity, 0).sum()
-        if not overflow:
-            break
-        count, step = count + max(math.ceil(overflow / capacity), int(step)), step * 1.3
-    windows = np.cumsum(full) - 1
-    windows[~full] = np.count_nonzero(full) + chosen
-    return windows
+    count = max(1, math.ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
+    chosen, sizes = balance(lengths, count), lengths.tolist()
+    loads, windows = np.bincount(chosen, lengths, count), [[] for _ in range(count)]
+    for item, window in enumerate(chosen.tolist()):
+        windows[window].append(item)
+    while loads[fullest := loads.argmax()] > capacity:
+        for partner in loads.argsort(kind="stable")[:_PARTNERS]:
+            heavier, lighter, gap = _halve(windows[fullest] + windows[partner], sizes)
+            if gap < loads[fullest] - loads[partner]:
+                break
+        else:
+            partner, loads, windows = len(windows), np.append(loads, 0), [*windows, []]
+            heavier, lighter, gap = _halve(windows[fullest], sizes)
+        for window, items in ((fullest, heavier), (partner, lighter)):
+            windows[window], loads[window], chosen[items] = items, lengths[items].sum(), window
+    return chosen
 
 
 def balance(lengths: np.ndarray, count: int) -> np.ndarray:
@@ -55,3 +63,13 @@ def balance(lengths: np.ndarray, count: int) -> np.ndarray:
     while not np.array_equal(further := joined_to[joined_to], joined_to):
         joined_to = further
     return np.unique(joined_to, return_inverse=True)[1]
+
+
+def _halve(items: list[int], sizes: list[int]) -> tuple[list[int], list[int], int]:
+    """The same method for two windows and a handful of items: the heavier half, the lighter, and their gap."""
+    heap = sorted((-sizes[item], [item], []) for item in items)
+    while len(heap) > 1:
+        (gap, heavier, lighter), (less, other_heavier, other_lighter) = heapq.heappop(heap), heapq.heappop(heap)
+        heapq.heappush(heap, (gap - less, heavier + other_lighter, lighter + other_heavier))
+    gap, heavier, lighter = heap[0]
+    return heavier, lighter, -gap
