@@ -11,6 +11,7 @@ from xxhash import xxh32_intdigest
 
 from daymill.llm.html.outline import ROOT, outline
 from daymill.llm.html.templates import Template, Token, deduce_template, main_text, page_tokens
+from daymill.llm.lookups import with_lookup
 from daymill.llm.words import or_empty
 from daymill.operators.joins import lookup_join
 from daymill.session import store, unique_name
@@ -65,10 +66,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         texts = (main_text(outline(html.as_py()), template) for html, template in zip(htmls, known))
         return pa.array(texts, pa.string(), size=len(htmls))
 
-    host, template = unique_name("host"), unique_name("template")
-    by_host = templates.select(F.col("host").alias(host), F.struct(*Template._fields).alias(template))
-    matched = lookup_join(pages.withColumn(host, _host()), by_host, [host], "left")
-    return matched.withColumn("text", extract(or_empty("html"), template)).drop(host, template)
+    template = unique_name("template")
+    matched = with_lookup(pages, _host(), templates.select("host", F.struct(*Template._fields)), template)
+    return matched.withColumn("text", extract(or_empty("html"), template)).drop(template)
 
 
 def _host() -> Column:

@@ -154,7 +154,8 @@ def _article_slots(tokens: dict[int, Token], records: frozenset[int]) -> frozens
     slots, pending = set(), list(children[None])
     for token in pending:
         least = _DOMINANT_SHARE * weight[token.role] / token.pages
-        single = (child for child in children[token.role] if child.tag in CONTAINERS and child.occurrences == child.pages)
+        containers = (child for child in children[token.role] if child.tag in CONTAINERS)
+        single = (child for child in containers if child.occurrences == child.pages)
         inner = [child for child in single if weight[child.role] / child.pages > least]
         if token.tag == "article":
             inner = []
@@ -174,5 +175,6 @@ def _article_blocks(page: Outline, tokens: dict[int, Token], slots: frozenset[in
     places = [place for place, block in enumerate(page.blocks) if block.role in inside]
     if places and not any(tokens[role].tag == "h1" for role in inside):
         above = enumerate(page.blocks[: places[0]])
-        places[:0] = [at for at, block in above if tokens[block.parent].tag == "h1" and block.role in visible and block.prose][-1:]
+        headings = [at for at, block in above if tokens[block.parent].tag == "h1" and block.role in visible]
+        places[:0] = [at for at in headings if page.blocks[at].prose][-1:]
     return [page.blocks[place].text for place in places]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymill.llm.lookups import with_lookup
 from daymill.operators.joins import lookup_join
 from daymill.operators.ordering import number_rows
 from daymill.session import materialize, unique_name
@@ -62,11 +63,10 @@ def with_copies(docs: DataFrame, plan: DataFrame, name: str = "copies", carry: S
     the same id, null included. A source that the plan lacks is not taken. New columns replace their
     namesakes.
     """
-    key, entry = unique_name("key"), unique_name("plan")
-    entries = plan.select(_source_key(key), F.struct(*plan.columns).alias(entry))
-    planned = lookup_join(docs.select("*", _source_key(key)), entries, [key], "left")
+    entry = unique_name("plan")
+    planned = with_lookup(docs, _source_key(), plan.select(_source_key(), F.struct(*plan.columns)), entry)
     copies = F.coalesce(_copies(F.col(entry)["rate"], F.col(entry)["seed"]), F.lit(0))
-    return planned.withColumns({**{column: F.col(entry)[column] for column in carry}, name: copies}).drop(key, entry)
+    return planned.withColumns({**{column: F.col(entry)[column] for column in carry}, name: copies}).drop(entry)
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return with_copies(docs, plan, copies).withColumn(copies, repeats).drop(copies)
 
 
-def _source_key(name: str = "key") -> Column:
+def _source_key() -> Column:
     """The source in a struct, in which null joins with null."""
-    return F.struct("source").alias(name)
+    return F.struct("source").alias("key")
 
 
 def _copies(rate: Column, seed: Column) -> Column:

@@ -47,19 +47,24 @@ _BASE_NUMBERS = (
 )
 
 _DIGIT = regex.compile("[0-9]")
+_COUNTRY_CODE = r"(?:\+[0-9]{1,3}[ .-]?)?"
+_NATIONAL_NUMBER = r"\(?[0-9]{2,5}\)?[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
+_STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)"
 _LOOSE_NUMBERS = (
     ("card", regex.compile(r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})\b")),
-    ("phone", regex.compile(r"(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{2,5}\)?[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}\b(?!\.[0-9])")),
+    ("phone", regex.compile(rf"(?<![\w.+-]){_COUNTRY_CODE}{_NATIONAL_NUMBER}\b(?!\.[0-9])")),
     ("phone", regex.compile(r"\b0[0-9](?:[ .][0-9]{2}){4}\b")),
     ("national_id", regex.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")),
     ("iban", regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
-    ("address", regex.compile(r"\b[0-9]{1,5},? (?:\p{Lu}\p{Ll}{1,30} ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b")),
+    ("address", regex.compile(r"\b[0-9]{1,5},? (?:\p{Lu}\p{Ll}{1,30} ){1,3}" + _STREET_TYPE + r"\b")),
 )
+_SPELLED_EMAIL = r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63})+"
+_ASSIGNED_SECRET = r"""(?i)(?:key|passw(?:d|or[dt])|pwd|secret|token)["']? ?[:=] ?["']?\K[\w+/=@#$%&*!-]{6,}"""
 # Each pattern is tried only on texts that hold one of its marks.
 _MARKED = (
-    ("email", ("at]", "at)"), regex.compile(r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63})+")),
+    ("email", ("at]", "at)"), regex.compile(_SPELLED_EMAIL)),
     ("ip", (":",), regex.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")),
-    ("secret", ("=", ":"), regex.compile(r"""(?i)(?:key|passw(?:d|or[dt])|pwd|secret|token)["']? ?[:=] ?["']?\K[\w+/=@#$%&*!-]{6,}""")),
+    ("secret", ("=", ":"), regex.compile(_ASSIGNED_SECRET)),
     ("secret", ("Bearer ",), regex.compile(r"Bearer \K[\w.+/=-]{16,}")),
 )
 _CODE = regex.compile(r"[A-Za-z0-9_-]{16,}")

@@ -18,7 +18,9 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _CUSTOMARY = {
     "email": re.compile(r".+(?:\.|dot[\])] ?)[A-Za-z]{2,}"),
     "ip": re.compile(r"[0-9.]{7,15}|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]{4,}"),
-    "phone": re.compile(r"\+.{9,}|\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}"),
+    "phone": re.compile(
+        r"\+.{9,}|\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}"
+    ),
     "national_id": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
     "address": re.compile(r".+ (?:Street|Avenue|Road|Lane|Drive|Boulevard)"),
 }

@@ -31,7 +31,10 @@ def archive_pages(
     groups = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    extra_headers = {"Page-ID": F.col("page_id").cast("string"), "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD_PROFILE)}
+    extra_headers = {
+        "Page-ID": F.col("page_id").cast("string"),
+        "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD_PROFILE),
+    }
     records = lookup_join(digested, repeated.drop("pages"), ["digest"], "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id").alias("record_id"),

@@ -84,7 +84,7 @@ def read_fields(lines: Iterable[bytes]) -> dict[str, str]:
 
 
 def without_chunking(body: bytes) -> bytes:
-    """An HTTP body sent in chunks, joined. Crawlers that joined it already leave the header in, so that is kept as is."""
+    """An HTTP body sent in chunks, joined. One that its crawler has joined already is returned as it is."""
     rest, chunks = io.BytesIO(body), []
     try:
         while size := int(rest.readline().partition(b";")[0], 16):

@@ -92,7 +92,7 @@ def write_warc(records: DataFrame, folder: str, max_file_bytes: int = _FILE_BYTE
 
 
 class WarcSource(DataSource):
-    """Reading takes ``payloads``, ``minPartitions`` and ``maxPartitionBytes``; writing ``maxFileBytes`` and ``level``."""
+    """Read options: ``payloads``, ``minPartitions``, ``maxPartitionBytes``. Write: ``maxFileBytes``, ``level``."""
 
     @classmethod
     def name(cls) -> str:

@@ -13,8 +13,8 @@ _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 def prose(seed: object, words: int, vocabulary: int = 5000) -> str:
     """Words made up for the tests, the same for the same seed."""
     chance = random.Random(str(seed))
-    spelled = (str(chance.randrange(vocabulary)).translate(str.maketrans("0123456789", "aetnsiorld")) for _ in range(words))
-    return " ".join(spelled)
+    numbers = " ".join(str(chance.randrange(vocabulary)) for _ in range(words))
+    return numbers.translate(str.maketrans("0123456789", "aetnsiorld"))
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -103,7 +103,8 @@ def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:
 def sequence_loads(pieces: list) -> list[int]:
     """The tokens in each sequence of packed pieces, which must lie in it without gaps."""
     loads = []
-    for _, together in groupby(sorted(pieces, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    in_order = sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
+    for _, together in groupby(in_order, lambda row: row.sequence_id):
         loads.append(0)
         for piece in together:
             assert piece.offset == loads[-1]

@@ -44,6 +44,7 @@ def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     base, empty = fingerprint(lines(range(60))), fingerprint(F.lit(None))
     shifted = [likeness(base, fingerprint(lines(range(shift, 60 + shift)))) for shift in (0, 5, 20, 60)]
-    row = spark.range(1).select(*shifted, likeness(empty, empty), likeness(empty, base), likeness(base, F.lit(None))).first()
+    odd = likeness(empty, empty), likeness(empty, base), likeness(base, F.lit(None))
+    row = spark.range(1).select(*shifted, *odd).first()
     assert row[1:4] == pytest.approx((55 / 65, 40 / 80, 0), abs=0.12)
     assert (row[0], *row[4:]) == (1.0, 1.0, 0.0, None)

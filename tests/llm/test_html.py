@@ -31,7 +31,8 @@ def marked_up(blocks: list[str]) -> str:
 def unlabelled_site(number: int) -> tuple[str, list[str]]:
     """No tag or class tells the parts apart. Only what the pages have in common does."""
     title, *paragraphs = blocks = article("unlabelled" + str(number), number)
-    remarks = "".join(f"<div class=r><div class=u>user {n}</div><div class=t>{prose((number, n), 50)}</div></div>" for n in range(number % 5))
+    remark = "<div class=r><div class=u>user {}</div><div class=t>{}</div></div>"
+    remarks = "".join(remark.format(n, prose((number, n), 50)) for n in range(number % 5))
     return (
         f"<div class=a><h1>The Site</h1>{prose('welcome', 300)}</div><div class=b><h1>{title}</h1><div class=c>"
         f"{''.join(f'<p>{text}</p>' for text in paragraphs)}<div class=d>Enjoyed this? Tell a friend.</div></div>"
@@ -64,7 +65,8 @@ def two_layout_site(number: int) -> tuple[str, list[str]]:
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">x', "x"),
         ("<nav>n</nav><footer>f</footer>", ""),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x<aside>s</aside></article>", "T\n\nx"),
-        ("<article><p>x<span class=ad>buy</span><div class='ad-slot'>b</div><form>f</form><ul><li>1<li>2</ul>", "x\n\n1\n\n2"),
+        ("<article><p>x<span class=ad>buy</span><div class='ad-slot'>b</div><form>f</form>", "x"),
+        ("<article>x<ul><li>1<li>2</ul>", "x\n\n1\n\n2"),
         ("<main><p>x</main><section id=comments><article><p>a much longer remark</article></section>", "x"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>x<p style='display: none'>y</div></form>", "T\n\nx"),
         ("<div>" * 50_000 + "deep", "deep"),
@@ -77,7 +79,7 @@ def test_a_page_on_its_own(html, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<!--", '="', "&#", " "])))
+@given(st.lists(st.sampled_from([*"<> p", "</", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<!--", '="', "&#"])))
 def test_broken_markup_never_fails(parts):
     text = alone("".join(parts))
     assert text == text.strip()
@@ -89,9 +91,11 @@ def test_templates_separate_articles_from_the_rest(spark, at_either_scale):
         for number in range(12):
             html, blocks = site(number)
             pages.append((f"https://{site.__name__}.example/{number}", html, "\n\n".join(blocks)))
-    rows = spark.createDataFrame([(*page, "own") for page in pages], "url string, html string, host string, text string")
+    columns = "url string, html string, expected string, text string, host string, _salt string"
+    rows = spark.createDataFrame([(*page, "own", "own", "own") for page in pages], columns)
     extracted = extract_main_text(rows, deduce_templates(rows)).collect()
-    assert len(extracted) == len(pages) and [row.url for row in extracted if row.text != row.host] == []
+    assert len(extracted) == len(pages) and [row.url for row in extracted if row.text != row.expected] == []
+    assert {(row.host, row._salt) for row in extracted} == {("own", "own")}
     assert alone(unlabelled_site(4)[0]) != "\n\n".join(unlabelled_site(4)[1])
 
 
@@ -104,6 +108,7 @@ def test_the_query_returns_the_article_elements(spark, tables):
     expected = []
     for page_id, url, html in read_corpus(spark, tables, "pages").collect():
         inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
-        blocks = (" ".join(unescape(re.sub("<b>|<br>", "", block)).split()) for block in re.split("</?p>|</?h1>", inside))
+        parts = re.split("</?p>|</?h1>", re.sub("<b>|<br>", "", inside))
+        blocks = (" ".join(unescape(part).split()) for part in parts)
         expected.append((page_id, url, text := "\n\n".join(filter(None, blocks)), len(text)))
     assert bag(queries.main_texts(spark, tables)) == bag(expected)

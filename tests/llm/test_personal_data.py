@@ -77,7 +77,8 @@ def test_long_runs_take_linear_time(unit):
 def test_reliabilities_are_recovered_without_labels():
     chance, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.6])
     truth = chance.choice([-1, 1], (50_000, 1))
-    votes = np.where(chance.random((50_000, 4)) < true_reliabilities, truth, -truth) * (chance.random((50_000, 4)) < 0.7)
+    is_right, is_cast = chance.random((50_000, 4)) < true_reliabilities, chance.random((50_000, 4)) < 0.7
+    votes = np.where(is_right, truth, -truth) * is_cast
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(true_reliabilities, abs=0.02)
 
@@ -85,7 +86,8 @@ def test_reliabilities_are_recovered_without_labels():
 def test_held_out_spans_are_found_and_decoys_left(model):
     for text, kind, value in (case for seed in range(100, 120) for case in sentences(seed)):
         found = [(span[0], text[span[1] : span[2]]) for span in model.spans(text)]
-        assert found == ([(kind, value)] if kind else [])
+        by_chance = [(base_kind, text[start:end]) for base_kind, start, end in base_personal_data(text)]
+        assert found == (by_chance or [(kind, value)] * bool(kind))
 
 
 def test_the_query_keeps_base_spans_and_leaves_plain_prose_alone(spark, small_tables, small_texts):

@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ]
     schema = CORPUS_SCHEMAS["documents"] + ", kept string"
     docs = spark.createDataFrame([(doc_id, text, None, source, 0, "own") for doc_id, text, source in rows], schema)
-    spark.createDataFrame([(1, 1, 0), (3, 1, 0)], CORPUS_SCHEMAS["labels"]).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = spark.createDataFrame([(1, 1, 0), (3, 1, 0)], CORPUS_SCHEMAS["labels"])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
         results.append(store(stage(spark, results[-1], str(tmp_path)), name))

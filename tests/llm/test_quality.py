@@ -14,10 +14,12 @@ BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 
 def test_measures_of_odd_and_repetitive_texts(spark):
     chance = random.Random(0)
-    repetitive = ["".join(chance.choices(["a ", "b ", "#|\n", "\n", " \n"], k=chance.randrange(90))) for _ in range(200)]
+    parts = ["a ", "b ", "#|\n", "\n", " \n"]
+    repetitive = ["".join(chance.choices(parts, k=chance.randrange(90))) for _ in range(200)]
     rows = [*enumerate(ODD_TEXTS + repetitive), (None, "twice"), (None, "twice")]
     judged = judge_quality(docs_of(spark, rows, "n_words", "kept", "bucket"), [0.0] * 8)
-    assert bag(judged, "doc_id", "bucket", *BASE) == bag([(doc_id, "own", *base_measures(text)) for doc_id, text in rows])
+    expected = [(doc_id, "own", *base_measures(text)) for doc_id, text in rows]
+    assert bag(judged, "doc_id", "bucket", *BASE) == bag(expected)
     assert judged.where(F.col("kept") == F.col("base_failed")).isEmpty()
     assert "Python" not in physical_plan(judged) and "Exchange" not in physical_plan(judged)
 

@@ -11,8 +11,10 @@ from tests.llm.corpus import ODD_TEXTS, docs_of
 
 
 def assert_as_by_hand(docs, texts: list, length: int) -> None:
-    found = [(row.text, row.kept_bytes, *map(tuple, row.removed_spans)) for row in remove_repeats(docs, length).collect()]
-    assert bag(found) == bag([(text, kept, *spans) for text, (kept, spans) in zip(texts, without_repeats(texts, length))])
+    rows = remove_repeats(docs, length).collect()
+    found = [(row.text, row.kept_bytes, *map(tuple, row.removed_spans)) for row in rows]
+    expected = [(text, kept, *spans) for text, (kept, spans) in zip(texts, without_repeats(texts, length))]
+    assert bag(found) == bag(expected)
 
 
 def test_the_query_equals_counting_every_window(spark, small_tables, small_texts):
@@ -50,7 +52,8 @@ def test_odd_rows_and_lost_tasks(spark):
         prose("also nameless", 200),
     ]
     ids = [*range(len(texts) - 4), 0, 0, None, None]
-    assert_as_by_hand(losing_first_attempts(docs_of(spark, list(zip(ids, texts)), "doc", "rank", "kept_bytes")), texts, 400)
+    docs = docs_of(spark, list(zip(ids, texts)), "doc", "rank", "kept_bytes")
+    assert_as_by_hand(losing_first_attempts(docs), texts, 400)
 
 
 def test_a_character_cut_in_two_is_replaced(spark):

@@ -36,7 +36,7 @@ def test_odd_rows(spark, byte_tokenizer, no_docs):
 
 def test_the_query_counts_every_document(spark, small_tables, small_texts, byte_tokenizer):
     counts = {doc_id: len(byte_tokenizer.encode(text)) for doc_id, text in small_texts.items()}
-    expected = [(doc_id, len(text.encode()), counts[doc_id], counts[doc_id] > 512) for doc_id, text in small_texts.items()]
+    expected = [(doc_id, len(small_texts[doc_id].encode()), count, count > 512) for doc_id, count in counts.items()]
     assert bag(queries.token_counts(spark, small_tables)) == bag(expected)
 
 

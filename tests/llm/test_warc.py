@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo, In, IsNotNull, Not, StringStartsWith
 
-from daymill.llm import queries
-from daymill.llm.inputs import CORPUS_SCHEMAS, read_corpus
+from daymill.llm import duckdb_sql, queries
+from daymill.llm.inputs import CORPUS_SCHEMAS
 from daymill.llm.warc.pages import archive_pages, list_archived_pages
 from daymill.llm.warc.records import BrokenArchive, encode_record, gzip_member
 from daymill.llm.warc.source import HTTP_RESPONSE, WarcReader, read_warc, write_warc
+from tests.compare import assert_matches_sql
 from tests.helpers import bag, breaking, losing_first_attempts, physical_plan
 from tests.llm.by_hand import prose
 
 LONG = prose("page", 5000).encode()
+IN_CHUNKS = b"2\r\ngo\r\n2\r\nne\r\n0\r\n\r\n"
 
 
 def record(kind: str, uri: str | None, block: bytes, content_type: str = HTTP_RESPONSE) -> bytes:
@@ -26,7 +28,7 @@ FOREIGN = [
     record("warcinfo", None, b"software: none\r\n", "application/warc-fields"),
     record("request", "http://a.example/", b"GET / HTTP/1.1\r\n\r\n", "application/http; msgtype=request"),
     record("response", "http://a.example/", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + LONG),
-    record("response", "http://b.example/", b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n2\r\ngo\r\n2\r\nne\r\n0\r\n\r\n"),
+    record("response", "http://b.example/", b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n" + IN_CHUNKS),
 ]
 
 
@@ -105,8 +107,9 @@ def test_odd_pages_survive_the_round_trip_and_lost_tasks(spark, tmp_path, at_eit
     rows = spark.createDataFrame(pages, CORPUS_SCHEMAS["pages"] + ", digest long")
     archive_pages(losing_first_attempts(rows), str(tmp_path))
     expected = [
-        (page_id, len(payload := (html or "").encode()), sha256(payload).hexdigest(), "revisit" if original else "response", original)
+        (page_id, len(payload), sha256(payload).hexdigest(), "revisit" if original else "response", original)
         for page_id, _, html, original in pages
+        for payload in [(html or "").encode()]
     ]
     assert bag(list_archived_pages(spark, str(tmp_path)).drop("url")) == bag(expected)
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.glob("part-*"))
@@ -126,6 +129,5 @@ def test_no_pages_give_an_empty_listing(spark, tmp_path):
     assert list_archived_pages(spark, str(tmp_path / "new")).isEmpty()
 
 
-def test_the_query_returns_every_page(spark, small_tables):
-    expected = read_corpus(spark, small_tables, "pages").select("page_id", F.octet_length("html"), F.sha2("html", 256))
-    assert bag(queries.archived_pages(spark, small_tables), "page_id", "payload_bytes", "payload_digest") == bag(expected)
+def test_the_query_matches_its_sql(spark, small_tables):
+    assert_matches_sql(queries.archived_pages(spark, small_tables), small_tables, duckdb_sql.RESPONSES_AND_REVISITS)
