@@ -117,13 +117,19 @@ class StoredTable:
             raise ValueError(f"{self.name} has the columns {columns}, not {rows.columns}")
         return rows.select(*map(quoted, columns))
 
-    def _partition_values(self) -> set[str | None]:
-        """The values of the innermost partition column, from the catalog alone."""
-        if not self.exists():
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)}").collect()
-        values = {unquote(row[0].rpartition("=")[2]) for row in listed}
-        return {None if value == _NULL_PARTITION else value for value in values}
+    def _partitions(self, clause: str = "") -> list[list[str | None]]:
+        """The values of the partitions, from the catalog alone."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)} {clause}").collect() if self.exists() else []
+        values = ([unquote(level.partition("=")[2]) for level in row[0].split("/")] for row in listed)
+        return [[None if value == _NULL_PARTITION else value for value in levels] for levels in values]
+
+    def _drop_partitions(self, partitions: Sequence[Sequence[object]]) -> None:
+        def spelled(values: Sequence[object]) -> str:
+            return ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in zip(self.partition_by, values))
+
+        if partitions:
+            listed = ", ".join(f"PARTITION ({spelled(values)})" for values in partitions)
+            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP IF EXISTS {listed}")
 
 
 class Table(StoredTable):
@@ -211,20 +217,7 @@ class NumberedTable(StoredTable):
 
     def keep_only(self, batches: range) -> None:
         """Take all other batches out of the table."""
-        if self.exists():
-            self._drop_partitions([values for values in self._partitions() if int(values[0]) not in batches])
-
-    def _partitions(self, clause: str = "") -> list[list[str]]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)} {clause}").collect()
-        return [[unquote(level.partition("=")[2]) for level in row[0].split("/")] for row in listed]
-
-    def _drop_partitions(self, partitions: list[list[str]]) -> None:
-        def spelled(values: list[str]) -> str:
-            return ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in zip(self.partition_by, values))
-
-        if partitions:
-            listed = ", ".join(f"PARTITION ({spelled(values)})" for values in partitions)
-            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP IF EXISTS {listed}")
+        self._drop_partitions([values for values in self._partitions() if int(values[0]) not in batches])
 
 
 class BatchTable(StoredTable):
@@ -238,10 +231,6 @@ class BatchTable(StoredTable):
         self.day = day
         self.partition_by = (day, "batch") if day else ("batch",)
 
-    def batches(self) -> set[str]:
-        """The labels of the stored batches."""
-        return self._partition_values()
-
     def put(self, rows: DataFrame, batch: str) -> None:
         """Write one batch. Without a day column, rows keep their order within each task."""
         labelled = rows.withColumn("batch", F.lit(batch))
@@ -266,7 +255,7 @@ class DayTable(StoredTable):
 
     def days(self) -> set[date | None]:
         """The days that hold rows."""
-        return {value and date.fromisoformat(value) for value in self._partition_values()}
+        return {value and date.fromisoformat(value) for (value,) in self._partitions()}
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The rows of ``days``. No other day's files are listed or read."""
@@ -285,9 +274,8 @@ class DayTable(StoredTable):
 
     def clear(self, days: Collection[date | None]) -> None:
         """Take whole days out of the table. No other day is read or written."""
-        if stored := days and self.days().intersection(days):
-            partitions = ", ".join(f"PARTITION ({quoted(self.day)} = {sql_text(day)})" for day in stored)
-            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP IF EXISTS {partitions}")
+        if days:
+            self._drop_partitions([[day] for day in self.days().intersection(days)])
 
     def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
         """Make ``rows`` the whole content of ``days``; a day that gets no rows is emptied.
@@ -334,16 +322,18 @@ class DayTable(StoredTable):
         recorded = self.exists() and self.properties().get(_HORIZON)
         return date.fromisoformat(recorded) if recorded else date.min
 
-    def merge(self, updates: DataFrame, key: str, version: Sequence[str]) -> set[date | None]:
+    def merge(
+        self, updates: DataFrame, key: str, version: Sequence[str], within: Collection[date | None] | None = None
+    ) -> set[date | None]:
         """Leave each key of ``updates`` with one row: the newest among its stored rows and updates.
 
-        Stored keys are found by a scan of the key, version and day columns that skips the files
-        whose keys cannot match. Only the days that lose or gain a row are rewritten, and returned.
-        Merging the same rows again rewrites none.
+        Stored keys are found by a scan of the key, version and day columns, of all days or of those
+        ``within`` which they are known to lie. Only the days that lose or gain a row are rewritten,
+        and returned. Merging the same rows again rewrites none.
         """
         self.create(updates.schema)
         offered = materialize(latest_versions(updates, key, version))
-        nearby = self.read().where(scan_filter(offered, key))
+        nearby = (self.read() if within is None else self.read_days(within)).where(scan_filter(offered, key))
         stored = nearby.select(key, F.struct(*version).alias("_stored"), F.col(self.day).alias("_stored_day"))
         offers = offered.select(key, F.struct(*version).alias("_offered"))
         known = (

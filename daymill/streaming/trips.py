@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daymill.functions.days import HOUR_SECONDS, time_slot
 from daymill.operators.ordering import number_islands
-from daymill.plans.late_trips import merge_late_trips
-from daymill.plans.star_schema import FACT_KEY, dated, mean_duration, station_days
+from daymill.plans.late_trips import DELIVERY_ORDER
+from daymill.plans.star_schema import FACT_KEY, dated, mean_duration, station_days, with_trip_date
+from daymill.sources.key_days import KeyDays
 from daymill.sources.tables import DayTable
 from daymill.streaming.batches import Progress, fold_into_days
 
@@ -27,8 +28,18 @@ def maintain_fact(trips: DataFrame, progress: Progress, fact: DayTable) -> Strea
 
 
 def upsert_late_trips(late_trips: DataFrame, progress: Progress, table: DayTable) -> StreamingQuery:
-    """Keep the newest delivery of each trip. The merge compares versions, so order and replays do not matter."""
-    return progress.start(late_trips, lambda rows, _: merge_late_trips(table, rows))
+    """Keep the newest delivery of each trip. The merge compares versions, so order and replays do not matter.
+
+    A directory of the table's ids spares each batch the days that it does not concern, so the job
+    must be the table's only writer.
+    """
+    directory = KeyDays(table, "trip_id")
+
+    def upsert(rows: DataFrame, _: str) -> None:
+        deliveries = with_trip_date(rows)
+        table.merge(deliveries, "trip_id", DELIVERY_ORDER, within=directory.admit(deliveries))
+
+    return progress.start(late_trips, upsert)
 
 
 def maintain_bike_sessions(

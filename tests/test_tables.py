@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from daymill.sources.key_days import KeyDays
 from daymill.sources.tables import BatchTable, DayTable, Table, WrongDayError
 from tests.helpers import BREAKDOWN, bag, breaking, files_of, losing_first_attempts, march, physical_plan, utc
 
@@ -70,7 +71,7 @@ def test_a_batch_written_again_replaces_itself(spark, namespace, rows):
     table = BatchTable(spark, f"{namespace}.batches")
     for label, batch in [("first", STORED), ("second", STORED), ("second", STORED[:1])]:
         table.put(rows(*batch), label)
-    assert table.batches() == {"first", "second"}
+    assert bag(table.read(), "batch") == {("first",): len(STORED), ("second",): 1}
     assert bag(table.read().drop("batch")) == bag(STORED + STORED[:1])
 
 
@@ -137,6 +138,16 @@ def test_a_merge_moves_adds_and_ignores_rows_by_version(by_day, rows):
     assert by_day.merge(updates, "id", ["version"]) == set()
 
 
+def test_a_directory_names_only_the_days_of_the_offered_keys(by_day, rows, monkeypatch):
+    monkeypatch.setattr("daymill.sources.key_days.MAX_APPENDS", 2)
+    directory = KeyDays(by_day, "id")
+    for version, known in [(2, {march(2)}), (3, {march(2), march(12)}), (4, {march(13)})]:
+        updates = rows(("b", version, march(10 + version)))
+        assert directory.admit(updates) == known
+        by_day.merge(updates, "id", ["version"], within=known)
+    assert bag(by_day.read()) == bag([*STORED[:2], ("b", 4, march(14)), *STORED[3:]])
+
+
 def test_a_merge_that_stopped_before_clearing_a_day_is_finished_by_a_rerun(by_day, rows, monkeypatch):
     updates = rows(("b", 2, march(3)))
     with monkeypatch.context() as stopped:
