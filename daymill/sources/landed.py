@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -40,8 +41,8 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*", stre
 def read_all_landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``read_landed_files`` with the empty files too, which Spark lists but never scans."""
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    listed = [(path.replace(":///", ":/", 1),) for path in listing.inputFiles()]
-    empty = small_table(spark, listed, "file_path string").subtract(listing.select("_metadata.file_path"))
+    listed = pa.array([path.replace(":///", ":/", 1) for path in listing.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_path": listed})).subtract(listing.select("_metadata.file_path"))
     rows = empty.select(F.xxhash64("file_path").alias("file_id"), "file_path", F.lit("").alias("body"))
     return read_landed_files(spark, folder, pattern).unionByName(rows, allowMissingColumns=True)
 
