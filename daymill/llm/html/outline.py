@@ -28,6 +28,8 @@ _FURNITURE_WORDS = _names("""
     cookie cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """)
+# Names such as "has-sidebar" and "post-header" describe the article or a part of it, not a part beside it.
+_OF_THE_ARTICLE = ("has-", "with-", "no-", "tag-", "category-", "article-header", "entry-header", "post-header")
 # The open elements that a start tag ends, as long as they are the innermost.
 _ENDS = {
     "li": ("p", "li"),
@@ -165,8 +167,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         labels = _DIGITS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
         names = labels[0] if labels else ""
-        # "has-sidebar" and "tag-social" describe the article; they do not name a part beside it.
-        naming = (label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-", "category-")))
+        naming = (label for label in labels if not label.startswith(_OF_THE_ARTICLE))
         if tag != "main":
             words |= _FURNITURE_WORDS.intersection("-".join(naming).replace("_", "-").split("-"))
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None

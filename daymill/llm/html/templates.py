@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from daymill.llm.html.outline import CONTAINERS, ROOT, Outline
+from daymill.llm.html.outline import CONTAINERS, ROOT, Block, Outline
 
 # A part is the article's home if it holds this share of the prose around it.
 _DOMINANT_SHARE = 0.6
@@ -17,6 +17,11 @@ _DOMINANT_SHARE = 0.6
 _EMPHASIS = 10
 # If slots hold less than this share of the prose, the pages are copies, and their text is no template.
 _MIN_SLOT_SHARE = 0.1
+# A list or container with less than this share of its text outside links is a menu.
+_MENU_SHARE = 0.3
+_LISTING_TAGS = frozenset(("div", "ol", "section", "table", "ul"))
+# A text this long between the title and the article is its lead, not a byline.
+_LEAD_CHARS = 80
 
 
 class Token(NamedTuple):
@@ -119,18 +124,30 @@ def _lies_in(tag: str, token: Token, tokens: dict[int, Token]) -> bool:
     return token.tag == tag
 
 
-def _visible(tokens: dict[int, Token]) -> set[int]:
-    """The roles outside furniture. What encloses the main element, or a form around the title, is only a wrapper."""
-    around_main, around_title, visible = set(), set(), set()
+def _subtree_sums(tokens: dict[int, Token], own: Iterable[tuple[int, float]]) -> Counter:
+    """Per role, the amounts of ``own(role, amount)`` that lie in it or below it."""
+    sums = Counter()
+    for role, amount in own:
+        sums[role] += amount
     for token in reversed(tokens.values()):
-        if token.tag == "main" or token.role in around_main:
-            around_main.add(token.parent)
-        if token.tag in ("article", "h1") or token.role in around_title:
-            around_title.add(token.parent)
-    for token in tokens.values():
-        is_wrapper = token.role in around_main or token.tag == "form" and token.role in around_title
-        if (token.parent is None or token.parent in visible) and (is_wrapper or not token.is_furniture):
-            visible.add(token.role)
+        if token.role in sums:
+            sums[token.parent] += sums[token.role]
+    return sums
+
+
+def _visible(tokens: dict[int, Token]) -> set[int]:
+    """The roles outside furniture.
+
+    Whatever its name, an element is only a wrapper if it encloses the main element, or a title and
+    most of the page's prose.
+    """
+    elements = [token for token in tokens.values() if token.tag]
+    mains, titles = (_subtree_sums(tokens, [(e.role, 1) for e in elements if e.tag == tag]) for tag in ("main", "h1"))
+    prose, visible = _subtree_sums(tokens, [(e.role, e.prose) for e in elements if e.tag != "h1"]), set()
+    for role, token in tokens.items():
+        if token.parent is None or token.parent in visible:
+            if not token.is_furniture or mains[role] or titles[role] and prose[role] > _DOMINANT_SHARE * prose[ROOT]:
+                visible.add(role)
     return visible
 
 
@@ -168,13 +185,26 @@ def _article_slots(tokens: dict[int, Token], records: frozenset[int]) -> frozens
 
 
 def _article_blocks(page: Outline, tokens: dict[int, Token], slots: frozenset[int]) -> list[str]:
-    visible, inside = _visible(tokens), set()
-    for token in tokens.values():
-        if token.role in visible and (token.role in slots or token.parent in inside):
-            inside.add(token.role)
+    """The texts in ``slots``. Unless the page itself calls a slot its article, parts made of links are menus."""
+    visible, inside, menus = _visible(tokens), set(), set()
+    if any(tokens[role].tag != "article" for role in slots & tokens.keys()):
+        surplus = ((block.parent, block.prose - _MENU_SHARE * len(block.text)) for block in page.blocks)
+        menus = {role for role, amount in _subtree_sums(tokens, surplus).items() if amount < 0}
+    for role, token in tokens.items():
+        is_menu = role in menus and token.tag in _LISTING_TAGS
+        if role in visible and (role in slots or token.parent in inside and not is_menu):
+            inside.add(role)
     places = [place for place, block in enumerate(page.blocks) if block.role in inside]
-    if places and not any(tokens[role].tag == "h1" for role in inside):
-        above = enumerate(page.blocks[: places[0]])
-        headings = [at for at, block in above if tokens[block.parent].tag == "h1" and block.role in visible]
-        places[:0] = [at for at in headings if page.blocks[at].prose][-1:]
-    return [page.blocks[place].text for place in places]
+    has_title = not places or any(tokens[role].tag == "h1" for role in inside)
+    above = [] if has_title else [block for block in page.blocks[: places[0]] if block.role in visible and block.prose]
+    return _title_and_lead(above, tokens) + [page.blocks[place].text for place in places]
+
+
+def _title_and_lead(above: list[Block], tokens: dict[int, Token]) -> list[str]:
+    """The last title above a slot, and the long texts that follow it in the same container."""
+    titles = [place for place, block in enumerate(above) if tokens[block.parent].tag == "h1"]
+    if not titles:
+        return []
+    title, *rest = above[titles[-1] :]
+    beside = (block for block in rest if tokens[block.parent].parent == tokens[title.parent].parent != ROOT)
+    return [title.text, *(block.text for block in beside if block.prose >= _LEAD_CHARS)]

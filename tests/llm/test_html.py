@@ -15,6 +15,8 @@ from daymill.llm.inputs import CORPUS_SCHEMAS, read_corpus
 from tests.helpers import bag
 from tests.llm.by_hand import prose
 
+LONG = prose("long", 100)
+
 
 def alone(html: str) -> str:
     return main_text(outline(html), Template())
@@ -69,6 +71,9 @@ def two_layout_site(number: int) -> tuple[str, list[str]]:
         ("<article>x<ul><li>1<li>2</ul>", "x\n\n1\n\n2"),
         ("<main><p>x</main><section id=comments><article><p>a much longer remark</article></section>", "x"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>x<p style='display: none'>y</div></form>", "T\n\nx"),
+        ("<div class=layout-sidebar><div class=post-header><h1>T</h1></div><p>x</div>", "T\n\nx"),
+        ("<div><a href=/>Home page</a> | <a href=/n>All news</a></div><p><a href=/x>x</a><p>y", "x\n\ny"),
+        (f"<div><h1>T</h1><div id=a>by me</div><div id=b>{'y' * 80}</div><div>{LONG}", f"T\n\n{'y' * 80}\n\n{LONG}"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
