@@ -24,6 +24,7 @@ MIN_SCORE = math.log(0.6)
 _SYMBOL = r"[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, apart from the words they cling to.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_PAIR_MULTIPLIER = 40_503
 
 
 def fit_log_ratios(
@@ -46,7 +47,12 @@ def fit_log_ratios(
     ids = trusted.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_trusted)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = texts.join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "id", "left")
-    grams = marked.select("trusted", F.explode(_gram_buckets(F.col("text"), buckets)).alias("bucket"))
+    tokens = marked.select("trusted", F.explode(F.array(_tokens(F.col("text")))).alias("token"))
+    later = F.slice("token", 2, F.size("token")).alias("next")
+    pairs = tokens.select("trusted", F.inline(F.arrays_zip("token", later)))
+    unigram, following = (_unigram(F.col(name), buckets) for name in ("token", "next"))
+    bigram = F.when(F.col("next").isNotNull(), _bigram(unigram, following, buckets))
+    grams = pairs.select("trusted", F.explode(F.array(unigram, bigram)).alias("bucket")).dropna(subset="bucket")
     counts = grams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
     trusted_share = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
     ratios = [0.0] * buckets
@@ -102,24 +108,31 @@ def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def _gram_buckets(text: Column, buckets: int) -> Column:
-    def grams(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))
-        later = F.slice(tokens, 2, F.size(tokens))
-        bigrams = F.transform(later, lambda token, before: F.pmod(F.hash(tokens[before], token), F.lit(buckets)))
-        return F.concat(unigrams, bigrams)
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
 
-    return let(F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0), grams)
+
+def _unigram(token: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(buckets))
+
+
+def _bigram(first: Column, second: Column, buckets: int) -> Column:
+    """The bucket of a pair, from the buckets of its tokens, so that each token is hashed once."""
+    return (first * _PAIR_MULTIPLIER + second) % buckets
 
 
 def _score(text: Column, log_ratios: Sequence[float]) -> Column:
-    ratios = array_literal(log_ratios, T.DoubleType())
+    ratios, buckets = array_literal(log_ratios, T.DoubleType()), len(log_ratios)
+
+    def mean(unigrams: Column) -> Column:
+        def both_ratios(unigram: Column, before: Column) -> Column:
+            return ratios[unigram] + ratios[_bigram(unigrams[before], unigram, buckets)]
 
-    def mean(grams: Column) -> Column:
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, bucket: so_far + ratios[bucket])
-        return total / F.greatest(F.size(grams), F.lit(1))
+        later = F.transform(F.slice(unigrams, 2, F.size(unigrams)), both_ratios)
+        total = F.aggregate(later, ratios[unigrams[0]], lambda so_far, more: so_far + more)
+        return F.when(F.size(unigrams) > 0, total / (2 * F.size(unigrams) - 1)).otherwise(0.0)
 
-    return let(_gram_buckets(text, len(log_ratios)), mean)
+    return let(F.transform(_tokens(text), lambda token: _unigram(token, buckets)), mean)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -130,7 +143,8 @@ def _repeated_lines(text: Column) -> Column:
 def _repeated_words(found: Column) -> Column:
     """Sorting brings equal windows together, so even a very long text takes n log n steps."""
     last_words = F.slice(found, REPEAT_WINDOW, F.size(found))
-    windows = F.transform(last_words, lambda last, i: F.xxhash64(*(found[i + k] for k in range(REPEAT_WINDOW - 1)), last))
+    others = range(REPEAT_WINDOW - 1)
+    windows = F.transform(last_words, lambda last, i: F.xxhash64(*(found[i + step] for step in others), last))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
