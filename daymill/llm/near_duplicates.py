@@ -7,7 +7,8 @@ number of tables.
 
 Candidates never become rows of pairs. Documents with equal sets are first reduced to one. Buckets that
 overlap are gathered in neighbourhoods, whose texts are compared inside tasks of bounded size, and each
-task returns only a forest that spans the links it confirmed.
+task returns only a forest that spans the links it confirmed. Counts per key are stored before they are
+joined back, because adaptive execution splits a hot key only if both sides of the join are plain shuffles.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymill.llm.ragged import Ragged, offsets_of, portions, scramble
+from daymill.llm.ragged import Ragged, portions, scramble, stacked
 from daymill.llm.shingles import collection_keys, shingle_sets, similar_groups
 from daymill.operators.graph import connected_components
 from daymill.session import materialize, store, unique_name
@@ -91,7 +92,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, method, id_col, text_col)
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
     kept = docs.where(F.col(id_col).isNotNull()).join(dropped, F.col(id_col) == F.col(dropped_id), "left_anti")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(id_col).orderBy(F.asc_nulls_last(text_col))))
+    same_id = Window.partitionBy(id_col).orderBy(F.asc_nulls_last(text_col))
+    numbered = kept.withColumn(place, F.row_number().over(same_id))
     return numbered.where(F.col(place) == 1).drop(place).union(docs.where(F.col(id_col).isNull()))
 
 
@@ -117,7 +119,7 @@ def _table_entries(sets: DataFrame) -> DataFrame:
     A key that no other set has cannot be half of a shared bucket, so it is left out before pairing.
     """
     keys = sets.select("node", "n_shingles", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().where(F.col("count") > 1)
+    shared = materialize(keys.groupBy("key").count().where(F.col("count") > 1))
     useful = keys.join(shared, "key", "left_semi").groupBy("node", "n_shingles")
     listed = useful.agg(F.sort_array(F.collect_set("key")).alias("keys"))
     halves = listed.select("*", F.posexplode("keys").alias("place", "first"))
@@ -133,10 +135,10 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     """
     entries = store(entries, "entries")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    led = entries.join(buckets.where(F.col("members") > 1), "bucket").select("leader", "node", "n_shingles")
-    led = store(led.distinct(), "leaders")
+    led = entries.join(materialize(buckets.where(F.col("members") > 1)), "bucket")
+    led = store(led.select("leader", "node", "n_shingles").distinct(), "leaders")
     hubs = led.groupBy("node").agg(F.min("leader").alias("hub")).withColumnRenamed("node", "leader")
-    return materialize(led.join(hubs, "leader").select("hub", "node", "n_shingles").distinct())
+    return materialize(led.join(materialize(hubs), "leader").select("hub", "node", "n_shingles").distinct())
 
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -168,7 +170,7 @@ def _tiles_across_blocks(members: DataFrame, links: DataFrame, method: MinHash)
         _block_count(method, ~inner).alias("outer_blocks"), _block_count(method, inner).alias("inner_blocks")
     )
     outer_blocks, inner_blocks, spot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
-    placed = marked.join(sizes.where(outer_blocks > 0), "hub").select(
+    placed = marked.join(materialize(sizes.where(outer_blocks > 0)), "hub").select(
         "hub",
         "node",
         F.when(inner, outer_blocks + F.pmod(spot, inner_blocks)).otherwise(F.pmod(spot, outer_blocks)).alias("own"),
@@ -198,9 +200,8 @@ def _compare_tiles(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataF
             for chunk in tile["text"].chunks
             for _, texts in portions(chunk, _TEXT_BYTES)
         ]
-        lengths = np.concatenate([part.lengths for part in parts])
         hub_first = np.lexsort([nodes, nodes != hubs])
-        sets = Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths)).take(hub_first)
+        sets = stacked(parts, np.uint64).take(hub_first)
         nodes = nodes[hub_first]
         roots = nodes[similar_groups(sets, threshold)]
         return pa.table({"hub": hubs, "a": nodes, "b": roots}).filter(nodes != roots)
