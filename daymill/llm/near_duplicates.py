@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from daymill.llm.ragged import Ragged, portions, scramble, stacked
 from daymill.llm.shingles import collection_keys, shingle_sets, similar_groups
 from daymill.operators.graph import connected_components
+from daymill.operators.ordering import top_k
 from daymill.session import materialize, store, unique_name
 
 _SET = ["set_high", "set_low"]
@@ -36,7 +37,8 @@ class MinHash:
 
     The defaults make 276 tables with keys of 8 values from 96 MinHash values instead of 2,208, and
     miss a pair at exactly 0.8 about once in 17,000. A block of a neighbourhood holds about
-    ``block_docs`` documents or ``block_shingles`` shingles, whichever is reached first.
+    ``block_docs`` documents or ``block_shingles`` shingles, whichever is reached first, and the
+    neighbourhood's ``witnesses``. These three affect only the work, not which candidates are confirmed.
     """
 
     shingle_words: int = 5
@@ -45,6 +47,11 @@ class MinHash:
     hashes_per_collection: int = 4
     block_docs: int = 1000
     block_shingles: int = 1_000_000
+    witnesses: int = 32
+
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def miss_probability(self, similarity: float) -> float:
         """The chance that two sets this similar agree in fewer than two collections, and so in no table."""
@@ -144,28 +151,54 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 def _confirmed_links(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what the similar pairs within neighbourhoods connect.
 
-    A large neighbourhood is cut into blocks that each get a copy of its hub. That connects a group
-    of copies in linear time. Only the members left outside the hub's component then meet the other blocks.
+    A large neighbourhood is cut into blocks, and a few of its members go to every block as witnesses.
+    That connects any large group of copies in linear time. Blocks then meet only for the members
+    that are outside the largest group and could still have a partner.
     """
     texts = store(texts.join(members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi"), "candidates")
     sizes = materialize(members.groupBy("hub").agg(_block_count(method).alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    dealt = members.where(F.col("node") != F.col("hub")).join(sizes, "hub").select("hub", "node", block.alias("tile"))
-    hubs = sizes.select("hub", F.col("hub").alias("node"), F.explode(_below("blocks")).alias("tile"))
-    links = _compare_tiles(dealt.union(hubs), texts, method)
+    sized = members.join(sizes, "hub")
+    dealt = sized.select("hub", "node", F.pmod(F.xxhash64("node"), "blocks").alias("tile"))
+    if sizes.where(F.col("blocks") > 1).isEmpty():
+        return _compare_tiles(dealt, texts, method)
+
+    cut = materialize(sized.where(F.col("blocks") > 1))
+    witnesses = top_k(cut, ["hub"], [F.hash("node"), "node"], method.witnesses, "place")
+    everywhere = witnesses.select("hub", "node", F.explode(_below("blocks")))
+    links = _compare_tiles(dealt.union(everywhere).distinct(), texts, method)
+    hopeful = cut.join(_loners(cut, texts, method), ["hub", "node", "n_shingles"], "left_anti")
+    return links.union(_compare_tiles(_tiles_across_blocks(hopeful, links, method), texts, method))
+
+
+def _loners(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members with so many shingles that no other member has that they are similar to none.
 
-    cut = sizes.where(F.col("blocks") > 1)
-    if not cut.isEmpty():
-        across = _tiles_across_blocks(members.join(cut, "hub", "left_semi"), links, method)
-        links = links.union(_compare_tiles(across, texts, method))
-    return links.select("a", "b")
+    These are the documents that met only because they quote the same passage.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, some in portions(batch["text"], _TEXT_BYTES):
+                sets = shingle_sets(some, method.shingle_words)
+                owners = batch.select(["hub", "node"])[rows].append_column("n_shingles", pa.array(sets.lengths))
+                yield owners.take(sets.owners()).append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+    with_texts = members.select("hub", "node").join(texts, "node")
+    held = with_texts.mapInArrow(shingles, "hub long, node long, n_shingles long, shingle long")
+    holders = held.groupBy("hub", "shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles")
+    )
+    unshared = holders.where(F.col("holders") == 1).groupBy("hub", "node", "n_shingles").count()
+    size, least = F.col("n_shingles"), method.exact_threshold
+    return unshared.where((size - F.col("count")) * least.denominator < size * least.numerator)
 
 
 def _tiles_across_blocks(members: DataFrame, links: DataFrame, method: MinHash) -> DataFrame:
-    """Tiles in which each block of members that are not linked to their hub meets every block of that hub."""
-    reached = links.where(F.col("b") == F.col("hub")).select("hub", F.col("a").alias("node"), F.lit(True).alias("inner"))
-    inner = F.col("inner").isNotNull()
-    marked = materialize(members.join(reached.distinct(), ["hub", "node"], "left"))
+    """Tiles in which each block of members outside their hub's largest component meets every block of that hub."""
+    grouped = materialize(connected_components(members, links))
+    counts = grouped.groupBy("hub", "component").count()
+    largest = materialize(counts.groupBy("hub").agg(F.max(F.struct("count", "component")).alias("largest")))
+    marked, inner = materialize(grouped.join(largest, "hub")), F.col("component") == F.col("largest.component")
     sizes = marked.groupBy("hub").agg(
         _block_count(method, ~inner).alias("outer_blocks"), _block_count(method, inner).alias("inner_blocks")
     )
@@ -190,21 +223,17 @@ def _below(count: Column | str) -> Column:
 
 
 def _compare_tiles(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """``(hub, a, b)``: within its tile, ``a`` is connected to ``b``, which is the hub wherever it can be."""
-    threshold = Fraction(method.threshold).limit_denominator(1_000_000)
+    """Links ``(a, b)`` from each node to the lowest that it is connected to within its tile."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        hubs, nodes = tile["hub"].to_numpy(), tile["node"].to_numpy()
+        tile = tile.sort_by("node")
         parts = [
-            shingle_sets(texts, method.shingle_words)
+            shingle_sets(some, method.shingle_words)
             for chunk in tile["text"].chunks
-            for _, texts in portions(chunk, _TEXT_BYTES)
+            for _, some in portions(chunk, _TEXT_BYTES)
         ]
-        hub_first = np.lexsort([nodes, nodes != hubs])
-        sets = stacked(parts, np.uint64).take(hub_first)
-        nodes = nodes[hub_first]
-        roots = nodes[similar_groups(sets, threshold)]
-        return pa.table({"hub": hubs, "a": nodes, "b": roots}).filter(nodes != roots)
-
-    compared = tiles.join(texts, "node").groupBy("hub", "tile").applyInArrow(compare, "hub long, a long, b long")
-    return store(compared, "links")
+        nodes = tile["node"].to_numpy()
+        lowest = nodes[similar_groups(stacked(parts, np.uint64), method.exact_threshold)]
+        return pa.table({"a": nodes, "b": lowest}).filter(nodes != lowest)
+
+    return store(tiles.join(texts, "node").groupBy("hub", "tile").applyInArrow(compare, "a long, b long"), "links")

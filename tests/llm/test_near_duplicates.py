@@ -6,10 +6,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daymill.llm import queries
+from daymill.llm import duckdb_sql, queries
 from daymill.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from daymill.llm.ragged import text_bytes
 from daymill.llm.shingles import collection_keys, shingle_sets, similar_groups
+from tests.compare import assert_matches_sql
 from tests.helpers import bag
 from tests.llm.by_hand import near_duplicate_components, prose, shingles
 from tests.llm.corpus import ODD_TEXTS, docs_of
@@ -51,8 +52,8 @@ def test_collections_agree_as_often_as_the_theory_says():
     assert np.count_nonzero(agreeing < 2) <= 1 and MinHash().miss_probability(0.8) < 1e-4
 
 
-def test_the_query_equals_comparing_all_pairs(spark, small_tables, small_texts):
-    assert_as_by_hand(queries.near_duplicates(spark, small_tables), small_texts, 2)
+def test_the_query_equals_comparing_all_pairs(spark, tables):
+    assert_matches_sql(queries.near_duplicates(spark, tables), tables, duckdb_sql.NEAR_DUPLICATE_COMPONENTS)
 
 
 def test_groups_cut_into_blocks_lose_no_link(spark, as_if_huge):
@@ -71,7 +72,8 @@ def test_groups_cut_into_blocks_lose_no_link(spark, as_if_huge):
         *ODD_TEXTS * 2,
     ]
     random.Random(0).shuffle(texts)
-    result = near_duplicate_groups(docs_of(spark, texts, "node", "kept"), MinHash(shingle_words=2, block_docs=7))
+    method = MinHash(shingle_words=2, block_docs=7, witnesses=2)
+    result = near_duplicate_groups(docs_of(spark, texts, "node", "kept"), method)
     assert_as_by_hand(result, dict(enumerate(texts)), 2)
 
 
