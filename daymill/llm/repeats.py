@@ -54,16 +54,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id"
     texts = docs.select(*identity, data).toDF(*_DOC, "data").where(F.length("data") >= min_bytes)
 
     tied = _tied_suffixes(texts.mapInArrow(partial(_first_ranks, sampling), _SUFFIXES))
-    per_doc = tied.groupBy(*_DOC).agg(F.collect_list(F.struct("at", *_CLASS, "members")).alias("tied"))
+    per_doc = tied.groupBy(*_DOC).agg(F.collect_set(F.struct("at", *_CLASS, "members")).alias("tied"))
     fringes = texts.join(per_doc.hint("shuffle_hash"), _DOC).mapInArrow(partial(_fringes, sampling), _FRINGES)
-    spans = _repeated_spans(store(fringes, "fringes"), min_bytes)
+    spans = store(_repeated_spans(store(fringes, "fringes"), min_bytes), "spans")
 
     doc, version, found = (unique_name(name) for name in (*_DOC, "spans"))
     listed = spans.groupBy(*_DOC).agg(F.sort_array(F.collect_set(F.struct("start", "end")))).toDF(doc, version, found)
     keyed = docs.withColumns(dict(zip([doc, version], identity)))
     cut = keyed.join(listed.hint("shuffle_hash"), [doc, version], "left").withColumn(found, _cut(data, F.col(found)))
     kept = F.col(found)["kept"]
-    added = {"removed_spans": F.col(found)["spans"], "kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))}
+    as_text = F.make_valid_utf8(kept.cast("string"))
+    added = {"removed_spans": F.col(found)["spans"], "kept_bytes": kept, "kept_text": as_text}
     return cut.withColumns(added).drop(doc, version, found)
 
 
@@ -90,7 +91,7 @@ def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
     """
     common = suffixes.groupBy("rank").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     tied = suffixes.join(store(common, "ranks").hint("shuffle_hash"), "rank")
-    ranked = store(tied.groupBy(tied.columns).agg(F.count("*").alias("copies")), "suffixes")
+    ranked = store(tied.withColumn("copies", F.lit(1).cast("long")), "suffixes")
     longest = ranked.agg(F.max("phrases")).first()[0] or 1
     finished = []
     for depth in (1 << step for step in range(longest.bit_length())):
@@ -102,6 +103,9 @@ def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
 
 def _doubled(ranked: DataFrame, offset: int) -> DataFrame:
     """From ranks that cover ``offset`` phrases, those that cover twice as many and are still not unique."""
+    if offset == 1:
+        # Repeated rows must be one text before suffixes are paired by their distance in it.
+        ranked = ranked.repartition(*_DOC).groupBy(ranked.drop("copies").columns).agg(F.count("*").alias("copies"))
     in_text = Window.partitionBy(*_DOC).orderBy("at")
     # A gap means that a suffix on the way was unique, and then so is this one.
     unbroken = F.lead("at", offset).over(in_text) == F.col("at") + offset
@@ -200,7 +204,8 @@ def _crowded_spans(fringes: DataFrame, length: int) -> DataFrame:
     windows = store(windows.select(*variant, "window", "count", name), "windows")
     common = windows.groupBy(*_CLASS, "name").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
     repeated = windows.join(common, [*_CLASS, "name"], "left_semi")
-    ranges = store(repeated.groupBy(*variant).agg(F.min("window").alias("low"), F.max("window").alias("high")), "ranges")
+    ends = F.min("window").alias("low"), F.max("window").alias("high")
+    ranges = store(repeated.groupBy(*variant).agg(*ends), "ranges")
     start, end = F.col("first") + F.col("low"), F.col("first") + F.col("high") + length
     return fringes.join(ranges, variant).select(*_DOC, start.alias("start"), end.alias("end"))
 
@@ -220,6 +225,7 @@ def _cut(data: Column, spans: Column) -> Column:
             edges, text = [0, *(edge for run in runs for edge in run), None], text.as_py()
             kept.append(b"".join(text[start:end] for start, end in batched(edges, 2)))
             all_runs.append(runs)
-        return pa.StructArray.from_arrays([pa.array(all_runs, _SPAN_LIST), pa.array(kept, pa.binary())], ["spans", "kept"])
+        columns = [pa.array(all_runs, _SPAN_LIST), pa.array(kept, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["spans", "kept"])
 
     return cut(data, spans)
