@@ -68,6 +68,18 @@ class Sampling:
             names = scramble(names + words[starts + offset] + ODD_MULTIPLIER)
         return names.view(np.int64)
 
+    def periodic_runs(self, data: np.ndarray, anchors: Anchors) -> np.ndarray:
+        """The first and last anchor of each stretch, three windows long or more, in which all phrases are equal.
+
+        The text there repeats one short unit, like a ruler of dashes, and has an anchor in every unit.
+        """
+        start, text = anchors.start, anchors.text
+        evenly = np.flatnonzero((np.diff(start, 2) == 0) & (text[2:] == text[:-2]))
+        as_next = np.zeros(len(start) + 1, bool)
+        as_next[evenly] = self.phrase_names(data, start[evenly]) == self.phrase_names(data, start[evenly + 1])
+        runs = np.flatnonzero(np.diff(as_next, prepend=False)).reshape(-1, 2)
+        return runs[start[runs[:, 1]] - start[runs[:, 0]] >= 3 * self.length]
+
     def _minimizers(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which the choice changes, and what is chosen from there on. The leftmost wins ties."""
         firsts, choices, previous = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], -1

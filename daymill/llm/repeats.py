@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from daymill.llm.anchors import Sampling
-from daymill.llm.ragged import portions
+from daymill.llm.anchors import Anchors, Sampling
+from daymill.llm.ragged import Ragged, portions
 from daymill.llm.words import or_empty
 from daymill.session import limit, store, unique_name
 
@@ -34,7 +35,17 @@ _TEXT_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
 
 _SUFFIXES = "doc long, version int, at int, phrases int, rank long"
-_FRINGES = "doc long, version int, depth int, rank long, members long, first int, windows int, lead int, fringe binary"
+_FRINGES = pa.schema(
+    {
+        "doc": pa.int64(),
+        "version": pa.int32(),
+        "depth": pa.int32(),
+        "rank": pa.int64(),
+        "members": pa.int64(),
+        **dict.fromkeys(("first", "windows", "lead"), pa.int32()),
+        "fringe": pa.binary(),
+    }
+)
 _SPANS = pa.schema({"doc": pa.int64(), "version": pa.int32(), "start": pa.int32(), "end": pa.int32()})
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -55,7 +66,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id"
 
     tied = _tied_suffixes(texts.mapInArrow(partial(_first_ranks, sampling), _SUFFIXES))
     per_doc = tied.groupBy(*_DOC).agg(F.collect_set(F.struct("at", *_CLASS, "members")).alias("tied"))
-    fringes = texts.join(per_doc.hint("shuffle_hash"), _DOC).mapInArrow(partial(_fringes, sampling), _FRINGES)
+    with_tied = texts.join(per_doc.hint("shuffle_hash"), _DOC)
+    fringes = with_tied.mapInArrow(partial(_fringes, sampling), from_arrow_schema(_FRINGES))
     spans = store(_repeated_spans(store(fringes, "fringes"), min_bytes), "spans")
 
     doc, version, found = (unique_name(name) for name in (*_DOC, "spans"))
@@ -73,6 +85,11 @@ def _first_ranks(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Itera
         for rows, texts in portions(batch["data"], _TEXT_BYTES):
             anchors = sampling.anchors(texts)
             at = np.arange(len(anchors.text)) - np.searchsorted(anchors.text, anchors.text)
+            # The inside of a periodic stretch holds no window that its two ends do not.
+            is_needed = np.ones(len(at), bool)
+            for begin, end in anchors.start[sampling.periodic_runs(texts.values, anchors)]:
+                inside = np.searchsorted(anchors.start, [begin + 2 * sampling.length, end - sampling.length])
+                is_needed[slice(*inside)] = False
             yield pa.record_batch(
                 {
                     **{name: batch[name][rows].take(anchors.text) for name in _DOC},
@@ -80,7 +97,7 @@ def _first_ranks(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Itera
                     "phrases": anchors.phrases.astype(np.int32),
                     "rank": sampling.phrase_names(texts.values, anchors.start),
                 }
-            )
+            ).filter(is_needed)
 
 
 def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
@@ -120,32 +137,45 @@ def _doubled(ranked: DataFrame, offset: int) -> DataFrame:
 
 
 def _fringes(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each tied suffix, the bytes of its windows without the middle that its rank stands for.
-
-    The windows start at ``first`` and after; the first one has ``lead`` bytes before the middle.
-    """
     for batch in batches:
         for rows, texts in portions(batch["data"], _TEXT_BYTES):
-            anchors, data, listed = sampling.anchors(texts), texts.values.tobytes(), batch["tied"][rows]
+            docs, anchors, listed = batch.select(_DOC)[rows], sampling.anchors(texts), batch["tied"][rows]
+            yield _periodic_windows(sampling, docs, texts, anchors)
             tied, text = listed.flatten(), np.repeat(np.arange(len(listed)), listed.value_lengths())
             index = np.searchsorted(anchors.text, text) + tied.field("at").to_numpy()
             with_windows = np.flatnonzero(anchors.windows[index])
             for begin in range(0, len(with_windows), _BATCH_ROWS):
                 some = with_windows[begin : begin + _BATCH_ROWS]
-                suffixes, own = tied.take(some), index[some]
-                first, start, windows = anchors.first_window[own], anchors.start[own], anchors.windows[own]
-                middle_end = anchors.start[own + suffixes.field("depth").to_numpy() - 1] + sampling.phrase_bytes
-                edges = np.column_stack([first, start, middle_end, first + windows - 1 + sampling.length]).tolist()
-                yield pa.record_batch(
-                    {
-                        **{name: batch[name][rows].take(text[some]) for name in _DOC},
-                        **{name: suffixes.field(name) for name in (*_CLASS, "members")},
-                        "first": (first - texts.offsets[text[some]]).astype(np.int32),
-                        "windows": windows.astype(np.int32),
-                        "lead": (start - first).astype(np.int32),
-                        "fringe": pa.array([data[a:b] + data[c:d] for a, b, c, d in edges], pa.binary()),
-                    }
-                )
+                yield _tied_windows(sampling, docs, texts, anchors, tied.take(some), index[some])
+
+
+def _tied_windows(
+    sampling: Sampling, docs: pa.RecordBatch, texts: Ragged, anchors: Anchors, tied: pa.Array, index: np.ndarray
+) -> pa.RecordBatch:
+    """For each tied suffix, the bytes of its windows without the middle that its rank stands for.
+
+    The windows start at ``first`` and after; the first one has ``lead`` bytes before the middle.
+    """
+    text, start, first, windows, _ = (column[index] for column in anchors)
+    middle_end = anchors.start[index + tied.field("depth").to_numpy() - 1] + sampling.phrase_bytes
+    edges = np.column_stack([first, start, middle_end, first + windows - 1 + sampling.length]).tolist()
+    data = memoryview(texts.values)
+    fringes = pa.array([b"".join((data[a:b], data[c:d])) for a, b, c, d in edges], pa.binary())
+    ranks = map(tied.field, (*_CLASS, "members"))
+    columns = [*docs.take(text).columns, *ranks, first - texts.offsets[text], windows, start - first, fringes]
+    return pa.record_batch(columns, _FRINGES.names).cast(_FRINGES)
+
+
+def _periodic_windows(sampling: Sampling, docs: pa.RecordBatch, texts: Ragged, anchors: Anchors) -> pa.RecordBatch:
+    """A periodic stretch repeats itself and needs no comparison, so it is listed as windows without a rank."""
+    runs = sampling.periodic_runs(texts.values, anchors)
+    text, (begin, end) = anchors.text[runs[:, 0]], anchors.start[runs].T
+    known = {
+        **dict(zip(_DOC, docs.take(text).columns)),
+        "first": begin - texts.offsets[text],
+        "windows": end + sampling.phrase_bytes - begin - sampling.length + 1,
+    }
+    return pa.record_batch(dict.fromkeys(_FRINGES.names, pa.nulls(len(runs))) | known).cast(_FRINGES)
 
 
 def _repeated_spans(fringes: DataFrame, length: int) -> DataFrame:
@@ -153,7 +183,9 @@ def _repeated_spans(fringes: DataFrame, length: int) -> DataFrame:
     is_crowded = F.col("members") > limit(fringes.sparkSession, "hotKeyRows")
     usual = fringes.where(~is_crowded).select(*_CLASS, "lead", "windows", "fringe", *_DOC, "first")
     by_class = usual.repartition(*_CLASS).sortWithinPartitions("rank", "depth")
-    spans = by_class.mapInArrow(partial(_compare_classes, length), "doc long, version int, start int, end int")
+    spans = by_class.mapInArrow(partial(_compare_classes, length), from_arrow_schema(_SPANS))
+    periodic = fringes.where(F.col("rank").isNull())
+    spans = spans.union(periodic.select(*_DOC, "first", F.col("first") + F.col("windows") - 1 + length))
     crowded = fringes.where(is_crowded)
     return spans if crowded.isEmpty() else spans.union(_crowded_spans(crowded, length))
 
@@ -221,7 +253,10 @@ def _cut(data: Column, spans: Column) -> Column:
         for text, count in zip(texts, listed.value_lengths().fill_null(0).to_pylist()):
             runs = []
             for _, (start, end) in zip(range(count), pending):
-                runs.append((runs.pop()[0] if runs and start <= runs[-1][1] else start, end))
+                if runs and start <= runs[-1][1]:
+                    runs[-1] = (runs[-1][0], max(runs[-1][1], end))
+                else:
+                    runs.append((start, end))
             edges, text = [0, *(edge for run in runs for edge in run), None], text.as_py()
             kept.append(b"".join(text[start:end] for start, end in batched(edges, 2)))
             all_runs.append(runs)

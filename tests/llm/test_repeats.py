@@ -34,7 +34,10 @@ def test_overlapping_excerpts_near_the_threshold(spark, at_either_scale):
 
     spliced = ["".join(excerpt() for _ in range(chance.randrange(5))) for _ in range(150)]
     monotonous = ["".join(chance.choices("ab", [12, 1], k=chance.randrange(200))) for _ in range(40)]
-    texts = [*spliced, *monotonous, "x" * 48, "y" * 49, "abc" * 17]
+    units = [prose(unit, 4)[: 1 + unit % 12].upper() for unit in range(40)]
+    lengths = [lambda: chance.randrange(100, 400), lambda: chance.randrange(44, 56)]
+    periodic = [excerpt() + (unit * 500)[chance.randrange(9) :][: n()] + excerpt() for unit in units for n in lengths]
+    texts = [*spliced, *monotonous, *periodic, *(text[-110:] for text in periodic[::8]), "x" * 48, "y" * 49, "abc" * 17]
     assert_as_by_hand(docs_of(spark, texts), texts, 48)
 
 
