@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from daymill.llm.ragged import Ragged, portions, scramble, stacked
 from daymill.llm.shingles import collection_keys, shingle_sets, similar_groups
 from daymill.operators.graph import connected_components
-from daymill.operators.ordering import top_k
 from daymill.session import materialize, store, unique_name
 
 _SET = ["set_high", "set_low"]
@@ -37,8 +36,8 @@ class MinHash:
 
     The defaults make 276 tables with keys of 8 values from 96 MinHash values instead of 2,208, and
     miss a pair at exactly 0.8 about once in 17,000. A block of a neighbourhood holds about
-    ``block_docs`` documents or ``block_shingles`` shingles, whichever is reached first, and the
-    neighbourhood's ``witnesses``. These three affect only the work, not which candidates are confirmed.
+    ``block_docs`` documents or ``block_shingles`` shingles, whichever is reached first, and about
+    ``witnesses`` members that all blocks get. These three affect the work, not which candidates are confirmed.
     """
 
     shingle_words: int = 5
@@ -156,14 +155,14 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, method: MinHash) -> D
     that are outside the largest group and could still have a partner.
     """
     texts = store(texts.join(members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi"), "candidates")
-    sizes = materialize(members.groupBy("hub").agg(_block_count(method).alias("blocks")))
+    sizes = materialize(members.groupBy("hub").agg(_block_count(method).alias("blocks"), F.count("*").alias("members")))
     sized = members.join(sizes, "hub")
     dealt = sized.select("hub", "node", F.pmod(F.xxhash64("node"), "blocks").alias("tile"))
     if sizes.where(F.col("blocks") > 1).isEmpty():
         return _compare_tiles(dealt, texts, method)
 
     cut = materialize(sized.where(F.col("blocks") > 1))
-    witnesses = top_k(cut, ["hub"], [F.hash("node"), "node"], method.witnesses, "place")
+    witnesses = cut.where(F.pmod(F.xxhash64("hub", "node"), "members") < method.witnesses)
     everywhere = witnesses.select("hub", "node", F.explode(_below("blocks")))
     links = _compare_tiles(dealt.union(everywhere).distinct(), texts, method)
     hopeful = cut.join(_loners(cut, texts, method), ["hub", "node", "n_shingles"], "left_anti")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.functions.days import calendar
-from daymill.operators.joins import lookup_join
-from daymill.plans.star_schema import dated, with_trip_date
+from daymill.plans.star_schema import FACT_KEY, dated, with_trip_date
 from daymill.session import materialize
 
 DURATION_TOLERANCE_SEC = 2
@@ -18,22 +17,31 @@ def daily_faults(trips: DataFrame, stations: DataFrame) -> DataFrame:
     duration = F.col("duration_sec")
     elapsed_micros = F.unix_micros("end_date") - F.unix_micros("start_date")
     disagreement = F.abs(duration.cast("decimal(19,0)") * 1_000_000 - elapsed_micros)
-    no_station = F.col("start_station_id").isNull()
-    faults = {
-        "null_station": no_station,
-        "unknown_station": ~no_station & F.col("known").isNull(),
+    duration_faults = {
         "null_duration": duration.isNull(),
         "nonpositive_duration": duration <= 0,
         "duration_mismatch": disagreement > DURATION_TOLERANCE_SEC * 1_000_000,
     }
-    known = stations.select(F.col("station_id").alias("start_station_id"), F.lit(True).alias("known")).distinct()
+    # One scan gives both each day's distinct ids and its totals per station.
+    by_id, by_station = ["trip_date", "trip_id"], list(FACT_KEY)
+    counts = {"rows": F.count("*"), **{name: F.count_if(fault) for name, fault in duration_faults.items()}}
+    groups = (
+        with_trip_date(trips)
+        .groupingSets([by_id, by_station], *FACT_KEY, "trip_id")
+        .agg(*[F.when(F.grouping("trip_id") == 1, count).alias(name) for name, count in counts.items()])
+    )
+    no_station = F.col("start_station_id").isNull()
+    station_faults = {"null_station": no_station, "unknown_station": ~no_station & F.col("station_id").isNull()}
+    # The groups by id count no rows, and join by their id only so as not to share the key null.
+    is_known = F.coalesce("start_station_id", "trip_id") == F.col("station_id")
     return (
-        lookup_join(with_trip_date(trips), known, ["start_station_id"], "left")
+        groups.join(stations.select("station_id").distinct(), is_known, "left")
         .groupBy("trip_date")
         .agg(
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count_distinct("trip_id")).alias("extra_id_rows"),
-            *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+            F.sum("rows").alias("total_rows"),
+            (F.sum("rows") - F.count("trip_id")).alias("extra_id_rows"),
+            *[F.sum(F.when(fault, F.col("rows")).otherwise(0)).alias(name) for name, fault in station_faults.items()],
+            *[F.sum(name).alias(name) for name in duration_faults],
         )
     )
 

@@ -89,7 +89,7 @@ class Matcher:
         most_probes = F.sum(F.when(~F.col("rarest"), F.col("candidates")))
         most_clauses, probe_count = self.wanted.agg(F.max("clause_count"), most_probes).first()
         if probe_count:
-            candidates = pairs.select("search_no", "doc_id").distinct()
+            candidates = pairs.where(F.col("clause_count") > 1).select("search_no", "doc_id").distinct()
             probes = self._join(candidates, others.select(*_ROLE, "term_no"), ["search_no"])
             is_numeric = isinstance(probes.schema["doc_id"].dataType, T.NumericType)
             if is_numeric and probe_count * _PROBE_BYTES <= broadcast_limit(self.spark):

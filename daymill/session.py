@@ -31,6 +31,9 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+# Hadoop gives each local file a checksum file, which doubles the cost of writing by day. Hive needs them.
+NO_CHECKSUM_FILES = {"spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
+
 # The library's own limits. A session overrides one by setting ``spark.daymill.NAME``.
 LIMITS = {
     # A key with more rows than this is spread over several tasks.
@@ -54,6 +57,8 @@ def build_session(
     finds them.
     """
     local = LOCAL_SETTINGS if _is_single_process(master or "") else {}
+    if local and not persistent_catalog:
+        local = local | NO_CHECKSUM_FILES
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
