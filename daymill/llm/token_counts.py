@@ -9,6 +9,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from daymill.llm.chunks import distinct_chunks, plain_special_tokens
 from daymill.llm.inputs import read_tokenizer
@@ -18,6 +20,8 @@ from daymill.llm.words import or_empty
 
 # How byte-level tokenizers split a text before they merge.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Latin, Greek and Cyrillic end here. Beyond, what is a letter depends on a library's version of Unicode.
+_LAST_SETTLED = "\u052f"
 
 _TEXT_BYTES = 8 << 20
 
@@ -49,6 +53,7 @@ class TokenCounter:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._merges = MergeTable(definition["model"])
+        self._splitter = Split(Regex(PRE_TOKEN.pattern), "isolated")
 
     def count(self, texts: Ragged) -> np.ndarray:
         """The number of tokens of every text."""
@@ -60,11 +65,16 @@ class TokenCounter:
         return Ragged(per_chunk[chunk_ids.values], chunk_ids.offsets).sums()
 
     def _pre_tokens(self, chunk: str) -> list[str]:
-        if chunk.isascii() and chunk.removeprefix(" ").isalpha():
+        is_settled = chunk.isascii() or max(chunk) <= _LAST_SETTLED
+        if is_settled and chunk.removeprefix(" ").isalpha():
             return [chunk]
+        split = PRE_TOKEN.findall if is_settled else self._split_as_tokenizer
         between = self._special_pattern.split(chunk)
         # Any single byte is one token too, and so stands in for a special token.
-        return [token for part in between for token in PRE_TOKEN.findall(part)] + [" "] * (len(between) - 1)
+        return [token for part in between for token in split(part)] + [" "] * (len(between) - 1)
+
+    def _split_as_tokenizer(self, text: str) -> list[str]:
+        return [token for token, _ in self._splitter.pre_tokenize_str(text)]
 
 
 def _checked_special_tokens(definition: dict) -> list[str]:

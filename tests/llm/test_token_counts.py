@@ -1,7 +1,9 @@
 import json
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,6 +29,14 @@ def test_counts_equal_those_of_the_tokenizer(counter, byte_tokenizer, texts):
     assert counter.count(text_bytes(pa.array(texts))).tolist() == [len(byte_tokenizer.encode(text)) for text in texts]
 
 
+def test_letters_of_any_unicode_version_split_as_in_the_tokenizer(spark, byte_tokenizer):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x34000))))
+    recent = [letter for letter in letters if unicodedata.category(letter) == "Cn"]
+    texts = [f"a{sign}'s the{sign}1.. {sign}e" for sign in [*map(chr, range(0x600)), *recent[::9]]]
+    counted = count_tokens(docs_of(spark, texts), queries.COUNTING_TOKENIZER)
+    assert bag(counted, "text", "n_tokens") == bag([(text, len(byte_tokenizer.encode(text))) for text in texts])
+
+
 def test_odd_rows(spark, byte_tokenizer, no_docs):
     rows = [*enumerate(ODD_TEXTS), (-1, prose("one word", 10_000).replace(" ", "")), (None, "twice"), (None, "twice")]
     counted = count_tokens(docs_of(spark, rows, "n_tokens"), queries.COUNTING_TOKENIZER)
