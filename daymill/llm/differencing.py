@@ -36,6 +36,29 @@ def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return chosen
 
 
+def close_gaps(lengths: np.ndarray, windows: np.ndarray, capacity: int, min_gap: int) -> tuple[np.ndarray, ...]:
+    """Give up as many of the emptiest windows as the others' gaps of at least ``min_gap`` can take in.
+
+    Their items are poured into the widest gaps and cut wherever one is full; no other item is touched.
+    Returns, in the items' order, every part's item, start in that item, length and window, from 0.
+    """
+    gaps = capacity - np.bincount(windows, lengths).astype(np.int64)
+    widest_first = (-gaps).argsort(kind="stable").tolist()
+    spare = min(gaps[gaps >= min_gap].sum() // capacity, len(gaps) - 1)
+    given_up, takers, parts = set(widest_first[:spare]), widest_first[spare:][::-1], []
+    for item, (length, window) in enumerate(zip(lengths.tolist(), windows.tolist())):
+        start = 0
+        if window in given_up:
+            while length - start > gaps[takers[-1]]:
+                if gap := gaps[filled := takers.pop()]:
+                    parts.append((item, start, gap, filled))
+                    start += gap
+            gaps[window := takers[-1]] -= length - start
+        parts.append((item, start, length - start, window))
+    items, starts, sizes, chosen = np.array(parts, np.int64).reshape(-1, 4).T
+    return items, starts, sizes, np.unique(chosen, return_inverse=True)[1]
+
+
 def balance(lengths: np.ndarray, count: int) -> np.ndarray:
     """Deal items into at most ``count`` windows by the largest differencing method.
 

@@ -1,50 +1,87 @@
 """Packing pieces of documents into training sequences of near-equal length."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymill.llm.differencing import fit_windows
-from daymill.llm.ragged import offsets_of
+from daymill.llm.differencing import close_gaps, fit_windows
+from daymill.llm.ragged import Ragged, as_binary, offsets_of, text_bytes
+from daymill.llm.token_ids import ID_TYPE
 from daymill.session import store
 
-_WINDOW_BITS = 24
+# A sequence's id is the number of its task, followed by this many bits that count within the task.
+_SEQUENCE_BITS = 32
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096, pool_pieces: int = 2000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 4096, pool_pieces: int = 2000, min_gap: int | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` is at most ``capacity``.
 
-    The pieces are dealt at random, but repeatably, into pools of about ``pool_pieces``, whatever their
-    source or content. Each pool is packed by Karmarkar-Karp differencing, so a task's work does not
-    grow with the corpus. A sequence's pieces lie without gaps from offset 0; sequence ids are unique
-    but not consecutive. Shorter pieces leave less padding.
+    The pieces are stored, and each task packs those that it reads back in pools of ``pool_pieces`` by
+    Karmarkar-Karp differencing. So no token is shuffled, the work per pool does not grow with the corpus,
+    and a retried task builds the same sequences. A sequence's pieces lie without gaps from offset 0;
+    sequence ids are unique but not consecutive.
 
-    Every row is placed once, repeated rows too, and a null length counts as 0. No pieces give no
-    sequences. Other columns are carried along, except that the two new ones replace their namesakes.
+    Whole pieces can leave much padding, as when many are just over half a sequence long. With
+    ``min_gap``, pieces are cut to fill the gaps of at least that many tokens, as far as this saves
+    sequences. The padding is then below ``min_gap`` per sequence plus one sequence per pool. Each part
+    is a row with its own ``start``, ``length`` and ``ids``, columns that ``token_pieces`` provides.
+
+    Every token is placed once, those of repeated rows too, and a null length counts as 0. No pieces give
+    no sequences. Other columns are carried along, except that the two new ones replace their namesakes.
     """
-    # Until a piece is placed, its offset is a number that tells it from its copies, and its sequence is its pool.
-    numbered = pieces.drop("sequence_id", "offset").withColumn("offset", F.monotonically_increasing_id())
-    numbered = store(numbered, "pieces")
-    pools = max(1, math.ceil(numbered.count() / pool_pieces))
-    pooled = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), F.lit(pools)))
-
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("offset")
-        lengths = pool["length"].fill_null(0).to_numpy().astype(np.int64)
-        windows = fit_windows(lengths, capacity)
-        order = np.argsort(windows, kind="stable")
-        windows, before = windows[order], offsets_of(lengths[order])[:-1]
-        sequence_ids = (pool["sequence_id"][0].as_py() << _WINDOW_BITS) + windows
-        offsets = before - before[np.searchsorted(windows, windows)]
-        placed = pool.drop_columns(["sequence_id", "offset"]).take(order)
-        return placed.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
+        for pool in _pools(batches, pool_pieces):
+            lengths = pool["length"].fill_null(0).to_numpy().astype(np.int64)
+            windows = fit_windows(lengths, capacity)
+            if min_gap is not None:
+                rows, skipped, lengths, windows = close_gaps(lengths, windows, capacity, min_gap)
+                pool = _parts(pool, rows, skipped, lengths)
+            placed = pool.append_column("sequence_id", pa.array(first_id + windows))
+            yield from placed.append_column("offset", pa.array(_offsets_within(windows, lengths))).to_batches()
+            first_id += windows.max() + 1
+
+    stored = store(pieces.drop("sequence_id", "offset"), "pieces")
     added = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset")]
-    return pooled.groupBy("sequence_id").applyInArrow(pack, T.StructType([*numbered.drop("offset").schema, *added]))
+    # Files too small for a pool of their own share a task.
+    gathered = stored.coalesce(max(1, math.ceil(stored.count() / pool_pieces)))
+    return gathered.mapInArrow(pack, T.StructType([*stored.schema, *added]))
+
+
+def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches() if len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _parts(pool: pa.Table, rows: np.ndarray, skipped: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """The parts follow each other as their pieces do, so their ids are the same bytes with new offsets."""
+    ids = Ragged(text_bytes(pool["ids"].combine_chunks()).values, offsets_of(lengths) * ID_TYPE.itemsize)
+    changed = {"start": pool["start"].to_numpy()[rows] + skipped, "length": lengths, "ids": as_binary(ids)}
+    columns = {name: changed[name] if name in changed else pool[name].take(rows) for name in pool.column_names}
+    return pa.table(columns).cast(pool.schema)
+
+
+def _offsets_within(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    order = np.argsort(windows, kind="stable")
+    before, offsets = offsets_of(lengths[order]), np.empty_like(lengths)
+    offsets[order] = before[:-1] - before[np.searchsorted(windows[order], windows[order])]
+    return offsets
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -20,6 +20,8 @@ from daymill.session import scratch_folder, store
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 4096
+# A narrower gap in a sequence is not worth cutting a document for.
+MIN_FILLED_GAP = 32
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -99,14 +101,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' token ids in pieces of at most one sequence, each with the CRC-32 of its ids."""
-    pieces = token_pieces(docs, PACKING_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    """The documents' token ids in pieces of at most one sequence."""
+    return token_pieces(docs, PACKING_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Every piece of the documents with its ids, their CRC-32 and its place in a sequence."""
+    placed = pack_pieces(document_pieces(docs), SEQUENCE_TOKENS, min_gap=MIN_FILLED_GAP)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 4,096 tokens."""
-    return pack_pieces(document_pieces(read_corpus(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
+    return pack_documents(read_corpus(spark, folder)).drop("ids")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

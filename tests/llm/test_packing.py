@@ -7,12 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daymill.llm import queries
-from daymill.llm.differencing import balance, fit_windows
+from daymill.llm.differencing import balance, close_gaps, fit_windows
 from daymill.llm.inputs import read_tokenizer
 from daymill.llm.packing import assemble_sequences, pack_pieces
 from daymill.llm.ragged import text_bytes
 from daymill.llm.token_ids import ID_TYPE, Encoder, token_pieces
-from tests.helpers import bag, losing_first_attempts
+from tests.helpers import bag, losing_first_attempts, physical_plan
 from tests.llm.by_hand import sequence_loads
 from tests.llm.corpus import ODD_TEXTS, docs_of
 
@@ -38,6 +38,23 @@ def test_windows_are_added_only_as_needed():
         fit_windows(np.array([11]), 10)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(0, 20), min_size=1, max_size=60), st.integers(1, 20))
+def test_closing_gaps_keeps_every_token_and_bounds_the_padding(lengths, min_gap):
+    lengths = np.array(lengths, np.int64)
+    items, starts, sizes, windows = close_gaps(lengths, fit_windows(lengths, 20), 20, min_gap)
+    tokens = [(item, start + n) for item, start, size in zip(items, starts, sizes) for n in range(size)]
+    assert tokens == [(item, n) for item, length in enumerate(lengths) for n in range(length)]
+    assert np.count_nonzero(sizes == 0) == np.count_nonzero(lengths == 0)
+    loads = np.bincount(windows, sizes)
+    assert loads.max() <= 20 and (20 - loads).sum() < min_gap * len(loads) + 20
+
+
+def test_nothing_is_cut_unless_a_window_is_saved():
+    lengths = np.array([15, 15, 15])
+    assert close_gaps(lengths, fit_windows(lengths, 20), 20, 1)[2].tolist() == [15, 15, 15]
+
+
 @pytest.mark.parametrize(
     ("file", "tokenizer"),
     [(queries.PACKING_TOKENIZER, "word_tokenizer"), (queries.COUNTING_TOKENIZER, "byte_tokenizer")],
@@ -73,12 +90,11 @@ def test_every_european_letter_is_encoded_as_by_the_tokenizer(encoder, word_toke
     assert ids_of(encoder, texts) == [word_tokenizer.encode(text).ids for text in texts]
 
 
-def test_the_query_places_every_id_once_with_little_padding(spark, small_tables, small_texts, word_tokenizer):
-    pieces = queries.packed_pieces(spark, small_tables).collect()
+def assert_tightly_packed(pieces: list, texts: dict, tokenizer) -> None:
     loads = sequence_loads(pieces)
     assert max(loads) <= 4096 and len(loads) <= sum(loads) / 4096 * 1.02 + 1
-    for doc_id, text in small_texts.items():
-        ids, covered = np.array([*word_tokenizer.encode(text, add_special_tokens=False).ids, 2], ID_TYPE), 0
+    for doc_id, text in texts.items():
+        ids, covered = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], ID_TYPE), 0
         for piece in sorted(piece for piece in pieces if piece.doc_id == doc_id):
             assert (piece.start, piece.doc_tokens) == (covered, len(ids))
             assert piece.ids_crc32 == zlib.crc32(ids[covered : covered + piece.length])
@@ -86,12 +102,25 @@ def test_the_query_places_every_id_once_with_little_padding(spark, small_tables,
         assert covered == len(ids)
 
 
+def test_the_query_places_every_id_once_with_little_padding(spark, small_tables, small_texts, word_tokenizer):
+    assert_tightly_packed(queries.packed_pieces(spark, small_tables).collect(), small_texts, word_tokenizer)
+
+
+def test_copies_just_over_half_a_sequence_leave_little_padding(spark, word_tokenizer):
+    texts = dict.fromkeys(range(60), " ".join(map(str, range(100, 800))))
+    packed = queries.pack_documents(docs_of(spark, list(texts.items())))
+    assert_tightly_packed(packed.collect(), texts, word_tokenizer)
+    assert "Exchange" not in physical_plan(packed)
+
+
 def test_equal_pieces_spread_over_pools_and_survive_lost_tasks(spark):
     values = [(5, "own", "own")] * 300 + [(None, "own", "own")]
     rows = spark.createDataFrame(values, "length long, offset string, pool string")
-    pieces = pack_pieces(losing_first_attempts(rows), capacity=20, pool_pieces=50).collect()
+    packed = pack_pieces(losing_first_attempts(rows), capacity=20, pool_pieces=50)
+    pieces = packed.collect()
+    assert bag(losing_first_attempts(packed)) == bag(pieces)
     assert bag([(piece.length, piece.pool) for piece in pieces]) == bag(rows, "length", "pool")
-    assert len({piece.sequence_id >> 24 for piece in pieces}) == 7
+    assert sorted(bag([(piece.sequence_id >> 32,) for piece in pieces]).values()) == [75, 75, 75, 76]
     assert max(sequence_loads([piece for piece in pieces if piece.length])) == 20
 
 
