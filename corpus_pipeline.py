@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from daymill.llm.inputs import read_corpus, trusted_ids
 from daymill.llm.mixing import cyclic_weights, mix, plan_mix
 from daymill.llm.near_duplicates import drop_near_duplicates
-from daymill.llm.packing import pack_pieces
 from daymill.llm.pii.spans import fit_span_model, redact
 from daymill.llm.quality import fit_log_ratios, keep_quality
-from daymill.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, document_pieces, word_sizes
+from daymill.llm.queries import SOURCE_WEIGHTS, pack_documents, word_sizes
 from daymill.session import store
 
 
@@ -42,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row of ``docs``, with its token ids and its place in a sequence."""
-    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
+    return pack_documents(docs)
 
 
 STAGES = [
