@@ -75,6 +75,9 @@ def near_duplicate_groups(
     linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     sets = linkable.groupBy(*_SET, "n_shingles").agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
     sets = store(sets, "sets")
+    # Texts reach their tiles by id, so the repeats of one row would all meet in one task.
+    if not linkable.groupBy("node").count().where(F.col("count") > 1).isEmpty():
+        texts = texts.distinct()
 
     copies = linkable.select(*_SET, F.col("node").alias("a")).join(sets.select(*_SET, F.col("node").alias("b")), _SET)
     links = _confirmed_links(_neighbourhoods(_table_entries(sets)), texts, method)

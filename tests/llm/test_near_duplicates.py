@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daymill.llm import duckdb_sql, queries
 from daymill.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
@@ -84,5 +85,12 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept) == bag([(*row, "own", "own") for row in (rows[0], *rows[3:])])
 
 
+def test_a_row_repeated_very_often_is_compared_once(spark):
+    text = prose(1, 12)
+    repeats = spark.range(100_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    result = near_duplicate_groups(repeats.union(docs_of(spark, [(2, f"{text} more")])))
+    assert bag(result.groupBy("doc_id", "component_id").count()) == bag([(1, 1, 100_000), (2, 1, 1)])
+
+
 def test_no_documents_have_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
