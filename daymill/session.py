@@ -31,9 +31,6 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
-# Hadoop gives each local file a checksum file, which doubles the cost of writing by day. Hive needs them.
-NO_CHECKSUM_FILES = {"spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
-
 # The library's own limits. A session overrides one by setting ``spark.daymill.NAME``.
 LIMITS = {
     # A key with more rows than this is spread over several tasks.
@@ -57,14 +54,15 @@ def build_session(
     finds them.
     """
     local = LOCAL_SETTINGS if _is_single_process(master or "") else {}
-    if local and not persistent_catalog:
-        local = local | NO_CHECKSUM_FILES
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     if persistent_catalog:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if local:
+        _skip_checksum_files(spark)
+    return spark
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -148,5 +146,13 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def _skip_checksum_files(spark: SparkSession) -> None:
+    """Hadoop gives each local file a checksum file, which doubles the files of a write by day.
+
+    No setting turns them off, short of naming a file system class that Hive and the S3 connector refuse.
+    """
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+
+
 def _is_single_process(master: str) -> bool:
     return master.partition("[")[0] == "local"

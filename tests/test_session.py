@@ -64,3 +64,9 @@ def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_local_files_get_no_checksum_files_from_the_usual_file_system(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "rows"))
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 3 and not list(tmp_path.rglob("*.crc"))
+    assert spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getScheme() == "file"
