@@ -25,12 +25,10 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        """The given rows, which may repeat."""
-        lengths = self.lengths[rows]
-        offsets = offsets_of(lengths)
-        sources = np.repeat(self.offsets[rows] - offsets[:-1], lengths)
-        sources += np.arange(len(sources))
-        return Ragged(self.values[sources], offsets)
+        """The given rows, which may repeat. Arrow copies them whole, without an index for every value."""
+        width = self.values.itemsize
+        data, offsets = text_bytes(as_binary(Ragged(self.values.view(np.uint8), self.offsets * width)).take(rows))
+        return Ragged(data.view(self.values.dtype), offsets // width)
 
     def sums(self) -> np.ndarray:
         """The sum of every row, 0 for an empty one."""
