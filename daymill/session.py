@@ -51,7 +51,7 @@ def build_session(
     """Start or join a session. The library also works in a session made elsewhere.
 
     With ``persistent_catalog`` tables are kept in the Hive metastore, where a later application
-    finds them.
+    finds them. A local session without it is for scratch work, and writes no checksum files.
     """
     local = LOCAL_SETTINGS if _is_single_process(master or "") else {}
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
@@ -60,7 +60,7 @@ def build_session(
     if persistent_catalog:
         builder = builder.enableHiveSupport()
     spark = builder.getOrCreate()
-    if local:
+    if local and not persistent_catalog:
         _skip_checksum_files(spark)
     return spark
 
