@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.functions.literals import array_literal
+from daymill.llm.copies import with_group_size
 from daymill.llm.expressions import let
-from daymill.llm.words import WORD, or_empty, words
+from daymill.llm.words import WORD, or_empty, window_hashes, words
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -40,20 +41,23 @@ def fit_log_ratios(
 
     The corpus multinomial counts every row of ``docs``. The target counts those whose id is in
     ``trusted``, of which the ``max_trusted`` with the lowest hash are used; that bounds the broadcast.
+    In both, a row weighs 1 / the size of its group of copies, so no text is made unlikely by its own copies.
     One pass counts both, and each task shuffles at most ``buckets`` rows. ``smoothing`` is added to a
     bucket's seen and expected trusted count, so thin evidence gives a ratio near 0, and no trusted
     text at all gives exactly 0.
     """
     ids = trusted.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_trusted)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = texts.join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "id", "left")
-    tokens = marked.select("trusted", F.explode(F.array(_tokens(F.col("text")))).alias("token"))
+    marked = with_group_size(texts).join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "id", "left")
+    weight = (1 / F.col("group_size")).alias("weight")
+    tokens = marked.select("trusted", weight, F.explode(F.array(_tokens(F.col("text")))).alias("token"))
     later = F.slice("token", 2, F.size("token")).alias("next")
-    pairs = tokens.select("trusted", F.inline(F.arrays_zip("token", later)))
+    pairs = tokens.select("trusted", "weight", F.inline(F.arrays_zip("token", later)))
     unigram, following = (_unigram(F.col(name), buckets) for name in ("token", "next"))
     bigram = F.when(F.col("next").isNotNull(), _bigram(unigram, following, buckets))
-    grams = pairs.select("trusted", F.explode(F.array(unigram, bigram)).alias("bucket")).dropna(subset="bucket")
-    counts = grams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
+    grams = pairs.select("trusted", "weight", F.explode(F.array(unigram, bigram)).alias("bucket"))
+    target = F.sum(F.when(F.col("trusted"), F.col("weight")).otherwise(0.0)).alias("target")
+    counts = grams.dropna(subset="bucket").groupBy("bucket").agg(target, F.sum("weight").alias("raw")).collect()
     trusted_share = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
     ratios = [0.0] * buckets
     for bucket, target, raw in counts:
@@ -142,9 +146,6 @@ def _repeated_lines(text: Column) -> Column:
 
 def _repeated_words(found: Column) -> Column:
     """Sorting brings equal windows together, so even a very long text takes n log n steps."""
-    last_words = F.slice(found, REPEAT_WINDOW, F.size(found))
-    others = range(REPEAT_WINDOW - 1)
-    windows = F.transform(last_words, lambda last, i: F.xxhash64(*(found[i + step] for step in others), last))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -161,4 +162,4 @@ def _repeated_words(found: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
-    return let(windows, count).cast("long")
+    return let(window_hashes(found, REPEAT_WINDOW), count).cast("long")

@@ -19,3 +19,9 @@ def words(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """The number of words of a text, 0 for null."""
     return F.size(words(text)).cast("long")
+
+
+def window_hashes(found: Column, width: int) -> Column:
+    """A hash of every ``width`` words in a row. ``found`` is read for each, so bind it with ``let``."""
+    last_words, others = F.slice(found, width, F.size(found)), range(width - 1)
+    return F.transform(last_words, lambda last, i: F.xxhash64(*(found[i + step] for step in others), last))

@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daymill.llm import queries
 from daymill.llm.inputs import read_corpus
 from daymill.llm.quality import fit_log_ratios, judge_quality, keep_quality
@@ -43,3 +45,17 @@ def test_without_trusted_text_only_the_base_rules_count(spark, no_docs):
     assert not any(fit_log_ratios(no_docs, docs))
     assert bag(keep_quality(docs, fit_log_ratios(docs, no_docs)), "doc_id") == bag([(0,)])
     assert judge_quality(no_docs, [0.0]).isEmpty()
+
+
+@pytest.mark.parametrize("edits", [0, 2])
+def test_a_clean_text_that_fills_a_third_of_the_rows_is_kept(spark, tables, edits):
+    docs, labels = read_corpus(spark, tables).select("doc_id", "text"), read_corpus(spark, tables, "labels")
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("length(text) BETWEEN 1000 AND 3000")
+    original, chance, copies = good.orderBy("doc_id").first().text, random.Random(0), []
+    for number in range(1, docs.count() // 2 + 1):
+        words = original.split(" ")
+        for place in chance.sample(range(len(words)), edits):
+            words[place] = prose((number, place), 1)
+        copies.append((-number, " ".join(words)))
+    kept = corpus_pipeline.filter_quality(spark, docs.union(docs_of(spark, copies)), tables)
+    assert kept.where("doc_id < 0").count() == len(copies)
