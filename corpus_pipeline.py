@@ -12,14 +12,14 @@ from daymill.llm.inputs import read_corpus, trusted_ids
 from daymill.llm.mixing import cyclic_weights, mix, plan_mix
 from daymill.llm.near_duplicates import drop_near_duplicates
 from daymill.llm.pii.spans import fit_span_model, redact
-from daymill.llm.quality import fit_log_ratios, keep_quality
+from daymill.llm.quality import fit_quality, keep_quality
 from daymill.llm.queries import SOURCE_WEIGHTS, pack_documents, word_sizes
 from daymill.session import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those unlike the documents labelled good."""
-    return keep_quality(docs, fit_log_ratios(docs, trusted_ids(spark, sf_dir)))
+    return keep_quality(docs, *fit_quality(docs, trusted_ids(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

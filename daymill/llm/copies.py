@@ -1,11 +1,10 @@
 """Estimating how many exact and near copies of each text a corpus holds. Built-in functions only."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from daymill.functions.literals import array_literal
-from daymill.llm.expressions import let
+from daymill.llm.expressions import large_array, let
 from daymill.llm.lookups import with_lookup
 from daymill.llm.words import window_hashes, words
 from daymill.operators.joins import lookup_join
@@ -54,5 +53,5 @@ def _may_be_among(value: Column, sizes: DataFrame) -> Column:
         return F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_LONGS))
 
     found = dict(sizes.groupBy(slot(F.col("hash"))).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).collect())
-    bits = array_literal((found.get(place, 0) for place in range(_FILTER_LONGS)), T.LongType())
+    bits = large_array(sizes.sparkSession, np.array([found.get(place, 0) for place in range(_FILTER_LONGS)], np.int64))
     return F.getbit(bits[slot(value)], value.bitwiseAND(63).cast("int")) == 1

@@ -1,26 +1,34 @@
 """Judging documents by surface rules and a hashed n-gram likelihood ratio. Built-in functions only.
 
 The ratio is the importance weight of Xie et al., "Data Selection for Language Models via Importance
-Resampling" (2023), divided by the document's length and held against a fixed threshold.
+Resampling" (2023), divided by the document's length and held against a threshold that trusted documents set.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from daymill.functions.literals import array_literal
 from daymill.llm.copies import with_group_size
-from daymill.llm.expressions import let
+from daymill.llm.expressions import large_array, let
 from daymill.llm.words import WORD, or_empty, window_hashes, words
+from daymill.session import limit, unique_name
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-# A document goes if its typical n-gram is under 60 % as likely in trusted text as in the corpus.
+# The loosest threshold: a document goes if its typical n-gram is under 60 % as likely in trusted text as in the corpus.
 MIN_SCORE = math.log(0.6)
+# With fewer buckets, clean n-grams fill them all and hide those of rare junk.
+BUCKETS = 1 << 20
+
+# One trusted text in this many is held out to set the threshold.
+_FOLDS = 5
+_LOW_QUANTILE = 0.01
+_MARGIN = math.log(0.9)
 
 _SYMBOL = r"[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, apart from the words they cling to.
@@ -28,10 +36,41 @@ _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _PAIR_MULTIPLIER = 40_503
 
 
+class QualityModel(NamedTuple):
+    """The arguments that ``judge_quality`` and ``keep_quality`` take after the documents."""
+
+    log_ratios: list[float]
+    min_score: float
+
+
+def fit_quality(
+    docs: DataFrame,
+    trusted: DataFrame,
+    buckets: int = BUCKETS,
+    max_trusted: int = 200_000,
+    smoothing: float = 5.0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> QualityModel:
+    """The ratios of ``fit_log_ratios``, and a threshold just below what good documents score.
+
+    A text scores too well under ratios that were fitted to it. So a fifth of the trusted texts are scored
+    against the other four fifths, and the threshold is a likelihood 10 % under their lowest percentile, or
+    under a score of 0 if that is less. The fewer they are, the nearer it moves to ``MIN_SCORE``.
+    It takes no examples of junk, of which a mostly clean corpus has few.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ids = _trusted_marks(trusted, id_col, max_trusted)
+    raw, target, held_in = _count_ngrams(texts, ids, buckets)
+    held_out = texts.where(_is_held_out(F.col("text"))).join(ids, "id", "left_semi")
+    min_score = _threshold(held_out, _log_ratios(held_in, raw, smoothing)) if held_in.any() else MIN_SCORE
+    return QualityModel(_log_ratios(target, raw, smoothing), min_score)
+
+
 def fit_log_ratios(
     docs: DataFrame,
     trusted: DataFrame,
-    buckets: int = 1 << 14,
+    buckets: int = BUCKETS,
     max_trusted: int = 200_000,
     smoothing: float = 5.0,
     id_col: str = "doc_id",
@@ -46,23 +85,9 @@ def fit_log_ratios(
     bucket's seen and expected trusted count, so thin evidence gives a ratio near 0, and no trusted
     text at all gives exactly 0.
     """
-    ids = trusted.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_trusted)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = with_group_size(texts).join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "id", "left")
-    weight = (1 / F.col("group_size")).alias("weight")
-    tokens = marked.select("trusted", weight, F.explode(F.array(_tokens(F.col("text")))).alias("token"))
-    later = F.slice("token", 2, F.size("token")).alias("next")
-    pairs = tokens.select("trusted", "weight", F.inline(F.arrays_zip("token", later)))
-    unigram, following = (_unigram(F.col(name), buckets) for name in ("token", "next"))
-    bigram = F.when(F.col("next").isNotNull(), _bigram(unigram, following, buckets))
-    grams = pairs.select("trusted", "weight", F.explode(F.array(unigram, bigram)).alias("bucket"))
-    target = F.sum(F.when(F.col("trusted"), F.col("weight")).otherwise(0.0)).alias("target")
-    counts = grams.dropna(subset="bucket").groupBy("bucket").agg(target, F.sum("weight").alias("raw")).collect()
-    trusted_share = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
-    ratios = [0.0] * buckets
-    for bucket, target, raw in counts:
-        ratios[bucket] = round(math.log((target + smoothing) / (raw * trusted_share + smoothing)), 4)
-    return ratios
+    raw, target, _ = _count_ngrams(texts, _trusted_marks(trusted, id_col, max_trusted), buckets)
+    return _log_ratios(target, raw, smoothing)
 
 
 def judge_quality(
@@ -90,12 +115,11 @@ def judge_quality(
             "n_dup_lines": _repeated_lines(text),
             "n_repeat_words": _repeated_words(found),
         }
-        named = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*named, _score(text, log_ratios).alias("score"))
+        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     # As the output of a generator, the measures are not computed again for each column that uses them.
     measured = F.inline(F.transform(F.array(words(text)), measures))
-    rows = docs.drop(*docs.select(measured).columns).select("*", measured)
+    rows = _with_score(docs.drop(*docs.select(measured).columns, "score").select("*", measured), log_ratios, text_col)
     failed = _base_failed(F.col("n_words"), F.col("n_repeat_words"))
     return rows.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
 
@@ -104,8 +128,56 @@ def keep_quality(
     docs: DataFrame, log_ratios: Sequence[float], min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns unchanged."""
-    failed = let(words(text_col), lambda found: _base_failed(F.size(found).cast("long"), _repeated_words(found)))
-    return docs.where(~failed & (_score(F.col(text_col), log_ratios) >= min_score))
+    score = unique_name("score")
+    scored = _with_score(docs, log_ratios, text_col, score)
+    return scored.where(~_fails_base(F.col(text_col)) & (F.col(score) >= min_score)).drop(score)
+
+
+def _trusted_marks(trusted: DataFrame, id_col: str, max_trusted: int) -> DataFrame:
+    ids = trusted.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_trusted)
+    return F.broadcast(ids.withColumn("trusted", F.lit(True)))
+
+
+def _is_held_out(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(_FOLDS)) == 0
+
+
+def _count_ngrams(texts: DataFrame, ids: DataFrame, buckets: int) -> np.ndarray:
+    """Three rows of weighted counts per bucket: of all texts, the trusted ones, and those of them not held out."""
+    # Every task shuffles a whole table of counts, so it should have read much more than that.
+    spark, n_bytes = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // limit(spark, "taskBytes"))
+    marked = with_group_size(texts).join(ids, "id", "left").coalesce(tasks)
+    parts = {"raw": F.lit(True), "target": F.col("trusted"), "held_in": F.col("trusted") & ~_is_held_out(F.col("text"))}
+    weights = (F.when(is_in, 1 / F.col("group_size")).otherwise(0.0).alias(name) for name, is_in in parts.items())
+    tokens = marked.select(*weights, "text").select(*parts, F.explode(F.array(_tokens(F.col("text")))).alias("token"))
+    later = F.slice("token", 2, F.size("token")).alias("next")
+    pairs = tokens.select(*parts, F.inline(F.arrays_zip("token", later)))
+    unigram, following = (_unigram(F.col(name), buckets) for name in ("token", "next"))
+    bigram = F.when(F.col("next").isNotNull(), _bigram(unigram, following, buckets))
+    grams = pairs.select(*parts, F.explode(F.array(unigram, bigram)).alias("bucket")).dropna(subset="bucket")
+    sums = grams.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in parts)).toArrow()
+    counts = np.zeros((len(parts), buckets))
+    counts[:, sums["bucket"].to_numpy()] = [sums[name].to_numpy() for name in parts]
+    return counts
+
+
+def _log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> list[float]:
+    expected = raw * (target.sum() / max(1, raw.sum()))
+    return np.log((target + smoothing) / (expected + smoothing)).round(4).tolist()
+
+
+def _threshold(held_out: DataFrame, log_ratios: Sequence[float]) -> float:
+    scored = _with_score(held_out, log_ratios, "text").select(F.when(~_fails_base(F.col("text")), F.col("score")))
+    scores = scored.distinct().toArrow()[0].drop_null().to_numpy()
+    if not len(scores):
+        return MIN_SCORE
+    low = min(0.0, float(np.quantile(scores, _LOW_QUANTILE)))
+    return max(MIN_SCORE, round(low + _MARGIN + MIN_SCORE / math.sqrt(len(scores)), 4))
+
+
+def _fails_base(text: Column) -> Column:
+    return let(words(text), lambda found: _base_failed(F.size(found).cast("long"), _repeated_words(found)))
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -125,9 +197,14 @@ def _bigram(first: Column, second: Column, buckets: int) -> Column:
     return (first * _PAIR_MULTIPLIER + second) % buckets
 
 
-def _score(text: Column, log_ratios: Sequence[float]) -> Column:
-    ratios, buckets = array_literal(log_ratios, T.DoubleType()), len(log_ratios)
+def _with_score(docs: DataFrame, log_ratios: Sequence[float], text_col: str, name: str = "score") -> DataFrame:
+    # A higher-order function takes no subquery, but it takes a column. Used once, that is inlined rather than copied.
+    table, ratios = unique_name("ratios"), large_array(docs.sparkSession, np.asarray(log_ratios, np.float64))
+    score = let(F.col(table), lambda bound: _score(F.col(text_col), bound, len(log_ratios)))
+    return docs.withColumn(table, ratios).withColumn(table, score).withColumnRenamed(table, name)
+
 
+def _score(text: Column, ratios: Column, buckets: int) -> Column:
     def mean(unigrams: Column) -> Column:
         def both_ratios(unigram: Column, before: Column) -> Column:
             return ratios[unigram] + ratios[_bigram(unigrams[before], unigram, buckets)]

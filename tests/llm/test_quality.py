@@ -59,3 +59,14 @@ def test_a_clean_text_that_fills_a_third_of_the_rows_is_kept(spark, tables, edit
         copies.append((-number, " ".join(words)))
     kept = corpus_pipeline.filter_quality(spark, docs.union(docs_of(spark, copies)), tables)
     assert kept.where("doc_id < 0").count() == len(copies)
+
+
+def test_junk_in_one_row_of_a_thousand_is_rejected(spark, tmp_path):
+    # The junk is made up for the test: prose with symbols after every second word.
+    junk = [" ".join(f"{prose((number, part), 2)}&&&" for part in range(20)) for number in range(5)]
+    docs = docs_of(spark, junk + [prose(number, 100) for number in range(4995)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = docs.where("doc_id >= 5 AND doc_id % 3 = 0").selectExpr("doc_id", "1L AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rejected = queries.quality_verdicts(spark, str(tmp_path)).where("NOT kept")
+    assert bag(rejected, "doc_id") == bag([(number,) for number in range(5)])
