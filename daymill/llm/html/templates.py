@@ -5,13 +5,14 @@ element or a block of text in its role, which is its path from the root. Tokens
 every page of a host were printed by the same part of its template. What no such class covers is a slot.
 """
 
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Set
 from typing import NamedTuple
 
 from daymill.llm.html.outline import CONTAINERS, ROOT, Block, Outline
 
-# A part is the article's home if it holds this share of the prose around it.
+# A part is the article's core if it holds this share of the prose around it.
 _DOMINANT_SHARE = 0.6
 # Prose in a lone article or main element weighs this much more, and that in repeated records this much less.
 _EMPHASIS = 10
@@ -22,6 +23,8 @@ _MENU_SHARE = 0.3
 _LISTING_TAGS = frozenset(("div", "ol", "section", "table", "ul"))
 # A text this long between the title and the article is its lead, not a byline.
 _LEAD_CHARS = 80
+# A shorter one is a byline if it credits an author or gives a year, and is no sentence.
+_BYLINE = re.compile(r"(?i)^(?:by|von|par|por|posted|published|updated|written)\b|\b(?:19|20)[0-9]{2}\b")
 
 
 class Token(NamedTuple):
@@ -73,14 +76,15 @@ def deduce_template(frequent: Iterable[Token]) -> Template:
 
 
 def main_text(page: Outline, template: Template) -> str:
-    """The texts in the page's article slot, and the title above it, that are neither template nor furniture.
+    """The texts in the page's article slot, and beside it under its title, that are neither template nor furniture.
 
     A page that fills none of its host's article slots, or has no host template, is its own template.
     """
     page = page._replace(blocks=[block for block in page.blocks if block.role not in template.fixed])
     tokens = {token.role: token for token in page_tokens(page)}
-    blocks = _article_blocks(page, tokens, template.articles)
-    return "\n\n".join(blocks or _article_blocks(page, tokens, _article_slots(tokens, template.records)))
+    blocks = _article_blocks(page, tokens, template.articles, template.records)
+    blocks = blocks or _article_blocks(page, tokens, _article_slots(tokens, template.records), template.records)
+    return "\n\n".join(blocks)
 
 
 def _reachable(tokens: dict[int, Token]) -> dict[int, Token]:
@@ -184,27 +188,75 @@ def _article_slots(tokens: dict[int, Token], records: frozenset[int]) -> frozens
     return frozenset(slots)
 
 
-def _article_blocks(page: Outline, tokens: dict[int, Token], slots: frozenset[int]) -> list[str]:
-    """The texts in ``slots``. Unless the page itself calls a slot its article, parts made of links are menus."""
-    visible, inside, menus = _visible(tokens), set(), set()
-    if any(tokens[role].tag != "article" for role in slots & tokens.keys()):
-        surplus = ((block.parent, block.prose - _MENU_SHARE * len(block.text)) for block in page.blocks)
-        menus = {role for role, amount in _subtree_sums(tokens, surplus).items() if amount < 0}
-    for role, token in tokens.items():
-        is_menu = role in menus and token.tag in _LISTING_TAGS
-        if role in visible and (role in slots or token.parent in inside and not is_menu):
-            inside.add(role)
+def _article_blocks(
+    page: Outline, tokens: dict[int, Token], slots: frozenset[int], records: frozenset[int]
+) -> list[str]:
+    """The texts in ``slots`` and, if the title is not among them, the article's other parts.
+
+    Unless the page itself calls a slot its article, parts made of links are menus.
+    """
+    visible, is_declared = _visible(tokens), all(tokens[role].tag == "article" for role in slots & tokens.keys())
+    inside = _within(slots & visible, visible if is_declared else visible - _menus(page, tokens), tokens)
     places = [place for place, block in enumerate(page.blocks) if block.role in inside]
-    has_title = not places or any(tokens[role].tag == "h1" for role in inside)
-    above = [] if has_title else [block for block in page.blocks[: places[0]] if block.role in visible and block.prose]
-    return _title_and_lead(above, tokens) + [page.blocks[place].text for place in places]
+    if places and not any(tokens[role].tag == "h1" for role in inside):
+        places = sorted({*places, *_other_parts(page, tokens, visible, records, places[0])})
+    return [page.blocks[place].text for place in places]
+
 
+def _other_parts(
+    page: Outline, tokens: dict[int, Token], visible: set[int], records: frozenset[int], first: int
+) -> list[int]:
+    """The places of the last title above a slot's ``first`` text, and of the texts in the container of both.
 
-def _title_and_lead(above: list[Block], tokens: dict[int, Token]) -> list[str]:
-    """The last title above a slot, and the long texts that follow it in the same container."""
-    titles = [place for place, block in enumerate(above) if tokens[block.parent].tag == "h1"]
-    if not titles:
+    Furniture, menus, repeated records and bylines are left out. An article or main element below that
+    container is whole but for its title and lead. A slot without any heading widens to its outermost container.
+    """
+    blocks, path = page.blocks, _ancestors(page.blocks[first], tokens)
+    above = (place for place in range(first) if blocks[place].role in visible and blocks[place].prose)
+    title = [place for place in above if tokens[blocks[place].parent].tag == "h1"][-1:]
+    landmarks = [role for role in path if tokens[role].tag in ("article", "main")]
+    if title:
+        around_title = set(_ancestors(blocks[title[0]], tokens))
+        home, lead = next(role for role in path if role in around_title), range(title[0] + 1, first)
+        reach = range(len(blocks)) if around_title.issuperset(landmarks) else () if home == ROOT else lead
+    elif len(path) > 1 and tokens[path[0]].tag not in ("h2", "h3"):
+        home, lead, reach = (landmarks or path[-2:])[0], (), range(len(blocks))
+    else:
         return []
-    title, *rest = above[titles[-1] :]
-    beside = (block for block in rest if tokens[block.parent].parent == tokens[title.parent].parent != ROOT)
-    return [title.text, *(block.text for block in beside if block.prose >= _LEAD_CHARS)]
+    beside = _within({home}, visible - _menus(page, tokens) - records - _page_records(tokens), tokens)
+    parts = (place for place in reach if blocks[place].role in beside)
+    return title + [place for place in parts if not (place in lead and _is_byline(blocks[place]))]
+
+
+def _within(tops: Set[int], allowed: Set[int], tokens: dict[int, Token]) -> set[int]:
+    """``tops``, and the roles that can be reached from them through ``allowed`` ones."""
+    found = set(tops)
+    for role, token in tokens.items():
+        if token.parent in found and role in allowed:
+            found.add(role)
+    return found
+
+
+def _ancestors(block: Block, tokens: dict[int, Token]) -> list[int]:
+    """The roles of the elements around a text, from the innermost to the root."""
+    path = [block.parent]
+    while path[-1] != ROOT:
+        path.append(tokens[path[-1]].parent)
+    return path
+
+
+def _menus(page: Outline, tokens: dict[int, Token]) -> set[int]:
+    surplus = ((block.parent, block.prose - _MENU_SHARE * len(block.text)) for block in page.blocks)
+    sums = _subtree_sums(tokens, surplus)
+    return {role for role, token in tokens.items() if token.tag in _LISTING_TAGS and sums[role] < 0}
+
+
+def _page_records(tokens: dict[int, Token]) -> set[int]:
+    """The records that one page shows: repeated elements that each hold the same several containers."""
+    repeated = (token for token in tokens.values() if token.tag in CONTAINERS and token.occurrences > 1)
+    fields = Counter(token.parent for token in repeated if token.occurrences == tokens[token.parent].occurrences)
+    return {role for role, count in fields.items() if count > 1 and tokens[role].tag != "tr"}
+
+
+def _is_byline(block: Block) -> bool:
+    return block.prose < _LEAD_CHARS and not block.text.endswith((".", "!", "?")) and bool(_BYLINE.search(block.text))

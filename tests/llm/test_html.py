@@ -83,6 +83,17 @@ def test_a_page_on_its_own(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("title", ["<h1>T</h1>", "<div class=top><h1>T</h1></div>", ""])
+def test_parts_beside_the_longest_stay(title):
+    more, remark = prose("more", 30), "<div class=r><div class=u>user</div><div class=t>remark</div></div>"
+    html = (
+        f"<div id=content>{title}<div class=lead>Short lead</div><div class=body><p>{LONG}</div>"
+        f"<div class=more><p>{more}</div><aside>aside</aside><ul><li><a href=/>Home</a></ul>{remark * 2}</div>"
+        "<div class=end>elsewhere</div>"
+    )
+    assert alone(html).split("\n\n") == ["T"] * bool(title) + ["Short lead", LONG, more]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<> p", "</", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<!--", '="', "&#"])))
 def test_broken_markup_never_fails(parts):
