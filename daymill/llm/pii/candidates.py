@@ -1,6 +1,7 @@
 """The spans that could be personal data: sure ones by the base rules, and doubtful ones for the labelers."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
@@ -71,6 +72,8 @@ _CODE = regex.compile(r"[A-Za-z0-9_-]{16,}")
 _AFTER_HONORIFIC = rf"(?<=\b(?:{'|'.join(sorted(map(str.capitalize, HONORIFICS)))})\.)"
 _CAPITALISED = regex.compile(rf"\p{{Lu}}\p{{Ll}}++(?:(?:\.{_AFTER_HONORIFIC})? \p{{Lu}}\p{{Ll}}++)+")
 _LETTERS = regex.compile(r"\p{L}+")
+# After this many words, "University" and the like may follow a name rather than make it the name of a thing.
+_FULL_NAME_WORDS = 3
 
 
 def candidates(text: str, lists: Gazetteers) -> list[Span]:
@@ -93,11 +96,26 @@ def candidates(text: str, lists: Gazetteers) -> list[Span]:
 
 
 def _names(text: str, lists: Gazetteers) -> Iterator[Span]:
-    """Up to three words of each capitalised phrase, from after its honorific or from its first given name."""
+    """Every name of each capitalised phrase, however long. A lone word needs an honorific or to be a given name."""
     for phrase in _CAPITALISED.finditer(text):
         words = list(_LETTERS.finditer(text, *phrase.span()))
         spelled = [word[0].lower() for word in words]
-        after_titles = [place + 1 for place, word in enumerate(spelled[:-1]) if word in HONORIFICS]
-        given = [place for place, word in enumerate(spelled[:-1]) if word in lists.given_names]
-        first = (after_titles[-1:] or given or [0])[0]
-        yield Span("name", words[first].start(), words[first : first + 3][-1].end(), False)
+        titles = [place for place, word in enumerate(spelled[:-1]) if word in HONORIFICS]
+        for title, stop in pairwise([-1, *titles, len(words)]):
+            for first, end in pairwise([*_name_starts(spelled, title + 1, stop, lists), stop]):
+                if end - first > 1 or first == title + 1 > 0 or spelled[first] in lists.given_names:
+                    yield Span("name", words[first].start(), words[end - 1].end(), False)
+
+
+def _name_starts(spelled: list[str], start: int, stop: int, lists: Gazetteers) -> Iterator[int]:
+    """Where names begin between two honorifics: at the first word, and at a given name after another kind of word.
+
+    Each name ends where the next begins. Were they to overlap, a better-scored tail could leave the
+    first words unredacted, and a long list of names would take quadratic time.
+    """
+    for place in range(start, stop):
+        word, follows_given = spelled[place], spelled[place - 1] in lists.given_names
+        is_next_person = word in lists.given_names and not follows_given and place < stop - 1
+        if place == start or is_next_person or word in lists.thing_words and place - start >= _FULL_NAME_WORDS:
+            start = place
+            yield place

@@ -71,7 +71,9 @@ def given_name(mention: Mention, lists: Gazetteers) -> int:
 
 
 def surname(mention: Mention, lists: Gazetteers) -> int:
-    return int(mention.kind == "name" and mention.value.lower().split()[-1] in lists.surnames)
+    """For a known surname at the end or, in a long name, anywhere after the second word."""
+    words = mention.value.lower().split()
+    return int(mention.kind == "name" and not lists.surnames.isdisjoint(words[2:] or words[-1:]))
 
 
 def thing_word(mention: Mention, lists: Gazetteers) -> int:

@@ -90,6 +90,24 @@ def test_held_out_spans_are_found_and_decoys_left(model):
         assert found == (by_chance or [(kind, value)] * bool(kind))
 
 
+@pytest.mark.parametrize(
+    ("names", "redacted"),
+    [
+        ("Juan Carlos García López", "[NAME]"),
+        ("Mr. John Smith Mrs. Jane Doe", "Mr. [NAME] Mrs. [NAME]"),
+        ("Laura Weber Klaus Schmidt Pierre Dubois", "[NAME] [NAME] [NAME]"),
+        ("Prof. Dr. Zelbrin Orlo Qorvan Tesk", "Prof. Dr. [NAME]"),
+    ],
+)
+def test_every_name_of_a_phrase_is_redacted_whole(model, names, redacted):
+    assert model.redacted(f"we met {names} today") == f"we met {redacted} today"
+
+
+def test_a_long_list_of_names_is_covered_once():
+    text = "John Smith " * 20_000
+    assert [text[span.start : span.end] for span in candidates(text, Gazetteers())] == ["John Smith"] * 20_000
+
+
 def test_the_query_keeps_base_spans_and_leaves_plain_prose_alone(spark, small_tables, small_texts):
     result = queries.personal_data(spark, small_tables).collect()
     assert len(result) == len(small_texts)
