@@ -93,17 +93,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, with its columns unchanged.
+    """The row with the lowest id of each group of near duplicates, with its columns unchanged.
 
-    Of rows that share the kept id, the one with the lowest text stays. Rows with a null id all stay.
+    A document is an id with a text: its repeated rows leave one, and unrelated texts that share an id
+    all stay. Among near duplicates with the same id, a hash decides. Rows with a null id all stay.
     """
-    dropped_id, place = unique_name("id"), unique_name("place")
-    groups = near_duplicate_groups(docs, method, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
-    kept = docs.where(F.col(id_col).isNotNull()).join(dropped, F.col(id_col) == F.col(dropped_id), "left_anti")
-    same_id = Window.partitionBy(id_col).orderBy(F.asc_nulls_last(text_col))
-    numbered = kept.withColumn(place, F.row_number().over(same_id))
-    return numbered.where(F.col(place) == 1).drop(place).union(docs.where(F.col(id_col).isNull()))
+    node, place = unique_name("node"), unique_name("place")
+    named = docs.where(F.col(id_col).isNotNull()).withColumn(node, F.xxhash64(id_col, text_col))
+    groups = near_duplicate_groups(named, method, node, text_col).withColumnRenamed("doc_id", node)
+    members = groups.join(named.select(node, F.col(id_col).alias("id")).distinct(), node)
+    firsts = members.groupBy("component_id").agg(F.min_by(node, F.struct("id", node)).alias(node))
+    kept = named.join(materialize(firsts.select(node)), node, "left_semi")
+    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(node).orderBy(id_col)))
+    return docs.where(F.col(id_col).isNull()).unionByName(numbered.where(F.col(place) == 1).drop(node, place))
 
 
 def _sketch(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

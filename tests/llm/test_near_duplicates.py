@@ -85,6 +85,13 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept) == bag([(*row, "own", "own") for row in (rows[0], *rows[3:])])
 
 
+def test_unrelated_texts_that_share_an_id_stay(spark):
+    first, second, third, fourth = (prose(seed, 300) for seed in range(4))
+    staying = [(1, first), (1, second), (2, third), (2, None), (3, fourth)]
+    going = [(1, first), (2, edited(first, 1, 0)), (3, third), (4, edited(fourth, 1, 0))]
+    assert bag(drop_near_duplicates(docs_of(spark, going + staying))) == bag(staying)
+
+
 def test_a_row_repeated_very_often_is_compared_once(spark):
     text = prose(1, 12)
     repeats = spark.range(100_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(text).alias("text"))
