@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymill.operators.joins import fits_broadcast, scan_filter, sized_join
+from daymill.operators.partitioning import task_count
 from daymill.search.index import SearchIndex
 from daymill.search.scoring import BM25, Scoring
 from daymill.session import broadcast_limit, materialize, run_together
@@ -65,11 +66,17 @@ class Matcher:
         return scored.select("term_no", "doc_id", "score")
 
     def hits(self) -> DataFrame:
-        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any."""
+        """``keys``, ``doc_id`` and ``score`` of every document that meets all clauses of a search that has any.
+
+        A scan of postings yields many pairs per byte, and seldom two of one hit. So they are summed only after
+        they were dealt out to as many tasks as their number needs.
+        """
         pairs, most_clauses = self.pairs()
+        most_pairs = self.wanted.agg(F.sum(F.least("doc_freq", "candidates"))).first()[0] or 0
         score = F.sum(F.when(F.col("scored"), F.col("score")).otherwise(0.0))
         hits = (
-            pairs.groupBy("search_no", "doc_id", "clause_count")
+            pairs.repartition(task_count(self.spark, most_pairs), "search_no", "doc_id")
+            .groupBy("search_no", "doc_id", "clause_count")
             .agg(_clauses_met(most_clauses).alias("clauses_met"), score.alias("score"))
             .where(F.col("clauses_met") == F.col("clause_count"))
         )

@@ -16,7 +16,7 @@ from daymill.search.scroll import all_pages, page_after
 from daymill.search.server_ranking import search_like_server
 from daymill.session import settings
 from daymill.sources.tables import scratch_namespace
-from tests.helpers import bag, frame, physical_plan
+from tests.helpers import bag, frame, physical_plan, task_sizes
 from tests.search_by_hand import server_ranking
 
 
@@ -144,6 +144,18 @@ def test_stored_files_are_sorted_so_that_scans_can_skip(prose_index):
             assert values == sorted(values)
 
 
+def test_hits_are_summed_and_batches_merged_in_tasks_of_bounded_size(spark, namespace):
+    copies = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("red fox").alias("text"))
+    index = bulk_index(copies.where("doc_id < 500"), ["text"], namespace)
+    index.add(copies)
+    with settings(spark, {"spark.daymill.taskRows": 100}):
+        index.compact()
+        hits = Matcher(index, answers.single_request(spark, [("text", "red fox")]), ["request_id"]).hits()
+    per_task, per_file = task_sizes(hits), [pq.read_table(path).num_rows for path in index.postings().inputFiles()]
+    assert sum(per_task) == 1000 and max(per_task) <= 100
+    assert sum(per_file) == 2000 and max(per_file) <= 150
+
+
 def test_asking_page_after_page_gives_each_document_once(spark):
     rows = spark.range(998).select((F.col("id") * 3 - 100).alias("doc_id"))
     pages, last = [], None
