@@ -1,19 +1,18 @@
 """Estimating how many exact and near copies of each text a corpus holds. Built-in functions only."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.llm.expressions import large_array, let
+from daymill.llm.expressions import let
 from daymill.llm.lookups import with_lookup
 from daymill.llm.words import window_hashes, words
 from daymill.operators.joins import lookup_join
+from daymill.operators.membership import may_be_among
 from daymill.session import store
 
 _WINDOW_WORDS = 5
 # With a single key, every near copy whose edit touches that window would count as a text of its own.
 _KEYS = 24
-_FILTER_LONGS = 1 << 16
 
 
 def with_group_size(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -25,7 +24,7 @@ def with_group_size(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text_hash = F.xxhash64(text_col)
     sizes = _group_sizes(docs.select(text_hash.alias("hash"), _keys(F.col(text_col)).alias("keys")))
-    copied = _may_be_among(text_hash, sizes)
+    copied = may_be_among(text_hash, sizes.select("hash"))
     joined = with_lookup(docs.where(copied), text_hash, sizes, "group_size").fillna({"group_size": 1})
     return docs.where(~copied).withColumn("group_size", F.lit(1)).unionByName(joined)
 
@@ -44,14 +43,3 @@ def _group_sizes(sketches: DataFrame) -> DataFrame:
     median = F.get(descending, F.shiftright(F.col("n_keys") - 1, 1)).alias("size")
     sizes = lookup_join(keys, shared, ["key"]).groupBy("hash", "n_keys").agg(median)
     return store(sizes.select("hash", "size").dropna(), "sizes")
-
-
-def _may_be_among(value: Column, sizes: DataFrame) -> Column:
-    """True for every ``hash`` of ``sizes`` and for some others, by a bit set of fixed size."""
-
-    def slot(hashed: Column) -> Column:
-        return F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_LONGS))
-
-    found = dict(sizes.groupBy(slot(F.col("hash"))).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).collect())
-    bits = large_array(sizes.sparkSession, np.array([found.get(place, 0) for place in range(_FILTER_LONGS)], np.int64))
-    return F.getbit(bits[slot(value)], value.bitwiseAND(63).cast("int")) == 1

@@ -1,18 +1,11 @@
-"""Intermediate values and large constants inside a column expression."""
+"""Intermediate values inside a column expression."""
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where a lambda reads it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def large_array(spark: SparkSession, values: np.ndarray) -> Column:
-    """Numbers as a scalar subquery. A literal would be printed in every plan, and unpacked by tasks one by one."""
-    return spark.createDataFrame(pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()

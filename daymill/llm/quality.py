@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymill.functions.literals import large_array
 from daymill.llm.copies import with_group_size
-from daymill.llm.expressions import large_array, let
+from daymill.llm.expressions import let
 from daymill.llm.words import WORD, or_empty, window_hashes, words
 from daymill.session import limit, unique_name
 

@@ -1,6 +1,7 @@
 """Building small inputs and looking at results."""
 
 from collections import Counter
+from collections.abc import Iterator
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -56,6 +57,23 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_metric(rows: DataFrame, name: str) -> list[int]:
+    """Run the rows' plan, and return one metric of each step that has it."""
+
+    def values(step) -> Iterator[int]:
+        if step.metrics().contains(name):
+            yield step.metrics().apply(name).value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from values(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from values(step.plan())
+        for place in range(step.children().size()):
+            yield from values(step.children().apply(place))
+
+    rows.collect()
+    return list(values(rows._jdf.queryExecution().executedPlan()))
+
+
 def losing_first_attempts(rows: DataFrame) -> DataFrame:
     """The same rows, but every task that produces them fails once after its last row, as on a lost executor."""
 

@@ -26,7 +26,7 @@ from daymill.sources.json_files import read_envelopes, read_json_documents, writ
 from daymill.sources.landed import read_shard_lines
 from daymill.sources.schema_documents import parse_schema, stored_schema
 from daymill.sources.text_dump import write_dump
-from tests.helpers import bag, frame, losing_first_attempts, march, task_sizes, trip
+from tests.helpers import bag, executed_metric, frame, losing_first_attempts, march, task_sizes, trip
 from tests.odd_tables import AWKWARD_TEXTS, CONTACTS
 
 DOCUMENT = [{"name": "id", "type": "STRING", "mode": "REQUIRED"}, {"name": "seconds", "type": "integer"}]
@@ -70,6 +70,16 @@ def test_a_file_from_pythons_csv_writer_is_read_exactly_and_in_splits(spark, tmp
     assert inferred.columns == ["id", "text"] and len(task_sizes(declared)) > 4
 
 
+def test_few_lines_are_shuffled_even_if_the_spanning_ones_cannot_be_broadcast(spark, tmp_path):
+    rows = [(at, "one line" if at % 100 else "two\nlines") for at in range(5000)]
+    with (tmp_path / "data.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
+        read = read_csv(spark, str(tmp_path), T.StructType.fromDDL("id long, text string"), HEADERLESS)
+        assert sum(executed_metric(read, "shuffleRecordsWritten")) < len(rows) / 4
+        assert bag(read) == bag(rows)
+
+
 def test_a_named_file_is_read_whatever_its_suffix_and_an_open_quote_fails(spark, tmp_path):
     (tmp_path / "rows.dat").write_text("a,1\r\n\r\nb,\n")
     (tmp_path / "open.csv").write_text('a,1\n"b,2\n')

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymill.operators.hot_keys import SALT, HotKeys
-from daymill.operators.joins import fits_broadcast, lookup_join, salted_join
+from daymill.operators.joins import fits_broadcast, lookup_join, salted_join, sparse_join
 from daymill.operators.medians import counts_and_medians
 from daymill.operators.ordering import head, number_rows, top_k, with_previous
 from daymill.operators.partitioning import FEW_TASKS, gather_totals, lay_out_days, spread_files
@@ -45,6 +45,16 @@ def test_a_lookup_join_equals_a_plain_join(spark, how):
     assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("at_either_scale")
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_join_equals_a_plain_join(spark, how):
+    rows = spark.createDataFrame(ROWS, COLUMNS)
+    lookup = spark.createDataFrame([("hot", 0), ("hot", 7), (None, 7), ("absent", None)], "key string, value int")
+    for key in rows.columns:
+        listed = lookup.select(key, F.lit(1).alias("n"))
+        assert bag(sparse_join(rows, listed, [key], how)) == bag(rows.join(listed, key, how))
+
+
 def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
     lookup = spark.range(10).select(F.col("id").cast("string").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
     assert fits_broadcast(lookup)
