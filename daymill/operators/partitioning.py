@@ -53,7 +53,7 @@ def lay_out_days(rows: DataFrame, day: str) -> DayLayout:
     """Prepare a write by the date column ``day``, after a pass that reads that column alone.
 
     Each task writes a file for every day it holds. Rows stay where they are if the tasks are even
-    and there are hardly more such files than tasks and days, as when rows are stored in time order.
+    and such files are well filled, or hardly more than tasks and days, as when rows are in time order.
     """
     pieces = rows.groupBy(day, F.spark_partition_id().alias("task")).count()
     days = (
@@ -70,8 +70,9 @@ def lay_out_days(rows: DataFrame, day: str) -> DayLayout:
     if not days:
         return DayLayout(rows, rows_per_day)
     tasks, wanted = max(row.last_task for row in days) + 1, _writing_tasks(rows.sparkSession, rows_per_day)
-    few_files = sum(row.files for row in days) <= 2 * (tasks + len(days))
-    even = tasks >= wanted and max(row.largest_file for row in days) * wanted <= 2 * sum(rows_per_day.values())
+    total, files = sum(rows_per_day.values()), sum(row.files for row in days)
+    few_files = files <= max(2 * (tasks + len(days)), total // limit(rows.sparkSession, "fileRows"))
+    even = 2 * tasks > wanted and max(row.largest_file for row in days) * wanted <= 2 * total
     return DayLayout(rows if few_files and even else deal_days(rows, day, rows_per_day), rows_per_day)
 
 

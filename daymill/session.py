@@ -39,6 +39,8 @@ LIMITS = {
     "taskBytes": 64 * 1024 * 1024,
     # The counted rows of a comfortable task.
     "taskRows": 1_000_000,
+    # Files with this many rows on average are not worth a shuffle that would make them fewer.
+    "fileRows": 10_000,
 }
 
 

@@ -350,5 +350,5 @@ class DayTable(StoredTable):
         left_behind = F.coalesce(F.col("_places._stored_day"), F.array())
         touched = distinct_days(winners, F.explode(F.array_append(left_behind, F.col(self.day))))
         if touched:
-            self.replace_days(supersede(self.read_days(touched), winners, key), touched)
+            self.replace_days(supersede(self.read_days(touched), winners, key, regroup_by=self.day), touched)
         return touched

@@ -162,6 +162,12 @@ def test_rows_stored_in_time_order_are_written_without_a_shuffle(spark):
     assert "Exchange" not in physical_plan(lay_out_days(rows, "day").rows)
 
 
+def test_rows_that_fill_their_files_are_written_without_a_shuffle(spark):
+    rows = spark.range(0, 300_000, 1, 3).withColumn("day", F.date_add(F.lit(march(1)), F.expr("int(id % 10)")))
+    assert "Exchange" not in physical_plan(lay_out_days(rows, "day").rows)
+    assert "Exchange" in physical_plan(lay_out_days(rows.where("id % 1000 < 10"), "day").rows)
+
+
 def test_only_a_small_scan_is_spread(spark, tmp_path):
     spark.range(0, 1000, 1, 1).write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")

@@ -4,9 +4,20 @@ from datetime import timedelta
 
 import pytest
 
+from daymill.session import settings
 from daymill.sources.key_days import KeyDays
 from daymill.sources.tables import BatchTable, DayTable, Table, WrongDayError
-from tests.helpers import BREAKDOWN, bag, breaking, files_of, losing_first_attempts, march, physical_plan, utc
+from tests.helpers import (
+    BREAKDOWN,
+    bag,
+    breaking,
+    executed_metric,
+    files_of,
+    losing_first_attempts,
+    march,
+    physical_plan,
+    utc,
+)
 
 COLUMNS = "id string, version int, day date"
 STORED = [("a", 1, march(1)), ("a", 1, march(1)), ("b", 1, march(2)), ("c", 5, march(3)), ("d", None, None)]
@@ -138,6 +149,23 @@ def test_a_merge_moves_adds_and_ignores_rows_by_version(by_day, rows):
     assert by_day.merge(updates, "id", ["version"]) == set()
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_few_of_the_stored_rows(spark, namespace, rows, monkeypatch):
+    stored = [(str(at), 1, march(1 + at // 1000)) for at in range(8000)]
+    updates = [(key, 2, day) for key, _, day in stored[::50]]
+    table, shuffled = DayTable(spark, f"{namespace}.merged", "day"), []
+    table.overwrite(rows(*stored))
+
+    def overwrite(written, laid_out):
+        shuffled.extend(executed_metric(written, "shuffleRecordsWritten"))
+        DayTable.overwrite(table, written, laid_out)
+
+    monkeypatch.setattr(table, "overwrite", overwrite)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        table.merge(rows(*updates), "id", ["version"])
+    assert 0 < sum(shuffled) < len(stored) / 4
+    assert bag(table.read()) == bag(stored) - bag(stored[::50]) + bag(updates)
+
+
 def test_a_directory_names_only_the_days_of_the_offered_keys(by_day, rows, monkeypatch):
     monkeypatch.setattr("daymill.sources.key_days.MAX_APPENDS", 2)
     directory = KeyDays(by_day, "id")
