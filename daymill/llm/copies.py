@@ -1,11 +1,13 @@
 """Estimating how many exact and near copies of each text a corpus holds. Built-in functions only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.llm.expressions import let
 from daymill.llm.lookups import with_lookup
-from daymill.llm.words import window_hashes, words
+from daymill.llm.words import or_empty, window_hashes, words
 from daymill.operators.joins import lookup_join
 from daymill.operators.membership import may_be_among
 from daymill.session import store
@@ -15,29 +17,41 @@ _WINDOW_WORDS = 5
 _KEYS = 24
 
 
-def with_group_size(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def text_identity(text_col: str) -> list[Column]:
+    """``hash`` and ``n_bytes``, which together stand for a text. Neither is ever null."""
+    return [F.xxhash64(text_col).alias("hash"), F.octet_length(or_empty(text_col)).alias("n_bytes")]
+
+
+def sketch_texts(docs: DataFrame, text_col: str, windows: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """Store one row per distinct text: its ``text_identity``, its number of ``rows`` and its ``keys``.
+
+    ``windows`` are the distinct hashes of its five-word windows. The columns ``carry`` must follow from the text.
+    """
+    rows = docs.select(*text_identity(text_col), F.slice(F.sort_array(windows), 1, _KEYS).alias("keys"), *carry)
+    of_text = (F.first(name).alias(name) for name in ("keys", *carry))
+    return store(rows.groupBy("hash", "n_bytes").agg(F.count("*").alias("rows"), *of_text), "keys")
+
+
+def with_group_size(docs: DataFrame, text_col: str = "text", sketches: DataFrame | None = None) -> DataFrame:
     """Add ``group_size``: about how many rows, itself included, hold most of a row's text.
 
     A text's keys are the lowest hashes of its five-word windows, and its size is the median number of
     rows that have such a key. A quoted line therefore makes no copy, and a few edits no original.
     A text without a window has size 1. All rows stay, and only those that may have copies are joined.
+    Giving the ``sketch_texts`` of the same rows saves a pass.
     """
-    text_hash = F.xxhash64(text_col)
-    sizes = _group_sizes(docs.select(text_hash.alias("hash"), _keys(F.col(text_col)).alias("keys")))
+    if sketches is None:
+        windows = let(words(text_col), lambda found: window_hashes(found, _WINDOW_WORDS))
+        sketches = sketch_texts(docs, text_col, F.array_distinct(windows))
+    text_hash, sizes = F.xxhash64(text_col), _group_sizes(sketches)
     copied = may_be_among(text_hash, sizes.select("hash"))
     joined = with_lookup(docs.where(copied), text_hash, sizes, "group_size").fillna({"group_size": 1})
     return docs.where(~copied).withColumn("group_size", F.lit(1)).unionByName(joined)
 
 
-def _keys(text: Column) -> Column:
-    windows = let(words(text), lambda found: window_hashes(found, _WINDOW_WORDS))
-    return F.slice(F.sort_array(F.array_distinct(windows)), 1, _KEYS)
-
-
 def _group_sizes(sketches: DataFrame) -> DataFrame:
     """``(hash, size)`` of the texts with a size above 1."""
-    texts = store(sketches.groupBy("hash").agg(F.count("*").alias("rows"), F.first("keys").alias("keys")), "keys")
-    keys = texts.select("hash", "rows", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
+    keys = sketches.select("hash", "rows", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     shared = store(keys.groupBy("key").agg(F.sum("rows").alias("holders")).where(F.col("holders") > 1), "shared")
     descending = F.sort_array(F.collect_list("holders"), asc=False)
     median = F.get(descending, F.shiftright(F.col("n_keys") - 1, 1)).alias("size")

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The same in Java, which tests a named class faster than a negated union.
+_JAVA_WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -13,7 +15,7 @@ def or_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of a text, in order. A null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(or_empty(text), F.lit(_JAVA_WORD), 0)
 
 
 def word_count(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from daymill.llm import queries
 from daymill.llm.inputs import read_corpus
-from daymill.llm.quality import fit_log_ratios, judge_quality, keep_quality
+from daymill.llm.quality import fit_log_ratios, fit_quality, judge_quality, keep_quality, measure_texts
 from tests.helpers import bag, physical_plan
 from tests.llm.by_hand import base_measures, prose
 from tests.llm.corpus import ODD_TEXTS, docs_of
@@ -31,6 +31,23 @@ def test_the_query_measures_every_document(spark, small_tables, small_texts):
     assert bag(queries.quality_verdicts(spark, small_tables), "doc_id", *BASE) == bag(expected)
 
 
+def test_the_query_does_not_split_texts_into_words_again_for_their_verdicts(spark, small_tables):
+    plan = physical_plan(queries.quality_verdicts(spark, small_tables))
+    assert plan.count("regexp_extract_all") == 1 and "array_distinct" not in plan
+
+
+def test_stored_measures_change_neither_the_model_nor_a_verdict(spark):
+    rows = [*enumerate(ODD_TEXTS), *[(None, prose("copied", 50))] * 3, (0, "one two three four five " * 5)]
+    docs = docs_of(spark, rows, "hash", "n_bytes", "n_words", "windows")
+    measured, trusted = measure_texts(docs), docs.where("doc_id % 2 = 0")
+    model = fit_quality(docs, trusted, buckets=64)
+    assert fit_quality(docs, trusted, buckets=64, measured=measured) == model
+    looked_up, computed = judge_quality(docs, *model, measured=measured), judge_quality(docs, *model)
+    assert looked_up.dtypes == computed.dtypes and bag(looked_up) == bag(computed)
+    with pytest.raises(Exception, match="not measured"):
+        judge_quality(docs_of(spark, [prose("other", 20)]), *model, measured=measured).collect()
+
+
 def test_verdicts_agree_with_held_out_labels(spark, tables):
     docs, labels = read_corpus(spark, tables), read_corpus(spark, tables, "labels")
     log_ratios = fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
