@@ -7,6 +7,7 @@ Resampling" (2023), divided by the document's length and held against a threshol
 import math
 import re
 import string
+from array import array
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from daymill.llm.copies import sketch_texts, text_identity, with_group_size
 from daymill.llm.expressions import let
 from daymill.llm.words import WORD, or_empty, window_hashes, words
 from daymill.operators.columns import quoted, require
-from daymill.session import limit, settings, unique_name
+from daymill.session import limit, settings, store, unique_name
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -42,12 +43,15 @@ _PUNCTUATION = re.escape(string.punctuation)
 # Runs of ASCII punctuation are tokens of their own, apart from the words they cling to.
 _TOKEN = rf"[^ \t\n\x0B\f\r{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _PAIR_MULTIPLIER = 40_503
+# Ratios are rounded to four decimals, which hides the order in which weights were summed.
+_RATIO_STEPS = 10_000
+_FETCHED_BUCKETS = 1 << 18
 
 
 class QualityModel(NamedTuple):
     """The arguments that ``judge_quality`` and ``keep_quality`` take after the documents."""
 
-    log_ratios: list[float]
+    log_ratios: Sequence[float]
     min_score: float
 
 
@@ -79,10 +83,12 @@ def fit_quality(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ids = _trusted_marks(trusted, id_col, max_trusted)
-    raw, target, held_in = _count_ngrams(texts, ids, buckets, measured)
+    counts = _count_ngrams(texts, ids, buckets, measured)
     held_out = texts.where(_is_held_out(F.col("text"))).join(ids, "id", "left_semi")
-    min_score = _threshold(held_out, _log_ratios(held_in, raw, smoothing)) if held_in.any() else MIN_SCORE
-    return QualityModel(_log_ratios(target, raw, smoothing), min_score)
+    min_score = MIN_SCORE
+    if _total(counts, "held_in"):
+        min_score = _threshold(held_out, _log_ratios(counts, "held_in", buckets, smoothing))
+    return QualityModel(_log_ratios(counts, "target", buckets, smoothing), min_score)
 
 
 def fit_log_ratios(
@@ -93,7 +99,7 @@ def fit_log_ratios(
     smoothing: float = 5.0,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> list[float]:
+) -> Sequence[float]:
     """Per hash bucket of unigrams and bigrams: log(share in trusted text / share in the whole corpus).
 
     The corpus multinomial counts every row of ``docs``. The target counts those whose id is in
@@ -104,8 +110,8 @@ def fit_log_ratios(
     text at all gives exactly 0.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    raw, target, _ = _count_ngrams(texts, _trusted_marks(trusted, id_col, max_trusted), buckets)
-    return _log_ratios(target, raw, smoothing)
+    counts = _count_ngrams(texts, _trusted_marks(trusted, id_col, max_trusted), buckets)
+    return _log_ratios(counts, "target", buckets, smoothing)
 
 
 def judge_quality(
@@ -161,8 +167,8 @@ def _is_held_out(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(_FOLDS)) == 0
 
 
-def _count_ngrams(texts: DataFrame, ids: DataFrame, buckets: int, measured: DataFrame | None = None) -> np.ndarray:
-    """Three rows of weighted counts per bucket: of all texts, the trusted ones, and those of them not held out."""
+def _count_ngrams(texts: DataFrame, ids: DataFrame, buckets: int, measured: DataFrame | None = None) -> DataFrame:
+    """Stored, weighted counts per ``bucket``: of all texts, the trusted ones, and those of them not held out."""
     # Every task shuffles a whole table of counts, so it should have read much more than that.
     spark, n_bytes = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, n_bytes // limit(spark, "taskBytes"))
@@ -176,15 +182,23 @@ def _count_ngrams(texts: DataFrame, ids: DataFrame, buckets: int, measured: Data
     grams = pairs.select(*parts, F.explode(F.array("unigram", bigram)).alias("bucket")).dropna(subset="bucket")
     # By default only the first 65,536 keys of a task are summed in Spark's faster hash map.
     with settings(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}):
-        sums = grams.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in parts)).toArrow()
-    counts = np.zeros((len(parts), buckets))
-    counts[:, sums["bucket"].to_numpy()] = [sums[name].to_numpy() for name in parts]
-    return counts
+        return store(grams.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in parts)), "counts")
 
 
-def _log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> list[float]:
-    expected = raw * (target.sum() / max(1, raw.sum()))
-    return np.log((target + smoothing) / (expected + smoothing)).round(4).tolist()
+def _total(counts: DataFrame, part: str) -> float:
+    return counts.agg(F.sum(part)).first()[0] or 0.0
+
+
+def _log_ratios(counts: DataFrame, part: str, buckets: int, smoothing: float) -> Sequence[float]:
+    """Only the finished ratios leave the executors, a stretch at a time, and they are kept at eight bytes each."""
+    expected = F.col("raw") * (_total(counts, part) / max(1, _total(counts, "raw")))
+    exact = F.coalesce(F.log((F.col(part) + smoothing) / (expected + smoothing)), F.lit(-math.inf))
+    listed = counts.select(F.col("bucket").cast("int"), (F.rint(exact * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio"))
+    log_ratios = array("d", [0.0]) * buckets
+    for first in range(0, buckets, _FETCHED_BUCKETS):
+        found = listed.where(F.col("bucket").between(first, first + _FETCHED_BUCKETS - 1)).toArrow()
+        np.asarray(log_ratios)[found["bucket"].to_numpy()] = found["ratio"].to_numpy()
+    return log_ratios
 
 
 def _threshold(held_out: DataFrame, log_ratios: Sequence[float]) -> float:

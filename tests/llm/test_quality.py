@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from daymill.llm import queries
 from daymill.llm.inputs import read_corpus
-from daymill.llm.quality import fit_log_ratios, fit_quality, judge_quality, keep_quality, measure_texts
+from daymill.llm.quality import BUCKETS, fit_log_ratios, fit_quality, judge_quality, keep_quality, measure_texts
 from tests.helpers import bag, physical_plan
 from tests.llm.by_hand import base_measures, prose
 from tests.llm.corpus import ODD_TEXTS, docs_of
@@ -57,6 +58,19 @@ def test_verdicts_agree_with_held_out_labels(spark, tables):
     assert bag(keep_quality(docs, log_ratios)) == bag(judged.where("kept"), *docs.columns)
 
 
+def test_fitting_takes_little_more_memory_than_the_ratios_themselves(spark):
+    docs = docs_of(spark, [prose(number, 50) for number in range(30)])
+    fit_quality(docs, docs, buckets=8)
+    tracemalloc.start()
+    try:
+        model = fit_quality(docs, docs.where("doc_id < 20"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(model.log_ratios) == BUCKETS and any(model.log_ratios)
+    assert peak < 2 * 8 * BUCKETS
+
+
 def test_without_trusted_text_only_the_base_rules_count(spark, no_docs):
     docs = docs_of(spark, [prose(1, 50), "short", None], "trusted", "id")
     assert not any(fit_log_ratios(no_docs, docs))
