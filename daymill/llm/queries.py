@@ -8,6 +8,7 @@ from daymill.llm.inputs import read_corpus, trusted_ids
 from daymill.llm.mixing import cyclic_weights, plan_mix, with_copies
 from daymill.llm.near_duplicates import MinHash, near_duplicate_groups
 from daymill.llm.packing import pack_pieces
+from daymill.llm.passages import document_key, shared_passages
 from daymill.llm.pii.candidates import BASE_KINDS
 from daymill.llm.pii.spans import find_personal_data, fit_span_model
 from daymill.llm.quality import fit_quality, judge_quality, measure_texts
@@ -34,15 +35,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses and keeps when all repeated strings of 400 bytes are removed."""
-    n_bytes = F.octet_length(or_empty("text")).cast("long")
-    return remove_repeats(read_corpus(spark, folder), min_bytes=400).select(
+    """What each document loses and keeps when all repeated strings of 400 bytes are removed.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too,
+    whether they are removed or take too few bytes for that.
+    """
+    docs, n_bytes = read_corpus(spark, folder), F.octet_length(or_empty("text")).cast("long")
+    digests = remove_repeats(docs, min_bytes=400).select(
+        document_key(),
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    n_shared_words = F.sum(F.col("end") - F.col("start")).alias("n_shared_words")
+    shared = shared_passages(docs, min_words=51).groupBy("doc_key").agg(n_shared_words)
+    return digests.join(shared, "doc_key", "left").drop("doc_key").fillna(0, "n_shared_words")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

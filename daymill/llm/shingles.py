@@ -16,7 +16,7 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    words = _word_hashes(texts)
+    words = word_hashes(texts)
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
     firsts = np.repeat(words.offsets[:-1], counts) + places(counts)
     # Zeros after each text let a short one fill its shingle without reading the next text.
@@ -92,7 +92,8 @@ def _intersections(sets: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.nd
     return rows, shared
 
 
-def _word_hashes(texts: Ragged) -> Ragged:
+def word_hashes(texts: Ragged) -> Ragged:
+    """A 64-bit hash of every word of every text, ignoring the case of A-Z."""
     data = np.insert(texts.values, texts.offsets, 0x20)
     data |= ((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5
     edges = np.flatnonzero(np.diff(is_space(data))) + 1

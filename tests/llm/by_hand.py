@@ -53,6 +53,21 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[bytes, l
     return results
 
 
+def shared_runs(texts: list[str | None], width: int) -> list[list[tuple[int, int]]]:
+    """Every text's maximal runs of words in windows that another text has too."""
+    split = [WORD.findall((text or "").translate(_LOWER)) for text in texts]
+    windows = [[tuple(words[at : at + width]) for at in range(len(words) - width + 1)] for words in split]
+    holders = Counter(window for own in windows for window in set(own))
+    results = []
+    for words, own in zip(split, windows):
+        shared = bytearray(len(words))
+        for at, window in enumerate(own):
+            if holders[window] > 1:
+                shared[at : at + width] = b"\1" * width
+        results.append([run.span() for run in re.finditer(b"\1+", shared)])
+    return results
+
+
 def base_measures(text: str | None) -> tuple[int, int, int, int, int, bool]:
     words = WORD.findall(text or "")
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]

@@ -6,7 +6,7 @@ import pytest
 from daymill.llm import queries
 from daymill.llm.repeats import remove_repeats
 from tests.helpers import bag, losing_first_attempts
-from tests.llm.by_hand import prose, without_repeats
+from tests.llm.by_hand import prose, shared_runs, without_repeats
 from tests.llm.corpus import ODD_TEXTS, docs_of
 
 
@@ -22,9 +22,21 @@ def test_the_query_equals_counting_every_window(spark, small_tables, small_texts
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (kept, spans) in zip(small_texts.items(), without_repeats(list(small_texts.values()), 400))
     ]
+    shared = [sum(end - start for start, end in runs) for runs in shared_runs(list(small_texts.values()), 51)]
+    expected = [(*row, words) for row, words in zip(expected, shared)]
     assert bag(queries.repeated_strings(spark, small_tables)) == bag(expected)
 
 
+def test_the_query_counts_shared_passages_too_short_to_be_removed(spark, tmp_path):
+    passages = [prose("over", 51)] * 2 + [prose("under", 50)] * 2
+    assert all(len(passage) < 390 for passage in passages)
+    texts = [f"{number} {passage} {number}" for number, passage in enumerate(passages)]
+    rows = [*enumerate(texts), (0, texts[0]), (0, "another text"), (None, None)]
+    docs_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = bag(queries.repeated_strings(spark, str(tmp_path)), "doc_id", "n_removed", "n_shared_words")
+    assert found == bag([(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (0, 0, 51), (0, 0, 0), (None, 0, 0)])
+
+
 def test_overlapping_excerpts_near_the_threshold(spark, at_either_scale):
     chance, source = random.Random(1), prose("source", 800)
 
