@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from daymill.feeds.csv_bodies import narrowest_type, split_files
 from daymill.functions.json_values import kind_of
 from daymill.operators.columns import compute_once
-from daymill.session import materialize
+from daymill.session import materialize, settings
 from daymill.sources.folders import create_folder
 from daymill.sources.json_files import write_json_lines
 from daymill.sources.landed import path_below, read_all_landed_files, read_landed_files
@@ -17,6 +17,9 @@ from daymill.sources.text_files import suffix_pattern, write_files
 
 log = logging.getLogger(__name__)
 
+# A task has many arrays to write, and needs only a few of them in memory at a time.
+_BATCH_BYTES = 1024 * 1024
+
 
 def convert_any_header(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Convert each ``source/PATH`` that ends in ``.csv``, in any case, to ``target/converted/arrays/PATH.json``.
@@ -29,7 +32,8 @@ def convert_any_header(spark: SparkSession, source: str, target: str) -> DataFra
     write_json_lines(rejected, f"{target}/converted", mode="overwrite")
     create_folder(spark, _arrays_folder(target))
     path = F.concat(path_below(spark, source), F.lit(".json")).alias("path")
-    write_files(converted.where(F.col("fault").isNull()).select(path, "content"), _arrays_folder(target))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        write_files(converted.where(F.col("fault").isNull()).select(path, "content"), _arrays_folder(target))
     if count := rejected.count():
         log.warning("%d CSV files were rejected; %s/converted lists them", count, target)
     return rejected

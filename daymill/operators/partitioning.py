@@ -17,6 +17,8 @@ MAX_TASKS_PER_CORE = 16
 # Any input may use this many cores. More take this many bytes each, which keeps a large cluster's files few.
 FEW_TASKS = 16
 MIN_TASK_BYTES = 1024 * 1024
+# A handful of files up to this size are less work than starting a task for them.
+SMALL_FILE_BYTES = 64 * 1024
 
 
 class DayLayout(NamedTuple):
@@ -49,6 +51,22 @@ def spread_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
 
 
+def small_file_tasks(scan: DataFrame) -> int:
+    """The tasks that a scan needs if all its files are small: every core, then more with their number."""
+    spark, files = scan.sparkSession, len(scan._jdf.inputFiles())
+    return max(cores(spark), math.ceil(files * SMALL_FILE_BYTES / limit(spark, "taskBytes")))
+
+
+def gather_small_files(scan: DataFrame, file_size: str) -> DataFrame:
+    """Give each task many of a scan's small files, without a shuffle. ``file_size`` is from its ``_metadata``.
+
+    Spark counts every file as 4 MB or more, so a task gets only a few. Larger files keep the tasks that Spark
+    gives them, as they would otherwise all meet in the first one. Each file is opened by one side only.
+    """
+    is_small = F.col(file_size) <= SMALL_FILE_BYTES
+    return scan.where(~is_small).union(scan.where(is_small).coalesce(small_file_tasks(scan)))
+
+
 def lay_out_days(rows: DataFrame, day: str) -> DayLayout:
     """Prepare a write by the date column ``day``, after a pass that reads that column alone.
 

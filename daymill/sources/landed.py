@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from daymill.functions.days import day_key, day_stamp, parse_day_key
 from daymill.functions.literals import small_table
+from daymill.operators.partitioning import gather_small_files, small_file_tasks
 from daymill.sources.csv_records import without_return
 from daymill.sources.folders import create_folder, list_names, qualified_uri
 from daymill.sources.text_files import number_lines, split_lines, write_files
@@ -30,19 +31,22 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*", stre
     The id is a hash of the path. A file has to fit in a row; read larger CSV with ``read_csv``.
     """
     reader = file_stream(spark) if stream else spark.read
-    return reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
+        F.col("_metadata.file_size").alias("file_size"),
     )
+    return (files if stream else gather_small_files(files, "file_size")).drop("file_size")
 
 
 def read_all_landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``read_landed_files`` with the empty files too, which Spark lists but never scans."""
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     listed = pa.array([path.replace(":///", ":/", 1) for path in listing.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"file_path": listed})).subtract(listing.select("_metadata.file_path"))
+    scanned = listing.select("_metadata.file_path").coalesce(small_file_tasks(listing))
+    empty = spark.createDataFrame(pa.table({"file_path": listed})).subtract(scanned)
     rows = empty.select(F.xxhash64("file_path").alias("file_id"), "file_path", F.lit("").alias("body"))
     return read_landed_files(spark, folder, pattern).unionByName(rows, allowMissingColumns=True)
 

@@ -13,7 +13,10 @@ from daymill.feeds.queries import (
     feed_flatten_any_schema,
     feed_leaf_values,
 )
-from tests.helpers import bag, frame, utc
+from daymill.operators.partitioning import SMALL_FILE_BYTES, cores
+from daymill.session import settings
+from daymill.sources.landed import read_landed_files
+from tests.helpers import bag, executed_metric, frame, task_sizes, utc
 from tests.odd_tables import HEADER, crew_body
 
 
@@ -66,6 +69,39 @@ def test_files_of_any_header_become_bare_arrays_and_a_rerun_replaces_them(spark,
     assert arrays_in(tmp_path) == {"header.csv.json": []}
 
 
+def test_many_small_files_are_converted_and_read_back_in_few_tasks(spark, tmp_path):
+    source, odd = tmp_path / "landed", {"empty": "", "ragged": "a,b\n1\n", "bad_quotes": 'a\n"'}
+    source.mkdir()
+    for name, body in (odd | {number: f"a,b\n{number},\n{number},\n" for number in range(60)}).items():
+        (source / f"{name}.csv").write_text(body)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        rejected = csv_arrays.convert_any_header(spark, str(source), str(tmp_path))
+        values = csv_arrays.read_array_values(spark, str(tmp_path))
+        assert max(rejected.rdd.getNumPartitions(), values.rdd.getNumPartitions()) <= 2 * cores(spark)
+    assert bag([(path.rpartition("/")[2], fault) for path, fault in rejected.collect()]) == bag(
+        [(f"{fault}.csv", fault) for fault in odd]
+    )
+    expected = [
+        (f"{number}.csv.json", record_no, name, value, None, None)
+        for number in range(60)
+        for record_no in (1, 2)
+        for name, value in [("a", number), ("b", None)]
+    ]
+    assert bag(values) == bag(expected)
+
+
+def test_tasks_grow_with_the_small_files_and_large_files_stay_apart(spark, tmp_path):
+    sizes = [1] * 59 + [SMALL_FILE_BYTES] + [SMALL_FILE_BYTES + 1] * 3
+    for number, size in enumerate(sizes):
+        (tmp_path / f"{number}.txt").write_text("x" * size)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m", "spark.daymill.taskBytes": 10 * SMALL_FILE_BYTES}):
+        landed = read_landed_files(spark, str(tmp_path))
+        assert sorted(task_sizes(landed)) == [1, 1, 1, 8, 8, 8, 9, 9, 9, 9]
+        assert sum(executed_metric(landed, "numFiles")) == len(sizes)
+    assert landed.columns == ["file_id", "file_path", "landed_at", "body"]
+    assert sorted(len(row.body) for row in landed.collect()) == sizes
+
+
 def test_a_rerun_replaces_the_converted_files_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     csv_bodies.convert_to_json(files(spark, HEADER, HEADER), str(tmp_path))
