quality_verdicts: join only the window keys that texts share

Symptom: Sizing groups of copies shuffled every text's 24 window keys three times, though most keys have one holder.
Evidence: Of 683 MB shuffled for 0.51 GB of input, counting the keys took 58 MB, counting them again to find hot ones 59 MB, and joining them to their counts 103 MB.
Fix: Keys that cannot be shared are ruled out before the join by a bit set of at most 8 MB, and the join takes its hot keys from the counts at hand.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 906 -> 902 s, shuffle 3.50 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.99 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 105 -> 80 MB; at 6 GB of input CPU 6207 -> 6062 s, shuffle 8.13 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 44.51 -> 45.02 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 496 -> 535 s, shuffle 1.32 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 85 -> 77 MB.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from daymill.llm.expressions import let
 from daymill.llm.lookups import with_lookup
 from daymill.llm.words import or_empty, window_hashes, words
+from daymill.operators.hot_keys import HotKeys
 from daymill.operators.joins import lookup_join
 from daymill.operators.membership import may_be_among
-from daymill.session import store
+from daymill.session import limit, store
 
 _WINDOW_WORDS = 5
 # With a single key, every near copy whose edit touches that window would count as a text of its own.
@@ -53,7 +54,11 @@ def _group_sizes(sketches: DataFrame) -> DataFrame:
     """``(hash, size)`` of the texts with a size above 1."""
     keys = sketches.select("hash", "rows", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     shared = store(keys.groupBy("key").agg(F.sum("rows").alias("holders")).where(F.col("holders") > 1), "shared")
+    # Most keys have one holder and need no shuffle to find that out again. The counts also tell which are hot.
+    candidates = keys.where(may_be_among(F.col("key"), shared.select("key")))
+    common = shared.where(F.col("holders") > limit(sketches.sparkSession, "hotKeyRows"))
+    held = lookup_join(candidates, shared, ["key"], hot_keys=HotKeys(common, ["key"], counted_in="holders"))
     descending = F.sort_array(F.collect_list("holders"), asc=False)
     median = F.get(descending, F.shiftright(F.col("n_keys") - 1, 1)).alias("size")
-    sizes = lookup_join(keys, shared, ["key"]).groupBy("hash", "n_keys").agg(median)
+    sizes = held.groupBy("hash", "n_keys").agg(median)
     return store(sizes.select("hash", "size").dropna(), "sizes")

@@ -23,12 +23,15 @@ class HotKeys:
     Finding them takes one pass over the key columns. Only the hashes of the ``MAX_HOT_KEYS``
     commonest are kept, which bounds what is broadcast. Any other key holds less than that fraction
     of the rows and takes the usual path, with the same result.
+
+    If the table has been counted already, give the counts as ``rows`` and their column as ``counted_in``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counted_in: str | None = None):
         per_task = limit(rows.sparkSession, "hotKeyRows")
         self._hash = F.xxhash64(*keys).alias("_key_hash")
-        counts = rows.groupBy(self._hash).count().where(F.col("count") > per_task)
+        total = F.sum(counted_in) if counted_in else F.count("*")
+        counts = rows.groupBy(self._hash).agg(total.alias("count")).where(F.col("count") > per_task)
         commonest = counts.orderBy(F.desc("count"), "_key_hash").take(MAX_HOT_KEYS)
         salts = [(key_hash, min(math.ceil(count / per_task), MAX_SALTS)) for key_hash, count in commonest]
         self._found = bool(salts)

@@ -39,31 +39,42 @@ def scan_filter(lookup: DataFrame, *keys: str) -> Column:
     return reduce(and_, (among(key, {row[key] for row in rows}) for key in keys))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads the hot keys of ``rows`` over many tasks."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """A shuffle join that spreads the hot keys of ``rows`` over many tasks. Giving ``hot_keys`` saves a pass."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
-    hot_keys = HotKeys(rows, keys)
+    if hot_keys is None:
+        hot_keys = HotKeys(rows, keys)
     if not hot_keys:
         return rows.join(lookup.hint("merge"), list(keys), how)
     return hot_keys.scatter(rows).join(hot_keys.replicate(lookup).hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, fits: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    fits: bool,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Broadcast a lookup that ``fits_broadcast`` has passed; give any other a salted shuffle."""
-    return rows.join(F.broadcast(lookup), list(keys), how) if fits else salted_join(rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how) if fits else salted_join(rows, lookup, keys, how, hot_keys)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Compute ``lookup`` once, measure it, and join it the way its size allows.
 
     Adaptive execution learns a side's size only after it has begun to shuffle both. Measuring
     first leaves ``rows`` where they are whenever the lookup is small.
     """
     lookup = materialize(lookup)
-    return sized_join(rows, lookup, keys, how, fits=fits_broadcast(lookup))
+    return sized_join(rows, lookup, keys, how, fits=fits_broadcast(lookup), hot_keys=hot_keys)
 
 
 def sparse_join(

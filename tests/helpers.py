@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.session import unique_name
 from daymill.sources.inputs import INPUT_SCHEMAS
 from daymill.sources.tables import StoredTable
 
@@ -74,6 +76,24 @@ def executed_metric(rows: DataFrame, name: str) -> list[int]:
     return list(values(rows._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the rows that all its jobs have ``read`` from files and ``shuffled``."""
+    context, tag, moved = spark.sparkContext._jsc.sc(), unique_name("counted"), Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # Spark forgets skipped stages first, and those moved nothing.
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def losing_first_attempts(rows: DataFrame) -> DataFrame:
     """The same rows, but every task that produces them fails once after its last row, as on a lost executor."""
 

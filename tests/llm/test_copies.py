@@ -1,5 +1,7 @@
 from daymill.llm.copies import with_group_size
-from tests.helpers import bag
+from daymill.llm.quality import measure_texts
+from daymill.session import settings
+from tests.helpers import bag, rows_moved
 from tests.llm.by_hand import prose
 from tests.llm.corpus import docs_of
 
@@ -10,3 +12,22 @@ def test_copies_count_together_and_quotations_apart(spark, at_either_scale):
     others = [None, "", "too short", *(f"{line} {prose(number, 200)}" for number in range(10))]
     sized = with_group_size(docs_of(spark, copies + others))
     assert bag(sized, "doc_id", "group_size") == bag(list(enumerate([10] * len(copies) + [1] * len(others))))
+
+
+def test_null_and_repeated_ids_and_texts_keep_their_rows(spark, at_either_scale):
+    copied, twice = prose("copied", 50), prose("twice", 50)
+    expected = [(None, copied, 7)] * 4 + [(1, copied, 7)] * 3 + [(1, twice, 2), (2, twice, 2), (2, prose(2, 50), 1)]
+    expected += [(None, None, 1), (3, "", 1), (4, "too short", 1)] * 2
+    docs = docs_of(spark, [row[:2] for row in expected])
+    assert bag(with_group_size(docs)) == bag(expected)
+    assert with_group_size(docs.limit(0)).isEmpty()
+
+
+def test_keys_with_a_single_holder_are_shuffled_only_to_be_counted(spark):
+    docs = docs_of(spark, [prose(number, 60) for number in [0, *range(300)]])
+    sketches = measure_texts(docs)
+    keys = sum(len(row["keys"]) for row in sketches.collect())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        sizes = bag(with_group_size(docs, sketches=sketches), "group_size")
+    assert sizes == {(1,): 299, (2,): 2}
+    assert keys / 2 < moved["shuffled"] < 1.25 * keys

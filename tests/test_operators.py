@@ -63,6 +63,12 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
         assert "Broadcast" not in physical_plan(lookup_join(spark.createDataFrame(ROWS, COLUMNS), lookup, ["key"]))
 
 
+def test_counts_at_hand_give_the_same_hot_keys_as_the_rows(spark, as_if_huge):
+    rows = spark.createDataFrame(ROWS, COLUMNS)
+    counts = rows.groupBy("key", "value").count()
+    assert bag(HotKeys(counts, ["key"], counted_in="count").scatter(rows)) == bag(HotKeys(rows, ["key"]).scatter(rows))
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
