quality_verdicts: shuffle a text's sketch only if the text may repeat

Symptom: Every text's keys and measures were shuffled just to merge the few exact copies among them.
Evidence: That shuffle wrote 59 MB to turn 256,410 rows into 236,076, of 545 MB in all for 0.51 GB of input.
Fix: Sketches are stored where they are computed. Their hashes alone are counted, and only the sketches that may repeat are grouped, which still gives one row per distinct text.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 906 -> 902 s, shuffle 3.50 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.99 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 105 -> 80 MB; at 6 GB of input CPU 6207 -> 6062 s, shuffle 8.13 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 44.51 -> 45.02 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 496 -> 535 s, shuffle 1.32 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 85 -> 77 MB.

@@ -28,9 +28,14 @@ def sketch_texts(docs: DataFrame, text_col: str, windows: Column, carry: Sequenc
 
     ``windows`` are the distinct hashes of its five-word windows. The columns ``carry`` must follow from the text.
     """
-    rows = docs.select(*text_identity(text_col), F.slice(F.sort_array(windows), 1, _KEYS).alias("keys"), *carry)
+    keys = F.slice(F.sort_array(windows), 1, _KEYS).alias("keys")
+    rows = store(docs.select(*text_identity(text_col), F.lit(1).cast("long").alias("rows"), keys, *carry), "keys")
+    # A sketch is many times the size of its hash, so it is shuffled only if that may come more than once.
+    repeated = store(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "repeated")
+    may_repeat = may_be_among(F.col("hash"), repeated)
     of_text = (F.first(name).alias(name) for name in ("keys", *carry))
-    return store(rows.groupBy("hash", "n_bytes").agg(F.count("*").alias("rows"), *of_text), "keys")
+    merged = rows.where(may_repeat).groupBy("hash", "n_bytes").agg(F.count("*").alias("rows"), *of_text)
+    return rows.where(~may_repeat).unionByName(store(merged, "merged"))
 
 
 def with_group_size(docs: DataFrame, text_col: str = "text", sketches: DataFrame | None = None) -> DataFrame:

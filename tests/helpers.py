@@ -78,7 +78,7 @@ def executed_metric(rows: DataFrame, name: str) -> list[int]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the rows that all its jobs have ``read`` from files and ``shuffled``."""
+    """After the block, the rows that its jobs ``read`` from files and ``shuffled``, and ``shuffled_bytes``."""
     context, tag, moved = spark.sparkContext._jsc.sc(), unique_name("counted"), Counter()
     context.addJobTag(tag)
     try:
@@ -91,7 +91,11 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         # Spark forgets skipped stages first, and those moved nothing.
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
-            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            moved.update(
+                read=stage.inputRecords(),
+                shuffled=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+            )
 
 
 def losing_first_attempts(rows: DataFrame) -> DataFrame:

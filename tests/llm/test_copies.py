@@ -31,3 +31,13 @@ def test_keys_with_a_single_holder_are_shuffled_only_to_be_counted(spark):
         sizes = bag(with_group_size(docs, sketches=sketches), "group_size")
     assert sizes == {(1,): 299, (2,): 2}
     assert keys / 2 < moved["shuffled"] < 1.25 * keys
+
+
+def test_sketches_of_texts_that_come_once_are_not_shuffled(spark):
+    texts = [prose(number, 60) for number in range(1000)]
+    docs = docs_of(spark, texts + texts[:1] * 4 + [None, None, "", "", ""])
+    with rows_moved(spark) as moved:
+        sketches = measure_texts(docs)
+    assert bag(sketches, "rows") == {(1,): 999, (5,): 1, (2,): 1, (3,): 1}
+    key_bytes = 8 * sum(len(row["keys"]) for row in sketches.collect())
+    assert 0 < moved["shuffled_bytes"] < key_bytes / 3
