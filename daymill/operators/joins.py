@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from daymill.session import broadcast_limit, materialize
 MAX_LISTED_KEYS = 5000
 
 
+class Candidates(NamedTuple):
+    """The rows that may have a partner in a lookup: a condition that is never null, and the hot keys that meet it."""
+
+    condition: Column
+    hot_keys: HotKeys
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured, not the estimated, size of ``rows`` is within the session's broadcast limit."""
     width = F.lit(16 * (len(rows.columns) + 1)).cast("long")
@@ -39,6 +47,13 @@ def scan_filter(lookup: DataFrame, *keys: str) -> Column:
     return reduce(and_, (among(key, {row[key] for row in rows}) for key in keys))
 
 
+def may_have_partner(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """True for all ``rows`` with a partner in ``lookup``, and for few others if both sides' keys hash alike."""
+    if not _keys_hash_alike(rows, lookup, keys):
+        return F.lit(True)
+    return may_be_among(F.xxhash64(*keys), lookup.select(F.xxhash64(*keys)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
 ) -> DataFrame:
@@ -78,25 +93,35 @@ def lookup_join(
 
 
 def sparse_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, regroup_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    regroup_by: str | None = None,
+    candidates: Candidates | None = None,
 ) -> DataFrame:
     """A left or anti join to a materialized ``lookup`` in which few of the rows have a partner.
 
     If the lookup is too large to broadcast, only the rows that may have one are shuffled, and afterwards
     brought together again by the column ``regroup_by``, if any. All others stay where they are.
+    Giving the ``candidates`` saves the passes that find them.
     """
     if how not in ("left", "left_anti"):
         raise ValueError(f"a sparse join keeps the rows without a partner: {how}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if not all(map(_hash_alike, rows.select(*keys).schema, lookup.select(*keys).schema)):
+    if not _keys_hash_alike(rows, lookup, keys):
         return rows.join(lookup.hint("merge"), list(keys), how)
-    may_match = may_be_among(F.xxhash64(*keys), lookup.select(F.xxhash64(*keys)))
-    joined = salted_join(rows.where(may_match), lookup, keys, how)
+    may_match, hot_keys = candidates or (may_have_partner(rows, lookup, keys), None)
+    joined = salted_join(rows.where(may_match), lookup, keys, how, hot_keys)
     regrouped = joined.hint("rebalance", regroup_by) if regroup_by else joined
     return regrouped.unionByName(rows.where(~may_match), allowMissingColumns=True)
 
 
+def _keys_hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    return all(map(_hash_alike, rows.select(*keys).schema, lookup.select(*keys).schema))
+
+
 def _hash_alike(own: T.StructField, other: T.StructField) -> bool:
     """Whether equal values surely have equal hashes. Those of two types, or of collated text, need not."""
     exact = T.IntegralType | T.DecimalType | T.DateType | T.TimestampType | T.BinaryType

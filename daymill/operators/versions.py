@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.operators.hot_keys import by_key_size
-from daymill.operators.joins import lookup_join, sparse_join
+from daymill.operators.joins import Candidates, lookup_join, sparse_join
 from daymill.operators.partitioning import cores
 from daymill.session import limit, materialize
 
@@ -17,13 +17,15 @@ def latest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFr
     return rows.groupBy(key).agg(newest.alias("_row")).select("_row.*")
 
 
-def supersede(rows: DataFrame, winners: DataFrame, key: str, regroup_by: str | None = None) -> DataFrame:
+def supersede(
+    rows: DataFrame, winners: DataFrame, key: str, regroup_by: str | None = None, candidates: Candidates | None = None
+) -> DataFrame:
     """Put each of the materialized ``winners`` in place of all rows with its key, or add it if there are none.
 
     Nearly all other rows stay where they are. If they lie grouped by a column, name it as ``regroup_by``
-    to have the rest grouped likewise.
+    to have the rest grouped likewise. If the ``candidates`` for replacement are known, they are not sought again.
     """
-    kept = sparse_join(rows, winners.select(key), [key], "left_anti", regroup_by)
+    kept = sparse_join(rows, winners.select(key), [key], "left_anti", regroup_by, candidates)
     added = winners.hint("rebalance", regroup_by) if regroup_by else winners
     return kept.select(*rows.columns).unionByName(added.select(*rows.columns))
 

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from daymill.functions.days import among_days, distinct_days
 from daymill.functions.literals import sql_text
 from daymill.operators.columns import quoted
-from daymill.operators.joins import fits_broadcast, scan_filter, sized_join
+from daymill.operators.hot_keys import HotKeys
+from daymill.operators.joins import Candidates, fits_broadcast, may_have_partner, scan_filter, sized_join
 from daymill.operators.partitioning import gather_totals, lay_out_days
 from daymill.operators.versions import latest_versions, supersede
 from daymill.session import materialize, scratch_folder, unique_name
@@ -327,21 +328,30 @@ class DayTable(StoredTable):
     ) -> set[date | None]:
         """Leave each key of ``updates`` with one row: the newest among its stored rows and updates.
 
-        Stored keys are found by a scan of the key, version and day columns, of all days or of those
+        Stored keys are found by one scan of the key, version and day columns, of all days or of those
         ``within`` which they are known to lie. Only the days that lose or gain a row are rewritten,
         and returned. Merging the same rows again rewrites none.
         """
         self.create(updates.schema)
         offered = materialize(latest_versions(updates, key, version))
-        nearby = (self.read() if within is None else self.read_days(within)).where(scan_filter(offered, key))
+        is_nearby = F.col(key).isNotNull() & scan_filter(offered, key)
+        nearby = (self.read() if within is None else self.read_days(within)).where(is_nearby)
         stored = nearby.select(key, F.struct(*version).alias("_stored"), F.col(self.day).alias("_stored_day"))
         offers = offered.select(key, F.struct(*version).alias("_offered"))
+        if fits := fits_broadcast(offers):
+            stored, hot_keys, candidates = stored.withColumn("_copies", F.lit(1)), None, None
+        else:
+            # Both joins below shuffle, so they need the hot keys. The few rows that may match tell them.
+            may_match = may_have_partner(stored, offers, [key])
+            stored = materialize(stored.where(may_match).groupBy(*stored.columns).agg(F.count("*").alias("_copies")))
+            hot_keys = HotKeys(stored, [key], counted_in="_copies")
+            candidates = Candidates(is_nearby & may_match, hot_keys)
         known = (
-            sized_join(stored, offers, [key], fits=fits_broadcast(offers))
+            sized_join(stored, offers, [key], fits=fits, hot_keys=hot_keys)
             .groupBy(key)
             .agg(
                 F.bool_or(F.col("_stored") > F.col("_offered")).alias("_outdated"),
-                (F.bool_and(F.col("_stored") == F.col("_offered")) & (F.count("*") == 1)).alias("_in_place"),
+                (F.bool_and(F.col("_stored") == F.col("_offered")) & (F.sum("_copies") == 1)).alias("_in_place"),
                 F.collect_set(F.struct("_stored_day")).alias("_places"),
             )
         )
@@ -350,5 +360,6 @@ class DayTable(StoredTable):
         left_behind = F.coalesce(F.col("_places._stored_day"), F.array())
         touched = distinct_days(winners, F.explode(F.array_append(left_behind, F.col(self.day))))
         if touched:
-            self.replace_days(supersede(self.read_days(touched), winners, key, regroup_by=self.day), touched)
+            merged = supersede(self.read_days(touched), winners, key, regroup_by=self.day, candidates=candidates)
+            self.replace_days(merged, touched)
         return touched

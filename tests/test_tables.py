@@ -16,6 +16,7 @@ from tests.helpers import (
     losing_first_attempts,
     march,
     physical_plan,
+    rows_moved,
     utc,
 )
 
@@ -166,6 +167,32 @@ def test_a_merge_too_large_to_broadcast_shuffles_few_of_the_stored_rows(spark, n
     assert bag(table.read()) == bag(stored) - bag(stored[::50]) + bag(updates)
 
 
+def test_a_merge_too_large_to_broadcast_reads_untouched_days_once(spark, namespace, rows):
+    stored = [(str(at), 1, march(1 + at % 20)) for at in range(4000)]
+    updates = [(key, 2, day) for key, _, day in stored[::40]]
+    table = DayTable(spark, f"{namespace}.merged", "day")
+    table.overwrite(rows(*stored))
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.parquet.filterPushdown": False}
+    with settings(spark, large), rows_moved(spark) as moved:
+        assert table.merge(rows(*updates), "id", ["version"]) == {march(1)}
+    assert len(stored) < moved["read"] < 1.25 * len(stored)
+    assert bag(table.read()) == bag(stored) - bag(stored[::40]) + bag(updates)
+
+
+def test_a_merge_with_null_keys_null_days_and_a_hot_key(spark, namespace, rows, at_either_scale):
+    kept = [(None, 1, march(1)), (None, 1, march(1)), ("", 1, None), ("newer", 5, march(1)), ("same", 2, march(4))]
+    kept += [("also hot", 1, march(1))] * 10
+    replaced = [("hot", None, day) for day in (march(1), march(2), None)] * 10 + [("twice", 2, march(3))] * 2
+    winners = [("hot", 1, march(1)), ("twice", 2, march(3)), (None, 2, None)]
+    table = DayTable(spark, f"{namespace}.merged", "day")
+    table.overwrite(rows(*kept, *replaced))
+    updates = rows(*winners, *winners, ("newer", 4, march(5)), ("same", 2, march(4)))
+    assert table.merge(updates, "id", ["version"]) == {march(1), march(2), march(3), None}
+    assert table.merge(rows(), "id", ["version"]) == set()
+    assert bag(table.read()) == bag(kept + winners)
+    assert march(2) not in table.days()
+
+
 def test_a_directory_names_only_the_days_of_the_offered_keys(by_day, rows, monkeypatch):
     monkeypatch.setattr("daymill.sources.key_days.MAX_APPENDS", 2)
     directory = KeyDays(by_day, "id")
