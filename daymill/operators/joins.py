@@ -103,7 +103,7 @@ def sparse_join(
     """A left or anti join to a materialized ``lookup`` in which few of the rows have a partner.
 
     If the lookup is too large to broadcast, only the rows that may have one are shuffled, and afterwards
-    brought together again by the column ``regroup_by``, if any. All others stay where they are.
+    brought together again and materialized by the column ``regroup_by``, if any. All others stay where they are.
     Giving the ``candidates`` saves the passes that find them.
     """
     if how not in ("left", "left_anti"):
@@ -114,7 +114,8 @@ def sparse_join(
         return rows.join(lookup.hint("merge"), list(keys), how)
     may_match, hot_keys = candidates or (may_have_partner(rows, lookup, keys), None)
     joined = salted_join(rows.where(may_match), lookup, keys, how, hot_keys)
-    regrouped = joined.hint("rebalance", regroup_by) if regroup_by else joined
+    # Rows are regrouped for a write, which counts them first and would run the join a second time.
+    regrouped = materialize(joined.hint("rebalance", regroup_by)) if regroup_by else joined
     return regrouped.unionByName(rows.where(~may_match), allowMissingColumns=True)
 
 

@@ -179,6 +179,20 @@ def test_a_merge_too_large_to_broadcast_reads_untouched_days_once(spark, namespa
     assert bag(table.read()) == bag(stored) - bag(stored[::40]) + bag(updates)
 
 
+def test_a_merge_too_large_to_broadcast_does_not_join_again_to_write(spark, by_day, rows, monkeypatch):
+    plans = []
+
+    def replace_days(written, days):
+        plans.append(physical_plan(written))
+        DayTable.replace_days(by_day, written, days)
+
+    monkeypatch.setattr(by_day, "replace_days", replace_days)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        by_day.merge(rows(("a", 2, march(2))), "id", ["version"])
+    assert [(plan.count("FileScan"), plan.count("Join")) for plan in plans] == [(1, 0)]
+    assert bag(by_day.read()) == bag([("a", 2, march(2)), *STORED[2:]])
+
+
 def test_a_merge_with_null_keys_null_days_and_a_hot_key(spark, namespace, rows, at_either_scale):
     kept = [(None, 1, march(1)), (None, 1, march(1)), ("", 1, None), ("newer", 5, march(1)), ("same", 2, march(4))]
     kept += [("also hot", 1, march(1))] * 10
